@@ -74,12 +74,11 @@ def cut_into_pieces(rows: DataFrame, series: Series, reach: int = 0) -> Pieces:
         rows = rows.withColumn("_passed", F.lit(0))
 
     # Bounds alternate between the start of a lead-in and a cut, so an odd count lies within a lead-in.
-    passed = F.col("_passed")
-    roles = F.when(passed % 2 == 1, F.lit([False, True])).otherwise(F.lit([False]))
-    rows = rows.withColumn(LEAD_IN, F.explode(roles) if cut_series and reach else F.lit(False))
-    piece = F.shiftright(passed, 1) + F.col(LEAD_IN).cast("int")
-    scattered = F.pmod(F.hash(*series.order), MAX_PIECES)
-    rows = rows.withColumn(PIECE, F.when(series.has_key(), piece).otherwise(scattered)).drop("_passed")
+    own = F.when(series.has_key(), F.shiftright("_passed", 1)).otherwise(F.pmod(F.hash(*series.order), MAX_PIECES))
+    homes = F.when(F.col("_passed") % 2 == 1, F.array(own, own + 1)).otherwise(F.array(own))
+    # Generating the piece also keeps a filter on it from being pushed into the search, doubling at each step.
+    rows = rows.select("*", F.posexplode(homes).alias(LEAD_IN, PIECE)).drop("_passed")
+    rows = rows.withColumn(LEAD_IN, F.col(LEAD_IN) > 0)
     return Pieces(rows, _is_one_of(series.keys, [row[:-1] for row in cut_series]) if cut_series else None)
 
 
@@ -115,7 +114,8 @@ def _find_cuts(rows: DataFrame, series: Series, reach: int) -> DataFrame | None:
 def _count_bounds_passed(rows: DataFrame, series: Series, cuts: DataFrame, most_bounds: int) -> DataFrame:
     """Add ``_passed``, the number of its series' bounds at or before each row, by binary search."""
     found = rows.join(F.broadcast(cuts), list(series.keys), "left")
-    found = found.withColumns({"_at": series.sort_key(), "_passed": F.lit(0)})
+    bound_type = cuts.schema["_bounds"].dataType.elementType
+    found = found.withColumns({"_at": series.sort_key().cast(bound_type), "_passed": F.lit(0)})
     for power in reversed(range(most_bounds.bit_length())):
         probe = f"_passed + {2**power}"
         found = found.withColumn("_passed", F.expr(f"if(try_element_at(_bounds, {probe}) <= _at, {probe}, _passed)"))

@@ -93,7 +93,7 @@ def slot_density(readings: DataFrame) -> DataFrame:
         "junction",
         "time_slot",
         "is_weekend",
-        "n",
+        F.when(F.col(PEAK) != 0, F.col("n")).otherwise(0).alias("n"),
         F.try_divide(total.cast("double"), capacity.cast("double")).alias("mean_density"),
         fraction_band(total, capacity).alias("band"),
     )

@@ -11,8 +11,14 @@ from roadpulse.plans.ingest import OK, judged_lines, loaded_lines, rejected_line
 from roadpulse.sources.csv_files import delivered_name, number_lines, scan_text, write_files
 from roadpulse.sources.folders import child, exists
 from roadpulse.sources.outputs import OutputTable
+from roadpulse.sources.tables import small_frame
 from roadpulse.streaming.runtime import StreamSite, replay
 
+LOAD_RECORD_SCHEMA = (
+    "file_name string, loaded bigint, rejected bigint, total_vehicles bigint, "
+    "first_time timestamp_ntz, last_time timestamp_ntz"
+)
+
 # Spark ignores a file that is a week older than the newest it has seen. No delivery is too old to load.
 _ANY_AGE = "36500d"
 
@@ -67,4 +73,5 @@ def _files_of_batch(site: StreamSite, batch_id: int) -> DataFrame:
 def ingest_reading_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load record of every stored delivery, after they have landed in a watched folder in batches."""
     arrivals = {"reading_files": epoch_seconds(F.col("received_at"))}
-    return load_records_table(replay(spark, data_dir, arrivals, start_file_loading, write_files)).read()
+    records = load_records_table(replay(spark, data_dir, arrivals, start_file_loading, write_files))
+    return records.read() if records.exists() else small_frame(spark, [], LOAD_RECORD_SCHEMA)
