@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -12,25 +12,29 @@ from roadpulse.operators.pieces import Series
 from roadpulse.operators.quantiles import column_value_counts
 from roadpulse.operators.series import along_series, running_sum, series_sum
 
-# The most bins, over all features, that a histogram is built for.
-MAX_TOTAL_BINS = 2**16
+# Per feature, the ascending values at which its second and later bins begin.
+Cuts = list[np.ndarray]
 
 
-def find_cuts(rows: DataFrame, features: Sequence[str], max_bins: int | None) -> list[np.ndarray] | None:
-    """Per feature, the ascending values at which its second and later bins begin.
+def quantile_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> Cuts:
+    """A bin for each value of a feature that has at most ``max_bins``, else that many equally filled bins.
 
-    A feature with at most ``max_bins`` values gets a bin for each. Others are cut at exact quantiles of all
-    rows, so the bins do not depend on partitioning. None means there would be more than ``MAX_TOTAL_BINS``.
+    The quantiles are exact and over all rows, so the bins do not depend on how the rows are partitioned.
     """
-    bins = column_value_counts(rows, features).dropna(subset="value")
-    if max_bins is not None:
-        weight = F.col("weight")
-        folds = {"upto": running_sum(weight), "total": series_sum(weight), "values": series_sum(F.lit(1))}
-        ranked = along_series(bins, Series(("column_name",), ("value",)), folds=folds)
-        before = F.col("upto") - weight
-        number = F.when(F.col("values") <= max_bins, before).otherwise(F.floor(before * max_bins / F.col("total")))
-        bins = ranked.groupBy("column_name", number).agg(F.min("value").alias("value"))
-    starts = bins.select("column_name", "value").take(MAX_TOTAL_BINS + 1)
-    if len(starts) > MAX_TOTAL_BINS:
-        return None
-    return [np.sort([value for name, value in starts if name == feature])[1:] for feature in features]
+    counts, weight = column_value_counts(rows, features).dropna(subset="value"), F.col("weight")
+    folds = {"upto": running_sum(weight), "total": series_sum(weight), "values": series_sum(F.lit(1))}
+    ranked = along_series(counts, Series(("column_name",), ("value",)), folds=folds)
+    before = F.col("upto") - weight
+    number = F.when(F.col("values") <= max_bins, before).otherwise(F.floor(before * max_bins / F.col("total")))
+    starts = ranked.groupBy("column_name", number).agg(F.min("value").alias("value"))
+    return _as_cuts(starts.select("column_name", "value").collect(), features)
+
+
+def every_value_cuts(rows: DataFrame, features: Sequence[str], max_values: int) -> Cuts | None:
+    """A bin for every value of every feature; None if that would make more than ``max_values`` bins."""
+    values = column_value_counts(rows, features).dropna(subset="value").select("column_name", "value")
+    return _as_cuts(values.collect(), features) if values.count() <= max_values else None
+
+
+def _as_cuts(bin_starts: Iterable[tuple[str, float]], features: Sequence[str]) -> Cuts:
+    return [np.sort([value for name, value in bin_starts if name == feature])[1:] for feature in features]

@@ -15,8 +15,9 @@ from roadpulse.models import kernels
 from roadpulse.session import MIN_PIECE_ROWS
 from roadpulse.sources.scratch import materialized
 
-# How many partial histograms one task merges, and how many are fetched from the cluster at most.
+# How many partial histograms one task merges. They are merged until what is fetched fits both limits.
 MERGE_FAN_IN = 16
+MAX_FETCHED_CELLS = 2**24
 MAX_ROWS_PER_TASK = 50_000_000
 
 
@@ -27,8 +28,8 @@ class TrainingBlocks:
     written to shared storage and cached from there, so a lost executor costs one re-read of its own files.
     """
 
-    def __init__(self, rows: DataFrame, n_rows: int, cuts: Sequence[np.ndarray], starts: Sequence[float]):
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, cuts: Sequence[np.ndarray], starts: Sequence[float]):
+        spark, n_rows = rows.sparkSession, rows.count()
         # Each task returns a whole histogram, so there is one per core unless that makes tasks too long.
         worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PIECE_ROWS.of(spark)))
         self._tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
@@ -41,7 +42,7 @@ class TrainingBlocks:
         """One pass: every partition sums its own rows, and the partial sums are merged in tiers."""
         sum_rows = partial(kernels.sum_histograms, self._code_type, fits, size)
         sums, parts = self._blocks.mapInArrow(sum_rows, kernels.SUMS_SCHEMA), self._tasks
-        while parts > MERGE_FAN_IN:
+        while parts > max(1, min(MERGE_FAN_IN, MAX_FETCHED_CELLS // size)):
             parts = math.ceil(parts / MERGE_FAN_IN)
             addressed = sums.withColumn("merger", F.spark_partition_id() % parts)
             sums = addressed.repartitionById(parts, "merger").mapInArrow(kernels.merge_histograms, kernels.SUMS_SCHEMA)

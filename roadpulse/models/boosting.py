@@ -8,20 +8,20 @@ has no leaf penalties, no per-tree feature sampling and no way to route missing
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.draws import shuffle_key
-from roadpulse.models.binning import find_cuts
+from roadpulse.models.binning import Cuts, quantile_cuts
 from roadpulse.models.blocks import TrainingBlocks
 from roadpulse.models.ensemble import ModelInput, TreeModel, plain_tree
-from roadpulse.models.growth import GrowingTree, with_value_thresholds
+from roadpulse.models.growth import GrowingTree, error_removed, with_value_thresholds
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.operators.columns import features_and_label
 from roadpulse.sources.scratch import materialized
@@ -33,6 +33,25 @@ MAX_FOLDS = 255
 _TREES_PER_REWRITE = 20
 
 
+class LabelSummary(NamedTuple):
+    n: int
+    mean: float
+    variance: float
+
+    @classmethod
+    def pooled(cls, parts: Sequence[LabelSummary]) -> LabelSummary:
+        n = sum(part.n for part in parts)
+        if not n:
+            raise ValueError("There are no labelled rows to fit a model on")
+        mean = math.fsum(part.n * part.mean for part in parts) / n
+        return cls(n, mean, math.fsum(part.n * (part.variance + (part.mean - mean) ** 2) for part in parts) / n)
+
+    def rmse_curve(self, errors_removed: Iterable[float]) -> list[float]:
+        """The root mean squared error at the start, and after each tree has removed its share."""
+        mean_squares = accumulate((-removed / self.n for removed in errors_removed), initial=self.variance)
+        return [math.sqrt(max(mean_square, 0.0)) for mean_square in mean_squares]
+
+
 @dataclass(frozen=True)
 class Fit:
     """A fitted model, and its training error before the first tree and after each.
@@ -51,8 +70,7 @@ def fit_boosted(
 
     ``keys`` name a row for sampling; without them a row is known by its features and label.
     """
-    (fit,) = _fit_together(rows.withColumn("_fold", F.lit(1)), features, label, settings, keys, [NO_FOLD])
-    return fit
+    return _bin_and_boost(rows.withColumn("_fold", F.lit(1)), features, label, settings, keys, [NO_FOLD])[NO_FOLD]
 
 
 def fit_without_each_fold(
@@ -64,22 +82,50 @@ def fit_without_each_fold(
     """
     if not 2 <= k <= MAX_FOLDS:
         raise ValueError(f"The number of folds must lie in 2..{MAX_FOLDS}")
-    folds = range(1, k + 1)
-    fits = _fit_together(rows.withColumn("_fold", F.col("fold")), features, label, settings, keys, folds)
-    return {fold: fit.model for fold, fit in zip(folds, fits)}
+    fits = _bin_and_boost(rows.withColumn("_fold", F.col("fold")), features, label, settings, keys, range(1, k + 1))
+    return {fold: fit.model for fold, fit in fits.items()}
+
+
+def _bin_and_boost(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: BoostingSettings,
+    keys: Sequence[str],
+    held_out: Sequence[int],
+) -> dict[int, Fit]:
+    draw = shuffle_key(keys or [*features, label], "sample", settings.seed) if settings.row_share < 1 else F.lit(0)
+    labelled = features_and_label(rows, label, [*keys, "_fold"], features).dropna(subset=label)
+    numbers = (F.col(name).cast("double") for name in [*features, label])
+    training = labelled.select(*numbers, F.lit(1.0).alias("_weight"), draw.alias("_draw"), "_fold")
+    with materialized(training, "training-rows") as training:
+        by_fold = training.groupBy("_fold").agg(F.count("*"), F.avg(label), F.var_pop(label)).collect()
+        labels = {
+            fold: LabelSummary.pooled([LabelSummary(*summary) for other, *summary in by_fold if other != fold])
+            for fold in held_out
+        }
+        return boost(training, quantile_cuts(training, features, settings.max_bins), labels, settings)
+
+
+def boost(
+    training: DataFrame, cuts: Cuts, labels: Mapping[int, LabelSummary], settings: BoostingSettings
+) -> dict[int, Fit]:
+    """Run one fit for each held-out fold in ``labels``, which describes the labels that fit is left with.
+
+    ``training`` has the columns (features..., label, weight, draw, fold).
+    """
+    boosters = [_Booster(fold, summary, cuts, settings) for fold, summary in labels.items()]
+    with closing(TrainingBlocks(training, cuts, [summary.mean for summary in labels.values()])) as blocks:
+        while any(len(booster.finished) < settings.trees for booster in boosters):
+            _grow_one_level(boosters, blocks)
+    return {booster.held_out: booster.result(training.columns[: len(cuts)]) for booster in boosters}
 
 
 class _Booster:
     """One fit in progress: the trees it has finished and those it is growing."""
 
-    def __init__(self, held_out: int, labels_by_fold: Sequence[Row], cuts: Sequence[np.ndarray], settings: BoostingSettings):
-        self.held_out, self.cuts, self.settings = held_out, cuts, settings
-        folds = [fold for fold in labels_by_fold if fold.number != held_out]
-        self.n_rows = sum(fold.n for fold in folds)
-        if not self.n_rows:
-            raise ValueError("There are no labelled rows to fit a model on")
-        self.mean = sum(fold.n * fold.mean for fold in folds) / self.n_rows
-        self.variance = sum(fold.n * (fold.variance + (fold.mean - self.mean) ** 2) for fold in folds) / self.n_rows
+    def __init__(self, held_out: int, labels: LabelSummary, cuts: Cuts, settings: BoostingSettings):
+        self.held_out, self.labels, self.cuts, self.settings = held_out, labels, cuts, settings
         self.finished: list[GrowingTree] = []
         self.growing: list[GrowingTree] = []
         self.absorbed = 0
@@ -99,46 +145,9 @@ class _Booster:
 
     def result(self, features: Sequence[str]) -> Fit:
         trees = tuple(with_value_thresholds(tree.nodes, self.cuts) for tree in self.finished)
-        errors = accumulate((-tree.error_removed() / self.n_rows for tree in self.finished), initial=self.variance)
-        curve = [math.sqrt(max(error, 0.0)) for error in errors] if self.settings.row_share == 1 else None
-        return Fit(TreeModel(tuple(map(ModelInput, features)), trees, self.mean), curve)
-
-
-def _fit_together(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    settings: BoostingSettings,
-    keys: Sequence[str],
-    held_out: Sequence[int],
-) -> list[Fit]:
-    draw = shuffle_key(keys or [*features, label], "sample", settings.seed) if settings.row_share < 1 else F.lit(0)
-    training = (
-        features_and_label(rows, label, [*keys, "_fold"], features)
-        .dropna(subset=label)
-        .select(
-            *(F.col(name).cast("double") for name in [*features, label]),
-            F.lit(1.0).alias("_weight"),
-            draw.alias("_draw"),
-            "_fold",
-        )
-    )
-    with materialized(training, "training-rows") as training:
-        labels_by_fold = sorted(
-            training.groupBy(F.col("_fold").alias("number"))
-            .agg(F.count("*").alias("n"), F.avg(label).alias("mean"), F.var_pop(label).alias("variance"))
-            .collect()
-        )
-        cuts = find_cuts(training, features, settings.max_bins)
-        if cuts is None:
-            raise ValueError("The features have too many distinct values to try each; set max_bins")
-        boosters = [_Booster(fold, labels_by_fold, cuts, settings) for fold in held_out]
-        n_rows = sum(fold.n for fold in labels_by_fold)
-        blocks = TrainingBlocks(training, n_rows, cuts, [booster.mean for booster in boosters])
-    with closing(blocks):
-        while any(len(booster.finished) < settings.trees for booster in boosters):
-            _grow_one_level(boosters, blocks)
-    return [booster.result(features) for booster in boosters]
+        removed = (error_removed(tree.leaf_sums.values(), self.settings) for tree in self.finished)
+        curve = self.labels.rmse_curve(removed) if self.settings.row_share == 1 else None
+        return Fit(TreeModel(tuple(map(ModelInput, features)), trees, self.labels.mean), curve)
 
 
 def _grow_one_level(boosters: Sequence[_Booster], blocks: TrainingBlocks) -> None:

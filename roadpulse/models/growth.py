@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import accumulate
 
 import numpy as np
@@ -28,6 +28,12 @@ def leaf_value(sums: complex, settings: BoostingSettings) -> float:
     return float(settings.learning_rate * shrink(sums.real, settings) / (sums.imag + settings.l2))
 
 
+def error_removed(leaf_sums: Iterable[complex], settings: BoostingSettings) -> float:
+    """By how much a tree with these leaves lowers the summed squared error of the rows it was grown on."""
+    values = ((leaf_value(sums, settings), sums) for sums in leaf_sums)
+    return float(sum(value * (2 * sums.real - value * sums.imag) for value, sums in values))
+
+
 def _scores(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
     """The score of each would-be node; minus infinity for one without rows, which rules its split out."""
     scores = np.full(sums.shape, -np.inf)
@@ -101,11 +107,6 @@ class GrowingTree:
                 choices.append(np.broadcast_arrays(feature, np.arange(first + 1, end) - start, missing_goes_right))
         return np.hstack(lefts), np.hstack(choices)
 
-    def error_removed(self) -> float:
-        """By how much the tree lowers the summed squared error of the rows it was grown on."""
-        values = ((self.nodes[leaf].value, sums) for leaf, sums in self.leaf_sums.items())
-        return float(sum(value * (2 * sums.real - value * sums.imag) for value, sums in values))
-
 
 def with_value_thresholds(tree: Sequence[Node], cuts: Sequence[np.ndarray]) -> tuple[Node, ...]:
     """The tree with each bin code replaced by the feature value at which that bin begins."""

@@ -6,6 +6,7 @@ library need not be installed on them.
 
 from __future__ import annotations
 
+import gc
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -121,12 +122,19 @@ def absorb_trees(codes_type: np.dtype, trees_by_fit: Sequence[Sequence[PlainTree
         yield _binary_row(**block | {"residuals": block["residuals"] - explained})
 
 
+def _spare_imports_from_collection() -> None:
+    """A reused worker collects garbage after every task, and walking its imports takes longer than a short pass."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def sum_histograms(codes_type: np.dtype, fits: Sequence[dict], size: int, batches):
     """One partition's residual sums (real parts) and row counts (imaginary parts) per histogram cell.
 
     A row's cell is the start of its leaf, plus the start of the feature within a leaf, plus its bin code.
     Each growing tree sees the residuals left by all trees before it, as far as those have grown.
     """
+    _spare_imports_from_collection()
     sums = np.zeros(size, complex)
     for block in _unpack_blocks(codes_type, batches):
         codes = block["codes"]

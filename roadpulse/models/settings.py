@@ -6,8 +6,9 @@ from dataclasses import dataclass
 
 from roadpulse.functions.draws import DEFAULT_SEED
 
-# Histograms double in size with every level, and every task returns one.
+# Every task returns a histogram, whose size these two bound.
 MAX_DEPTH = 10
+MAX_BINS = 4_096
 
 
 @dataclass(frozen=True)
@@ -19,7 +20,7 @@ class BoostingSettings:
     ``learning_rate`` * T / (H + l2). Each tree sees ``row_share`` of the rows and ``feature_share`` of the
     features.
 
-    ``max_bins`` is the number of equally filled bins that a feature is split between; None tries every value.
+    Splits fall between ``max_bins`` equally filled bins of a feature.
 
     With ``overlap``, a tree starts one level behind its predecessor instead of waiting for it to finish,
     so a fit takes ``trees + max_depth - 1`` passes over the data and not ``trees * max_depth``. Its upper
@@ -35,7 +36,7 @@ class BoostingSettings:
     l1: float = 0.0
     l2: float = 1.0
     seed: int = DEFAULT_SEED
-    max_bins: int | None = 255
+    max_bins: int = 255
     overlap: bool = True
 
     def __post_init__(self) -> None:
@@ -46,7 +47,7 @@ class BoostingSettings:
             "row_share must lie in (0, 1]": 0 < self.row_share <= 1,
             "feature_share must lie in (0, 1]": 0 < self.feature_share <= 1,
             "l1 and l2 cannot be negative": self.l1 >= 0 and self.l2 >= 0,
-            "max_bins must be at least 2": self.max_bins is None or self.max_bins >= 2,
+            f"max_bins must lie in 2..{MAX_BINS}": 2 <= self.max_bins <= MAX_BINS,
         }
         broken = [rule for rule, holds in rules.items() if not holds]
         if broken:

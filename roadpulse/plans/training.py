@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.grading import mae_grade
 from roadpulse.models.boosting import fit_boosted
 from roadpulse.models.ensemble import LEAF, TreeModel
+from roadpulse.models.exact import fit_exact
 from roadpulse.models.importance import importance_by_gain, importance_by_splits
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.models.store import load_model, save_model
@@ -71,7 +72,7 @@ PRESETS = {
 # The regularized model without anything random or approximate, so that its error curve can be reproduced.
 EXACT_CURVE = Preset(
     ("vehicles", "hour", "day_of_week", "month"),
-    replace(PRESETS["regularized"].settings, row_share=1.0, feature_share=1.0, max_bins=None, overlap=False),
+    replace(PRESETS["regularized"].settings, row_share=1.0, feature_share=1.0),
 )
 
 
@@ -161,8 +162,8 @@ def cross_validate_final(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def exact_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training error after each boosting round of exact greedy trees, to choose how many to grow."""
-    rows = base_features(read_table(spark, data_dir, "readings"))
-    fit = fit_boosted(rows, EXACT_CURVE.features, LABEL, EXACT_CURVE.settings)
+    rows = base_features(read_table(spark, data_dir, "readings")).dropna(subset="hour")
+    fit = fit_exact(rows, EXACT_CURVE.features, LABEL, EXACT_CURVE.settings)
     leaves = [0, *(sum(node.feature == LEAF for node in tree) for tree in fit.model.trees)]
     return small_frame(spark, zip(range(len(leaves)), leaves, fit.training_rmse), "round int, leaves int, rmse double")
 
