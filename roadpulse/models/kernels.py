@@ -1,18 +1,16 @@
-"""The NumPy steps that run inside Spark tasks: routing a batch of rows through trees, and summing it.
-
-This module imports nothing else from the library and travels to the executors with each task, so the
-library need not be installed on them.
-"""
+"""The NumPy steps that run inside Spark tasks: routing a batch of rows through trees, and summing it."""
 
 from __future__ import annotations
 
 import gc
-import sys
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+
+from roadpulse.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 LEAF = -1
 MISSING_CODE = 0
@@ -164,6 +162,3 @@ def merge_histograms(batches: Iterator[pa.RecordBatch]):
     total = add_up(batches)
     if isinstance(total, np.ndarray):
         yield _binary_row(sums=total)
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from roadpulse.session import BROADCAST_BYTES, piece_rows
+from roadpulse.session import BROADCAST_BYTES, SAMPLES_PER_PIECE, piece_rows
 from roadpulse.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 32
@@ -60,11 +60,15 @@ def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) ->
 
 
 def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
-    """The keys, null included, that fill more than one piece. There are at most ``MAX_PIECES``."""
-    limit = piece_rows(facts.sparkSession, facts.count())
-    counts = facts.groupBy(on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
-    salts = F.ceil(F.col("_rows") / limit).cast("int")
-    return materialize(counts.select(F.struct(*on).alias("_key"), salts.alias("_salts")), "hot-keys")
+    """The keys, null included, that fill several pieces in a sample, with a salt for each piece.
+
+    There are fewer than ``MAX_PIECES``. They are written down so that both sides see the same ones.
+    """
+    size = piece_rows(facts.sparkSession, facts.count())
+    step = min(size, SAMPLES_PER_PIECE)
+    pieces = facts.select(on).sample(fraction=step / size, seed=0).groupBy(F.struct(*on).alias("_key")).count()
+    salts = pieces.select("_key", F.floor(F.col("count") / step).cast("int").alias("_salts"))
+    return materialize(salts.where("_salts > 1"), "hot-keys")
 
 
 def _with_salt_count(side: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Cutting long ordered series into consecutive pieces, so that no window has to hold a whole series.
 
 A window partitioned by the series key runs each series in one task, and one series may be a third of the
-table. Here a sample of the rows gives cut points for every series that is longer than a piece, and each
-row finds its piece among the cut points of its key. Short series have no cut points and stay whole.
+table. Here a sample of the rows gives cut points for every series that is longer than an average shuffle
+partition, and each row finds its piece among the cut points of its key. Shorter series stay whole.
 
 Windows that look a few rows back need the end of the previous piece. Sampled rows are real rows, so the
 stretch from the n-th sampled row before a cut up to that cut holds at least n rows. That stretch, the
@@ -14,16 +14,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadpulse.session import MAX_PIECES, piece_rows
-from roadpulse.sources.scratch import materialize
+from roadpulse.session import MAX_PIECES, PIECES_PER_PARTITION, SAMPLES_PER_PIECE, piece_rows
 
 PIECE = "_piece"
 LEAD_IN = "_lead_in"
 
-_SAMPLES_PER_PIECE = 128
 _SAMPLES_PER_LEAD_IN_ROW = 16
 
 
@@ -66,32 +65,30 @@ class Pieces:
 
 def cut_into_pieces(rows: DataFrame, series: Series, reach: int = 0) -> Pieces:
     """Assign pieces, giving each but a series' first a lead-in of at least ``reach`` rows."""
+    # Rows outside any series need no neighbours, and may be just as many, so they are scattered.
+    scattered = F.when(~series.has_key(), F.pmod(F.hash(*series.order), MAX_PIECES))
     cuts = _find_cuts(rows, series, reach)
-    cut_series = [] if cuts is None else cuts.select(*series.keys, F.size("_bounds")).collect()
-    if cut_series:
-        rows = _count_bounds_passed(rows, series, cuts, max(row[-1] for row in cut_series))
-    else:
-        rows = rows.withColumn("_passed", F.lit(0))
+    if not cuts:
+        return Pieces(rows.withColumns({LEAD_IN: F.lit(False), PIECE: scattered.otherwise(0)}), None)
 
     # Bounds alternate between the start of a lead-in and a cut, so an odd count lies within a lead-in.
-    own = F.when(series.has_key(), F.shiftright("_passed", 1)).otherwise(F.pmod(F.hash(*series.order), MAX_PIECES))
+    own = scattered.otherwise(F.shiftright("_passed", 1))
     homes = F.when(F.col("_passed") % 2 == 1, F.array(own, own + 1)).otherwise(F.array(own))
     # Generating the piece also keeps a filter on it from being pushed into the search, doubling at each step.
-    rows = rows.select("*", F.posexplode(homes).alias(LEAD_IN, PIECE)).drop("_passed")
-    rows = rows.withColumn(LEAD_IN, F.col(LEAD_IN) > 0)
-    return Pieces(rows, _is_one_of(series.keys, [row[:-1] for row in cut_series]) if cut_series else None)
+    placed = _count_bounds_passed(rows, series, cuts).select(*rows.columns, F.posexplode(homes).alias(LEAD_IN, PIECE))
+    return Pieces(placed.withColumn(LEAD_IN, F.col(LEAD_IN) > 0), _is_one_of(cuts.select(series.keys)))
 
 
-def _find_cuts(rows: DataFrame, series: Series, reach: int) -> DataFrame | None:
-    """One row per long series with its sorted ``_bounds``; None if the whole table fits one piece.
+def _find_cuts(rows: DataFrame, series: Series, reach: int) -> pa.Table | None:
+    """The keys and sorted ``_bounds`` of each hot series; None if the table is too small to have any.
 
     The sample holds a fixed number of rows per piece, so its size is bounded along with the pieces.
     """
     total = rows.count()
     size = max(piece_rows(rows.sparkSession, total), reach)
-    if total <= size:
+    if total <= size * PIECES_PER_PARTITION:
         return None
-    step = min(size, max(_SAMPLES_PER_PIECE, _SAMPLES_PER_LEAD_IN_ROW * reach))
+    step = min(size, max(SAMPLES_PER_PIECE, _SAMPLES_PER_LEAD_IN_ROW * reach))
     sample = (
         rows.select(*series.keys, *series.order)
         .sample(fraction=step / size, seed=0)
@@ -100,30 +97,29 @@ def _find_cuts(rows: DataFrame, series: Series, reach: int) -> DataFrame | None:
         .select(*series.keys, series.sort_key().alias("_at"))
     )
     in_order = Window.partitionBy(*series.keys).orderBy("_at")
-    cuts = (
-        sample.withColumns(
-            {"_index": F.row_number().over(in_order) - 1, "_from": F.lag("_at", reach).over(in_order)}
-        )
+    return (
+        sample.withColumns({"_index": F.row_number().over(in_order) - 1, "_from": F.lag("_at", reach).over(in_order)})
         .where((F.col("_index") > 0) & (F.col("_index") % step == 0))
         .groupBy(*series.keys)
         .agg(F.sort_array(F.flatten(F.collect_list(F.array("_from", "_at")))).alias("_bounds"))
+        .where(F.size("_bounds") >= 2 * PIECES_PER_PARTITION)
+        .toArrow()
     )
-    return materialize(cuts, "cuts")
 
 
-def _count_bounds_passed(rows: DataFrame, series: Series, cuts: DataFrame, most_bounds: int) -> DataFrame:
+def _count_bounds_passed(rows: DataFrame, series: Series, cuts: pa.Table) -> DataFrame:
     """Add ``_passed``, the number of its series' bounds at or before each row, by binary search."""
-    found = rows.join(F.broadcast(cuts), list(series.keys), "left")
-    bound_type = cuts.schema["_bounds"].dataType.elementType
-    found = found.withColumns({"_at": series.sort_key().cast(bound_type), "_passed": F.lit(0)})
-    for power in reversed(range(most_bounds.bit_length())):
+    found = rows.withColumn("_at", series.sort_key())
+    bounds = rows.sparkSession.createDataFrame(cuts, found.select(*series.keys, F.array("_at").alias("_bounds")).schema)
+    found = found.join(F.broadcast(bounds), list(series.keys), "left").withColumn("_passed", F.lit(0))
+    for power in reversed(range(max(map(len, cuts["_bounds"])).bit_length())):
         probe = f"_passed + {2**power}"
         found = found.withColumn("_passed", F.expr(f"if(try_element_at(_bounds, {probe}) <= _at, {probe}, _passed)"))
-    return found.select(*rows.columns, "_passed")
+    return found
 
 
-def _is_one_of(keys: tuple[str, ...], values: list[tuple]) -> Column:
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([value[0] for value in values])
-    structs = [F.struct(*(F.lit(part).alias(key) for key, part in zip(keys, value))) for value in values]
-    return F.struct(*keys).isin(structs)
+def _is_one_of(keys: pa.Table) -> Column:
+    if keys.num_columns == 1:
+        return F.col(keys.column_names[0]).isin(keys[0].to_pylist())
+    structs = [F.struct(*(F.lit(value).alias(name) for name, value in key.items())) for key in keys.to_pylist()]
+    return F.struct(*keys.column_names).isin(structs)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,12 @@ class Setting:
 
 # The largest lookup table that is sent to every executor rather than shuffled.
 BROADCAST_BYTES = Setting("spark.roadpulse.broadcastBytes", 64 * 1024 * 1024)
-# A key with fewer rows than this is never worth spreading over several tasks.
+# The fewest rows that are worth a task of their own.
 MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 16_384)
 
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 32_768
+SAMPLES_PER_PIECE = 128
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -33,15 +36,31 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def piece_rows(spark: SparkSession, total_rows: int) -> int:
-    """The most rows of one key that should meet in one task, in a table of ``total_rows`` rows.
+    """The size of the pieces that a hot key is spread over, in a table of ``total_rows`` rows.
 
-    It is a fraction of an average shuffle partition, so at most ``MAX_PIECES`` keys can exceed it however
-    large the table is. That bounds every list of hot keys that the operators broadcast.
+    A key is hot if it fills more than ``PIECES_PER_PARTITION`` pieces, which is an average shuffle partition.
+    However large the table, it has at most ``MAX_PIECES`` pieces. That bounds every list of hot keys or cut
+    points that the operators broadcast.
     """
     pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
     return max(MIN_PIECE_ROWS.of(spark), -(-total_rows // pieces))
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions along with the tasks that use them, so executors need no copy of the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def session_with_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
+    """A sibling session that has all of this one's settings, and ``defaults`` for those it leaves unset."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**defaults, **spark.conf.getAll}.items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, str(value))
+    return sibling
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("roadpulse").config("spark.ui.enabled", "false")

@@ -19,7 +19,13 @@ from roadpulse.plans.routes import FALLBACK_DELAY, latest_duration, with_duratio
 from roadpulse.plans.scoring import answers, predict_requests
 from roadpulse.sources.outputs import OutputTable
 from roadpulse.sources.tables import read_table
-from roadpulse.streaming.runtime import StreamSite, replay, state_on_disk
+from roadpulse.streaming.runtime import StreamSite, replay
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
 
 
 def answers_table(site: StreamSite) -> OutputTable:
@@ -61,6 +67,7 @@ def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> St
     Instead both streams feed one aggregate by request id, whose state is one short row per request. That
     grows with the requests, so it is kept on disk.
     """
+    site = site.preferring(_STATE_ON_DISK)
     requests = site.read("requests").select("request_id", "junction_code", F.lit(True).alias("is_request"))
     responses = with_durations(site.read("route_responses").dropna(subset="request_id"))
     matched = (
@@ -74,8 +81,7 @@ def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> St
         )
     )
     delays = with_fallback(matched.where("has_arrived").drop("has_arrived"), "delay", fallback_delay)
-    with state_on_disk(site.spark):
-        return site.start_writing(delays, delays_table(site))
+    return site.start_writing(delays, delays_table(site))
 
 
 def _replay_scored(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> StreamSite:

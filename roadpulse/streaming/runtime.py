@@ -2,22 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from roadpulse.operators.batches import in_batches
+from roadpulse.session import session_with_defaults
 from roadpulse.sources.folders import child
 from roadpulse.sources.outputs import KeyedTable, OutputTable
 from roadpulse.sources.scratch import scratch_path
 from roadpulse.sources.tables import SCHEMAS, read_table
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamSite:
@@ -38,6 +35,10 @@ class StreamSite:
     def in_scratch(cls, spark: SparkSession) -> StreamSite:
         return cls(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"))
 
+    def preferring(self, defaults: Mapping[str, object]) -> StreamSite:
+        """The same site, for a job that runs best with settings that others on the session should not get."""
+        return replace(self, spark=session_with_defaults(self.spark, defaults))
+
     def inbox(self, table: str) -> str:
         return child(self.inbox_dir, table)
 
@@ -73,19 +74,6 @@ class StreamSite:
         return self.start(stream, handle)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, unless the session names a store itself."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
-
-
 def _append_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
 
