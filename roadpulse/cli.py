@@ -1,4 +1,4 @@
-"""The command line: ``python -m roadpulse JOB --data-dir ...``, one sub-command per job or report."""
+"""The command line: ``python -m roadpulse JOB ...`` for each batch job, and ``watch STREAM ...`` for streams."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import time
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.plans import (
     density,
@@ -27,10 +28,22 @@ from roadpulse.plans import (
 )
 from roadpulse.session import build_session
 from roadpulse.sources.outputs import OutputTable
+from roadpulse.sources.tables import read_table
 from roadpulse.streaming import files as file_streams
 from roadpulse.streaming import readings as reading_streams
 from roadpulse.streaming import requests as request_streams
 from roadpulse.streaming import scores as score_streams
+from roadpulse.streaming.runtime import StreamSite
+
+STREAMS = {
+    "file_loading": file_streams.start_file_loading,
+    "live_density": reading_streams.start_live_density,
+    "latest_history": reading_streams.start_latest_history,
+    "answers": request_streams.start_answers,
+    "band_counts": request_streams.start_band_counts,
+    "delays": request_streams.start_delays,
+    "error_metrics": score_streams.start_error_metrics,
+}
 
 _MODULES = (
     *(ingest, maintenance, density, history, features, diagnostics, splitting, training, forecast, study),
@@ -54,17 +67,38 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _run_job(job: Callable[..., DataFrame], spark: SparkSession, save: str | None, **arguments) -> None:
+    result = job(spark, **arguments)
+    if save:
+        OutputTable(spark, save).replace(result)
+    else:
+        result.show(truncate=False)
+
+
+def _watch(spark: SparkSession, stream: str, data_dir: str | None, model_dir: str | None, **site) -> None:
+    start = STREAMS[stream]
+    loaders = {
+        "locations": partial(read_table, spark, data_dir, "junction_locations"),
+        "model": partial(requests.stored_model, spark, data_dir, model_dir=model_dir),
+    }
+    needed = loaders.keys() & inspect.signature(start).parameters.keys()
+    if needed and not data_dir:
+        raise SystemExit(f"The stream {stream} needs --data-dir")
+    start(StreamSite(spark, **site), **{name: loaders[name]() for name in needed}).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
-    common.add_argument("--save", metavar="FOLDER", help="publish the result there, instead of showing its first rows")
     parser = argparse.ArgumentParser(prog="roadpulse", description="Traffic-density analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
+
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=description)
-        command.set_defaults(job=job)
+        command.set_defaults(action=partial(_run_job, job))
+        command.add_argument("--save", metavar="FOLDER", help="publish the result there instead of showing its top")
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             command.add_argument(
                 "--" + parameter.name.replace("_", "-"),
@@ -72,15 +106,19 @@ def build_parser() -> argparse.ArgumentParser:
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
             )
+
+    watch = commands.add_parser("watch", parents=[common], help="Run a stream on files as they land in an inbox.")
+    watch.set_defaults(action=_watch)
+    watch.add_argument("stream", choices=STREAMS)
+    watch.add_argument("--inbox-dir", required=True, help="holds a folder of arriving files per input table")
+    watch.add_argument("--output-dir", required=True, help="holds the stream's tables and its checkpoint")
+    watch.add_argument("--interval", help="such as '1 minute'; without it, work off what has arrived and stop")
+    watch.add_argument("--data-dir", help="holds the junction locations and the model catalog")
+    watch.add_argument("--model-dir", help="a published model to use instead of the catalog's serving model")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
-    job, master, destination = (arguments.pop(name) for name in ("job", "master", "save"))
-    spark = build_session(master)
-    result = job(spark, **arguments)
-    if destination:
-        OutputTable(spark, destination).replace(result)
-    else:
-        result.show(truncate=False)
+    action, master = arguments.pop("action"), arguments.pop("master")
+    action(build_session(master), **arguments)

@@ -44,7 +44,11 @@ def fit_exact(
         features_and_label(rows, label, (), features)
         .dropna()
         .groupBy(*(F.col(name).cast("double").alias(name) for name in features))
-        .agg(F.avg(label).alias("_label"), F.count("*").cast("double").alias("_weight"), F.var_pop(label).alias("_variance"))
+        .agg(
+            F.avg(label).alias("_label"),
+            F.count("*").cast("double").alias("_weight"),
+            F.var_pop(label).alias("_variance"),
+        )
     )
     with materialized(merged, "merged-rows") as merged:
         labels = _summarize_labels(merged)
@@ -64,11 +68,14 @@ def _summarize_labels(merged: DataFrame) -> LabelSummary:
     return LabelSummary(int(n), total / n, squares / n)
 
 
-def _boost_by_sorting(merged: DataFrame, features: Sequence[str], labels: LabelSummary, settings: BoostingSettings) -> Fit:
+def _boost_by_sorting(
+    merged: DataFrame, features: Sequence[str], labels: LabelSummary, settings: BoostingSettings
+) -> Fit:
     model, removed = TreeModel(tuple(map(ModelInput, features)), (), labels.mean), []
     for _ in range(settings.trees):
         residual_sum = F.col("_weight") * (F.col("_label") - model.prediction())
-        with materialized(merged.select(*features, residual_sum.alias("_g"), F.col("_weight").alias("_h")), "residuals") as rows:
+        residuals = merged.select(*features, residual_sum.alias("_g"), F.col("_weight").alias("_h"))
+        with materialized(residuals, "residuals") as rows:
             tree, leaf_sums = _grow_by_sorting(rows, features, settings)
         model = replace(model, trees=(*model.trees, tree))
         removed.append(error_removed(leaf_sums, settings))
@@ -94,14 +101,17 @@ def _grow_by_sorting(
     return tuple(nodes), list(leaf_sums.values())
 
 
-def _best_splits(rows: DataFrame, features: Sequence[str], nodes: Sequence[Node], settings: BoostingSettings) -> list[Row]:
+def _best_splits(
+    rows: DataFrame, features: Sequence[str], nodes: Sequence[Node], settings: BoostingSettings
+) -> list[Row]:
     """The best "feature < value" of each leaf that can be split, from running sums along the sorted values."""
 
     def score(g: Column, h: Column) -> Column:
         return F.greatest(F.abs(g) - settings.l1, F.lit(0.0)) ** 2 / (h + settings.l2)
 
+    values = F.posexplode(F.array(*features)).alias("feature", "value")
     by_value = (
-        rows.select(_leaf_of(nodes, features).alias("leaf"), F.posexplode(F.array(*features)).alias("feature", "value"), "_g", "_h")
+        rows.select(_leaf_of(nodes, features).alias("leaf"), values, "_g", "_h")
         .groupBy("leaf", "feature", "value")
         .agg(F.sum("_g").alias("g"), F.sum("_h").alias("h"))
     )

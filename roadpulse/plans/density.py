@@ -65,10 +65,9 @@ def density_counts(readings: DataFrame) -> DataFrame:
 
 def summarize_density(counts: DataFrame) -> DataFrame:
     """Exactly one row of summary statistics from :func:`density_counts`, even without any reading."""
-    names = {"mean": "mean_density", "std": "std", "min": "min_density", **{q: q for q in QUARTILES}, "max": "max_density"}
-    return summarize_counts(counts, ["column_name"]).agg(
-        F.coalesce(F.max("n"), F.lit(0)).alias("n"), *(F.max(name).alias(alias) for name, alias in names.items())
-    )
+    summary = summarize_counts(counts, ["column_name"]).drop("column_name", "missing")
+    summary = summary.withColumnsRenamed({name: f"{name}_density" for name in ("mean", "min", "max")})
+    return summary.agg(*(F.max(name).alias(name) for name in summary.columns)).fillna(0, "n")
 
 
 def slot_density(readings: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ def slot_of(hour: str) -> str:
 
 
 def band_of(density: str) -> str:
-    return f"CASE WHEN {density} < 0.6 THEN 'Low' WHEN {density} < 0.8 THEN 'Moderate' WHEN {density} >= 0.8 THEN 'High' END"
+    return f"""CASE WHEN {density} < 0.6 THEN 'Low' WHEN {density} < 0.8 THEN 'Moderate'
+                    WHEN {density} >= 0.8 THEN 'High' END"""
 
 
 LABELLED_READINGS = f"""

@@ -52,7 +52,10 @@ SELECT feature, coalesce(pairs, 0) AS pairs, corr,
 FROM (SELECT unnest({_MEASURED.split(", ")}) AS feature) LEFT JOIN measured USING (feature)
 """
 
-_CANDIDATES = f"junction, vehicles, hour, is_weekend, time_slot, {LAGS_AND_AVERAGES}, vehicles_timeslot, vehicles_weekend, density"
+_CANDIDATES = (
+    f"junction, vehicles, hour, is_weekend, time_slot, {LAGS_AND_AVERAGES}, "
+    "vehicles_timeslot, vehicles_weekend, density"
+)
 
 FEATURE_CORRELATION_MATRIX = f"""
 WITH padded AS (FROM ({FEATURE_TABLE_FULL}) UNION ALL BY NAME SELECT NULL AS reading_id),

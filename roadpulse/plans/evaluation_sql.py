@@ -9,7 +9,9 @@ CASE WHEN min(label) = max(label) THEN (mse = 0)::DOUBLE ELSE 1 - mse / var_pop(
 """
 FINITE_SCORES = "FROM score_log WHERE isfinite(label) AND isfinite(prediction)"
 
-_GRADE = "CASE WHEN mae < 0.01 THEN 'Excellent' WHEN mae < 0.03 THEN 'Good' WHEN mae <= 0.05 THEN 'Moderate' ELSE 'Poor' END"
+_GRADE = """
+CASE WHEN mae < 0.01 THEN 'Excellent' WHEN mae < 0.03 THEN 'Good' WHEN mae <= 0.05 THEN 'Moderate' ELSE 'Poor' END
+"""
 
 
 def _text(value: str, decimals: int) -> str:

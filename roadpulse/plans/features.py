@@ -18,6 +18,7 @@ from roadpulse.functions.calendar import HOURS_PER_DAY
 from roadpulse.functions.draws import assign_category
 from roadpulse.operators.columns import cyclic_encode, drop_columns, features_and_label, interactions
 from roadpulse.operators.profile import aggregate_to_rows, null_counts
+from roadpulse.operators.quantiles import describe
 from roadpulse.operators.series import Fold, along_series, last_known, next_known, series_max
 from roadpulse.operators.splits import TEST, TRAIN, stable_split
 from roadpulse.operators.transforms import MedianFill, MinMaxScale, fit_fill_and_scale, one_hot
@@ -190,6 +191,14 @@ def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("stage", "column_name", "total - non_nulls AS nulls", "non_nulls")
 
 
+def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, mean, spread, extremes and exact quartiles of every feature and the label, before filling.
+
+    It shows what filling and scaling will work from, such as a fault count that stretches a range.
+    """
+    return describe(raw_features(read_readings(spark, data_dir)), [*FULL, LABEL])
+
+
 def minmax_scale_on_training(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn scaling ranges on the training rows alone, save them, and apply the saved ranges to all rows."""
     rows = stable_split(with_density(read_table(spark, data_dir, "readings")), READING_KEYS, TEST_SHARE)

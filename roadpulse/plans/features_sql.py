@@ -13,7 +13,8 @@ _FULL = f"{_BASE}, {', '.join(_SCALED[1:])}"
 
 def _with_weather(keys: str) -> str:
     kind = f"floor({draw_for('weather', keys)} * 3)"
-    return f"SELECT *, ({kind} = 1)::INT AS weather_rainy, ({kind} = 0)::INT AS weather_sunny FROM ({LABELLED_READINGS})"
+    indicators = f"({kind} = 1)::INT AS weather_rainy, ({kind} = 0)::INT AS weather_sunny"
+    return f"SELECT *, {indicators} FROM ({LABELLED_READINGS})"
 
 
 def feature_stages(keys: str = "reading_id") -> str:
@@ -28,7 +29,8 @@ def feature_stages(keys: str = "reading_id") -> str:
         for name in ("junction", "hour", "day_of_week", "month", *_SCALED)
     )
     scalings = ", ".join(
-        f"""({name} - min({name}) OVER ()) / coalesce(nullif(max({name}) OVER () - min({name}) OVER (), 0), 1) AS {name}"""
+        f"""({name} - min({name}) OVER ())
+            / coalesce(nullif(max({name}) OVER () - min({name}) OVER (), 0), 1) AS {name}"""
         for name in _SCALED
     )
     return f"""
@@ -68,6 +70,15 @@ SELECT stage, column_name, (SELECT count(*) FROM readings) - non_nulls AS nulls,
 FROM (UNPIVOT stages ON {_FULL} INTO NAME column_name VALUE non_nulls)
 """
 
+FEATURE_SUMMARY = f"""
+WITH {feature_stages()}
+SELECT column_name, count(x) AS n, count(*) - count(x) AS missing, avg(x) AS mean, stddev_samp(x) AS std,
+       min(x) AS min, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS q75, max(x) AS max
+FROM (SELECT unnest({_FULL.split(", ")}) AS column_name, unnest([{_FULL}]::DOUBLE[]) AS x FROM raw)
+GROUP BY column_name
+"""
+
 MINMAX_SCALE_ON_TRAINING = f"""
 WITH sided AS (SELECT *, {split_at(0.2)} AS split FROM ({LABELLED_READINGS})),
 training AS (SELECT vehicles::DOUBLE AS v, density AS d FROM sided WHERE split = 'train')

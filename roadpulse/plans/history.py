@@ -106,7 +106,11 @@ def junction_lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each junction's earlier counts track its current one, to choose useful lags."""
     readings = read_readings(spark, data_dir).dropna(subset="junction")
     entries = [
-        {"lag_rows": F.lit(rows), "pairs": F.regr_count("vehicles", name), "corr": pearson(F.col("vehicles"), F.col(name))}
+        {
+            "lag_rows": F.lit(rows),
+            "pairs": F.regr_count("vehicles", name),
+            "corr": pearson(F.col("vehicles"), F.col(name)),
+        }
         for name, rows in LAGS.items()
     ]
     report = aggregate_to_rows(lags(readings, junction_series(readings), "vehicles", LAGS), entries, ["junction"])

@@ -3,7 +3,9 @@
 
 def history_of(source: str, keys: str = "reading_id") -> str:
     """``source`` with each row's ``place`` at its junction, its lags and its moving averages."""
-    lags = ", ".join(f"CASE WHEN junction IS NOT NULL THEN lag(vehicles, {n}) OVER w END AS lag_vehicles_{n}h" for n in (1, 3, 6))
+    lags = ", ".join(
+        f"CASE WHEN junction IS NOT NULL THEN lag(vehicles, {n}) OVER w END AS lag_vehicles_{n}h" for n in (1, 3, 6)
+    )
     averages = ", ".join(
         f"""CASE WHEN junction IS NOT NULL AND count(vehicles) OVER (w ROWS {n - 1} PRECEDING) = {n}
                  THEN avg(vehicles) OVER (w ROWS {n - 1} PRECEDING) END AS moving_avg_{n}h"""
@@ -68,7 +70,10 @@ WITH earlier AS (
     SELECT junction, date_time, [lag(date_time, 1) OVER w, lag(date_time, 3) OVER w, lag(date_time, 6) OVER w] AS times
     FROM ({TIMED_HISTORY}) WINDOW w AS (PARTITION BY junction ORDER BY place)
 ),
-spans AS (SELECT junction, unnest([1, 3, 6]) AS lag_rows, epoch_us(date_time) - epoch_us(unnest(times)) AS micros FROM earlier)
+spans AS (
+    SELECT junction, unnest([1, 3, 6]) AS lag_rows, epoch_us(date_time) - epoch_us(unnest(times)) AS micros
+    FROM earlier
+)
 SELECT junction, lag_rows,
        count(*) FILTER (micros = lag_rows * 3600000000) AS on_time,
        count(*) FILTER (micros < lag_rows * 3600000000) AS shorter,

@@ -39,7 +39,8 @@ class ReadingStore:
 
     def merge(self, files: DataFrame) -> None:
         """Apply the lines that load from ``files`` (``file_name``, ``received_at``, ``content``)."""
-        lines = self._identified(loaded_lines(judged_lines(content_lines(files))), F.struct("received_at", "file_name", "line_no"))
+        loaded = loaded_lines(judged_lines(content_lines(files)))
+        lines = self._identified(loaded, F.struct("received_at", "file_name", "line_no"))
         last_lines = lines.groupBy("identity").agg(F.max(F.struct("source", *READING_COLUMNS)).alias("last"))
         applied = self.table.read().dropna(subset="source").select("identity", F.col("source").alias("applied"))
         news = last_lines.join(applied, "identity", "left").where("applied IS NULL OR last.source > applied")
@@ -50,7 +51,9 @@ class ReadingStore:
 
     @staticmethod
     def _identified(rows: DataFrame, source: Column) -> DataFrame:
-        identity = F.struct("reading_id", F.when(F.isnull("reading_id"), source.dropFields("received_at")).alias("line"))
+        """A row's ``identity`` is its id or, failing that, the line it came from."""
+        line = F.when(F.isnull("reading_id"), source.dropFields("received_at"))
+        identity = F.struct("reading_id", line.alias("line"))
         return rows.select(identity.alias("identity"), *READING_COLUMNS, source.alias("source"))
 
 
@@ -87,19 +90,23 @@ class HistoryStore:
         return along_series(rows, self.SERIES, history_columns(), {PEAK: series_max(known_peak)})
 
     def _changes(self, batch: DataFrame) -> DataFrame:
+        """The batch's rows, and every stored row whose values they alter."""
         place = self.SERIES.sort_key()
         arrivals = batch.groupBy("junction").agg(F.min(place).alias("first_new"), F.max("vehicles").alias("new_peak"))
         stored = lookup(self.table.read(), materialize(arrivals, "arrivals"), ["junction"], "inner")
-        before, after = stored.where(place < F.col("first_new")), stored.where(place > F.col("first_new"))
-        rescaled = before.where(~F.greatest(PEAK, "new_peak").eqNullSafe(F.col(PEAK))).withColumn(PEAK, F.col("new_peak"))
-
-        context = last_rows(before, self.SERIES, HISTORY_REACH).unionByName(after)
-        context = context.select(*batch.columns, (place < F.col("first_new")).alias("is_lead_in"), F.struct(*self.DERIVED).alias("old"))
-        affected = materialize(context.unionByName(batch, allowMissingColumns=True), "affected")
-        recomputed = self._with_history(affected, F.greatest("vehicles", f"old.{PEAK}")).where(
-            F.isnull("old") | (~F.col("is_lead_in") & (F.col("old") != F.struct(*self.DERIVED)))
-        )
-        return recomputed.unionByName(rescaled, allowMissingColumns=True)
+        stored = stored.withColumn("is_earlier", place < F.col("first_new"))
+        earlier, later = stored.where("is_earlier"), stored.where("NOT is_earlier")
+
+        peak_rises = ~F.greatest(PEAK, "new_peak").eqNullSafe(F.col(PEAK))
+        rescaled = earlier.where(peak_rises).withColumn(PEAK, F.col("new_peak"))
+
+        derived = F.struct(*self.DERIVED)
+        neighbours = last_rows(earlier, self.SERIES, HISTORY_REACH).unionByName(later)
+        neighbours = neighbours.select(*batch.columns, "is_earlier", derived.alias("old"))
+        affected = materialize(neighbours.unionByName(batch, allowMissingColumns=True), "affected")
+        recomputed = self._with_history(affected, F.greatest("vehicles", f"old.{PEAK}"))
+        is_news = F.isnull("old") | (~F.col("is_earlier") & (F.col("old") != derived))
+        return recomputed.where(is_news).unionByName(rescaled, allowMissingColumns=True)
 
 
 def merge_reading_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from roadpulse.functions.calendar import SATURDAY, day_of_week, hour_of_day, tim
 from roadpulse.functions.forms import flag_to_int, junction_number, map_labels, request_hour
 from roadpulse.functions.routing import latitude, longitude
 from roadpulse.models.ensemble import TreeModel
-from roadpulse.models.store import model_from_catalog
+from roadpulse.models.store import load_model, model_from_catalog
 from roadpulse.operators.joins import lookup
 from roadpulse.operators.profile import aggregate_to_rows
 from roadpulse.operators.transforms import MedianFill, one_hot_long
@@ -39,8 +39,17 @@ SERVING_MODEL = "serving"
 DEFAULT_CLOCK = time(12)
 
 
-def stored_model(spark: SparkSession, data_dir: str, name: str = SERVING_MODEL) -> TreeModel:
-    return model_from_catalog(read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_nodes"), name)
+def read_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_nodes")
+
+
+def stored_model(
+    spark: SparkSession, data_dir: str, model_name: str = SERVING_MODEL, model_dir: str | None = None
+) -> TreeModel:
+    """The model published at ``model_dir`` if that is given, else the catalog's model of that name."""
+    if model_dir:
+        return load_model(spark, model_dir)
+    return model_from_catalog(*read_catalog(spark, data_dir), model_name)
 
 
 def positions(locations: DataFrame) -> DataFrame:
@@ -87,7 +96,8 @@ def model_features(requests: DataFrame, clock: time | None = DEFAULT_CLOCK) -> D
     """Encode requests as training did. The form's four slots are not training's seven, so the slot is taken
     from the hour, and the slot product is worked out anew."""
     slotted = form_features(requests, clock).withColumn("time_slot", time_slot(F.col("hour")))
-    return with_hour_cycle(slotted.withColumn("vehicles_timeslot", F.col("vehicles").cast("bigint") * F.col("time_slot")))
+    product = F.col("vehicles").cast("bigint") * F.col("time_slot")
+    return with_hour_cycle(slotted.withColumn("vehicles_timeslot", product))
 
 
 def training_mismatch(requests: DataFrame, model: TreeModel) -> DataFrame:

@@ -3,7 +3,9 @@
 from roadpulse.plans.density_sql import slot_of
 from roadpulse.plans.history_sql import LAGS_AND_AVERAGES
 
-_COUNT_LIST = "lag_vehicles_3h, lag_vehicles_6h, vehicles_timeslot, vehicles, lag_vehicles_1h, moving_avg_2h, moving_avg_6h"
+_COUNT_LIST = (
+    "lag_vehicles_3h, lag_vehicles_6h, vehicles_timeslot, vehicles, lag_vehicles_1h, moving_avg_2h, moving_avg_6h"
+)
 _COUNTS = _COUNT_LIST.split(", ")
 _FORM_SLOT = "list_position(['Morning', 'Afternoon', 'Evening', 'Night'], time_slot)"
 

@@ -19,7 +19,8 @@ from roadpulse.operators.joins import lookup
 from roadpulse.operators.metrics import METRICS, regression_metrics
 from roadpulse.plans.density import LABEL, density_ratio, peaks
 from roadpulse.plans.features import raw_features, with_hour_cycle
-from roadpulse.plans.requests import DEFAULT_CLOCK, SERVING_MODEL, model_features, stored_model, validate
+from roadpulse.plans.history import HISTORY, recorded_history
+from roadpulse.plans.requests import DEFAULT_CLOCK, SERVING_MODEL, model_features, read_catalog, stored_model, validate
 from roadpulse.plans.routes import FALLBACK_DELAY, with_delay
 from roadpulse.sources.outputs import write_output
 from roadpulse.sources.scratch import materialize, scratch_path
@@ -63,16 +64,15 @@ def served_with_observed(served: DataFrame, readings: DataFrame) -> DataFrame:
     hour = ["junction", "hour_start"]
     served = served.withColumn("hour_start", hour_start(F.col("request_ts"))).dropna(subset=hour)
     served = materialize(served, "served")
-    asked_about = lookup(
-        readings.withColumn("hour_start", hour_start(F.col("date_time"))), served.select(hour).distinct(), hour, "left_semi"
-    )
+    timed = readings.withColumn("hour_start", hour_start(F.col("date_time")))
+    asked_about = lookup(timed, served.select(hour).distinct(), hour, "left_semi")
     hourly = materialize(asked_about.groupBy(hour).agg(F.avg("vehicles").alias("vehicles")), "hourly-counts")
     matched = lookup(lookup(served, hourly, hour, "inner"), materialize(peaks(readings), "peaks"), ["junction"])
     return matched.select(*served.columns, density_ratio().alias("label")).dropna(subset="label")
 
 
-def _catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "saved_models"), read_table(spark, data_dir, "model_nodes")
+def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "junction_locations"))
 
 
 def score_requests(
@@ -80,25 +80,50 @@ def score_requests(
     data_dir: str,
     output_dir: str | None = None,
     model_name: str = SERVING_MODEL,
+    model_dir: str | None = None,
     clock: time | None = DEFAULT_CLOCK,
     fallback_delay: float = FALLBACK_DELAY,
 ) -> DataFrame:
     """Answer every request with position, route delay, predicted density and band.
 
-    Writes ``scored``, a row for each request, and ``refused``, the invalid ones with their reason.
+    Writes ``scored``, a row for each request, and ``refused``, the invalid ones with their reason. The model
+    is the one published at ``model_dir``, or else the catalog's ``model_name``.
     """
     output_dir = output_dir or scratch_path(spark, "scored")
-    validated = validate(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "junction_locations"))
-    predicted = predict_requests(validated, stored_model(spark, data_dir, model_name), clock)
+    validated = _validated(spark, data_dir)
+    predicted = predict_requests(validated, stored_model(spark, data_dir, model_name, model_dir), clock)
     delayed = with_delay(predicted, read_table(spark, data_dir, "route_responses")).fillna(fallback_delay, "delay")
     write_output(validated.where("NOT is_valid"), output_dir, "refused")
     return write_output(answers(delayed, ["lat", "lon", "delay", LABEL, "band"]), output_dir, "scored")
 
 
+def score_requests_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each valid request twice: on the counts entered by hand, and on those really recorded by then.
+
+    Where the two bands differ, the form misled the model. ``age_seconds`` is how old the last reading was;
+    without one, the recorded answer is null. Gaps in the history take each split's missing branch.
+    """
+    model = stored_model(spark, data_dir)
+    entered = materialize(predict_requests(_validated(spark, data_dir).where("is_valid"), model), "entered")
+    recorded = (
+        entered.drop("vehicles", *HISTORY)
+        .join(recorded_history(entered, read_readings(spark, data_dir)), "request_id")
+        .withColumn("vehicles_timeslot", F.col("vehicles").cast("double") * F.col("time_slot"))
+        .withColumn("recorded_density", F.when(F.isnotnull("reading_id"), model.prediction()))
+    )
+    return recorded.select(
+        "request_id",
+        "age_seconds",
+        F.col(LABEL).alias("entered_density"),
+        F.col("band").alias("entered_band"),
+        "recorded_density",
+        density_band(F.col("recorded_density")).alias("recorded_band"),
+    )
+
+
 def served_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the densities served, against those observed in the same hour: overall and by band."""
-    validated = validate(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "junction_locations"))
-    served = predict_requests(validated.where("is_valid"), stored_model(spark, data_dir))
+    served = predict_requests(_validated(spark, data_dir).where("is_valid"), stored_model(spark, data_dir))
     compared = served_with_observed(
         served.select("junction", "request_ts", LABEL, "band"), read_table(spark, data_dir, "readings")
     )
@@ -110,25 +135,29 @@ def served_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_readings_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every stored model's prediction and band for the whole history of readings."""
-    predictions = predict_history(read_readings(spark, data_dir), models_from_catalog(*_catalog(spark, data_dir)))
+    predictions = predict_history(read_readings(spark, data_dir), models_from_catalog(*read_catalog(spark, data_dir)))
     banded = predictions.withColumn("band", density_band(F.col("predicted")))
     return write_output(banded, output_dir or scratch_path(spark, "backtest"), "predictions")
 
 
 def saved_model_band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored model, how often each observed band is predicted as each band, and with what error."""
-    models = models_from_catalog(*_catalog(spark, data_dir))
+    models = models_from_catalog(*read_catalog(spark, data_dir))
     observed, predicted = F.col("observed"), F.col("predicted")
+    bands = {"observed_band": density_band(observed), "predicted_band": density_band(predicted)}
     confusion = (
         predict_history(read_readings(spark, data_dir), models)
         .where(observed.isNotNull())
-        .groupBy("model_name", density_band(observed).alias("observed_band"), density_band(predicted).alias("predicted_band"))
+        .withColumns(bands)
+        .groupBy("model_name", *bands)
         .agg(F.count("*").alias("n"), F.avg(F.abs(predicted - observed)).alias("mae"))
     )
-    cells = small_frame(spark, product(models, BANDS, BANDS), "model_name string, observed_band string, predicted_band string")
+    cells = small_frame(
+        spark, product(models, BANDS, BANDS), "model_name string, observed_band string, predicted_band string"
+    )
     return cells.join(confusion, cells.columns, "left").fillna(0, "n")
 
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of each stored model, ranked by number of splits and by mean gain."""
-    return catalog_importance(*_catalog(spark, data_dir))
+    return catalog_importance(*read_catalog(spark, data_dir))

@@ -3,12 +3,13 @@
 from roadpulse.plans.density_sql import LABELLED_READINGS, band_of, slot_of
 from roadpulse.plans.evaluation_sql import ERRORS
 from roadpulse.plans.features_sql import HOUR_CYCLE
-from roadpulse.plans.history_sql import LAGS_AND_AVERAGES, history_of
+from roadpulse.plans.history_sql import LAGS_AND_AVERAGES, REQUESTS_WITH_RECORDED_HISTORY, history_of
 from roadpulse.plans.requests_sql import CHECKED_REQUESTS
 from roadpulse.plans.routes_sql import REQUEST_DELAYS
 
 _INPUTS = f"junction, vehicles, hour, hour_sin, hour_cos, is_weekend, time_slot, {LAGS_AND_AVERAGES}, vehicles_timeslot"
 _STORED_DEPTH = 6
+_SERVING = "FROM saved_models WHERE model_name = 'serving'"
 
 
 def _predictions(rows: str, key: str, models: str) -> str:
@@ -49,7 +50,7 @@ encoded AS (
 SELECT request_id, request_ts, junction_code, is_valid, CASE WHEN is_valid THEN lat END AS lat,
        CASE WHEN is_valid THEN lon END AS lon, predicted AS density, {band_of("predicted")} AS band
 FROM checked
-LEFT JOIN ({_predictions("encoded", "request_id", "FROM saved_models WHERE model_name = 'serving'")}) USING (request_id)
+LEFT JOIN ({_predictions("encoded", "request_id", _SERVING)}) USING (request_id)
 """
 
 SCORE_REQUESTS = f"""
@@ -57,6 +58,20 @@ SELECT request_id, is_valid, lat, lon, CASE WHEN is_valid THEN delay END AS dela
 FROM ({ANSWERED_REQUESTS}) JOIN ({REQUEST_DELAYS}) USING (request_id)
 """
 
+SCORE_REQUESTS_FROM_HISTORY = f"""
+WITH recorded AS (
+    SELECT history.*, TRY_CAST(junction_code[2:] AS BIGINT) AS junction, hour(request_ts) AS hour, {HOUR_CYCLE},
+           (is_weekend IS TRUE)::INT AS is_weekend, {slot_of("hour")} AS time_slot,
+           history.vehicles::DOUBLE * {slot_of("hour")} AS vehicles_timeslot
+    FROM ({REQUESTS_WITH_RECORDED_HISTORY}) AS history JOIN requests USING (request_id) WHERE reading_id IS NOT NULL
+)
+SELECT request_id, age_seconds, density AS entered_density, band AS entered_band,
+       predicted AS recorded_density, {band_of("predicted")} AS recorded_band
+FROM ({ANSWERED_REQUESTS}) LEFT JOIN recorded USING (request_id)
+LEFT JOIN ({_predictions("recorded", "request_id", _SERVING)}) USING (request_id)
+WHERE is_valid
+"""
+
 SERVED_PREDICTION_METRICS = f"""
 WITH observed AS (
     SELECT 'J' || junction AS junction_code, date_trunc('hour', date_time) AS hour_start, avg(density) AS label

@@ -60,7 +60,9 @@ class Preset:
 
 # The models in the order they are tried, with the settings that differ from the defaults.
 PRESETS = {
-    "first": Preset(BASE, BoostingSettings(trees=50, learning_rate=0.05, max_depth=4, row_share=0.8, feature_share=0.8)),
+    "first": Preset(
+        BASE, BoostingSettings(trees=50, learning_rate=0.05, max_depth=4, row_share=0.8, feature_share=0.8)
+    ),
     "screening": Preset(FULL, BoostingSettings()),
     "plain": Preset(SERVING, BoostingSettings(learning_rate=0.1)),
     "regularized": Preset(
@@ -76,7 +78,9 @@ EXACT_CURVE = Preset(
 )
 
 
-def evaluate(model: TreeModel, rows: DataFrame, output_dir: str, keys: Sequence[str] = READING_KEYS) -> tuple[DataFrame, DataFrame]:
+def evaluate(
+    model: TreeModel, rows: DataFrame, output_dir: str, keys: Sequence[str] = READING_KEYS
+) -> tuple[DataFrame, DataFrame]:
     """Write and return ``predictions`` for all rows, and the graded ``metrics`` of each ``split``."""
     scored = model.predict(rows).select(*keys, "split", F.col(LABEL).alias("label"), "prediction")
     predictions = write_output(scored, output_dir, "predictions")
@@ -86,11 +90,22 @@ def evaluate(model: TreeModel, rows: DataFrame, output_dir: str, keys: Sequence[
     return predictions, write_output(metrics, output_dir, "metrics")
 
 
+def screen_features(full_rows: DataFrame) -> DataFrame:
+    """Fit the screening model on all rows, with no hold-out, and rank the features by their splits."""
+    preset = PRESETS["screening"]
+    model = fit_boosted(full_rows, preset.features, LABEL, preset.settings).model
+    return importance_by_splits(full_rows.sparkSession, model)
+
+
 def r2_by_fold(fold_metrics: DataFrame) -> DataFrame:
     """Each fold's size and R2, beside the plain mean of the folds' R2."""
     n_rows, mean_r2 = fold_metrics.agg(F.sum("n"), F.avg("r2")).first()
     return fold_metrics.select(
-        "fold", (n_rows - F.col("n")).alias("n_fit"), F.col("n").alias("n_held_out"), "r2", F.lit(mean_r2).alias("mean_r2")
+        "fold",
+        (n_rows - F.col("n")).alias("n_fit"),
+        F.col("n").alias("n_held_out"),
+        "r2",
+        F.lit(mean_r2).alias("mean_r2"),
     )
 
 
@@ -139,8 +154,7 @@ def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def screen_features_by_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sixteen features by how often a default model, fitted on every row, splits on them."""
-    preset, rows = PRESETS["screening"], full_features(read_readings(spark, data_dir)).rows
-    return importance_by_splits(spark, fit_boosted(rows, preset.features, LABEL, preset.settings).model)
+    return screen_features(full_features(read_readings(spark, data_dir)).rows)
 
 
 def final_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:

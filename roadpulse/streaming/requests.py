@@ -85,7 +85,8 @@ def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> St
 
 
 def _replay_scored(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> StreamSite:
-    start = partial(start, locations=read_table(spark, data_dir, "junction_locations"), model=stored_model(spark, data_dir))
+    locations = read_table(spark, data_dir, "junction_locations")
+    start = partial(start, locations=locations, model=stored_model(spark, data_dir))
     return replay(spark, data_dir, {"requests": F.col("request_id")}, start)
 
 

@@ -37,4 +37,6 @@ FROM ({ANSWERED_REQUESTS}) WHERE request_ts IS NOT NULL GROUP BY hour_start
 
 REQUEST_DELAY_STREAM = f"SELECT * EXCLUDE (duration) FROM ({REQUEST_DELAYS})"
 
-ERROR_METRICS_STREAM = f"SELECT run_name, coalesce(split, 'unknown') AS split, {ERRORS} FROM ({FINITE_SCORES}) GROUP BY 1, 2"
+ERROR_METRICS_STREAM = f"""
+SELECT run_name, coalesce(split, 'unknown') AS split, {ERRORS} FROM ({FINITE_SCORES}) GROUP BY 1, 2
+"""

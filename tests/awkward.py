@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 from itertools import count
 from pathlib import Path
 
+from roadpulse.plans.requests import COUNTS
 from tests.support import write_table
 
 # The evening before clocks went forward in North America, so that some times never existed there.
@@ -30,8 +31,10 @@ def readings() -> list[tuple]:
         return [START + step * HOUR for step in range(n)]
 
     # A hot junction: bursts at one instant, fractions of a second, and outages at its start, middle and end.
-    moments = sorted(START + timedelta(minutes=20 * draw.randrange(150), microseconds=draw.choice([0, 0, 750_000])) for _ in range(260))
-    add(1, moments, [None] * 30 + [draw.randrange(90) for _ in range(60)] + [None] * 70 + [draw.choice([None, -1, 7, 40, 64]) for _ in range(70)] + [None] * 30)
+    offsets = [timedelta(minutes=20 * draw.randrange(150), seconds=draw.choice([0, 0, 0.75])) for _ in range(260)]
+    steady = [draw.randrange(90) for _ in range(60)]
+    patchy = [draw.choice([None, -1, 7, 40, 64]) for _ in range(70)]
+    add(1, sorted(START + offset for offset in offsets), [None] * 30 + steady + [None] * 70 + patchy + [None] * 30)
     add(1, [None] * 25, [None] * 25)
     add(2, hourly(60), [draw.randrange(200) for _ in range(60)])
     add(2, [None, None], [999, 3])
@@ -59,23 +62,28 @@ def reading_files() -> list[tuple]:
         return [f"{START + step * HOUR},{junction},{step * 7 % 50},{first_id + step}" for step in range(n)]
 
     time = "2024-03-10 02:30:00"
+    unreal_times = ["2024-02-30 00:00:00", "2024-03-10 24:00:00", "2024-03-10 01:00:60", "0000-01-01 00:00:00"]
+    misspelt_times = ["2024-3-10 01:00:00", "2024-03-10T01:00:00", "2024-03-10", f"{time} ", f"{time}.5", "yesterday"]
+    bad_numbers = ["+5", " 5", "5 ", "5.0", "1e3", "-", "٥", "nan", str(2**63), 'a"b', "5\r6"]
     faults = [
-        *(f"{bad},1,5,1" for bad in ("2024-02-30 00:00:00", "2024-03-10 24:00:00", "2024-03-10 01:00:60", "2024-3-10 01:00:00")),
-        *(f"{bad},1,5,1" for bad in ("2024-03-10T01:00:00", "2024-03-10", f"{time} ", f"{time}.5", "yesterday")),
-        *(f"{time},1,{bad},1" for bad in ("+5", " 5", "5 ", "5.0", "1e3", "-", "٥", "nan", "9223372036854775808", 'a"b')),
-        *(f"{time},1,5", f"{time},1,5,1,", f'{time},1,"5,1', f'{time},1,"5"6,1', ",", " ", HEADER, "bad,bad,bad,bad"),
-        *(f"{time},1,5\r6,1", f"{time},J1,5,1", f"{time},1,5,x"),
-        *(",,,", "NaN,NaN,NaN,NaN", '"","","",""', f"{time},007,-0,-9223372036854775808", "", f"{time},1,5,77", f"{time},1,6,77"),
+        *(f"{bad},1,5,1" for bad in unreal_times + misspelt_times),
+        *(f"{time},1,{bad},1" for bad in bad_numbers),
+        *(f"{time},J1,5,1", f"{time},1,5,x", HEADER, "bad,bad,bad,bad"),
+        *(f"{time},1,5", f"{time},1,5,1,", f'{time},1,"5,1', f'{time},1,"5"6,1', ",", " "),
     ]
+    odd_but_fine = [",,,", "NaN,NaN,NaN,NaN", '"","","",""', f"{time},007,-0,{-(2**63)}", "", ",1,5,77", ",1,6,77"]
+    odd_names = ["_hidden.csv", ".dot", "a:b+c%20[1].csv", "été.csv", "x.gz"]
     contents = {
         "long.csv": "\n".join([HEADER, *lines(1, 300, 5000)]) + "\n",
         "windows.csv": "\ufeff" + "\r\n".join([HEADER, *lines(2, 90, 6000), "", *lines(2, 2, 6000)]),
         "recount.csv": "\n".join([HEADER, *lines(3, 450, 1000)[::3]]) + "\n",
         "Recount again.csv": "\n".join([HEADER, *lines(4, 20, 1000), ",,,1030"]),
-        "faults.csv": "\n".join([HEADER, *faults]) + "\n\n",
+        "faults.csv": "\n".join([HEADER, *faults, *odd_but_fine]) + "\n\n",
         "no_id.csv": f"DateTime,Junction,Vehicles\n{time},5,8\n{time},5,8\n",
         "no_id_twin.csv": f"DateTime,Junction,Vehicles\n{time},5,8\n{time},5,8\n",
-        "reordered.csv": f'"Vehicles",Note,ID,"Junction",DateTime,Vehicles\n3,"a, ""b""",9,6,{time},x\n4,,10,6,"{time}",1.5\n',
+        "reordered.csv": (
+            f'"Vehicles",Note,ID,"Junction",DateTime,Vehicles\n3,"a, ""b""",9,6,{time},x\n4,,10,6,"{time}",1.5\n'
+        ),
         "misnamed.csv": f"DateTime,Junction,vehicles\n{time},1,2.5\n{time},1\n",
         "blank_header.csv": f"\n{HEADER}\nword\n",
         "open_header.csv": f'DateTime,Junction,"Vehicles\n{time},1,5\n',
@@ -84,9 +92,9 @@ def reading_files() -> list[tuple]:
         "empty.csv": "",
         "mark_only.csv": "\ufeff",
         "header_only.csv": HEADER,
-        **{name: f"{HEADER}\n{time},7,{n},4242\n" for n, name in enumerate(("_hidden.csv", ".dot", "a:b+c%20[1].csv", "été.csv", "x.gz"))},
+        **{name: f"{HEADER}\n{time},7,{n},4242\n" for n, name in enumerate(odd_names)},
     }
-    return [(name, START + (position * 5 % 4) * 300 * HOUR, text) for position, (name, text) in enumerate(contents.items())]
+    return [(name, START + place % 4 * 300 * HOUR, text) for place, (name, text) in enumerate(contents.items())]
 
 
 JUNCTION_LOCATIONS = [
@@ -107,7 +115,8 @@ def requests() -> list[tuple]:
     draw = random.Random(2)
     codes = ["J1"] * 12 + ["J2"] * 6 + ["J3", "J4", "J5", "J6", "J7", "J8", "J9", "J77", f"J{2**40}"]
     codes += [None, "", "J", "j1", "J01", "J1 ", "J1\n", "J-1", "J１", "J" + "9" * 20]
-    slots = ["Morning", "Afternoon", "Evening", "Night"] * 6 + [None, "", "night", "Night ", "é", "e\u0301", "～", "\U0001f319"]
+    slots = ["Morning", "Afternoon", "Evening", "Night"] * 6
+    slots += [None, "", "night", "Night ", "é", "é", "～", "\U0001f319"]
 
     def entered():
         return draw.choice([None, None, 0, 500, -1, 501, 2**31 - 1]) if draw.random() < 0.08 else draw.randrange(120)
@@ -139,7 +148,7 @@ def route_responses() -> list[tuple]:
         json.dumps({"features": [{"properties": {"segments": [{}, {"duration": 9}]}}]}),
     ]
     owners = [None, 999_999, *[7] * 20, *range(150)]
-    return [(number, draw.choice(owners), START + draw.randrange(4) * HOUR, text) for number, text in enumerate(texts * 7)]
+    return [(n, draw.choice(owners), START + draw.randrange(4) * HOUR, text) for n, text in enumerate(texts * 7)]
 
 
 def score_log() -> list[tuple]:
@@ -162,10 +171,9 @@ def score_log() -> list[tuple]:
 
 
 def saved_models() -> list[tuple]:
-    counts = ("vehicles", "vehicles_timeslot", "lag_vehicles_1h", "lag_vehicles_3h", "lag_vehicles_6h", "moving_avg_2h", "moving_avg_6h")
     serving = [("junction", 0.0, 8.0), ("hour", 0.0, 23.0), ("is_weekend", 0.0, 1.0), ("time_slot", 1.0, 7.0)]
     return [
-        ("serving", 0.7, 0.05, 1.0, serving + [(name, 1.5, 100.0) for name in counts]),
+        ("serving", 0.7, 0.05, 1.0, serving + [(name, 1.5, 100.0) for name in COUNTS]),
         ("compact", 0.6, -0.1, 1.1, [("hour_sin", -1.0, 1.0), ("hour_cos", -1.0, 1.0), ("lag_vehicles_6h", 0.0, 64.0)]),
         ("shallow", 0.25, 0.0, 1.0, [("vehicles", 0.0, 1.0), ("hour", 0.0, 1.0)]),
     ]

@@ -57,7 +57,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual[name].is_null().equals(expected[name].is_null()), name
             np.testing.assert_allclose(actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-12, err_msg=name)
         else:
-            differing = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            differing = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not differing[:5], name
 
 

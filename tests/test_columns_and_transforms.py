@@ -92,7 +92,8 @@ def test_a_feature_table_worked_out_by_hand(spark):
 
 def test_the_full_table_is_written_with_its_statistics(spark, awkward_dir, tmp_path):
     written = features.feature_table_full(spark, awkward_dir, str(tmp_path))
-    stored, fresh = features.FeatureTable.read(spark, str(tmp_path)), features.full_features(read_readings(spark, awkward_dir))
+    stored = features.FeatureTable.read(spark, str(tmp_path))
+    fresh = features.full_features(read_readings(spark, awkward_dir))
     assert (stored.fill, stored.scaling) == (fresh.fill, fresh.scaling)
     assert_same_rows(stored.rows, written)
     assert {row.nulls for row in read_output(spark, str(tmp_path), "nulls_left").collect()} == {0}

@@ -41,9 +41,9 @@ def test_half_a_turn_has_a_sine_of_exactly_zero(check):
 
 def test_bands_and_grades(check):
     bands = [(-1.0, "Low"), (0.5999, "Low"), (0.6, "Moderate"), (0.7999, "Moderate"), (0.8, "High"), (None, None)]
-    grades = [(0.0099, "Excellent"), (0.01, "Good"), (0.03, "Moderate"), (0.05, "Moderate"), (0.0501, "Poor"), (None, None)]
+    grades = [(0.0099, "Excellent"), (0.01, "Good"), (0.03, "Moderate"), (0.05, "Moderate"), (0.0501, "Poor")]
     check(grading.density_band, "double", bands)
-    check(grading.mae_grade, "double", grades)
+    check(grading.mae_grade, "double", [*grades, (None, None)])
 
 
 def test_fractions_are_banded_exactly(check):
@@ -52,17 +52,19 @@ def test_fractions_are_banded_exactly(check):
 
 
 def test_reports_take_halves_away_from_zero(check):
-    cases = [(0.03125, "= 0.0313"), (-0.03125, "= -0.0313"), (-1e-9, "= 0.0000"), (12345678.0, "= 12345678.0000"), (None, None)]
-    check(lambda _: grading.format_report("= {x:4}"), "double", cases)
+    cases = [(0.03125, "= 0.0313"), (-0.03125, "= -0.0313"), (-1e-9, "= 0.0000"), (12345678.0, "= 12345678.0000")]
+    check(lambda _: grading.format_report("= {x:4}"), "double", [*cases, (None, None)])
 
 
 def test_junction_numbers(check):
     refused = ["J", "j1", " J1", "J1\n", "J-1", "J１", "J" + "9" * 19, None]
-    check(forms.junction_number, "string", [("J12", 12), ("J001", 1), ("J" + "0" * 30, 0), *((code, None) for code in refused)])
+    accepted = [("J12", 12), ("J001", 1), ("J" + "0" * 30, 0)]
+    check(forms.junction_number, "string", accepted + [(code, None) for code in refused])
 
 
 def test_a_request_without_a_time_takes_the_clock(spark, check):
-    check(lambda sent: forms.request_hour(sent, time(7, 45)), "timestamp_ntz", [(datetime(2024, 1, 1, 23), 23), (None, 7)])
+    cases = [(datetime(2024, 1, 1, 23), 23), (None, 7)]
+    check(lambda sent: forms.request_hour(sent, time(7, 45)), "timestamp_ntz", cases)
     present_hour = forms.request_hour(F.lit(None).cast("timestamp_ntz"))
     assert spark.range(1).select(present_hour == F.hour(F.localtimestamp())).first()[0]
 
@@ -70,7 +72,8 @@ def test_a_request_without_a_time_takes_the_clock(spark, check):
 def test_route_durations(check):
     # Made-up responses, most of them broken on purpose.
     broken = [route("7"), route(None), route(True), route(7)[:-1], route(7) + "x", route(7) + ",1]", "", None]
-    check(routing.route_duration, "string", [(route(0), 0.0), (route(1.5e3), 1500.0), *((text, None) for text in broken)])
+    whole = [(route(0), 0.0), (route(1.5e3), 1500.0)]
+    check(routing.route_duration, "string", whole + [(text, None) for text in broken])
 
 
 def test_fields(check):

@@ -82,7 +82,8 @@ def test_history_is_right_however_readings_are_batched(stressed, awkward_dir, tm
     batches = {3: readings[:150], 1: readings[150:152], 7: readings[152:500], 2: readings[500:]}
     for batch_id in (3, 1, 7, 1, 2):
         HistoryStore(stressed, tmp_path).add(small_frame(stressed, batches[batch_id], SCHEMAS["readings"]), batch_id)
-    assert_same_rows(HistoryStore(stressed, tmp_path).read(), run_sql(maintenance_sql.REFRESH_HISTORY_FEATURES, awkward_dir))
+    expected = run_sql(maintenance_sql.REFRESH_HISTORY_FEATURES, awkward_dir)
+    assert_same_rows(HistoryStore(stressed, tmp_path).read(), expected)
 
 
 def test_a_late_reading_rewrites_only_the_rows_it_changes(spark, tmp_path):
@@ -90,7 +91,8 @@ def test_a_late_reading_rewrites_only_the_rows_it_changes(spark, tmp_path):
         return number, datetime(2024, 1, 1) + timedelta(hours=hours), junction, vehicles
 
     store = HistoryStore(spark, tmp_path)
-    batches = [[reading(i, i // 2, i % 2, i) for i in range(200)], [reading(900, 20.5, 1, 0)], [reading(901, 500, 0, 999)]]
+    late, new_peak = reading(900, 20.5, 1, 0), reading(901, 500, 0, 999)
+    batches = [[reading(i, i // 2, i % 2, i) for i in range(200)], [late], [new_peak]]
     written = []
     for batch_id, batch in enumerate(batches):
         store.add(small_frame(spark, batch, SCHEMAS["readings"]), batch_id)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from hypothesis import HealthCheck, given
+from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -25,21 +25,24 @@ from roadpulse.operators.series import (
 from roadpulse.plans.history import junction_series, with_history
 from roadpulse.session import MIN_PIECE_ROWS
 from roadpulse.sources.tables import read_readings, small_frame
-from tests.support import plan_of, settings, tuples
+from tests.support import assert_same_rows, plan_of, settings, tuples
 
 SERIES = Series(("key",), ("time", "id"))
 
 # Runs of equal rows, so that outages and ties are often longer than a piece.
 runs = st.tuples(
-    st.sampled_from([1, 1, 1, 2, 3, None]), st.none() | st.integers(0, 9), st.none() | st.integers(-5, 50), st.integers(1, 12)
+    st.sampled_from([1, 1, 1, 2, 3, None]),
+    st.none() | st.integers(0, 9),
+    st.none() | st.integers(-5, 50),
+    st.integers(1, 12),
 )
 
 
-@hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@hypothesis_settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.lists(runs, min_size=4, max_size=40), st.integers(1, 12))
 def test_cut_series_equal_whole_ones(spark, runs, piece_size):
     repeated = [run[:3] for run in runs for _ in range(run[3])]
-    rows = small_frame(spark, [(number, *row) for number, row in enumerate(repeated)], "id int, key int, time int, x int")
+    rows = small_frame(spark, [(n, *row) for n, row in enumerate(repeated)], "id int, key int, time int, x int")
     trailing = {"lag": earlier("x", 3), "mean": trailing_mean("x", 2)}
     folds = {
         "lag_filled": next_known("lag"),
@@ -90,8 +93,15 @@ def test_a_third_of_the_rows_never_meets_in_one_piece(spark, tmp_path, hot):
     assert pieces.count() < total * 1.03
 
 
-def test_history_takes_one_shuffle(stressed, awkward_dir):
-    assert plan_of(with_history(read_readings(stressed, awkward_dir))).count("Exchange hashpartitioning") == 1
+def test_history_takes_one_shuffle_even_when_cut(stressed, awkward_dir):
+    plan = plan_of(with_history(read_readings(stressed, awkward_dir)))
+    assert "_bounds" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_series_with_several_keys(stressed):
+    rows = stressed.range(400).selectExpr("id", "if(id % 2 = 0, 'a', 'b') AS x", "if(id % 4 < 3, 0, id) AS y")
+    counted = along_series(rows, Series(("x", "y"), ("id",)), folds={"n": running_sum(F.lit(1))})
+    assert_same_rows(counted, rows.selectExpr("*", "sum(1) OVER (PARTITION BY x, y ORDER BY id) AS n"))
 
 
 def test_last_rows_are_trimmed_before_the_shuffle(spark):

@@ -45,13 +45,15 @@ def test_the_deal_depends_on_the_seed_but_not_on_storage(spark, awkward_dir, req
 
 
 def large_groups(rows: pd.DataFrame):
-    for grouping in (rows["junction"], rows["date_time"].dt.to_period("M"), pd.qcut(rows["reading_id"], 8, labels=False)):
+    months, id_ranges = rows["date_time"].dt.to_period("M"), pd.qcut(rows["reading_id"], 8, labels=False)
+    for grouping in (rows["junction"], months, id_ranges):
         yield from (group for _, group in rows.groupby(grouping) if len(group) >= 500)
 
 
 def test_exact_splits_of_the_readings(spark, larger_sample_dir):
     split = splitting.train_test_split_exact(spark, larger_sample_dir)
-    assert_same_rows(split.drop("split_20", "split_30"), read_table(spark, larger_sample_dir, "readings").drop("vehicles"))
+    readings = read_table(spark, larger_sample_dir, "readings")
+    assert_same_rows(split.drop("split_20", "split_30"), readings.drop("vehicles"))
     rows = split.toPandas()
     for name, tenths in (("split_20", 2), ("split_30", 3)):
         assert (rows[name] == "test").sum() == math.ceil(tenths * len(rows) / 10)

@@ -48,7 +48,10 @@ def least_squares_vif(table: pd.DataFrame, centered: bool) -> dict[str, float]:
 
 
 def training_rows(data_dir: str) -> pd.DataFrame:
-    sql = f"SELECT *, {features_sql.HOUR_CYCLE} FROM ({features_sql.FEATURE_TABLE_FULL}) WHERE {splitting_sql.split_at(0.2)} = 'train'"
+    sql = f"""
+    SELECT *, {features_sql.HOUR_CYCLE} FROM ({features_sql.FEATURE_TABLE_FULL})
+    WHERE {splitting_sql.split_at(0.2)} = 'train'
+    """
     rows = run_sql(sql, data_dir).to_pandas()
     return rows.assign(junction=rows["junction"] / rows["junction"].max())
 
@@ -61,7 +64,8 @@ def test_describe_equals_pandas_when_values_span_many_pieces(stressed, gappy):
 def test_values_on_an_edge_fall_as_in_numpy(spark):
     values = [count / 60 for count in range(-1, 60)] + [count / 20 for count in range(21)]
     heights, edges = np.histogram(values, 20)
-    assert tuples(histogram(counts_of(spark, [*values, None])), "bin") == list(zip(range(20), edges, edges[1:], heights))
+    found = histogram(counts_of(spark, [*values, None]))
+    assert tuples(found, "bin") == list(zip(range(20), edges, edges[1:], heights))
 
 
 def test_a_single_value_has_a_histogram_but_no_curve(spark):
@@ -117,7 +121,8 @@ def test_correlations_use_each_pairs_complete_rows(spark, gappy):
 
 
 def test_vif_of_small_cases(spark):
-    rows = small_frame(spark, [(1, 2, 2, 0), (2, 1, 4, 0), (3, 4, 6, 0), (4, 3, 8, 0)], "a int, b int, twice int, zero int")
+    pairs = small_frame(spark, [(1, 2), (2, 1), (3, 4), (4, 3)], "a int, b int")
+    rows = pairs.selectExpr("a", "b", "2 * a AS twice", "0 AS zero")
     sets = {"pair": ["a", "b"], "all": ["a", "b", "twice", "zero"]}
     for centered, factor in ((False, 7.758621), (True, 1.5625)):
         found = [row.vif for row in vif(rows, sets, centered).collect()]
@@ -134,7 +139,8 @@ def test_collinearity_review(spark, data_dir):
 
 
 def test_backward_elimination(spark, data_dir):
-    rows, found = training_rows(data_dir)[list(SERVING)], diagnostics.vif_backward_elimination(spark, data_dir).collect()
+    rows = training_rows(data_dir)[list(SERVING)]
+    found = diagnostics.vif_backward_elimination(spark, data_dir).collect()
     assert len(found) == 38
     for step in (1, 2, 3, 4):
         expected = least_squares_vif(rows, centered=False)
@@ -154,7 +160,8 @@ def test_an_exact_dependency_does_not_spoil_the_other_factors(spark, data_dir):
 
 def test_reports_on_no_readings(spark, empty_dir):
     assert {row[2:] for row in density.feature_quartiles_approx(spark, empty_dir).collect()} == {(0, None)}
-    assert density.density_curve_approx(spark, empty_dir).count() == density.median_fill_approx(spark, empty_dir).count() == 0
+    assert density.density_curve_approx(spark, empty_dir).count() == 0
+    assert density.median_fill_approx(spark, empty_dir).count() == 0
     assert {row[1:] for row in diagnostics.centered_vif(spark, empty_dir).collect()} == {(0, None)}
     assert [row.vif for row in diagnostics.collinearity_review(spark, empty_dir).collect()] == [None] * 36
     dropped = diagnostics.vif_backward_elimination(spark, empty_dir).where("dropped")

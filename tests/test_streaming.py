@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from functools import partial
+from inspect import signature
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -17,14 +18,15 @@ from roadpulse.streaming.runtime import StreamSite
 from tests import awkward
 from tests.support import assert_same_rows, run_sql, settings, tuples
 
+# By the name of its SQL: how each stream starts, the table it keeps, and the tables it reads.
 STREAMS = {
-    "INGEST_READING_FILES_STREAM": (files.start_file_loading, files.load_records_table, ["reading_files"], []),
-    "LIVE_JUNCTION_DENSITY_STREAM": (readings.start_live_density, readings.live_density_table, ["readings"], ["locations"]),
-    "LATEST_HISTORY_STREAM": (readings.start_latest_history, readings.latest_history_table, ["readings"], []),
-    "SCORE_REQUEST_STREAM": (requests.start_answers, requests.answers_table, ["requests"], ["locations", "model"]),
-    "REQUEST_BAND_COUNTS_STREAM": (requests.start_band_counts, requests.band_counts_table, ["requests"], ["locations", "model"]),
-    "REQUEST_DELAY_STREAM": (requests.start_delays, requests.delays_table, ["requests", "route_responses"], []),
-    "ERROR_METRICS_STREAM": (scores.start_error_metrics, scores.error_metrics_table, ["score_log"], []),
+    "INGEST_READING_FILES_STREAM": (files.start_file_loading, files.load_records_table, ["reading_files"]),
+    "LIVE_JUNCTION_DENSITY_STREAM": (readings.start_live_density, readings.live_density_table, ["readings"]),
+    "LATEST_HISTORY_STREAM": (readings.start_latest_history, readings.latest_history_table, ["readings"]),
+    "SCORE_REQUEST_STREAM": (requests.start_answers, requests.answers_table, ["requests"]),
+    "REQUEST_BAND_COUNTS_STREAM": (requests.start_band_counts, requests.band_counts_table, ["requests"]),
+    "REQUEST_DELAY_STREAM": (requests.start_delays, requests.delays_table, ["requests", "route_responses"]),
+    "ERROR_METRICS_STREAM": (scores.start_error_metrics, scores.error_metrics_table, ["score_log"]),
 }
 
 
@@ -45,9 +47,12 @@ def deliver(site: StreamSite, tables: list[str], part: int) -> None:
 
 @pytest.mark.parametrize("name", STREAMS, ids=str.lower)
 def test_stops_just_before_and_just_after_a_write(site, awkward_dir, monkeypatch, name):
-    start, result_table, tables, needs = STREAMS[name]
-    static = {"locations": read_table(site.spark, awkward_dir, "junction_locations"), "model": stored_model(site.spark, awkward_dir)}
-    start = partial(start, site, **{need: static[need] for need in needs})
+    start, result_table, tables = STREAMS[name]
+    static = {
+        "locations": read_table(site.spark, awkward_dir, "junction_locations"),
+        "model": stored_model(site.spark, awkward_dir),
+    }
+    start = partial(start, site, **{need: static[need] for need in static.keys() & signature(start).parameters})
     apply_batch = OutputTable.apply_batch
 
     for part, writes_first in enumerate((False, True)):

@@ -38,11 +38,14 @@ def fold_sizes(sample_dir: str) -> list[int]:
 )
 def test_models_predict_every_labelled_row(spark, sample_dir, tmp_path, job, table, test_share, least_r2):
     scored = job(spark, sample_dir, str(tmp_path))
-    labelled = f"SELECT reading_id, {split_at(test_share)} AS split, density AS label FROM ({table}) WHERE density IS NOT NULL"
+    labelled = f"""
+    SELECT reading_id, {split_at(test_share)} AS split, density AS label FROM ({table}) WHERE density IS NOT NULL
+    """
     assert_same_rows(scored.drop("prediction"), run_sql(labelled, sample_dir))
     scores = {split: r2(rows) for split, rows in scored.toPandas().groupby("split")}
     assert min(scores.values()) >= least_r2
-    assert {row.split: row.r2 for row in read_output(spark, str(tmp_path), "metrics").collect()} == pytest.approx(scores)
+    written = read_output(spark, str(tmp_path), "metrics").collect()
+    assert {row.split: row.r2 for row in written} == pytest.approx(scores)
 
 
 def test_the_final_model_is_saved_with_its_preparation(spark, sample_dir, tmp_path):
@@ -134,7 +137,8 @@ def test_forecast_rows_know_nothing_of_the_future(stressed, awkward_dir):
 def test_forecasts_beat_the_training_mean(spark, sample_dir):
     rows = forecast.forecast_holdout_model(spark, sample_dir).toPandas()
     train, test = rows.query("split == 'train'"), rows.query("split == 'test'")
-    assert (test["prediction"] - test["label"]).abs().mean(skipna=False) <= 0.6 * (test["label"] - train["label"].mean()).abs().mean()
+    mae = (test["prediction"] - test["label"]).abs().mean(skipna=False)
+    assert mae <= 0.6 * (test["label"] - train["label"].mean()).abs().mean()
 
 
 def test_a_study_resumes_without_redoing_finished_stages(spark, sample_dir, tmp_path, monkeypatch):
@@ -150,13 +154,15 @@ def test_a_study_resumes_without_redoing_finished_stages(spark, sample_dir, tmp_
         study.study_from_csv(spark, csv_dir, str(tmp_path))
     before = writes()
     comparison = study.study_from_csv(spark, csv_dir, str(tmp_path)).toPandas().set_index(["preset", "split"])
-    assert {str(write.parent) for write in writes() - before} == {"diagnostics/collinearity", "importance/by_gain", "comparison"}
+    redone = {str(write.parent) for write in writes() - before}
+    assert redone == {"diagnostics/collinearity", "importance/by_gain", "comparison"}
     assert len(writes()) == 30 and all(re.fullmatch("0+1-full", write.name) for write in writes())
 
     loaded = run_sql(ingest_sql.INGEST_READING_FILES, sample_dir).to_pandas().query("status == 'ok'")
     labelled = (loaded["vehicles"].notna() & (loaded.groupby("junction")["vehicles"].transform("max").abs() > 0)).sum()
     assert len(comparison) == 8 and comparison["r2"].min() >= 0.5
     for preset in study.COMPARED:
-        n, held_out = (labelled, math.ceil(3 * labelled / 10)) if preset == "first" else (len(loaded), math.ceil(len(loaded) / 5))
+        n, tenths = (labelled, 3) if preset == "first" else (len(loaded), 2)
+        held_out = math.ceil(tenths * n / 10)
         assert comparison["n_rows"][preset].to_dict() == {"train": n - held_out, "test": held_out}
     assert tuple(load_model(spark, str(tmp_path / "models/final/model")).feature_names) == FINAL
