@@ -20,6 +20,13 @@ MERGE_FAN_IN = 16
 MAX_FETCHED_CELLS = 2**24
 MAX_ROWS_PER_TASK = 50_000_000
 
+# Parquet expects small rows, and would otherwise buffer a hundred blocks before it first looks at their size.
+_FOR_LARGE_ROWS = {
+    "parquet.page.size.row.check.min": 1,
+    "parquet.block.size": 32 * 1024 * 1024,
+    "parquet.enable.dictionary": False,
+}
+
 
 class TrainingBlocks:
     """Rows of (features..., label, weight, draw, fold), binned and packed column-wise into binary blocks.
@@ -59,6 +66,6 @@ class TrainingBlocks:
     def _store(self, blocks: DataFrame) -> None:
         """Write and cache ``blocks``, then release the ones they were computed from."""
         with self._stored.pop_all():
-            written = self._stored.enter_context(materialized(blocks, "training-blocks"))
+            written = self._stored.enter_context(materialized(blocks, "training-blocks", **_FOR_LARGE_ROWS))
         self._blocks = written.coalesce(self._tasks).persist()
         self._stored.callback(self._blocks.unpersist)

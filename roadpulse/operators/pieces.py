@@ -45,9 +45,8 @@ class Series:
         fields = [part for name in self.order for part in (F.isnull(name).alias(f"no_{name}"), F.col(name))]
         return F.struct(*fields)
 
-    def piece_window(self, backwards: bool = False) -> WindowSpec:
-        direction = F.desc_nulls_first if backwards else F.asc_nulls_last
-        return Window.partitionBy(*self.keys, PIECE).orderBy(*map(direction, self.order))
+    def piece_window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, PIECE).orderBy(*map(F.asc_nulls_last, self.order))
 
 
 @dataclass(frozen=True)

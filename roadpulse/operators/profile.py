@@ -58,9 +58,9 @@ def head(rows: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
 
 
 def rank_features(
-    report: DataFrame, score: Column, name: str = "rank", within: Sequence[str] = (), feature: str = "feature"
+    report: DataFrame, score: Column, within: Sequence[str], name: str = "rank", feature: str = "feature"
 ) -> DataFrame:
-    """Number a report of one row per feature from 1: highest score first, nulls last, ties by feature name."""
+    """Number the features ``within`` each group from 1: highest score first, nulls last, ties by feature name."""
     best_first = Window.partitionBy(*within).orderBy(score.desc_nulls_last(), feature)
     return report.withColumn(name, F.row_number().over(best_first))
 

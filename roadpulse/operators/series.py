@@ -11,9 +11,9 @@ However many columns are asked for, the rows are shuffled once. Long series are
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from enum import Enum
+from dataclasses import dataclass, replace
 from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,27 +29,21 @@ class Trailing:
     over: Callable[[WindowSpec], Column]
 
 
-class Span(Enum):
-    """The rows of a series that a fold covers, seen from one row."""
-
-    UP_TO_HERE = "up to here"
-    FROM_HERE = "from here"
-    WHOLE = "whole"
-
-
 @dataclass(frozen=True)
 class Fold:
-    """An associative aggregate of ``value`` over a span.
+    """A value that takes in all rows of the series before a row, after it, or both.
 
-    ``combine`` joins the result within a piece to the result over the other pieces, which may be null.
-    ``summarize`` reduces a whole piece, given its values and sort keys, where ``aggregate`` needs row order.
+    It is computed ``over`` the row's own piece, and ``combine`` joins that to the result for the other pieces,
+    which may be null. For those, ``summarize`` reduces a piece given its sort key, and ``accumulate`` folds the
+    summaries in order, the nearest piece last.
     """
 
-    value: Column
-    span: Span
-    aggregate: Callable[[Column], Column]
+    over: Callable[[WindowSpec], Column]
+    summarize: Callable[[Column], Column]
+    accumulate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
-    summarize: Callable[[Column, Column], Column] | None = None
+    looks_back: bool = True
+    looks_ahead: bool = True
 
 
 def earlier(column: str, rows: int) -> Trailing:
@@ -69,33 +63,53 @@ def trailing_mean(column: str, size: int) -> Trailing:
 
 def last_known(column: str) -> Fold:
     """The row's value, or else the nearest non-null one before it."""
-    return Fold(F.col(column), Span.UP_TO_HERE, _last_value, F.coalesce, _known_at(F.max_by))
+    return Fold(
+        over=lambda window: _last_value(F.col(column)).over(_up_to_here(window)),
+        summarize=lambda sort_key: F.max_by(column, F.when(F.isnotnull(column), sort_key)),
+        accumulate=_last_value,
+        combine=F.coalesce,
+        looks_ahead=False,
+    )
 
 
 def next_known(column: str) -> Fold:
-    """The row's value, or else the nearest non-null one after it."""
-    return Fold(F.col(column), Span.FROM_HERE, _last_value, F.coalesce, _known_at(F.min_by))
+    """The row's value, or else the nearest non-null one after it.
+
+    ``lead`` finds it in linear time. A frame that runs to the end of the piece would take quadratic time, and
+    reversing the order would take a second sort.
+    """
+    return Fold(
+        over=lambda window: F.coalesce(column, F.expr(f"lead(`{column}`) IGNORE NULLS").over(window)),
+        summarize=lambda sort_key: F.min_by(column, F.when(F.isnotnull(column), sort_key)),
+        accumulate=_last_value,
+        combine=F.coalesce,
+        looks_back=False,
+    )
 
 
 def series_max(value: Column) -> Fold:
-    return Fold(value, Span.WHOLE, F.max, F.greatest)
+    return Fold(lambda window: F.max(value).over(_whole(window)), lambda _: F.max(value), F.max, F.greatest)
 
 
 def series_sum(value: Column) -> Fold:
-    return Fold(value, Span.WHOLE, F.sum, _add)
+    return Fold(lambda window: F.sum(value).over(_whole(window)), lambda _: F.sum(value), F.sum, _add)
 
 
 def running_sum(value: Column) -> Fold:
     """The sum up to and including this row; of a constant 1, the row's position."""
-    return Fold(value, Span.UP_TO_HERE, F.sum, _add)
+    return replace(series_sum(value), over=lambda window: F.sum(value).over(_up_to_here(window)), looks_ahead=False)
 
 
-def _last_value(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
+def _up_to_here(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-def _known_at(pick: Callable[[Column, Column], Column]) -> Callable[[Column, Column], Column]:
-    return lambda value, sort_key: pick(value, F.when(value.isNotNull(), sort_key))
+
+def _last_value(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
 
 
 def _add(own: Column, others: Column) -> Column:
@@ -119,43 +133,29 @@ def along_series(
     rows = pieces.rows.withColumns({name: F.when(has_key, t.over(window)) for name, t in trailing.items()})
     rows = rows.where(~F.col(LEAD_IN)).drop(LEAD_IN)
 
-    folded = rows.withColumns({name: F.when(has_key, _within_piece(series, f)) for name, f in folds.items()})
+    folded = rows.withColumns({name: F.when(has_key, fold.over(window)) for name, fold in folds.items()})
     if folds and pieces.is_cut is not None:
         others = _over_other_pieces(rows.where(pieces.is_cut), series, folds)
-        folded = (
-            folded.join(F.broadcast(others), [*series.keys, PIECE], "left")
-            .withColumns({name: f.combine(F.col(name), F.col(f"_others_{name}")) for name, f in folds.items()})
-            .select(folded.columns)
-        )
+        combined = {name: fold.combine(F.col(name), F.col(f"_others_{name}")) for name, fold in folds.items()}
+        joined = folded.join(F.broadcast(others), [*series.keys, PIECE], "left")
+        folded = joined.withColumns(combined).select(folded.columns)
     return folded.drop(PIECE)
 
 
-def _within_piece(series: Series, fold: Fold) -> Column:
-    # A frame that shrinks towards the end costs quadratic time, so looking ahead reverses the order instead.
-    window = series.piece_window(backwards=fold.span is Span.FROM_HERE)
-    end = Window.unboundedFollowing if fold.span is Span.WHOLE else Window.currentRow
-    return fold.aggregate(fold.value).over(window.rowsBetween(Window.unboundedPreceding, end))
-
-
 def _over_other_pieces(rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
-    """For each piece of the cut series, each fold over the other pieces that its span takes in."""
+    """For each piece of the cut series, each fold over the other pieces that it takes in."""
     sort_key = series.sort_key()
-    summaries = rows.groupBy(*series.keys, PIECE).agg(
-        *(
-            (f.summarize(f.value, sort_key) if f.summarize else f.aggregate(f.value)).alias(name)
-            for name, f in folds.items()
-        )
-    )
+    summaries = (fold.summarize(sort_key).alias(name) for name, fold in folds.items())
     before, after = (
         Window.partitionBy(*series.keys).orderBy(direction(PIECE)).rowsBetween(Window.unboundedPreceding, -1)
         for direction in (F.asc, F.desc)
     )
-    sides = {Span.UP_TO_HERE: [before], Span.FROM_HERE: [after], Span.WHOLE: [before, after]}
-    others = [
-        reduce(f.combine, (f.aggregate(F.col(name)).over(side) for side in sides[f.span])).alias(f"_others_{name}")
-        for name, f in folds.items()
-    ]
-    return summaries.select(*series.keys, PIECE, *others)
+    others = []
+    for name, fold in folds.items():
+        sides = compress([before, after], [fold.looks_back, fold.looks_ahead])
+        accumulated = (fold.accumulate(F.col(name)).over(side) for side in sides)
+        others.append(reduce(fold.combine, accumulated).alias(f"_others_{name}"))
+    return rows.groupBy(*series.keys, PIECE).agg(*summaries).select(*series.keys, PIECE, *others)
 
 
 def lags(rows: DataFrame, series: Series, column: str, offsets: Mapping[str, int]) -> DataFrame:

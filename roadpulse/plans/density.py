@@ -119,7 +119,7 @@ def readings_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five readings with the lowest ids, each with its junction's table-wide peak and its density."""
     readings = read_table(spark, data_dir, "readings").drop("date_time")
     first = materialize(head(readings, ["reading_id"]), "preview")
-    their_peaks = peaks(readings.join(first, "junction", "left_semi"))
+    their_peaks = peaks(lookup(readings, first.select("junction"), ["junction"], "left_semi"))
     return first.join(their_peaks, "junction", "left").select(*first.columns, PEAK, density_ratio().alias(LABEL))
 
 

@@ -34,4 +34,8 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined inside the JVM, since a long-running stream leaves too many entries to fetch one call at a time.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    # The text is "{folder/a,folder/b}", so each name is followed by one separator.
+    return sorted(entry[:-1] for entry in listing.split(f"{location.toString()}/")[1:])

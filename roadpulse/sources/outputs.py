@@ -7,8 +7,8 @@ A table is a folder of numbered Parquet writes::
 
 A write counts once Spark has left its ``_SUCCESS`` marker, so a job that stops half-way leaves the table
 as it was, and readers are never disturbed. The table is its last full write plus the changes after it.
-Superseded writes are not deleted; that is left to the retention policy of the storage. Each table takes
-one writer at a time.
+Superseded writes are not deleted. That is left to the retention policy of the storage, which should keep them
+for as long as their batch might be sent again. Each table takes one writer at a time.
 """
 
 from __future__ import annotations

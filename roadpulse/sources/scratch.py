@@ -49,16 +49,16 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, purpose: str, **parquet_options) -> Iterator[DataFrame]:
     """:func:`materialize` for the steps of a loop: the scratch table is removed on leaving the block."""
     path = scratch_path(rows.sparkSession, purpose)
     try:
-        yield _write_and_read(rows, path)
+        yield _write_and_read(rows, path, **parquet_options)
     finally:
         file_system, own_table = locate(rows.sparkSession, path)
         file_system.delete(own_table, True)
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _write_and_read(rows: DataFrame, path: str, **parquet_options) -> DataFrame:
+    rows.write.options(**parquet_options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

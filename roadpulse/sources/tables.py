@@ -67,4 +67,4 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     """A frame of a few computed values, such as one statistic per feature, held in the plan itself."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)

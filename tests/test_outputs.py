@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timedelta
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.batches import in_batches
 from roadpulse.plans import maintenance_sql
 from roadpulse.plans.maintenance import HistoryStore, ReadingStore
+from roadpulse.sources.folders import list_names
 from roadpulse.sources.outputs import KeyedTable, OutputTable
 from roadpulse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
 from roadpulse.sources.tables import SCHEMAS, read_table, small_frame
@@ -48,6 +50,17 @@ def test_upserts_survive_compaction(spark, tmp_path):
     assert len(list(tmp_path.glob("*-full*"))) == 2
 
 
+def test_folders_are_listed_whatever_their_names(spark, tmp_path):
+    folder, names = tmp_path / "a {b}, 100%", ["x,y}", "z"]
+    assert list_names(spark, str(folder)) == []
+    folder.mkdir()
+    assert list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).mkdir()
+    for spelling in (str(folder), f"{folder}/", f"file://{folder}", os.path.relpath(folder)):
+        assert list_names(spark, spelling) == names
+
+
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir().removeprefix("file:")
