@@ -45,7 +45,7 @@ class TrainingBlocks:
         pack = partial(kernels.pack_blocks, cuts, starts)
         self._store(rows.repartition(self._tasks).mapInArrow(pack, kernels.BLOCK_SCHEMA))
 
-    def histograms(self, fits: Sequence[dict], size: int) -> np.ndarray:
+    def histograms(self, fits: Sequence[kernels.FitRequest], size: int) -> np.ndarray:
         """One pass: every partition sums its own rows, and the partial sums are merged in tiers."""
         sum_rows = partial(kernels.sum_histograms, self._code_type, fits, size)
         sums, parts = self._blocks.mapInArrow(sum_rows, kernels.SUMS_SCHEMA), self._tasks

@@ -8,6 +8,7 @@ from itertools import accumulate
 import numpy as np
 
 from roadpulse.models.ensemble import LEAF, Node, plain_tree
+from roadpulse.models.kernels import TreeRequest
 from roadpulse.models.settings import BoostingSettings
 
 MIN_GAIN = 1e-6
@@ -61,7 +62,7 @@ class GrowingTree:
     def histogram_size(self) -> int:
         return len(self.leaf_sums) * self._starts[-1]
 
-    def histogram_request(self, start: int) -> dict:
+    def histogram_request(self, start: int) -> TreeRequest:
         """What tasks need to sum this tree's histogram into the cells from ``start`` on."""
         leaf_starts = np.zeros(len(self.nodes), np.intp)
         leaf_starts[list(self.leaf_sums)] = np.arange(start, start + self.histogram_size, self._starts[-1])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterable, Iterator, Sequence
+from typing import TypedDict
 
 import numpy as np
 import pyarrow as pa
@@ -22,25 +23,45 @@ SUMS_SCHEMA = "sums binary"
 PlainTree = Sequence[tuple]
 
 
+class TreeRequest(TypedDict):
+    """A growing tree, where its histogram's cells lie, and which rows it samples."""
+
+    tree: PlainTree
+    leaf_starts: np.ndarray
+    feature_starts: dict[int, int]
+    multiplier: int
+    last_draw: int
+
+
+class FitRequest(TypedDict):
+    """One fit's part in a pass: the fold it leaves out, the trees not yet in its residuals, and those growing."""
+
+    held_out: int
+    finished: list[PlainTree]
+    growing: list[TreeRequest]
+
+
 def leaves_reached(tree: PlainTree, columns: np.ndarray, lacking: dict[int, np.ndarray]) -> np.ndarray:
     """The node that each row ends in. ``lacking`` marks the missing values of the features that have any.
 
     Each split compares a whole column and blends its subtrees' answers in one-byte arithmetic, which for
     shallow trees is several times faster than looking up every row's next node.
     """
-    node_type = np.min_scalar_type(-len(tree)).type
+    node_numbers = np.arange(len(tree), dtype=np.min_scalar_type(-len(tree)))
+    return np.broadcast_to(_descend(tree, 0, node_numbers, columns, lacking), columns.shape[1]).astype(np.intp)
 
-    def descend(node: int):
-        feature, threshold, left, right, missing, _ = tree[node]
-        if feature == LEAF:
-            return node_type(node)
-        ends = {branch: descend(branch) for branch in {left, right, missing}}
-        reached = ends[left] + (ends[right] - ends[left]) * (columns[feature] >= threshold).view(np.int8)
-        if missing != left and feature in lacking:
-            reached += (ends[missing] - ends[left]) * lacking[feature]
-        return reached
 
-    return np.broadcast_to(descend(0), columns.shape[1]).astype(np.intp)
+def _descend(tree: PlainTree, node: int, numbers: np.ndarray, columns: np.ndarray, lacking: dict[int, np.ndarray]):
+    feature, threshold, left, right, missing, _ = tree[node]
+    if feature == LEAF:
+        return numbers[node]
+    ends = {branch: _descend(tree, branch, numbers, columns, lacking) for branch in {left, right, missing}}
+    reached = (columns[feature] >= threshold).view(np.int8).astype(numbers.dtype, copy=False)
+    reached *= ends[right] - ends[left]
+    reached += ends[left]
+    if missing != left and feature in lacking:
+        reached += (ends[missing] - ends[left]) * lacking[feature]
+    return reached
 
 
 def _values(tree: PlainTree) -> np.ndarray:
@@ -75,7 +96,8 @@ def _binary_row(**arrays: np.ndarray) -> pa.RecordBatch:
 def pack_blocks(cuts: Sequence[np.ndarray], starts: Sequence[float], batches: Iterator[pa.RecordBatch]):
     """Turn rows of (features..., label, weight, draw, fold) into column-wise blocks of bin codes.
 
-    A block holds one row of residuals for each fit, which begin as the label less that fit's start.
+    A block holds one row of residuals for each fit, which begin as the label less that fit's start. If all
+    weights are 1 it holds just one of them.
     """
 
     def block(table: pa.Table) -> pa.RecordBatch:
@@ -126,11 +148,14 @@ def _spare_imports_from_collection() -> None:
         gc.freeze()
 
 
-def sum_histograms(codes_type: np.dtype, fits: Sequence[dict], size: int, batches):
+def sum_histograms(codes_type: np.dtype, fits: Sequence[FitRequest], size: int, batches):
     """One partition's residual sums (real parts) and row counts (imaginary parts) per histogram cell.
 
     A row's cell is the start of its leaf, plus the start of the feature within a leaf, plus its bin code.
     Each growing tree sees the residuals left by all trees before it, as far as those have grown.
+
+    Multiplying the rows' 32-bit draws by a tree's own odd number shuffles them anew, so each tree samples
+    different rows, and the same ones in every pass and on every retry.
     """
     _spare_imports_from_collection()
     sums = np.zeros(size, complex)

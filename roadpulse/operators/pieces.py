@@ -107,7 +107,11 @@ def _find_cuts(rows: DataFrame, series: Series, reach: int) -> pa.Table | None:
 
 
 def _count_bounds_passed(rows: DataFrame, series: Series, cuts: pa.Table) -> DataFrame:
-    """Add ``_passed``, the number of its series' bounds at or before each row, by binary search."""
+    """Add ``_passed``, the number of its series' bounds at or before each row, by binary search.
+
+    The steps are plain projections so that they compile into the join's own stage and read the bounds in place.
+    Spark compiles a stage only for rows of up to ``spark.sql.codegen.maxFields`` fields, so raise that if need be.
+    """
     found = rows.withColumn("_at", series.sort_key())
     bounds = rows.sparkSession.createDataFrame(cuts, found.select(*series.keys, F.array("_at").alias("_bounds")).schema)
     found = found.join(F.broadcast(bounds), list(series.keys), "left").withColumn("_passed", F.lit(0))
