@@ -84,7 +84,7 @@ def _watch(spark: SparkSession, stream: str, data_dir: str | None, model_dir: st
     needed = loaders.keys() & inspect.signature(start).parameters.keys()
     if needed and not data_dir:
         raise SystemExit(f"The stream {stream} needs --data-dir")
-    start(StreamSite(spark, **site), **{name: loaders[name]() for name in needed}).awaitTermination()
+    StreamSite(spark, **site).run(partial(start, **{name: loaders[name]() for name in needed}))
 
 
 def build_parser() -> argparse.ArgumentParser:

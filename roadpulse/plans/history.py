@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import whole_seconds
-from roadpulse.functions.forms import junction_code, junction_number
+from roadpulse.functions.forms import junction_code
 from roadpulse.operators.asof import asof_join
 from roadpulse.operators.moments import pearson
 from roadpulse.operators.pieces import Series
@@ -62,7 +62,8 @@ def recorded_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
     """For each request, its junction's last reading by the time it was sent, with that reading's history."""
     timed = readings.dropna(subset=["junction", "date_time"])
     series = junction_series(timed)
-    number = junction_number(F.col("junction_code"))
+    # A code names a junction only if it is exactly how that junction's code is written.
+    number = F.substr("junction_code", F.lit(2)).try_cast("bigint")
     probes = requests.select(
         "request_id",
         F.when(junction_code(number) == F.col("junction_code"), number).alias("junction"),

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -51,14 +52,17 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def session_with_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> SparkSession:
-    """A sibling session that has all of this one's settings, and ``defaults`` for those it leaves unset."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in {**defaults, **spark.conf.getAll}.items():
-        if inherited.get(key) != value:
-            sibling.conf.set(key, str(value))
-    return sibling
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, those of ``defaults`` apply that the session does not set itself."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, str(defaults[key]))
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

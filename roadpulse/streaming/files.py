@@ -21,7 +21,6 @@ LOAD_RECORD_SCHEMA = (
 
 # Spark ignores a file that is a week older than the newest it has seen. No delivery is too old to load.
 _ANY_AGE = "36500d"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def load_records_table(site: StreamSite) -> OutputTable:
@@ -33,8 +32,6 @@ def start_file_loading(site: StreamSite) -> StreamingQuery:
 
     Each table takes a batch at most once, so a stop between the three writes neither loses nor repeats a line.
     """
-    # By default Spark looks up each file of a batch in a task of its own, which takes longer than loading it.
-    site = site.preferring({_LISTING_TASKS: site.spark.sparkContext.defaultParallelism})
     records = load_records_table(site)
 
     def load(text: DataFrame, batch_id: int) -> None:

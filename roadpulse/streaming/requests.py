@@ -17,6 +17,7 @@ from roadpulse.plans.density import LABEL
 from roadpulse.plans.requests import DEFAULT_CLOCK, stored_model, validate
 from roadpulse.plans.routes import FALLBACK_DELAY, latest_duration, with_durations, with_fallback
 from roadpulse.plans.scoring import answers, predict_requests
+from roadpulse.session import session_defaults
 from roadpulse.sources.outputs import OutputTable
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.runtime import StreamSite, replay
@@ -67,7 +68,6 @@ def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> St
     Instead both streams feed one aggregate by request id, whose state is one short row per request. That
     grows with the requests, so it is kept on disk.
     """
-    site = site.preferring(_STATE_ON_DISK)
     requests = site.read("requests").select("request_id", "junction_code", F.lit(True).alias("is_request"))
     responses = with_durations(site.read("route_responses").dropna(subset="request_id"))
     matched = (
@@ -81,7 +81,8 @@ def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> St
         )
     )
     delays = with_fallback(matched.where("has_arrived").drop("has_arrived"), "delay", fallback_delay)
-    return site.start_writing(delays, delays_table(site))
+    with session_defaults(site.spark, _STATE_ON_DISK):
+        return site.start_writing(delays, delays_table(site))
 
 
 def _replay_scored(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> StreamSite:

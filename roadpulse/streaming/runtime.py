@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from roadpulse.operators.batches import in_batches
-from roadpulse.session import session_with_defaults
+from roadpulse.session import session_defaults
 from roadpulse.sources.folders import child
 from roadpulse.sources.outputs import KeyedTable, OutputTable
 from roadpulse.sources.scratch import scratch_path
 from roadpulse.sources.tables import SCHEMAS, read_table
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 @dataclass(frozen=True)
 class StreamSite:
@@ -35,10 +37,6 @@ class StreamSite:
     def in_scratch(cls, spark: SparkSession) -> StreamSite:
         return cls(spark, scratch_path(spark, "inbox"), scratch_path(spark, "stream"))
 
-    def preferring(self, defaults: Mapping[str, object]) -> StreamSite:
-        """The same site, for a job that runs best with settings that others on the session should not get."""
-        return replace(self, spark=session_with_defaults(self.spark, defaults))
-
     def inbox(self, table: str) -> str:
         return child(self.inbox_dir, table)
 
@@ -73,6 +71,12 @@ class StreamSite:
 
         return self.start(stream, handle)
 
+    def run(self, start: Callable[[StreamSite], StreamingQuery]) -> None:
+        """Start a job here and wait until it stops."""
+        # By default Spark looks up each file of a batch in a task of its own, which takes longer than loading it.
+        with session_defaults(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            start(self).awaitTermination()
+
 
 def _append_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.mode("append").parquet(folder)
@@ -95,5 +99,5 @@ def replay(
     for delivery in zip(*batches):
         for table, rows in zip(arrivals, delivery):
             deliver(rows, site.inbox(table))
-        start(site).awaitTermination()
+        site.run(start)
     return site

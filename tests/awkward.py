@@ -47,6 +47,7 @@ def readings() -> list[tuple]:
     add(8, [START + 4 * HOUR] * 3 + [START + 10 * HOUR] * 3 + [START], [7, 7, 4, 7, 7, 10, 10])
     add(9, [START + step * step * 40 * HOUR for step in range(8)], [5, 0, None, 9, 9, 2, None, 4])
     add(2**40, hourly(8), range(8))
+    add(-1, hourly(2), [3, 4])
     add(None, hourly(40) + [None], [draw.choice([None, 5, 300]) for _ in range(41)])
 
     # Ids say nothing about time, and one row has been re-sent until it is a fifth of the table.

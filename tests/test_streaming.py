@@ -77,6 +77,15 @@ def test_stops_just_before_and_just_after_a_write(site, awkward_dir, monkeypatch
         assert tuples(result.groupBy().sum("loaded", "rejected")) == [written]
 
 
+def test_delays_keep_their_state_on_disk_without_changing_the_session(site):
+    before = site.spark.conf.getAll
+    deliver(site, ["requests", "route_responses"], 0)
+    query = requests.start_delays(site)
+    query.awaitTermination()
+    assert any("rocksdb" in metric for metric in query.lastProgress.stateOperators[0].customMetrics)
+    assert site.spark.conf.getAll == before
+
+
 def test_empty_and_ancient_files_get_a_load_record(site, tmp_path):
     inbox = tmp_path / "inbox" / "reading_files"
     inbox.mkdir(parents=True)
