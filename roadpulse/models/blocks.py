@@ -28,6 +28,13 @@ _FOR_LARGE_ROWS = {
 }
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    """Each task returns a whole histogram, so there is one per core, unless that makes them too short or long."""
+    spark, n_rows = rows.sparkSession, rows.count()
+    worthwhile = math.ceil(n_rows / (2 * MIN_PIECE_ROWS.of(spark)))
+    return max(min(spark.sparkContext.defaultParallelism, worthwhile), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
 class TrainingBlocks:
     """Rows of (features..., label, weight, draw, fold), binned and packed column-wise into binary blocks.
 
@@ -36,10 +43,7 @@ class TrainingBlocks:
     """
 
     def __init__(self, rows: DataFrame, cuts: Sequence[np.ndarray], starts: Sequence[float]):
-        spark, n_rows = rows.sparkSession, rows.count()
-        # Each task returns a whole histogram, so there is one per core unless that makes tasks too long.
-        worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_PIECE_ROWS.of(spark)))
-        self._tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+        self._tasks = _tasks_for(rows)
         self._code_type = kernels.code_type(cuts)
         self._stored = ExitStack()
         pack = partial(kernels.pack_blocks, cuts, starts)

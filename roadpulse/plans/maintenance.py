@@ -28,6 +28,8 @@ class ReadingStore:
     displaces a row from an earlier source, so files may be applied in any order, in any batches, and again.
     """
 
+    VALUES = ("date_time", "junction", "vehicles")
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, ["identity"])
 
@@ -41,20 +43,20 @@ class ReadingStore:
         """Apply the lines that load from ``files`` (``file_name``, ``received_at``, ``content``)."""
         loaded = loaded_lines(judged_lines(content_lines(files)))
         lines = self._identified(loaded, F.struct("received_at", "file_name", "line_no"))
-        last_lines = lines.groupBy("identity").agg(F.max(F.struct("source", *READING_COLUMNS)).alias("last"))
-        applied = self.table.read().dropna(subset="source").select("identity", F.col("source").alias("applied"))
+        last_lines = lines.groupBy("identity").agg(F.max(F.struct("source", *self.VALUES)).alias("last"))
+        # Testing a field rather than the struct lets Parquet skip all stored readings that came from no file.
+        applied = self.table.read().where("source.line_no IS NOT NULL").selectExpr("identity", "source AS applied")
         news = last_lines.join(applied, "identity", "left").where("applied IS NULL OR last.source > applied")
         self.table.apply_batch(news.select("identity", "last.*").select(lines.columns))
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*READING_COLUMNS, F.col("source.file_name").alias("source_file"))
+        return self.table.read().selectExpr("identity.reading_id", *self.VALUES, "source.file_name AS source_file")
 
-    @staticmethod
-    def _identified(rows: DataFrame, source: Column) -> DataFrame:
+    def _identified(self, rows: DataFrame, source: Column) -> DataFrame:
         """A row's ``identity`` is its id or, failing that, the line it came from."""
         line = F.when(F.isnull("reading_id"), source.dropFields("received_at"))
         identity = F.struct("reading_id", line.alias("line"))
-        return rows.select(identity.alias("identity"), *READING_COLUMNS, source.alias("source"))
+        return rows.select(identity.alias("identity"), *self.VALUES, source.alias("source"))
 
 
 class HistoryStore:
