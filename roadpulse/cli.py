@@ -45,10 +45,9 @@ STREAMS = {
     "error_metrics": score_streams.start_error_metrics,
 }
 
-_MODULES = (
-    *(ingest, maintenance, density, history, features, diagnostics, splitting, training, forecast, study),
-    *(evaluation, requests, routes, scoring, file_streams, reading_streams, request_streams, score_streams),
-)
+_DATA_MODULES = (ingest, maintenance, density, history, features, diagnostics)
+_MODEL_MODULES = (splitting, training, forecast, study, evaluation, requests, routes, scoring)
+_STREAM_MODULES = (file_streams, reading_streams, request_streams, score_streams)
 _INPUTS = (["spark", "data_dir"], ["spark", "csv_dir"])
 _OPTION_TYPES = {"fallback_delay": float, "clock": time.fromisoformat}
 
@@ -57,7 +56,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that runs on a folder of input tables or of CSV files, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_DATA_MODULES, *_MODEL_MODULES, *_STREAM_MODULES)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.models import kernels
 from roadpulse.session import MIN_PIECE_ROWS
-from roadpulse.sources.scratch import materialized
+from roadpulse.sources.scratch import materialize, scratch_scope
 
 # How many partial histograms one task merges. They are merged until what is fetched fits both limits.
 MERGE_FAN_IN = 16
@@ -69,7 +69,7 @@ class TrainingBlocks:
 
     def _store(self, blocks: DataFrame) -> None:
         """Write and cache ``blocks``, then release the ones they were computed from."""
-        with self._stored.pop_all():
-            written = self._stored.enter_context(materialized(blocks, "training-blocks", **_FOR_LARGE_ROWS))
-        self._blocks = written.coalesce(self._tasks).persist()
-        self._stored.callback(self._blocks.unpersist)
+        with self._stored, scratch_scope() as scope:
+            self._blocks = materialize(blocks, "training-blocks", **_FOR_LARGE_ROWS).coalesce(self._tasks).persist()
+            scope.callback(self._blocks.unpersist)
+            self._stored = scope.pop_all()

@@ -24,7 +24,7 @@ from roadpulse.models.ensemble import ModelInput, TreeModel, plain_tree
 from roadpulse.models.growth import GrowingTree, error_removed, with_value_thresholds
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.operators.columns import features_and_label
-from roadpulse.sources.scratch import materialized
+from roadpulse.sources.scratch import materialize, scratch_scope
 
 NO_FOLD = 0
 MAX_FOLDS = 255
@@ -86,6 +86,7 @@ def fit_without_each_fold(
     return {fold: fit.model for fold, fit in fits.items()}
 
 
+@scratch_scope()
 def _bin_and_boost(
     rows: DataFrame,
     features: Sequence[str],
@@ -98,13 +99,13 @@ def _bin_and_boost(
     labelled = features_and_label(rows, label, [*keys, "_fold"], features).dropna(subset=label)
     numbers = (F.col(name).cast("double") for name in [*features, label])
     training = labelled.select(*numbers, F.lit(1.0).alias("_weight"), draw.alias("_draw"), "_fold")
-    with materialized(training, "training-rows") as training:
-        by_fold = training.groupBy("_fold").agg(F.count("*"), F.avg(label), F.var_pop(label)).collect()
-        labels = {
-            fold: LabelSummary.pooled([LabelSummary(*summary) for other, *summary in by_fold if other != fold])
-            for fold in held_out
-        }
-        return boost(training, quantile_cuts(training, features, settings.max_bins), labels, settings)
+    training = materialize(training, "training-rows")
+    by_fold = training.groupBy("_fold").agg(F.count("*"), F.avg(label), F.var_pop(label)).collect()
+    labels = {
+        fold: LabelSummary.pooled([LabelSummary(*summary) for other, *summary in by_fold if other != fold])
+        for fold in held_out
+    }
+    return boost(training, quantile_cuts(training, features, settings.max_bins), labels, settings)
 
 
 def boost(

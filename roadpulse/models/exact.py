@@ -20,11 +20,12 @@ from roadpulse.models.settings import BoostingSettings
 from roadpulse.operators.columns import features_and_label
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.series import along_series, running_sum, series_sum
-from roadpulse.sources.scratch import materialized
+from roadpulse.sources.scratch import materialize, scratch_scope
 
 MAX_HISTOGRAM_VALUES = 2**16
 
 
+@scratch_scope()
 def fit_exact(
     rows: DataFrame,
     features: Sequence[str],
@@ -50,13 +51,13 @@ def fit_exact(
             F.var_pop(label).alias("_variance"),
         )
     )
-    with materialized(merged, "merged-rows") as merged:
-        labels = _summarize_labels(merged)
-        cuts = every_value_cuts(merged, features, max_histogram_values)
-        if cuts is None:
-            return _boost_by_sorting(merged, features, labels, settings)
-        training = merged.drop("_variance").withColumns({"_draw": F.lit(0), "_fold": F.lit(1)})
-        return boost(training, cuts, {NO_FOLD: labels}, replace(settings, overlap=False))[NO_FOLD]
+    merged = materialize(merged, "merged-rows")
+    labels = _summarize_labels(merged)
+    cuts = every_value_cuts(merged, features, max_histogram_values)
+    if cuts is None:
+        return _boost_by_sorting(merged, features, labels, settings)
+    training = merged.drop("_variance").withColumns({"_draw": F.lit(0), "_fold": F.lit(1)})
+    return boost(training, cuts, {NO_FOLD: labels}, replace(settings, overlap=False))[NO_FOLD]
 
 
 def _summarize_labels(merged: DataFrame) -> LabelSummary:
@@ -75,8 +76,8 @@ def _boost_by_sorting(
     for _ in range(settings.trees):
         residual_sum = F.col("_weight") * (F.col("_label") - model.prediction())
         residuals = merged.select(*features, residual_sum.alias("_g"), F.col("_weight").alias("_h"))
-        with materialized(residuals, "residuals") as rows:
-            tree, leaf_sums = _grow_by_sorting(rows, features, settings)
+        with scratch_scope():
+            tree, leaf_sums = _grow_by_sorting(materialize(residuals, "residuals"), features, settings)
         model = replace(model, trees=(*model.trees, tree))
         removed.append(error_removed(leaf_sums, settings))
     return Fit(model, labels.rmse_curve(removed))
@@ -101,6 +102,7 @@ def _grow_by_sorting(
     return tuple(nodes), list(leaf_sums.values())
 
 
+@scratch_scope()
 def _best_splits(
     rows: DataFrame, features: Sequence[str], nodes: Sequence[Node], settings: BoostingSettings
 ) -> list[Row]:
@@ -117,18 +119,18 @@ def _best_splits(
     )
     g, h, left_g, left_h = map(F.col, ("g", "h", "left_g", "left_h"))
     folds = {"left_g": running_sum(g), "left_h": running_sum(h), "all_g": series_sum(g), "all_h": series_sum(h)}
-    with materialized(by_value, "sums-by-value") as by_value:
-        candidates = (
-            along_series(by_value, Series(("leaf", "feature"), ("value",)), folds=folds)
-            .withColumns({"left_g": left_g - g, "left_h": left_h - h})
-            .where(left_h > 0)
-            .withColumn("score", score(left_g, left_h) + score(F.col("all_g") - left_g, F.col("all_h") - left_h))
-        )
-        best = dict(candidates.groupBy("leaf").max("score").collect())
-        good_enough = F.lit([best.get(leaf, 0.0) * (1 - TIE_TOLERANCE) for leaf in range(len(nodes))])
-        first = F.min(F.struct("feature", "value", "score", "left_g", "left_h")).alias("split")
-        chosen = candidates.where(F.col("score") >= F.get(good_enough, "leaf")).groupBy("leaf").agg(first)
-        return sorted(chosen.select("leaf", "split.*").collect())
+    by_value = materialize(by_value, "sums-by-value")
+    candidates = (
+        along_series(by_value, Series(("leaf", "feature"), ("value",)), folds=folds)
+        .withColumns({"left_g": left_g - g, "left_h": left_h - h})
+        .where(left_h > 0)
+        .withColumn("score", score(left_g, left_h) + score(F.col("all_g") - left_g, F.col("all_h") - left_h))
+    )
+    best = dict(candidates.groupBy("leaf").max("score").collect())
+    good_enough = F.lit([best.get(leaf, 0.0) * (1 - TIE_TOLERANCE) for leaf in range(len(nodes))])
+    first = F.min(F.struct("feature", "value", "score", "left_g", "left_h")).alias("split")
+    chosen = candidates.where(F.col("score") >= F.get(good_enough, "leaf")).groupBy("leaf").agg(first)
+    return sorted(chosen.select("leaf", "split.*").collect())
 
 
 def _leaf_of(nodes: Sequence[Node], features: Sequence[str], at: int = 0) -> Column:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from roadpulse.models.boosting import fit_without_each_fold
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.operators.metrics import regression_metrics
-from roadpulse.sources.scratch import materialize
+from roadpulse.sources.scratch import materialize, scratch_scope
+from roadpulse.sources.tables import small_frame
 
 
 def held_out_predictions(
@@ -23,9 +24,11 @@ def held_out_predictions(
     return reduce(DataFrame.union, (model.predict(rows.where(F.col("fold") == fold)) for fold, model in models.items()))
 
 
+@scratch_scope()
 def cross_validate(
     rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, k: int, keys: Sequence[str] = ()
 ) -> DataFrame:
     """One row of regression metrics per ``fold``. All metrics judge the same ``k`` fits."""
     scored = held_out_predictions(rows, features, label, settings, k, keys)
-    return materialize(regression_metrics(scored, ["fold"], label), "fold-metrics")
+    metrics = regression_metrics(scored, ["fold"], label)
+    return small_frame(rows.sparkSession, metrics.collect(), metrics.schema.toDDL())

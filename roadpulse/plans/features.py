@@ -25,10 +25,10 @@ from roadpulse.operators.transforms import MedianFill, MinMaxScale, fit_fill_and
 from roadpulse.plans.density import LABEL, PEAK, density_ratio, with_calendar, with_density
 from roadpulse.plans.history import HISTORY, LAGS, MOVING_AVERAGES, READING_KEYS, history_columns, junction_series
 from roadpulse.sources.outputs import read_output, write_output
-from roadpulse.sources.scratch import materialize, scratch_path
+from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import read_readings, read_table
 
-# No weather is recorded. These are drawn at random, and so show what importance pure noise attains.
+# The kinds of weather. None is recorded: it is drawn at random, and so shows what importance pure noise attains.
 WEATHER = ("Sunny", "Rainy", "Cloudy")
 PRODUCTS = {"vehicles_timeslot": ("vehicles", "time_slot"), "vehicles_weekend": ("vehicles", "is_weekend")}
 HOUR_CYCLE = ("hour_sin", "hour_cos")
@@ -40,8 +40,15 @@ def _without(features: Sequence[str], *dropped: str) -> tuple[str, ...]:
 
 # The feature sets, each in model order, from the widest to the one that is kept.
 BASE = (
-    *("junction", "vehicles", "hour", "day_of_week", "month", "is_weekend", "time_slot"),
-    *("weather_rainy", "weather_sunny"),
+    "junction",
+    "vehicles",
+    "hour",
+    "day_of_week",
+    "month",
+    "is_weekend",
+    "time_slot",
+    "weather_rainy",
+    "weather_sunny",
 )
 FULL = (*BASE, *HISTORY, *PRODUCTS)
 NOT_SERVED = ("day_of_week", "month", "weather_rainy", "weather_sunny", "vehicles_weekend")
@@ -139,6 +146,7 @@ def _derive(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return interactions(with_weather(with_calendar(history), keys), PRODUCTS).withColumn(LABEL, density_ratio())
 
 
+@scratch_scope()
 def write_full_features(readings: DataFrame, output_dir: str) -> DataFrame:
     """Write the full table, its medians and ranges, and ``nulls_left``: what filling could not fill."""
     written = full_features(readings).write(output_dir)
@@ -146,6 +154,7 @@ def write_full_features(readings: DataFrame, output_dir: str) -> DataFrame:
     return written
 
 
+@scratch_scope()
 def write_final_sets(readings: DataFrame, output_dir: str, features: Sequence[str] = FINAL) -> DataFrame:
     """Write the tables ``train`` and ``test`` with identical columns, and return them together."""
     rows = final_features(full_features(readings).with_split(), READING_KEYS, features)

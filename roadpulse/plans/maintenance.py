@@ -16,7 +16,7 @@ from roadpulse.plans.ingest import judged_lines, loaded_lines
 from roadpulse.sources.csv_files import content_lines
 from roadpulse.sources.folders import child
 from roadpulse.sources.outputs import KeyedTable
-from roadpulse.sources.scratch import materialize, scratch_path
+from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import READING_COLUMNS, read_table
 
 
@@ -39,6 +39,7 @@ class ReadingStore:
             no_source = F.lit(None).cast("struct<received_at: timestamp_ntz, file_name: string, line_no: bigint>")
             self.table.replace(self._identified(readings, no_source))
 
+    @scratch_scope()
     def merge(self, files: DataFrame) -> None:
         """Apply the lines that load from ``files`` (``file_name``, ``received_at``, ``content``)."""
         loaded = loaded_lines(judged_lines(content_lines(files)))
@@ -75,6 +76,7 @@ class HistoryStore:
     def __init__(self, spark: SparkSession, path: str):
         self.table = KeyedTable(spark, path, list(self.KEY))
 
+    @scratch_scope()
     def add(self, readings: DataFrame, batch_id: int) -> None:
         """Add a batch of readings, however late. A ``batch_id`` that has been added before is skipped."""
         if self.table.has_batch(batch_id):

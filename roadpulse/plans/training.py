@@ -34,7 +34,7 @@ from roadpulse.plans.requests import validate
 from roadpulse.plans.scoring import predict_requests
 from roadpulse.sources.folders import child
 from roadpulse.sources.outputs import write_output
-from roadpulse.sources.scratch import scratch_path
+from roadpulse.sources.scratch import scratch_path, scratch_scope
 from roadpulse.sources.tables import read_readings, read_table, small_frame
 
 FOLDS = 5
@@ -125,22 +125,26 @@ def _full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_features(read_readings(spark, data_dir)).with_split()
 
 
+@scratch_scope()
 def train_first_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the small, subsampled model on the base features; write its predictions and errors."""
     labelled = base_features(read_table(spark, data_dir, "readings")).dropna(subset=LABEL)
     return _train_and_evaluate("first", stable_split(labelled, READING_KEYS, BASE_TEST_SHARE), output_dir)
 
 
+@scratch_scope()
 def train_plain_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the plain model on the serving features; write its predictions and errors."""
     return _train_and_evaluate("plain", _full_rows(spark, data_dir), output_dir)
 
 
+@scratch_scope()
 def train_regularized_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train with leaf penalties and sampling on the serving features; write the predictions and errors."""
     return _train_and_evaluate("regularized", _full_rows(spark, data_dir), output_dir)
 
 
+@scratch_scope()
 def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train and save the final eight-feature model, and report its graded training and test errors."""
     output_dir = output_dir or scratch_path(spark, "final-model")
@@ -152,21 +156,25 @@ def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None
     return metrics
 
 
+@scratch_scope()
 def screen_features_by_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all sixteen features by how often a default model, fitted on every row, splits on them."""
     return screen_features(full_features(read_readings(spark, data_dir)).rows)
 
 
+@scratch_scope()
 def final_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the final model's eight features by their mean gain per split."""
     return importance_by_gain(spark, PRESETS["final"].fit(final_features(_full_rows(spark, data_dir), READING_KEYS)))
 
 
+@scratch_scope()
 def cross_validate_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable the regularized model is: its R2 on each of five folds of the training rows."""
     return r2_by_fold(PRESETS["regularized"].cross_validate(_full_rows(spark, data_dir)))
 
 
+@scratch_scope()
 def cross_validate_final(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """How stable the final model is: MAE, RMSE and R2 on five folds, with their means and spreads."""
     fold_metrics = PRESETS["final"].cross_validate(final_features(_full_rows(spark, data_dir), READING_KEYS))
@@ -174,6 +182,7 @@ def cross_validate_final(spark: SparkSession, data_dir: str, output_dir: str | N
     return scores_by_fold(fold_metrics).drop("report")
 
 
+@scratch_scope()
 def exact_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training error after each boosting round of exact greedy trees, to choose how many to grow."""
     rows = base_features(read_table(spark, data_dir, "readings")).dropna(subset="hour")
@@ -182,6 +191,7 @@ def exact_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_frame(spark, zip(range(len(leaves)), leaves, fit.training_rmse), "round int, leaves int, rmse double")
 
 
+@scratch_scope()
 def train_publish_and_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the plain model, publish it, load it afresh and score the valid requests with it.
 

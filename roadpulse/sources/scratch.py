@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from roadpulse.sources.folders import child, locate
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"roadpulse-{uuid.uuid4().hex}"
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -39,26 +41,31 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return child(run_folder.toString(), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "rows", **parquet_options) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a frame that reads it.
 
     Unlike a cache this cuts the lineage, survives the loss of executors, lets later passes read only the
-    columns they need and gives the optimizer a true size.
+    columns they need and gives the optimizer a true size. The table lasts until the enclosing
+    :func:`scratch_scope` ends, or else until the application does.
     """
-    return _write_and_read(rows, scratch_path(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    path = scratch_path(spark, purpose)
+    if (scope := _scope.get()) is not None:
+        file_system, own_table = locate(spark, path)
+        scope.callback(file_system.delete, own_table, True)
+    rows.write.options(**parquet_options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def materialized(rows: DataFrame, purpose: str, **parquet_options) -> Iterator[DataFrame]:
-    """:func:`materialize` for the steps of a loop: the scratch table is removed on leaving the block."""
-    path = scratch_path(rows.sparkSession, purpose)
-    try:
-        yield _write_and_read(rows, path, **parquet_options)
-    finally:
-        file_system, own_table = locate(rows.sparkSession, path)
-        file_system.delete(own_table, True)
-
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove the tables materialized in a block, or in a decorated function, once it ends.
 
-def _write_and_read(rows: DataFrame, path: str, **parquet_options) -> DataFrame:
-    rows.write.options(**parquet_options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    It keeps loops and streams from filling the shared folder. Whatever leaves the scope must not read them.
+    """
+    with ExitStack() as scope:
+        token = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(token)

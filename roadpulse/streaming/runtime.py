@@ -12,7 +12,7 @@ from roadpulse.operators.batches import in_batches
 from roadpulse.session import session_defaults
 from roadpulse.sources.folders import child
 from roadpulse.sources.outputs import KeyedTable, OutputTable
-from roadpulse.sources.scratch import scratch_path
+from roadpulse.sources.scratch import scratch_path, scratch_scope
 from roadpulse.sources.tables import SCHEMAS, read_table
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -53,8 +53,13 @@ class StreamSite:
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` with the new or updated rows of each batch, and the batch's id."""
+
+        @scratch_scope()
+        def handle_batch(rows: DataFrame, batch_id: int) -> None:
+            handle(rows, batch_id)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)
         return writer.option("checkpointLocation", child(self.output_dir, "checkpoint")).start()
 
     def start_writing(

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.sources.folders import list_names
+from roadpulse.sources.scratch import scratch_path
 from roadpulse.sources.tables import SCHEMAS
 
 
@@ -73,5 +75,9 @@ def tuples(rows: DataFrame, *order: str) -> list[tuple]:
     return [tuple(row) for row in (rows.orderBy(*order) if order else rows).collect()]
 
 
+def scratch_tables(spark: SparkSession) -> list[str]:
+    return list_names(spark, scratch_path(spark, "any").rpartition("/")[0])
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

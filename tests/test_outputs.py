@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from roadpulse.operators.batches import in_batches
 from roadpulse.plans import maintenance_sql
 from roadpulse.plans.maintenance import HistoryStore, ReadingStore
-from roadpulse.sources.folders import list_names
+from roadpulse.sources.folders import exists, list_names
 from roadpulse.sources.outputs import KeyedTable, OutputTable
-from roadpulse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path
+from roadpulse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import SCHEMAS, read_table, small_frame
 from tests import awkward
 from tests.support import assert_same_rows, run_sql, tuples
@@ -67,6 +67,20 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(shared in name for name in files)
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def is_stored(rows):
+        return exists(spark, rows.inputFiles()[0])
+
+    lasting = materialize(spark.range(1))
+    with scratch_scope():
+        outer = materialize(lasting)
+        with pytest.raises(InterruptedError), scratch_scope():
+            inner = materialize(outer)
+            raise InterruptedError
+        assert is_stored(outer) and not is_stored(inner)
+    assert is_stored(lasting) and not is_stored(outer)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):

@@ -16,7 +16,7 @@ from roadpulse.sources.tables import SCHEMAS, read_table, small_frame
 from roadpulse.streaming import files, readings, requests, results_sql, scores
 from roadpulse.streaming.runtime import StreamSite
 from tests import awkward
-from tests.support import assert_same_rows, run_sql, settings, tuples
+from tests.support import assert_same_rows, run_sql, scratch_tables, settings, tuples
 
 # By the name of its SQL: how each stream starts, the table it keeps, and the tables it reads.
 STREAMS = {
@@ -53,7 +53,7 @@ def test_stops_just_before_and_just_after_a_write(site, awkward_dir, monkeypatch
         "model": stored_model(site.spark, awkward_dir),
     }
     start = partial(start, site, **{need: static[need] for need in static.keys() & signature(start).parameters})
-    apply_batch = OutputTable.apply_batch
+    apply_batch, scratch_before = OutputTable.apply_batch, scratch_tables(site.spark)
 
     for part, writes_first in enumerate((False, True)):
 
@@ -69,6 +69,7 @@ def test_stops_just_before_and_just_after_a_write(site, awkward_dir, monkeypatch
         start().awaitTermination()
     deliver(site, tables, 2)
     start().awaitTermination()
+    assert scratch_tables(site.spark) == scratch_before
 
     result = result_table(site).read().drop("recent")
     assert_same_rows(result, run_sql(getattr(results_sql, name), awkward_dir))
