@@ -31,6 +31,7 @@ def route_duration(response: Column) -> Column:
 
     Spark's JSON parser stops at the end of the first value and would accept anything after it. So the
     response is parsed as the first element of a list, and counts only if its own hash is the second.
+    An object that repeats a key is ambiguous, and makes the response unreadable.
     """
     seal = F.xxhash64(response)
     sealed = F.try_parse_json(F.concat(F.lit("["), response, F.lit(","), seal.cast("string"), F.lit("]")))

@@ -93,8 +93,11 @@ def form_features(requests: DataFrame, clock: time | None = DEFAULT_CLOCK) -> Da
 
 
 def model_features(requests: DataFrame, clock: time | None = DEFAULT_CLOCK) -> DataFrame:
-    """Encode requests as training did. The form's four slots are not training's seven, so the slot is taken
-    from the hour, and the slot product is worked out anew."""
+    """Encode requests as training did.
+
+    The form's four slots are not training's seven, so the slot is taken from the hour, and the slot product is
+    worked out anew.
+    """
     slotted = form_features(requests, clock).withColumn("time_slot", time_slot(F.col("hour")))
     product = F.col("vehicles").cast("bigint") * F.col("time_slot")
     return with_hour_cycle(slotted.withColumn("vehicles_timeslot", product))

@@ -30,8 +30,10 @@ ALL_BANDS = "All"
 
 
 def predict_requests(validated: DataFrame, model: TreeModel, clock: time | None = DEFAULT_CLOCK) -> DataFrame:
-    """Add ``density`` and ``band`` to a table or stream of requests. It fails at once, before any row is read,
-    if the model needs a feature that requests do not supply."""
+    """Add ``density`` and ``band`` to a table or stream of requests.
+
+    It fails before any row is read if the model needs a feature that requests do not supply.
+    """
     return model.predict(model_features(validated, clock), LABEL).withColumn("band", density_band(F.col(LABEL)))
 
 

@@ -19,9 +19,6 @@ LOAD_RECORD_SCHEMA = (
     "first_time timestamp_ntz, last_time timestamp_ntz"
 )
 
-# Spark ignores a file that is a week older than the newest it has seen. No delivery is too old to load.
-_ANY_AGE = "36500d"
-
 
 def load_records_table(site: StreamSite) -> OutputTable:
     return site.table("load_records")
@@ -41,7 +38,7 @@ def start_file_loading(site: StreamSite) -> StreamingQuery:
             site.table("quarantine").apply_batch(rejected_lines(judged), batch_id)
             records.apply_batch(load_records(_files_of_batch(site, batch_id), judged), batch_id)
 
-    return site.start(scan_text(site.reader().option("maxFileAge", _ANY_AGE), site.inbox("reading_files")), load)
+    return site.start(scan_text(site.reader(), site.inbox("reading_files")), load)
 
 
 def load_records(files: DataFrame, judged: DataFrame) -> DataFrame:

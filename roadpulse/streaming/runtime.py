@@ -15,6 +15,8 @@ from roadpulse.sources.outputs import KeyedTable, OutputTable
 from roadpulse.sources.scratch import scratch_path, scratch_scope
 from roadpulse.sources.tables import SCHEMAS, read_table
 
+# Spark ignores a file that is a week older than the newest it has seen. No input is too old to count here.
+_ANY_AGE = "36500d"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -23,8 +25,10 @@ class StreamSite:
     """Where a streaming job runs.
 
     New files of each input table land in ``inbox_dir/<table>``, and ``output_dir`` holds the job's tables and
-    its checkpoint. With an ``interval`` such as "1 minute" the job keeps running. Without one it works off
-    what has arrived and stops. Either way, starting it again carries on from the checkpoint.
+    its checkpoint, so jobs may share an inbox but not an output folder.
+
+    With an ``interval`` such as "1 minute" the job keeps running. Without one it works off what has arrived
+    and stops. Either way, starting it again carries on from the checkpoint.
     """
 
     spark: SparkSession
@@ -41,7 +45,7 @@ class StreamSite:
         return child(self.inbox_dir, table)
 
     def reader(self) -> DataStreamReader:
-        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return self.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
 
     def read(self, table: str) -> DataFrame:
         """The Parquet files of an input table as a stream, with the table's declared schema."""
