@@ -178,8 +178,11 @@ def backward_fill(rows: DataFrame, series: Series, columns: Sequence[str]) -> Da
     return along_series(rows, series, folds={name: next_known(name) for name in columns})
 
 
-def last_rows(rows: DataFrame, series: Series, n: int) -> DataFrame:
-    """The last ``n`` rows of each series. Spark trims each input partition to ``n`` per key before the shuffle."""
+def last_rows(rows: DataFrame, series: Series, n: int, ties_count_once: bool = False) -> DataFrame:
+    """The last ``n`` rows of each series. Spark trims each input partition to ``n`` per key before the shuffle.
+
+    With ``ties_count_once``, rows that are equal in the whole order take one place between them.
+    """
     newest_first = Window.partitionBy(*series.keys).orderBy(*map(F.desc_nulls_first, series.order))
-    ranked = rows.where(series.has_key()).withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where(F.col("_age") <= n).drop("_age")
+    age = (F.dense_rank() if ties_count_once else F.row_number()).over(newest_first)
+    return rows.where(series.has_key()).withColumn("_age", age).where(F.col("_age") <= n).drop("_age")

@@ -46,7 +46,8 @@ class ReadingStore:
         lines = self._identified(loaded, F.struct("received_at", "file_name", "line_no"))
         last_lines = lines.groupBy("identity").agg(F.max(F.struct("source", *self.VALUES)).alias("last"))
         # Testing a field rather than the struct lets Parquet skip all stored readings that came from no file.
-        applied = self.table.read().where("source.line_no IS NOT NULL").selectExpr("identity", "source AS applied")
+        from_files = self.table.versions().where("source.line_no IS NOT NULL")
+        applied = self.table.newest(from_files).selectExpr("identity", "source AS applied")
         news = last_lines.join(applied, "identity", "left").where("applied IS NULL OR last.source > applied")
         self.table.apply_batch(news.select("identity", "last.*").select(lines.columns))
 
@@ -65,7 +66,7 @@ class HistoryStore:
 
     A batch affects only its own junctions. Of these, the rows from the batch's earliest reading onwards are
     recomputed, on top of the few rows before them that lags reach. All earlier rows stay where they are,
-    except that a new peak rescales their density, which needs no shuffle.
+    except that a new peak rescales their density.
     """
 
     # Every stored row is named by its batch and its serial number in it, since readings may be repeated.
@@ -95,23 +96,38 @@ class HistoryStore:
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         """The batch's rows, and every stored row whose values they alter."""
-        place = self.SERIES.sort_key()
-        arrivals = batch.groupBy("junction").agg(F.min(place).alias("first_new"), F.max("vehicles").alias("new_peak"))
-        stored = lookup(self.table.read(), materialize(arrivals, "arrivals"), ["junction"], "inner")
-        stored = stored.withColumn("is_earlier", place < F.col("first_new"))
-        earlier, later = stored.where("is_earlier"), stored.where("NOT is_earlier")
-
-        peak_rises = ~F.greatest(PEAK, "new_peak").eqNullSafe(F.col(PEAK))
-        rescaled = earlier.where(peak_rises).withColumn(PEAK, F.col("new_peak"))
-
+        arrivals = batch.groupBy("junction").agg(
+            F.min(self.SERIES.sort_key()).alias("first_new"), F.max("vehicles").alias("new_peak")
+        )
+        stored = self._versions_at(arrivals)
+        lead_in = last_rows(stored.where("is_earlier"), self.SERIES, HISTORY_REACH, ties_count_once=True)
         derived = F.struct(*self.DERIVED)
-        neighbours = last_rows(earlier, self.SERIES, HISTORY_REACH).unionByName(later)
-        neighbours = neighbours.select(*batch.columns, "is_earlier", derived.alias("old"))
+        is_outgrown = F.col("is_earlier") & ~F.greatest(PEAK, "new_peak").eqNullSafe(F.col(PEAK))
+        neighbours = self.table.newest(lead_in.union(stored.where("NOT is_earlier"))).select(
+            *batch.columns,
+            "is_earlier",
+            derived.alias("old"),
+            F.when(is_outgrown, F.struct(*arrivals.columns)).alias("outgrown_by"),
+        )
         affected = materialize(neighbours.unionByName(batch, allowMissingColumns=True), "affected")
-        recomputed = self._with_history(affected, F.greatest("vehicles", f"old.{PEAK}"))
+
+        recomputed = self._with_history(affected.drop("outgrown_by"), F.greatest("vehicles", f"old.{PEAK}"))
         is_news = F.isnull("old") | (~F.col("is_earlier") & (F.col("old") != derived))
+
+        new_peaks = affected.dropna(subset="outgrown_by").select("outgrown_by.*").distinct()
+        outgrown = self.table.newest(self._versions_at(new_peaks).where("is_earlier"))
+        rescaled = outgrown.withColumn(PEAK, F.col("new_peak"))
         return recomputed.where(is_news).unionByName(rescaled, allowMissingColumns=True)
 
+    def _versions_at(self, arrivals: DataFrame) -> DataFrame:
+        """All versions of the stored rows of these junctions, and whether each precedes the first arrival.
+
+        A row's place never changes, so rows can be chosen before their versions are reconciled. That keeps the
+        rest of the table out of every shuffle.
+        """
+        stored = lookup(self.table.versions(), materialize(arrivals, "arrivals"), ["junction"], "inner")
+        return stored.withColumn("is_earlier", self.SERIES.sort_key() < F.col("first_new"))
+
 
 def merge_reading_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored copy of the readings up to date with the delivered files, batch by batch."""

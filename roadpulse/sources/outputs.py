@@ -112,19 +112,30 @@ class KeyedTable(OutputTable):
             self.replace(self.read())
 
     def read(self) -> DataFrame:
+        """All current rows. The full write is shuffled only if the changed keys are too many to broadcast."""
         full, *later = self._current()
         base = self._scan(full.path)
         if not later:
             return base
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._scan(write.path).withColumn("_write", F.lit(write.number)) for write in later),
-        )
+        changes = self._versions(later)
         untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
-        if len(later) > 1:
-            newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return untouched.select(base.columns).unionByName(changes.select(base.columns))
+        current = self.newest(changes) if len(later) > 1 else changes
+        return untouched.select(base.columns).union(current.select(base.columns))
+
+    def versions(self) -> DataFrame:
+        """Every stored version of every row, as a plain scan.
+
+        To get at a small part of a large table, narrow this down and pass what is left to :meth:`newest`.
+        """
+        return self._versions(self._current())
+
+    def newest(self, versions: DataFrame) -> DataFrame:
+        """One row per key of ``versions``: the one written last."""
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", "_write")
+
+    def _versions(self, writes: list[_Write]) -> DataFrame:
+        return reduce(DataFrame.union, (self._scan(w.path).withColumn("_write", F.lit(w.number)) for w in writes))
 
 
 def write_output(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

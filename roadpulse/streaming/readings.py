@@ -14,14 +14,14 @@ from roadpulse.operators.series import last_rows
 from roadpulse.plans.density import LABEL, PEAK, density_ratio
 from roadpulse.plans.history import HISTORY_REACH, history_columns, junction_series
 from roadpulse.plans.requests import positions
-from roadpulse.sources.outputs import OutputTable
+from roadpulse.sources.outputs import KeyedTable
 from roadpulse.sources.scratch import materialize
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.runtime import StreamSite, replay
 
 
-def live_density_table(site: StreamSite) -> OutputTable:
-    return site.table("live_density", ["junction"])
+def live_density_table(site: StreamSite) -> KeyedTable:
+    return site.keyed_table("live_density", ["junction"])
 
 
 def start_live_density(site: StreamSite, locations: DataFrame) -> StreamingQuery:
@@ -46,8 +46,8 @@ def start_live_density(site: StreamSite, locations: DataFrame) -> StreamingQuery
     return site.start_writing(state, live_density_table(site), finish)
 
 
-def latest_history_table(site: StreamSite) -> OutputTable:
-    return site.table("latest_history", ["junction"])
+def latest_history_table(site: StreamSite) -> KeyedTable:
+    return site.keyed_table("latest_history", ["junction"])
 
 
 def start_latest_history(site: StreamSite) -> StreamingQuery:
@@ -64,12 +64,12 @@ def start_latest_history(site: StreamSite) -> StreamingQuery:
     reading = ("reading_id", "date_time", "vehicles")
 
     def finish(batch: DataFrame) -> DataFrame:
-        newest = last_rows(batch, series, kept)
+        tails = last_rows(batch, series, kept)
         if table.exists():
-            newest = materialize(newest, "newest-readings")
-            known = table.read().join(newest, "junction", "left_semi").select("junction", F.inline("recent"))
-            newest = newest.unionByName(known)
-        rows = newest.select(
+            tails = materialize(tails, "tails")
+            stored = table.newest(table.versions().join(tails, "junction", "left_semi"))
+            tails = tails.unionByName(stored.select("junction", F.inline("recent")))
+        rows = tails.select(
             "junction",
             *reading,
             *(column.over(in_order).alias(name) for name, column in history_columns().items()),

@@ -18,7 +18,7 @@ from roadpulse.plans.requests import DEFAULT_CLOCK, stored_model, validate
 from roadpulse.plans.routes import FALLBACK_DELAY, latest_duration, with_durations, with_fallback
 from roadpulse.plans.scoring import answers, predict_requests
 from roadpulse.session import session_defaults
-from roadpulse.sources.outputs import OutputTable
+from roadpulse.sources.outputs import KeyedTable, OutputTable
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.runtime import StreamSite, replay
 
@@ -41,8 +41,8 @@ def start_answers(
     return site.start_writing(answers(scored, ["lat", "lon", LABEL, "band"]), answers_table(site))
 
 
-def band_counts_table(site: StreamSite) -> OutputTable:
-    return site.table("band_counts", ["hour_start"])
+def band_counts_table(site: StreamSite) -> KeyedTable:
+    return site.keyed_table("band_counts", ["hour_start"])
 
 
 def start_band_counts(site: StreamSite, locations: DataFrame, model: TreeModel) -> StreamingQuery:
@@ -57,8 +57,8 @@ def start_band_counts(site: StreamSite, locations: DataFrame, model: TreeModel)
     return site.start_writing(hourly, band_counts_table(site))
 
 
-def delays_table(site: StreamSite) -> OutputTable:
-    return site.table("delays", ["request_id"])
+def delays_table(site: StreamSite) -> KeyedTable:
+    return site.keyed_table("delays", ["request_id"])
 
 
 def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> StreamingQuery:

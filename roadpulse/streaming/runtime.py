@@ -51,9 +51,11 @@ class StreamSite:
         """The Parquet files of an input table as a stream, with the table's declared schema."""
         return self.reader().schema(SCHEMAS[table]).parquet(self.inbox(table))
 
-    def table(self, name: str, key: list[str] | None = None) -> OutputTable:
-        path = child(self.output_dir, name)
-        return KeyedTable(self.spark, path, key) if key else OutputTable(self.spark, path)
+    def table(self, name: str) -> OutputTable:
+        return OutputTable(self.spark, child(self.output_dir, name))
+
+    def keyed_table(self, name: str, key: list[str]) -> KeyedTable:
+        return KeyedTable(self.spark, child(self.output_dir, name), key)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` with the new or updated rows of each batch, and the batch's id."""

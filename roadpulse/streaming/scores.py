@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.operators.metrics import METRICS, finite_scores, regression_metrics
-from roadpulse.sources.outputs import OutputTable
+from roadpulse.sources.outputs import KeyedTable
 from roadpulse.streaming.runtime import StreamSite, replay
 
 UNKNOWN_SPLIT = "unknown"
 _GROUP = ["run_name", "split"]
 
 
-def error_metrics_table(site: StreamSite) -> OutputTable:
-    return site.table("error_metrics", _GROUP)
+def error_metrics_table(site: StreamSite) -> KeyedTable:
+    return site.keyed_table("error_metrics", _GROUP)
 
 
 def start_error_metrics(site: StreamSite) -> StreamingQuery:
