@@ -2,8 +2,9 @@
 
 A table is a folder of numbered Parquet writes::
 
-    00000001-full/              every row as of this write
-    00000002-changes-batch=7/   rows added or replaced by batch 7
+    00000001-full/                          every row as of this write
+    00000002-changes-batch=7/               rows added by batch 7
+    00000002-changes-key=junction-batch=7/  in a keyed table: rows that replace those of the same junction
 
 A write counts once Spark has left its ``_SUCCESS`` marker, so a job that stops half-way leaves the table
 as it was, and readers are never disturbed. The table is its last full write plus the changes after it.
@@ -24,15 +25,22 @@ from pyspark.sql.types import StructType
 from roadpulse.operators.joins import lookup
 from roadpulse.sources.folders import child, exists, list_names
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|changes)(?:-batch=(\d+))?")
+_WRITE_NAME = re.compile(r"(\d{8})-(full|changes)(?:-key=([\w+]+))?(?:-batch=(-?\d+))?")
 
 
 class _Write(NamedTuple):
     number: int
     is_full: bool
+    key: list[str]
     batch_id: int | None
     path: str
 
+    @classmethod
+    def named(cls, name: re.Match, folder: str) -> _Write:
+        number, kind, key, batch_id = name.groups()
+        columns = key.split("+") if key else []
+        return cls(int(number), kind == "full", columns, int(batch_id) if batch_id else None, child(folder, name[0]))
+
 
 class OutputTable:
     """A table that is replaced as a whole or grows by appended batches."""
@@ -42,6 +50,13 @@ class OutputTable:
         self.path = str(path)
         self._schema = schema
 
+    @staticmethod
+    def open(spark: SparkSession, path: str) -> OutputTable:
+        """The table at ``path``, which is a :class:`KeyedTable` if its latest changes name a key."""
+        table = OutputTable(spark, path)
+        key = table._current()[-1].key
+        return KeyedTable(spark, path, key) if key else table
+
     def exists(self) -> bool:
         return any(self._is_complete(write) for write in reversed(self._writes()))
 
@@ -56,18 +71,18 @@ class OutputTable:
         """Add a batch of rows. A ``batch_id`` that the table already holds is skipped."""
         if batch_id is not None and self.has_batch(batch_id):
             return
-        kind = "changes" if self.exists() else "full"
+        kind = self._changes_label() if self.exists() else "full"
         self._write(rows, kind if batch_id is None else f"{kind}-batch={batch_id}")
 
     def read(self) -> DataFrame:
         return self._scan(*(write.path for write in self._current()))
 
     def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_WRITE_NAME.fullmatch, list_names(self.spark, self.path)))
-        return [
-            _Write(int(m[1]), m[2] == "full", int(m[3]) if m[3] else None, child(self.path, m[0]))
-            for m in matches
-        ]
+        names = filter(None, map(_WRITE_NAME.fullmatch, list_names(self.spark, self.path)))
+        return [_Write.named(name, self.path) for name in names]
+
+    def _changes_label(self) -> str:
+        return "changes"
 
     def _is_complete(self, write: _Write) -> bool:
         return exists(self.spark, child(write.path, "_SUCCESS"))
@@ -102,6 +117,8 @@ class KeyedTable(OutputTable):
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], max_changes: int = 32):
+        if not key or not all(name.isidentifier() for name in key):
+            raise ValueError(f"A key needs plain column names, not {key}")
         super().__init__(spark, path)
         self.key = key
         self.max_changes = max_changes
@@ -134,6 +151,9 @@ class KeyedTable(OutputTable):
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
         return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", "_write")
 
+    def _changes_label(self) -> str:
+        return "changes-key=" + "+".join(self.key)
+
     def _versions(self, writes: list[_Write]) -> DataFrame:
         return reduce(DataFrame.union, (self._scan(w.path).withColumn("_write", F.lit(w.number)) for w in writes))
 
@@ -144,5 +164,5 @@ def write_output(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 
 def read_output(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """Table ``name`` of a job's output folder."""
-    return OutputTable(spark, child(output_dir, name)).read()
+    """The current rows of table ``name`` in a job's output folder."""
+    return OutputTable.open(spark, child(output_dir, name)).read()

@@ -13,7 +13,7 @@ from roadpulse.operators.batches import in_batches
 from roadpulse.plans import maintenance_sql
 from roadpulse.plans.maintenance import HistoryStore, ReadingStore
 from roadpulse.sources.folders import exists, list_names
-from roadpulse.sources.outputs import KeyedTable, OutputTable
+from roadpulse.sources.outputs import KeyedTable, OutputTable, read_output
 from roadpulse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import SCHEMAS, read_table, small_frame
 from tests import awkward
@@ -47,6 +47,7 @@ def test_upserts_survive_compaction(spark, tmp_path):
             expected |= dict.fromkeys(range(batch_id, 2 * batch_id + 2), batch_id)
         table.apply_batch(spark.range(batch_id, 2 * batch_id + 2).withColumn("version", F.lit(batch_id)), batch_id)
         assert tuples(table.read(), "id") == sorted(expected.items())
+        assert_same_rows(read_output(spark, str(tmp_path.parent), tmp_path.name), table.read())
     assert len(list(tmp_path.glob("*-full*"))) == 2
 
 
