@@ -63,8 +63,7 @@ def _files_of_batch(site: StreamSite, batch_id: int) -> DataFrame:
     """
     log = child(site.output_dir, "checkpoint", "sources", "0", str(batch_id))
     entries = site.spark.read.json(log if exists(site.spark, log) else f"{log}.compact", "path string, batchId bigint")
-    name = delivered_name(F.substring_index("path", "/", -1))
-    return entries.where(F.col("batchId") == batch_id).select(name.alias("file_name"))
+    return entries.where(F.col("batchId") == batch_id).select(delivered_name(F.col("path")).alias("file_name"))
 
 
 def ingest_reading_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
