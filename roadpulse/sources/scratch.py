@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"roadpulse-{uuid.uuid4().hex}"
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_Arguments = ParamSpec("_Arguments")
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -69,3 +72,15 @@ def scratch_scope() -> Iterator[ExitStack]:
             yield scope
         finally:
             _scope.reset(token)
+
+
+def materialized(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make a function materialize its result for the caller and remove every table it wrote on the way."""
+
+    @wraps(build)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, build(*args, **kwargs), build.__name__.strip("_"))
+
+    return run
