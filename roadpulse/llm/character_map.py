@@ -7,7 +7,7 @@ whole batch of texts at once and carries along, for each byte, the offset of the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -47,20 +47,29 @@ class Normaliser:
 
     def apply(self, data: np.ndarray, offsets: np.ndarray) -> AlignedBytes:
         """Normalise valid UTF-8. The space mark of the vocabulary is written as a plain space."""
-        text = AlignedBytes(data, offsets, np.arange(len(data), dtype=np.int32), offsets[1:])
-        text = _rewrite(text, self.character_map)
+        text, blank = _rewrite(AlignedBytes(data, offsets, _character_starts(data), offsets[1:]), self.character_map)
         if self.remove_extra_whitespaces:
-            text = _strip_ends(_marks_as_spaces(_squeeze_spaces(text)))
+            text, solid = _strip_ends(_marks_as_spaces(_squeeze_spaces(text))), np.flatnonzero(~blank)
+            prefixed = np.diff(text.offsets) > 0
+            source_starts = solid[np.searchsorted(solid, offsets[:-1][prefixed])]
         else:
-            text = _marks_as_spaces(text)
-        # A text that the rules empty keeps its prefix, unless that is stripped like any trailing space.
-        prefixed = np.diff(text.offsets if self.remove_extra_whitespaces else offsets) > 0
-        return _prefix_space(text, prefixed) if self.add_dummy_prefix else text
+            text, prefixed = _marks_as_spaces(text), np.diff(offsets) > 0
+            source_starts = offsets[:-1][prefixed]
+        return _prefix_space(text, prefixed, source_starts) if self.add_dummy_prefix else text
 
 
-def _rewrite(text: AlignedBytes, character_map: bytes) -> AlignedBytes:
+def _character_starts(data: np.ndarray) -> np.ndarray:
+    starts, continuing = np.arange(len(data), dtype=np.int32), np.flatnonzero(data & 0xC0 == 0x80)
+    for _ in range(3):
+        starts[continuing] = starts[continuing - 1]
+    return starts
+
+
+def _rewrite(text: AlignedBytes, character_map: bytes) -> tuple[AlignedBytes, np.ndarray]:
+    """The text under the map's rules, and which of its former bytes have become one space."""
+    blank = text.data == SPACE
     if not character_map:
-        return text
+        return text, blank
     trie_bytes = int.from_bytes(character_map[:4], "little")
     trie = np.frombuffer(character_map, "<u4", trie_bytes // 4, 4).astype(np.int64)
     pool = np.frombuffer(character_map, np.uint8, offset=4 + trie_bytes)
@@ -73,7 +82,8 @@ def _rewrite(text: AlignedBytes, character_map: bytes) -> AlignedBytes:
     copies[starts] = new_lengths
     data, moved = np.repeat(text.data, copies), offsets_of(copies)
     data[ranges(moved[starts], new_lengths)] = pool[ranges(values, new_lengths)]
-    return AlignedBytes(data, moved[text.offsets], np.repeat(text.origin, copies), text.source_ends)
+    blank[ranges(starts, lengths)] = np.repeat((new_lengths == 1) & (pool[values] == SPACE), lengths)
+    return AlignedBytes(data, moved[text.offsets], np.repeat(text.origin, copies), text.source_ends), blank
 
 
 def _longest_matches(text: AlignedBytes, trie: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,19 +133,12 @@ def _marks_as_spaces(text: AlignedBytes) -> AlignedBytes:
 def _strip_ends(text: AlignedBytes) -> AlignedBytes:
     solid_ends = np.append(0, np.flatnonzero(text.data != SPACE) + 1)
     ends = np.maximum(solid_ends[np.searchsorted(solid_ends, text.offsets[1:], "right") - 1], text.offsets[:-1])
-    stripped = text.without(ranges(ends, text.offsets[1:] - ends))
-    return AlignedBytes(stripped.data, stripped.offsets, stripped.origin, _source_at(text, ends))
+    source_ends, shortened = text.source_ends.copy(), ends < text.offsets[1:]
+    source_ends[shortened] = text.origin[ends[shortened]]
+    return replace(text.without(ranges(ends, text.offsets[1:] - ends)), source_ends=source_ends)
 
 
-def _prefix_space(text: AlignedBytes, prefixed: np.ndarray) -> AlignedBytes:
-    starts = text.offsets[:-1]
-    origin = np.insert(text.origin, starts[prefixed], _source_at(text, starts)[prefixed])
-    data = np.insert(text.data, starts[prefixed], SPACE)
+def _prefix_space(text: AlignedBytes, prefixed: np.ndarray, source_starts: np.ndarray) -> AlignedBytes:
+    starts = text.offsets[:-1][prefixed]
+    data, origin = np.insert(text.data, starts, SPACE), np.insert(text.origin, starts, source_starts)
     return AlignedBytes(data, text.offsets + offsets_of(prefixed), origin, text.source_ends)
-
-
-def _source_at(text: AlignedBytes, positions: np.ndarray) -> np.ndarray:
-    """The source offset of one position in each text, which may be its end."""
-    found, inside = text.source_ends.copy(), positions < text.offsets[1:]
-    found[inside] = text.origin[positions[inside]]
-    return found

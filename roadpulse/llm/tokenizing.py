@@ -60,7 +60,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
                 rows = batch.slice(start, _ROWS_PER_DECODE)
                 yield pa.record_batch({"doc_id": rows["doc_id"], "text": _decode(decoder, rows["ids"])})
 
-    ids = F.array_compact(F.col("ids").cast("array<int>")).alias("ids")
+    ids = F.array_compact(F.coalesce(F.col("ids").cast("array<int>"), F.array())).alias("ids")
     return encoded.select(F.col("doc_id").cast("bigint"), ids).mapInArrow(decode, "doc_id bigint, text string")
 
 
