@@ -1,22 +1,27 @@
 """Learning an ordered list of threshold rules by sequential covering with reduced-error pruning.
 
-The method is that of Fürnkranz and Widmer (1994) with the pruning measure of Cohen (1995). Each step is one Spark
-aggregation over all examples that earlier rules left, and only class counts on a fixed grid are collected.
+The method follows Fürnkranz and Widmer (1994). Each step is one Spark aggregation over all examples that earlier
+rules left, and only class counts on a fixed grid are collected.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby
+from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Values are grouped on a logarithmic grid, which has under 1,400 cells for any one feature.
-_CELLS_PER_DOUBLING = 16
+# Values are grouped on a logarithmic grid, which has about 5,300 cells for any one feature.
+_CELLS_PER_DOUBLING = 64
 _GRID_RANGE = (2.0**-20, 2.0**63)
+# A negative that escapes a threshold by less than this factor is a near miss.
+_MARGIN = 1.25
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,13 @@ class DecisionList:
         return F.expr(self.sql())
 
 
+class _Offer(NamedTuple):
+    condition: Condition
+    mistakes: int
+    gain: float
+    cautious_gain: float
+
+
 def learn_decision_list(
     examples: DataFrame, features: Sequence[str], settings: CoveringSettings = CoveringSettings()
 ) -> DecisionList:
@@ -86,17 +98,20 @@ def learn_decision_list(
 
 
 def _grow(examples: DataFrame, features: Sequence[str], max_conditions: int) -> Rule:
-    """Add the condition with the greatest FOIL gain until no negative is matched or nothing gains."""
+    """Add conditions until no negative is matched or nothing gains.
+
+    Each feature offers its threshold with the greatest FOIL gain. The offers are ranked as if their near misses were
+    mistakes, since a wide margin is what keeps unseen negatives safe.
+    """
     rule = Rule()
     while len(rule.conditions) < max_conditions:
-        cells = _class_counts(examples.where(rule.matches()), features)
-        by_feature = groupby(cells, lambda cell: cell.feature)
-        options = [option for at, own in by_feature for option in _conditions(features[at], list(own))]
-        gain, negatives, best = max(options, key=lambda option: option[0], default=(0, 0, None))
-        if gain <= 0:
+        by_feature = groupby(_class_counts(examples.where(rule.matches()), features), attrgetter("feature"))
+        offers = (max(_offers(features[at], list(own)), key=attrgetter("gain"), default=None) for at, own in by_feature)
+        best = max(filter(None, offers), key=attrgetter("cautious_gain"), default=None)
+        if best is None:
             break
-        rule = Rule((*rule.conditions, best))
-        if not negatives:
+        rule = Rule((*rule.conditions, best.condition))
+        if not best.mistakes:
             break
     return rule
 
@@ -110,17 +125,23 @@ def _class_counts(examples: DataFrame, features: Sequence[str]) -> list[Row]:
     return sorted(cells.agg(*counts, F.min("value").alias("low"), F.max("value").alias("high")).collect())
 
 
-def _conditions(feature: str, cells: list[Row]) -> Iterator[tuple[float, int, Condition]]:
-    """Both conditions at each gap between one feature's cells, after their gain and the negatives they match."""
-    all_positives, all_rows = sum(cell.positives for cell in cells), sum(cell.rows for cell in cells)
-    positives = rows = 0
-    for below, above in pairwise(cells):
-        positives, rows = positives + below.positives, rows + below.rows
-        threshold = _round_number_between(below.high, above.low)
-        for comparison, found, matched in ((">", all_positives - positives, all_rows - rows), ("<=", positives, rows)):
-            if found:
-                gain = found * math.log2(found * all_rows / (matched * all_positives))
-                yield gain, matched - found, Condition(feature, comparison, threshold)
+def _offers(feature: str, cells: list[Row]) -> Iterator[_Offer]:
+    """The conditions that gain, of the two at each gap between one feature's cells."""
+    lows = [cell.low for cell in cells]
+    positives = [0, *accumulate(cell.positives for cell in cells)]
+    negatives = [0, *accumulate(cell.rows - cell.positives for cell in cells)]
+
+    def gain(found: int, mistakes: int) -> float:
+        return found * math.log2(found * (positives[-1] + negatives[-1]) / ((found + mistakes) * positives[-1]))
+
+    for at in range(1, len(cells)):
+        threshold = _round_number_between(cells[at - 1].high, lows[at])
+        near_below, near_above = (negatives[bisect(lows, threshold * factor)] for factor in (1 / _MARGIN, _MARGIN))
+        above = ">", positives[-1] - positives[at], negatives[-1] - negatives[at], negatives[-1] - near_below
+        for comparison, found, mistakes, with_near in (above, ("<=", positives[at], negatives[at], near_above)):
+            if found and gain(found, mistakes) > 0:
+                condition = Condition(feature, comparison, threshold)
+                yield _Offer(condition, mistakes, gain(found, mistakes), gain(found, with_near))
 
 
 def _round_number_between(low: float, high: float) -> float:
@@ -131,14 +152,17 @@ def _round_number_between(low: float, high: float) -> float:
 
 
 def _prune(grown: Rule, examples: DataFrame, settings: CoveringSettings) -> Rule | None:
-    """The acceptable beginning of a rule that is most precise on the pruning rows; the shortest among equals."""
+    """The acceptable beginning of a rule that is worth most on the pruning rows; the shortest among equals.
+
+    Worth is counted in positives found, with mistakes priced so that a rule breaks even at ``min_precision``.
+    """
     beginnings = [Rule(grown.conditions[: last + 1]) for last in range(len(grown.conditions))]
     positive, for_pruning = F.col("positive"), F.col("for_pruning")
     subsets = (positive, F.lit(True), positive & for_pruning, for_pruning)
     counts = examples.agg(*(F.array(*(F.count_if(rule.matches() & rows) for rows in subsets)) for rule in beginnings))
-    precisions = {
-        rule: found_anew / matched_anew if matched_anew else settings.min_precision
+    worth = {
+        rule: found_anew - settings.min_precision * matched_anew
         for rule, (found, matched, found_anew, matched_anew) in zip(beginnings, counts.first())
         if found >= max(settings.min_matches, settings.min_precision * matched) and 2 * found_anew >= matched_anew
     }
-    return max(precisions, key=precisions.get, default=None)
+    return max(worth, key=worth.get, default=None)
