@@ -2,7 +2,7 @@
 
 The log odds are a sum of lookup tables: one over the bins of each feature, and one over the coarser bins of a few
 pairs. Boosting visits the tables in turn and adds a shallow tree to each, with a step so small that the order does
-not matter. Pairs are chosen on what the single features leave unexplained, and boosted after them.
+not matter. Pairs are chosen on what the single features leave unexplained, and then join the cycle.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from heapq import nlargest
 from itertools import combinations
 
 import numpy as np
@@ -19,9 +20,12 @@ _L2 = 1.0
 
 @dataclass(frozen=True)
 class AdditiveSettings:
-    """Each table gets ``cycles`` trees of ``tree_depth`` levels."""
+    """There are ``cycles`` turns before the pairs are chosen, and as many after.
 
-    cycles: int = 100
+    A tree on one feature has ``tree_depth`` levels, and one on a pair cuts each of the two once.
+    """
+
+    cycles: int = 50
     learning_rate: float = 0.05
     tree_depth: int = 2
     bins: int = 256
@@ -81,10 +85,14 @@ def fit_additive_model(
     singles = [Term.blank((feature,), fine) for feature in range(values.shape[1])]
     _boost(singles, values, labels, log_odds, settings)
     chances = _logistic(log_odds)
+
+    def interaction(term: Term) -> float:
+        return _quadrant_fits(_histogram(term, term.cells(values), labels, chances)).max()
+
     candidates = (Term.blank(pair, coarse) for pair in combinations(range(values.shape[1]), 2))
-    pairs = sorted(candidates, key=lambda term: -_quadrant_gain(_histogram(term, term.cells(values), labels, chances)))
-    _boost(pairs[: settings.pairs], values, labels, log_odds, settings)
-    return AdditiveModel(intercept, (*singles, *pairs[: settings.pairs]))
+    terms = (*singles, *nlargest(settings.pairs, candidates, key=interaction))
+    _boost(terms, values, labels, log_odds, settings)
+    return AdditiveModel(intercept, terms)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -107,7 +115,8 @@ def _boost(
     for _ in range(settings.cycles):
         for term, cells in zip(terms, all_cells):
             sums = _histogram(term, cells, labels, _logistic(log_odds))
-            step = settings.learning_rate * _tree(sums, settings.tree_depth)
+            tree = _pair_tree(sums) if len(term.features) == 2 else _single_tree(sums, settings.tree_depth)
+            step = settings.learning_rate * tree
             term.table[...] += step
             log_odds += step.ravel()[cells]
 
@@ -123,23 +132,28 @@ def _fit(sums: np.ndarray) -> np.ndarray:
     return sums[0] ** 2 / (sums[1] + _L2)
 
 
-def _tree(sums: np.ndarray, depth: int) -> np.ndarray:
-    """The value of each cell under a greedy tree over a histogram."""
-    total = sums.reshape(2, -1).sum(axis=1)
-    best_fit, best_cut = _fit(total) + 1e-12, None
-    for axis in range(1, sums.ndim if depth else 1):
-        left = np.moveaxis(sums, axis, 1).reshape(2, sums.shape[axis], -1).sum(axis=2).cumsum(axis=1)[:, :-1]
-        fits = _fit(left) + _fit(total[:, None] - left)
-        if len(fits) and fits.max() > best_fit:
-            best_fit, best_cut = fits.max(), (axis, fits.argmax() + 1)
-    if best_cut is None:
-        return np.full(sums.shape[1:], total[0] / (total[1] + _L2))
-    axis, cut = best_cut
-    return np.concatenate([_tree(side, depth - 1) for side in np.split(sums, [cut], axis)], axis - 1)
+def _leaf(sums: np.ndarray) -> np.ndarray:
+    return np.full(sums.shape[1:], sums[0].sum() / (sums[1].sum() + _L2))
+
 
+def _single_tree(sums: np.ndarray, depth: int) -> np.ndarray:
+    """The value of each bin under a greedy tree over one feature's histogram."""
+    if not depth or sums.shape[1] == 1:
+        return _leaf(sums)
+    left = sums.cumsum(axis=1)
+    cut = (_fit(left) + _fit(left[:, -1:] - left))[:-1].argmax() + 1
+    return np.concatenate([_single_tree(side, depth - 1) for side in np.split(sums, [cut], 1)])
 
-def _quadrant_gain(sums: np.ndarray) -> float:
-    """How well the best cut of a pair into four quadrants fits: a quick measure of their interaction."""
+
+def _quadrant_fits(sums: np.ndarray) -> np.ndarray:
+    """How well a pair's histogram is fitted by four quadrants, for a cut after each of its cells."""
     corner = sums.cumsum(axis=1).cumsum(axis=2)
     rows, columns, total = corner[:, :, -1:], corner[:, -1:, :], corner[:, -1:, -1:]
-    return float(sum(map(_fit, (corner, rows - corner, columns - corner, total - rows - columns + corner))).max())
+    return sum(map(_fit, (corner, rows - corner, columns - corner, total - rows - columns + corner)))
+
+
+def _pair_tree(sums: np.ndarray) -> np.ndarray:
+    """The best four quadrants. Both cuts are chosen at once, as neither gains by itself in a pure interaction."""
+    row, column = np.unravel_index(_quadrant_fits(sums).argmax(), sums.shape[1:])
+    halves = np.split(sums, [row + 1], 1)
+    return np.block([[_leaf(quadrant) for quadrant in np.split(half, [column + 1], 2)] for half in halves])
