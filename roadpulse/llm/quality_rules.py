@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.decision_list import CoveringSettings, DecisionList, learn_decision_list
-from roadpulse.llm.rows import KEY, keyed_rows, majority_labels
+from roadpulse.llm.rows import majority_labels
 from roadpulse.llm.text_statistics import RATIOS, text_statistics
 from roadpulse.operators.joins import lookup
 from roadpulse.sources.scratch import materialize, scratch_scope
@@ -45,11 +45,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, settings: CoveringSettings
     Null and empty texts fail as too short. Rows with a null id are judged like any other, repeated rows each get
     the same verdict, and an empty corpus gives no rows.
     """
-    statistics = text_statistics(docs)
+    statistics = materialize(text_statistics(docs, F.col("doc_id")), "text-statistics")
     return apply_quality_rules(statistics, learn_quality_rules(statistics, labels, settings))
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, that :func:`judge_quality` keeps."""
-    rejected = judge_quality(docs, labels).where("not kept").select(KEY)
-    return lookup(keyed_rows(docs), rejected, [KEY], "left_anti").select("row.*")
+    """The rows of ``docs``, unchanged, that :func:`judge_quality` keeps.
+
+    Only labelled texts are measured to learn the rules, which then filter the corpus in one pass without a shuffle.
+    """
+    labelled = lookup(docs.select("doc_id", "text"), labels.select("doc_id"), ["doc_id"], "left_semi")
+    rules = learn_quality_rules(text_statistics(labelled, F.col("doc_id")), labels)
+    return apply_quality_rules(text_statistics(docs, F.struct("*").alias("row")), rules).where("kept").select("row.*")

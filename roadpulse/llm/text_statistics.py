@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.rows import KEY, WORD, key_id, keyed_texts
-from roadpulse.sources.scratch import materialize
+from roadpulse.llm.rows import WORD, text_or_empty
 
 WINDOW_WORDS = 8
 
@@ -27,15 +26,14 @@ RATIOS = {
 }
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id``, ``row_key``, the counts named in ``RATIOS``, and the ratios, which are 0 if undefined.
+def text_statistics(docs: DataFrame, carried: Column) -> DataFrame:
+    """Per row: the ``carried`` column, the counts named in ``RATIOS``, and the ratios, which are 0 if undefined.
 
     Lines end at a line feed and count if they hold a word; ``n_dup_lines`` equal an earlier line.
     ``n_repeat_words`` lie in a run of eight words that the text holds more than once. A null text is empty.
-    The texts are read once, without a shuffle, and the counts are stored.
     """
     words, lines = F.col("words"), F.col("lines")
-    split = keyed_texts(docs).withColumns(
+    split = docs.select(carried, text_or_empty()).withColumns(
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
@@ -50,11 +48,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in CHARACTER_CLASSES.items()},
     }
-    counted = split.withColumn("windows", _windows(words)).select(
-        key_id(), KEY, *(count.cast("bigint").alias(name) for name, count in counts.items())
-    )
+    # Generating the counts keeps a filter on them from being pushed down, where it would split the text anew per word.
+    generated = F.inline(F.array(F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))))
+    counted = split.withColumn("windows", _windows(words)).select(split.columns[0], generated)
     ratios = {name: F.zeroifnull(F.try_divide(*parts)) for name, parts in RATIOS.items()}
-    return materialize(counted, "text-statistics").withColumns(ratios)
+    return counted.withColumns(ratios)
 
 
 def _windows(words: Column) -> Column:
