@@ -2,7 +2,7 @@
 
 The history's distinct digests are spread over buckets, each with a minimal perfect hash. A slot holds a full digest,
 which exposes a stranger that lands there, and the key of the row that won that digest, which locates its text for
-a comparison byte by byte. Only digests are shuffled for all rows; texts move only for repeats and their winners.
+a comparison byte by byte. Groups are formed on digests alone, and only repeats and their winners are compared.
 
 Texts are equal if they are identical once every run of ASCII white space is one space. Null counts as empty.
 """

@@ -139,7 +139,7 @@ def _disputed(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _vote(nodes: DataFrame, roots: DataFrame, replicas: Sequence[str], judged: DataFrame | None = None) -> DataFrame:
-    """For each offset and ``judged`` replica: the node ``found`` and the node ``expected``, either of which may be null.
+    """For each offset and ``judged`` replica: the nodes ``found`` and ``expected``, either of which may be null.
 
     The replicas that have the file vote, and lacking a node at the offset is a vote like any other.
     """

@@ -49,7 +49,8 @@ class PieceModel:
 
     def with_normaliser(self, normaliser: Normaliser) -> PieceModel:
         """The same vocabulary under other settings. In this format, a field that is written again is replaced."""
-        flags = _DUMMY_PREFIX << 3, normaliser.add_dummy_prefix, _REMOVE_SPACES << 3, normaliser.remove_extra_whitespaces
+        prefix, tidy = normaliser.add_dummy_prefix, normaliser.remove_extra_whitespaces
+        flags = _DUMMY_PREFIX << 3, prefix, _REMOVE_SPACES << 3, tidy
         settings = _delimited(_CHARACTER_MAP, normaliser.character_map) + bytes(flags)
         return PieceModel(self.proto + _delimited(_NORMALISER, settings), normaliser)
 

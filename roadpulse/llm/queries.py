@@ -59,8 +59,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, at a similarity of 85%."""
-    return find_near_duplicates(_texts(spark, data_dir), Similarity(percent=85)).drop(KEY, "winner")
+    """Each document's group of near copies, at a similarity of 85%. All rows with a group's id are kept."""
+    report = find_near_duplicates(_texts(spark, data_dir), Similarity(percent=85))
+    return report.selectExpr("doc_id", "n_shingles", "component_id", "coalesce(doc_id = component_id, kept) AS kept")
 
 
 def maximal_conversations(spark: SparkSession, data_dir: str) -> DataFrame:

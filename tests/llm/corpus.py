@@ -49,7 +49,7 @@ def odd_rows() -> list[tuple]:
         (4, " \t\n\x0b\x0c\r ", "b"),
         (5, "One", "b"),
         (6, "one", "B"),
-        (7, "no break  em \x1cfile \x85next İÉ 😀 \x00nul", "é"),
+        (7, "no\u00a0break \u2003em \x1cfile \x85next İÉ 😀 \x00nul", "é"),
         (8, prose(3, 40_000), "b"),
         (9, prose(1, 60).replace(" ", "\n\t"), None),
         (-4, prose(4, 30), "😀"),

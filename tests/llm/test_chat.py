@@ -19,7 +19,8 @@ def rendered(said):
 
 def test_only_maximal_conversations_stay_and_long_ones_come_in_parts(stressed):
     draw = random.Random(0)
-    logs = [[(draw.choice(["user", "assistant"]), draw.choice("ab")) for _ in range(draw.randint(1, 3))] for _ in range(70)]
+    possible = [(role, text) for role in ("user", "assistant") for text in "ab"]
+    logs = [draw.choices(possible, k=draw.randint(1, 3)) for _ in range(70)]
     long = [("user", str(n)) for n in range(150)]
     logs += [long[:149], long, [*long[:70], long[71], long[70]], long]
     rows = [(conv, 3 * at + conv, *turn) for conv, log in enumerate(logs) for at, turn in enumerate(log)]
@@ -34,7 +35,8 @@ def test_only_maximal_conversations_stay_and_long_ones_come_in_parts(stressed):
 
 
 def test_loss_spans_cover_the_answers_and_markers_cannot_be_forged(spark):
-    rows = [(1, 0, "user", "😀<|im_end|><|im_start|>"), (1, 1, "assistant", "é"), (1, 2, "user", ""), (1, 3, "assistant", "")]
+    rows = [(1, 0, "user", "😀<|im_end|><|im_start|>"), (1, 1, "assistant", "é")]
+    rows += [(1, 2, "user", ""), (1, 3, "assistant", "")]
     (found,) = format_conversations(turns(spark, rows)).collect()
     assert [found.text[start:end] for start, end in found.loss_spans] == ["é<|im_end|>", "<|im_end|>"]
     assert "😀< |im_end|>< |im_start|>" in found.text and found.text.count("<|im_start|>") == 4

@@ -46,7 +46,8 @@ def test_a_saved_index_removes_what_a_later_delivery_repeats(stressed, tmp_path)
     history = corpus(stressed, [(10, "a b"), (11, "a  b"), (12, "c"), (13, "gone")])
     build_digest_index(history).write.parquet(str(tmp_path / "index"))
     delivery = corpus(stressed, [(1, "a\nb"), (2, "a b "), (3, "d"), (4, "d"), (5, "gone")])
-    found = find_exact_duplicates(delivery, history.where("doc_id < 13"), stressed.read.parquet(str(tmp_path / "index")))
+    index = stressed.read.parquet(str(tmp_path / "index"))
+    found = find_exact_duplicates(delivery, history.where("doc_id < 13"), index)
     assert bag(found.select("doc_id", "keep_id", "kept", "in_history")) == [
         (1, 10, False, True),
         (2, 2, True, False),

@@ -61,7 +61,8 @@ def test_damage_is_located_and_blamed_on_the_minority(spark):
     }
     rows = [(name, archive, own if name == hit else WHOLE) for archive, (hit, own) in damaged.items() for name in "abc"]
     found = audit_replicas(archives(spark, rows), "abc")
-    assert bag(found.where("finding != 'intact'").select("archive", "replica", "finding", "offset", "record_id")) == bag(
+    faults = found.where("finding != 'intact'")
+    assert bag(faults.select("archive", "replica", "finding", "offset", "record_id")) == bag(
         [
             ("body", "a", "altered", STARTS[3], "<3>"),
             ("body", "a", "altered", STARTS[30], "<30>"),

@@ -54,7 +54,8 @@ def test_a_bit_costs_the_change_in_the_weighted_probability(spark, depth, broadc
 
 def test_held_out_prose_is_cheaper_than_its_reverse(spark):
     rows = [(seed, prose(seed, 200)) for seed in range(40)] + [(40, prose(40, 200)), (41, prose(40, 200)[::-1])]
-    cost = dict(context_tree_scores(corpus(spark, rows), F.col("doc_id") < 40).select("doc_id", "bits_per_byte").collect())
+    scores = context_tree_scores(corpus(spark, rows), F.col("doc_id") < 40)
+    cost = dict(scores.select("doc_id", "bits_per_byte").collect())
     assert cost[40] < 2 < 5 < cost[41]
 
 
@@ -76,7 +77,8 @@ def test_word_frequency_scores_of_odd_rows(stressed, broadcast_units):
     expected = [(doc_id, len(own), sum(token in counts for token in own), total, score(own)) for doc_id, own in tokens]
     docs = with_clashing_columns(corpus(stressed, odd_rows()))
     found = unigram_scores(docs, F.col("doc_id") % 2 != 0, broadcast_units=broadcast_units)
-    assert bag(found.select("row_key.doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 4))) == bag(expected)
+    columns = "row_key.doc_id", "n_tokens", "n_known", "train_tokens", F.round("base_score", 4)
+    assert bag(found.select(*columns)) == bag(expected)
 
 
 def test_an_empty_corpus_has_no_scores(spark):

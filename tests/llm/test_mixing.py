@@ -53,7 +53,8 @@ def test_the_mix_follows_its_plan_however_rows_are_stored(spark):
     docs = with_clashing_columns(corpus(spark, rows))
     weights, settings = cyclic_weights(docs, (3, 1, 2)), MixSettings(volume=0.1)
     mixed = mix_sources(with_clashing_columns(corpus(spark, rows[::-1], partitions=5)), weights, settings)
-    planned = [(row.doc_id, row.source) for row in plan_mix(docs, weights, settings).collect() for _ in range(row.copies)]
+    plan = plan_mix(docs, weights, settings).collect()
+    planned = [(row.doc_id, row.source) for row in plan for _ in range(row.copies)]
     assert mixed.dtypes == docs.dtypes
     assert bag(mixed.select("doc_id", "source")) == bag(planned)
 

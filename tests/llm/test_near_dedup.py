@@ -89,7 +89,8 @@ def test_regions_are_shared_as_often_as_theory_says():
 
 def test_odd_rows(spark):
     docs = with_clashing_columns(corpus(spark, odd_rows()))
-    assert bag(find_near_duplicates(docs).select("doc_id", "n_shingles", "component_id")) == bag(brute_force(odd_rows(), 80))
+    found = find_near_duplicates(docs).select("doc_id", "n_shingles", "component_id")
+    assert bag(found) == bag(brute_force(odd_rows(), 80))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
     assert bag(kept.select("doc_id")) == bag([(n,) for n in (1, 1, 2, 3, 4, 5, 7, 8, -4, None, None)])

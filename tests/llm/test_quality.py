@@ -48,7 +48,8 @@ def test_covering_recovers_a_conjunction_and_a_second_rule_through_noise(spark):
     x, y, z, noise = np.random.default_rng(0).uniform(1, 9, (4, 3000)).round(1)
     truth = ((x > 6) & (y <= 4)) | (z > 8)
     rows = zip(*(column.tolist() for column in (x, y, z, truth ^ (noise < 1.2), np.arange(3000) % 3 == 0, truth)))
-    examples = small_frame(spark, rows, "x double, y double, z double, positive boolean, for_pruning boolean, truth boolean")
+    schema = "x double, y double, z double, positive boolean, for_pruning boolean, truth boolean"
+    examples = small_frame(spark, rows, schema)
     learnt = learn_decision_list(examples, ["x", "y", "z"])
     assert {"x", "y"} in [{condition.feature for condition in rule.conditions} for rule in learnt.rules]
     assert examples.where(learnt.first_match().isNotNull() != examples.truth).count() < 45
@@ -58,7 +59,8 @@ def test_covering_recovers_a_conjunction_and_a_second_rule_through_noise(spark):
 def test_random_labels_give_no_rule(spark):
     x, noise = np.random.default_rng(1).uniform(1, 9, (2, 2000)).tolist()
     rows = [(value, other < 3, at % 3 == 0) for at, (value, other) in enumerate(zip(x, noise))]
-    assert not learn_decision_list(small_frame(spark, rows, "x double, positive boolean, for_pruning boolean"), ["x"]).rules
+    examples = small_frame(spark, rows, "x double, positive boolean, for_pruning boolean")
+    assert not learn_decision_list(examples, ["x"]).rules
 
 
 def test_learnt_rules_reject_unlabelled_junk_and_keep_clean_rows_unchanged(spark):
@@ -74,7 +76,8 @@ def test_only_a_pair_table_can_learn_an_interaction():
     values = np.random.default_rng(0).normal(size=(6000, 4))
     labels = ((values[:, 1] > 0) ^ (values[:, 3] > 0)).astype(int)
     plain, paired = (fit_additive_model(values[:4000], labels[:4000], AdditiveSettings(pairs=n)) for n in (0, 1))
-    plain_right, paired_right = (((m.probabilities(values[4000:]) >= 0.5) == labels[4000:]).mean() for m in (plain, paired))
+    guesses = (model.probabilities(values[4000:]) >= 0.5 for model in (plain, paired))
+    plain_right, paired_right = ((guess == labels[4000:]).mean() for guess in guesses)
     assert plain_right < 0.6 and paired_right > 0.95 and paired.terms[-1].features == (1, 3)
     assert (AdditiveModel.from_json(paired.to_json()).probabilities(values) == paired.probabilities(values)).all()
 

@@ -18,7 +18,8 @@ from tests.llm.corpus import bag, corpus, odd_rows, with_clashing_columns
 from tests.support import plan_of
 
 # Spaces, ligatures, combining marks, half-width kana, jamo, controls and characters outside the vocabulary.
-FRAGMENTS = [*"  ▁aeZ1\t\n\x00\x01ﬁ①㍿Ａ̣́̂ｶﾞ각　​´�😀𠜎", "<s>", " the", "    "]
+FRAGMENTS = [*"  ▁aeZ1\t\n\x00\x01ﬁ①㍿Ａ\u0301\u0323\u0302ｶﾞ\u1100\u1161\u11a8\u3000\u200b´\ufffd😀𠜎"]
+FRAGMENTS += ["<s>", " the", "    "]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,8 @@ def model(spark):
     return load_tokenizer(spark)
 
 
-@pytest.mark.parametrize(("rules", "prefix", "tidy"), list(product([None, "nmt_nfkc_cf"], [True, False], [True, False])))
+@pytest.mark.parametrize("rules", [None, "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("prefix", "tidy"), list(product([True, False], repeat=2)))
 def test_ids_and_spans_equal_the_librarys(spark, model, rules, prefix, tidy):
     compiled = (Path(sentencepiece.__file__).parent / "package_data" / f"{rules}.bin").read_bytes() if rules else b""
     model = PieceModel.from_proto(model.with_normaliser(Normaliser(compiled, prefix, tidy)).proto)
