@@ -8,11 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from roadpulse.session import BROADCAST_BYTES, SAMPLES_PER_PIECE, piece_rows
+from roadpulse.session import BROADCAST_BYTES, SAMPLES_PER_PIECE, STREAM_SALTS, piece_rows
 from roadpulse.sources.scratch import materialize
 
 _ROW_OVERHEAD_BYTES = 32
-_STREAM_SALTS = 16
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -50,7 +49,8 @@ def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) ->
     is run again, and unlike a hash of the row it also spreads identical rows.
     """
     if facts.isStreaming:
-        facts, table = (side.withColumn("_salts", F.lit(_STREAM_SALTS)) for side in (facts, table))
+        salts = F.lit(STREAM_SALTS.of(facts.sparkSession))
+        facts, table = (side.withColumn("_salts", salts) for side in (facts, table))
     else:
         hot = _hot_keys(facts, on)
         facts, table = (_with_salt_count(side, hot, on) for side in (facts, table))

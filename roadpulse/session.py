@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import socket
 import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -26,6 +27,12 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.roadpulse.broadcastBytes", 64 * 1024 * 1024)
 # The fewest rows that are worth a task of their own.
 MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 16_384)
+# The most rows in a piece of a hot key, however few shuffle partitions there are, until MAX_PIECES is reached.
+MAX_PIECE_ROWS = Setting("spark.roadpulse.maxPieceRows", 4_000_000)
+# Over how many tasks a stream spreads each key when its lookup table is too large to broadcast.
+STREAM_SALTS = Setting("spark.roadpulse.streamSalts", 16)
+# The buckets of a new keyed table. A batch reads and rewrites only those that it touches.
+TABLE_BUCKETS = Setting("spark.roadpulse.tableBuckets", 16)
 
 PIECES_PER_PARTITION = 4
 MAX_PIECES = 32_768
@@ -39,12 +46,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def piece_rows(spark: SparkSession, total_rows: int) -> int:
     """The size of the pieces that a hot key is spread over, in a table of ``total_rows`` rows.
 
-    A key is hot if it fills more than ``PIECES_PER_PARTITION`` pieces, which is an average shuffle partition.
+    A key is hot if it fills more than ``PIECES_PER_PARTITION`` pieces, at most an average shuffle partition.
     However large the table, it has at most ``MAX_PIECES`` pieces. That bounds every list of hot keys or cut
     points that the operators broadcast.
     """
-    pieces = min(PIECES_PER_PARTITION * shuffle_partitions(spark), MAX_PIECES)
-    return max(MIN_PIECE_ROWS.of(spark), -(-total_rows // pieces))
+    pieces = max(PIECES_PER_PARTITION * shuffle_partitions(spark), -(-total_rows // MAX_PIECE_ROWS.of(spark)))
+    return max(MIN_PIECE_ROWS.of(spark), -(-total_rows // min(pieces, MAX_PIECES)))
 
 
 def ship_with_tasks(module_name: str) -> None:
@@ -68,6 +75,8 @@ def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Ite
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("roadpulse").config("spark.ui.enabled", "false")
+    # Over TCP, tiny batches wait on delayed acknowledgements, which triples the time of a boosting pass.
+    builder = builder.config("spark.python.unix.domain.socket.enabled", str(hasattr(socket, "AF_UNIX")).lower())
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

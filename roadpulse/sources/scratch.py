@@ -28,8 +28,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadpulse-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -44,6 +43,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return child(run_folder.toString(), f"{purpose}-{uuid.uuid4().hex}")
 
 
+def scoped_path(spark: SparkSession, purpose: str) -> str:
+    """A :func:`scratch_path` that is removed as soon as the enclosing :func:`scratch_scope`, if any, ends."""
+    path = scratch_path(spark, purpose)
+    if (scope := _scope.get()) is not None:
+        file_system, own_folder = locate(spark, path)
+        scope.callback(file_system.delete, own_folder, True)
+    return path
+
+
 def materialize(rows: DataFrame, purpose: str = "rows", **parquet_options) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a frame that reads it.
 
@@ -52,10 +60,7 @@ def materialize(rows: DataFrame, purpose: str = "rows", **parquet_options) -> Da
     :func:`scratch_scope` ends, or else until the application does.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
-    if (scope := _scope.get()) is not None:
-        file_system, own_table = locate(spark, path)
-        scope.callback(file_system.delete, own_table, True)
+    path = scoped_path(spark, purpose)
     rows.write.options(**parquet_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

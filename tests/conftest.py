@@ -20,8 +20,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny batches wait on delayed TCP acknowledgements, which triples the time of a boosting pass.
-            "spark.python.unix.domain.socket.enabled": "true",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
