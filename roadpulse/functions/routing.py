@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Where a GeoJSON answer holds the duration of the route's first segment.
 DURATION_PATH = "features[0].properties.segments[0].duration"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def latitude(coords: Column) -> Column:
@@ -29,14 +30,12 @@ def route_endpoints(coords: Column) -> Column:
 def route_duration(response: Column) -> Column:
     """The JSON number at ``DURATION_PATH``; null unless the whole response is valid JSON and holds one.
 
-    Spark's JSON parser stops at the end of the first value and would accept anything after it. So the
-    response is parsed as the first element of a list, and counts only if its own hash is the second.
-    An object that repeats a key is ambiguous, and makes the response unreadable.
+    Spark's JSON parser stops at the end of the first value and would accept anything after it. So the response is
+    read both inside an object and inside a list, and only a single whole value is valid in both places. Keys may
+    repeat; on the path, the first that leads to a duration counts. Spark reads at most 1,000 levels of nesting.
     """
-    seal = F.xxhash64(response)
-    sealed = F.try_parse_json(F.concat(F.lit("["), response, F.lit(","), seal.cast("string"), F.lit("]")))
-    # Written back as JSON, a string keeps its quotes, so only a true number survives the cast.
-    duration = F.to_json(F.try_variant_get(sealed, f"$[0].{DURATION_PATH}", "variant")).try_cast("double")
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    # A product instead of a branch, because Spark shares the parse only between operands it always evaluates.
-    return duration * F.when(is_whole, 1.0)
+    in_object = F.concat(F.lit('{"response":'), response, F.lit(',"is_whole":true}'))
+    is_whole = F.from_json(in_object, "is_whole boolean", _STRICT_JSON)["is_whole"]
+    # Under a wildcard a string keeps its quotes, so only a true number survives the cast.
+    found = F.get_json_object(F.concat(F.lit("["), response, F.lit("]")), f"$[*].{DURATION_PATH}")
+    return F.when(is_whole, found.try_cast("double"))

@@ -4,6 +4,7 @@ from roadpulse.plans.features_sql import feature_stages
 from roadpulse.plans.history_sql import LAGS_AND_AVERAGES
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|)'
+_QUOTED_NAME = '^"((?:[^"]|"")*)"?$'
 
 _SPLIT_LINES = rf"""
 WITH files AS (
@@ -16,8 +17,15 @@ split AS (
                   [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END
                    FOR field IN regexp_extract_all(line || ',', '{_FIELD},', 1)] END AS fields
     FROM (SELECT file_name, received_at, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM files)
+),
+headers AS (
+    SELECT file_name,
+           [CASE WHEN regexp_full_match(name, '{_QUOTED_NAME}')
+                 THEN replace(regexp_extract(name, '{_QUOTED_NAME}', 1), '""', '"') ELSE name END
+            FOR name IN regexp_extract_all(',' || lines[1], ',((?:"(?:[^"]|"")*)?[^,]*)', 1)] AS header
+    FROM files
 )
-SELECT *, first_value(fields) OVER (PARTITION BY file_name ORDER BY line_no) AS header FROM split
+FROM split JOIN headers USING (file_name)
 """
 
 

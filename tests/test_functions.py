@@ -73,6 +73,13 @@ def test_route_durations(check):
     # Made-up responses, most of them broken on purpose.
     broken = [route("7"), route(None), route(True), route(7)[:-1], route(7) + "x", route(7) + ",1]", "", None]
     whole = [(route(0), 0.0), (route(1.5e3), 1500.0)]
+    broken += [route(7) + ',"is_whole":true}', route(7) + "]", f"{route(7)},{{}}", route(7).replace('"', "'")]
+    broken += [route([7]), route({"duration": 7}), f"[{route(7)}]"]
+    broken += [route(7)[:-1] + ',"x":NaN}', route(7)[:-1] + ',"x":"\n"}']
+    whole += [
+        ('{"metadata":{"q":1,"q":2},"features":[{"properties":{"segments":[{"duration":42.5}]}}]}', 42.5),
+        ('{"features":[{"id":1,"id":2,"properties":{"segments":[{"duration":-1E-2},3]}},"x"]} \n', -0.01),
+    ]
     check(routing.route_duration, "string", whole + [(text, None) for text in broken])
 
 
@@ -88,6 +95,16 @@ def test_fields(check):
     check(fields.split_fields, "string", cases)
 
 
+def test_headers(check):
+    cases = [
+        ('DateTime,"a,""b""",,', ["DateTime", 'a,"b"', "", ""]),
+        ('Vehicles,"Note, ""open', ["Vehicles", 'Note, "open']),
+        ('"a"b,c"', ['"a"b', 'c"']),
+        ("", [""]),
+    ]
+    check(fields.split_header, "string", cases)
+
+
 def test_categories_are_even_and_independent_of_other_draws(spark):
     drawn = spark.range(30_000).groupBy(
         draws.assign_category(["id"], ["a", "b", "c"], "weather"), draws.uniform_draw(["id"], "split") < 0.5
