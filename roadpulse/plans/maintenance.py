@@ -15,7 +15,7 @@ from roadpulse.plans.history import HISTORY, HISTORY_REACH, history_columns
 from roadpulse.plans.ingest import judged_lines, loaded_lines
 from roadpulse.sources.csv_files import content_lines
 from roadpulse.sources.folders import child
-from roadpulse.sources.outputs import KeyedTable
+from roadpulse.sources.outputs import KeyedTable, by_arrival
 from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import READING_COLUMNS, read_table
 
@@ -29,9 +29,10 @@ class ReadingStore:
     """
 
     VALUES = ("date_time", "junction", "vehicles")
+    BUCKET_BY = f"coalesce({by_arrival('identity.reading_id')}, xxhash64(identity.line.file_name))"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["identity"])
+        self.table = KeyedTable(spark, path, ["identity"], self.BUCKET_BY)
 
     def create(self, readings: DataFrame) -> None:
         """Start the store from ``readings``, unless it has been started."""
@@ -39,14 +40,18 @@ class ReadingStore:
             no_source = F.lit(None).cast("struct<received_at: timestamp_ntz, file_name: string, line_no: bigint>")
             self.table.replace(self._identified(readings, no_source))
 
-    @scratch_scope()
     def merge(self, files: DataFrame) -> None:
         """Apply the lines that load from ``files`` (``file_name``, ``received_at``, ``content``)."""
-        loaded = loaded_lines(judged_lines(content_lines(files)))
+        self.merge_lines(content_lines(files))
+
+    @scratch_scope()
+    def merge_lines(self, numbered_lines: DataFrame) -> None:
+        """Apply those that load of the numbered lines of some files, each with its file's ``received_at``."""
+        loaded = loaded_lines(judged_lines(numbered_lines))
         lines = self._identified(loaded, F.struct("received_at", "file_name", "line_no"))
         last_lines = lines.groupBy("identity").agg(F.max(F.struct("source", *self.VALUES)).alias("last"))
         # Testing a field rather than the struct lets Parquet skip all stored readings that came from no file.
-        from_files = self.table.versions().where("source.line_no IS NOT NULL")
+        from_files = self.table.versions(near=lines).where("source.line_no IS NOT NULL")
         applied = self.table.newest(from_files).selectExpr("identity", "source AS applied")
         news = last_lines.join(applied, "identity", "left").where("applied IS NULL OR last.source > applied")
         self.table.apply_batch(news.select("identity", "last.*").select(lines.columns))
@@ -75,7 +80,7 @@ class HistoryStore:
     DERIVED = (PEAK, *HISTORY)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, list(self.KEY))
+        self.table = KeyedTable(spark, path, list(self.KEY), "xxhash64(junction)")
 
     @scratch_scope()
     def add(self, readings: DataFrame, batch_id: int) -> None:
@@ -122,10 +127,11 @@ class HistoryStore:
     def _versions_at(self, arrivals: DataFrame) -> DataFrame:
         """All versions of the stored rows of these junctions, and whether each precedes the first arrival.
 
-        A row's place never changes, so rows can be chosen before their versions are reconciled. That keeps the
-        rest of the table out of every shuffle.
+        A row's place never changes, so rows can be chosen before their versions are reconciled. Other buckets
+        are not read, and other junctions stay out of every shuffle.
         """
-        stored = lookup(self.table.versions(), materialize(arrivals, "arrivals"), ["junction"], "inner")
+        arrivals = materialize(arrivals, "arrivals")
+        stored = lookup(self.table.versions(near=arrivals), arrivals, ["junction"], "inner")
         return stored.withColumn("is_earlier", self.SERIES.sort_key() < F.col("first_new"))
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -34,8 +37,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    # Joined inside the JVM, since a long-running stream leaves too many entries to fetch one call at a time.
+    # Joined inside the JVM, since a folder may have too many entries to fetch one call at a time.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
     # The text is "{folder/a,folder/b}", so each name is followed by one separator.
     return sorted(entry[:-1] for entry in listing.split(f"{location.toString()}/")[1:])
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, location = locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file so that it appears whole or not at all. It must not exist yet."""
+    file_system, location = locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"Another writer has created {path}")

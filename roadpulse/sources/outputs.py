@@ -1,161 +1,189 @@
 """Output tables that can be rewritten, appended to and upserted without ever changing a written file.
 
-A table is a folder of numbered Parquet writes::
+A table is a folder of numbered Parquet writes and of the records that commit them::
 
-    00000001-full/                          every row as of this write
-    00000002-changes-batch=7/               rows added by batch 7
-    00000002-changes-key=junction-batch=7/  in a keyed table: rows that replace those of the same junction
+    00000001/                  a write
+    00000002/_bucket=5/        a write of a keyed table has a folder for each bucket that it touches
+    _commits/00000002.json     which writes make up the table, and which batches it holds
 
-A write counts once Spark has left its ``_SUCCESS`` marker, so a job that stops half-way leaves the table
-as it was, and readers are never disturbed. The table is its last full write plus the changes after it.
-Superseded writes are not deleted. That is left to the retention policy of the storage, which should keep them
-for as long as their batch might be sent again. Each table takes one writer at a time.
+A write counts once it is committed, so a job that stops half-way leaves the table as it was, and readers are never
+disturbed. Superseded writes are not deleted; that is left to the retention policy of the storage, which must keep
+``_commits``. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-import re
-from functools import reduce
-from typing import NamedTuple
+import json
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.operators.joins import lookup
-from roadpulse.sources.folders import child, exists, list_names
+from roadpulse.session import TABLE_BUCKETS
+from roadpulse.sources.commits import Commit, CommitLog, with_number
+from roadpulse.sources.folders import child, exists, folder_bytes, list_names
 
-_WRITE_NAME = re.compile(r"(\d{8})-(full|changes)(?:-key=([\w+]+))?(?:-batch=(-?\d+))?")
-
-
-class _Write(NamedTuple):
-    number: int
-    is_full: bool
-    key: list[str]
-    batch_id: int | None
-    path: str
-
-    @classmethod
-    def named(cls, name: re.Match, folder: str) -> _Write:
-        number, kind, key, batch_id = name.groups()
-        columns = key.split("+") if key else []
-        return cls(int(number), kind == "full", columns, int(batch_id) if batch_id else None, child(folder, name[0]))
+_BUCKET, _VERSION = "_bucket", "_version"
+_IDS_PER_RUN = 65_536
 
 
 class OutputTable:
-    """A table that is replaced as a whole or grows by appended batches."""
+    """A table that is replaced as a whole or grows by appended batches. A batch costs the same at any age."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark = spark
         self.path = str(path)
         self._schema = schema
+        self._log = CommitLog(spark, self.path)
 
     @staticmethod
     def open(spark: SparkSession, path: str) -> OutputTable:
-        """The table at ``path``, which is a :class:`KeyedTable` if its latest changes name a key."""
+        """The table at ``path``, which is a :class:`KeyedTable` if it was written with a key."""
         table = OutputTable(spark, path)
-        key = table._current()[-1].key
+        key = table._current().key
         return KeyedTable(spark, path, key) if key else table
 
     def exists(self) -> bool:
-        return any(self._is_complete(write) for write in reversed(self._writes()))
+        return self._log.latest().number > 0
 
     def has_batch(self, batch_id: int) -> bool:
-        return any(write.batch_id == batch_id and self._is_complete(write) for write in self._writes())
+        return any(first <= batch_id <= last for first, last in self._log.latest().batches)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._scan(self._write(rows, "full"))
+        self._commit(rows, replace(self._log.latest(), writes=[], buckets={}))
+        return self.read()
 
     def apply_batch(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add a batch of rows. A ``batch_id`` that the table already holds is skipped."""
-        if batch_id is not None and self.has_batch(batch_id):
-            return
-        kind = self._changes_label() if self.exists() else "full"
-        self._write(rows, kind if batch_id is None else f"{kind}-batch={batch_id}")
+        state = self._log.latest()
+        if batch_id is None:
+            self._commit(rows, state)
+        elif not self.has_batch(batch_id):
+            self._commit(rows, replace(state, batches=with_number(state.batches, batch_id)))
 
     def read(self) -> DataFrame:
-        return self._scan(*(write.path for write in self._current()))
-
-    def _writes(self) -> list[_Write]:
-        names = filter(None, map(_WRITE_NAME.fullmatch, list_names(self.spark, self.path)))
-        return [_Write.named(name, self.path) for name in names]
+        state = self._current()
+        paths = [self._folder(number) for first, last in state.writes for number in range(first, last + 1)]
+        return self.spark.read.schema(self._schema or _schema_of(state)).parquet(*paths)
 
-    def _changes_label(self) -> str:
-        return "changes"
+    def _current(self) -> Commit:
+        state = self._log.latest()
+        if not state.number:
+            raise FileNotFoundError(f"No complete table at {self.path}")
+        return state
 
-    def _is_complete(self, write: _Write) -> bool:
-        return exists(self.spark, child(write.path, "_SUCCESS"))
+    def _commit(self, rows: DataFrame, state: Commit) -> None:
+        self._log.append(self._add(rows, replace(state, number=state.number + 1, schema=rows.schema.json())))
 
-    def _current(self) -> list[_Write]:
-        """The last complete full write, followed by the complete changes after it."""
-        current = []
-        for write in filter(self._is_complete, reversed(self._writes())):
-            current.insert(0, write)
-            if write.is_full:
-                return current
-        raise FileNotFoundError(f"No complete table at {self.path}")
+    def _add(self, rows: DataFrame, state: Commit) -> Commit:
+        state = self._write(rows.write, state)
+        return replace(state, writes=with_number(state.writes, state.last_write))
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        number = 1 + max((write.number for write in self._writes()), default=0)
-        path = child(self.path, f"{number:08d}-{label}")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        self._schema = rows.schema
-        return path
+    def _write(self, writer: DataFrameWriter, state: Commit) -> Commit:
+        """Write under the next number, passing over what stopped jobs have left."""
+        number = next(free for free in count(state.last_write + 1) if not exists(self.spark, self._folder(free)))
+        writer.parquet(self._folder(number))
+        return replace(state, last_write=number)
 
-    def _scan(self, *paths: str) -> DataFrame:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(paths[0]).schema
-        return self.spark.read.schema(self._schema).parquet(*paths)
+    def _folder(self, number: int) -> str:
+        return child(self.path, f"{number:08d}")
 
 
 class KeyedTable(OutputTable):
     """A table in which a batch's row replaces every stored row with the same ``key``.
 
-    A batch holds at most one row per key, and keys are not null. It costs a write of its own rows only;
-    once ``max_changes`` batches have piled up they are folded into a new full write, to keep reads cheap.
+    A batch holds at most one row per key, and keys are not null. Rows lie in the bucket that the whole-number SQL
+    expression ``bucket_by`` gives, modulo ``spark.roadpulse.tableBuckets`` as it was at the first write. It must be
+    the same for all versions of a row, and should keep together what a batch changes together.
+
+    A batch writes its own rows. Once a bucket has more than ``max_changes`` writes its newest are merged, and an older
+    write joins in only when they have grown to half its size. A row is so rewritten a logarithmic number of times.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], max_changes: int = 32):
+    def __init__(self, spark: SparkSession, path: str, key: list[str], bucket_by: str = "0", max_changes: int = 16):
         if not key or not all(name.isidentifier() for name in key):
             raise ValueError(f"A key needs plain column names, not {key}")
         super().__init__(spark, path)
-        self.key = key
-        self.max_changes = max_changes
-
-    def apply_batch(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        super().apply_batch(rows, batch_id)
-        if len(self._current()) > self.max_changes:
-            self.replace(self.read())
+        self.key, self.bucket_by, self.max_changes = key, bucket_by, max_changes
 
     def read(self) -> DataFrame:
-        """All current rows. The full write is shuffled only if the changed keys are too many to broadcast."""
-        full, *later = self._current()
-        base = self._scan(full.path)
-        if not later:
-            return base
-        changes = self._versions(later)
-        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
-        current = self.newest(changes) if len(later) > 1 else changes
-        return untouched.select(base.columns).union(current.select(base.columns))
+        """All current rows. Each bucket's oldest write is shuffled only if the later keys are too many to broadcast."""
+        state = self._current()
+        return self._reconciled(state, state.buckets).drop(_VERSION)
 
-    def versions(self) -> DataFrame:
-        """Every stored version of every row, as a plain scan.
+    def versions(self, near: DataFrame | None = None) -> DataFrame:
+        """Every stored version of every row, as a plain scan; given rows ``near``, only of the buckets they fall in.
 
         To get at a small part of a large table, narrow this down and pass what is left to :meth:`newest`.
         """
-        return self._versions(self._current())
+        state = self._current()
+        if near is None or len(state.buckets) < 2:
+            return self._scan(state, state.buckets)
+        touched = (str(bucket) for (bucket,) in near.selectExpr(state.bucket_sql).distinct().collect())
+        return self._scan(state, {bucket: state.buckets.get(bucket, []) for bucket in touched})
 
     def newest(self, versions: DataFrame) -> DataFrame:
         """One row per key of ``versions``: the one written last."""
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
-        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age", "_write")
+        return self._newest(versions).drop(_VERSION)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(self.key).orderBy(F.desc(_VERSION))
+        return versions.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+    def _add(self, rows: DataFrame, state: Commit) -> Commit:
+        bucket_sql = state.bucket_sql or f"pmod({self.bucket_by}, {TABLE_BUCKETS.of(self.spark)})"
+        state = replace(state, key=self.key, bucket_sql=bucket_sql)
+        state = self._write_buckets(rows.withColumn(_VERSION, F.lit(state.number).cast("bigint")), state)
+        crowded = {bucket: writes for bucket, writes in state.buckets.items() if len(writes) > self.max_changes}
+        if not crowded:
+            return state
+        merging = {bucket: self._worth_merging(bucket, writes) for bucket, writes in crowded.items()}
+        staying = {bucket: writes[: -len(merging[bucket])] for bucket, writes in crowded.items()}
+        return self._write_buckets(self._reconciled(state, merging), replace(state, buckets=state.buckets | staying))
+
+    def _write_buckets(self, rows: DataFrame, state: Commit) -> Commit:
+        bucketed = rows.withColumn(_BUCKET, F.expr(state.bucket_sql)).hint("rebalance", _BUCKET)
+        state = self._write(bucketed.write.partitionBy(_BUCKET), state)
+        names = (name.partition("=") for name in list_names(self.spark, self._folder(state.last_write)))
+        touched = (bucket for column, _, bucket in names if column == _BUCKET)
+        grown = {bucket: [*state.buckets.get(bucket, []), state.last_write] for bucket in touched}
+        return replace(state, buckets=state.buckets | grown)
+
+    def _worth_merging(self, bucket: str, writes: list[int]) -> list[int]:
+        sizes = [folder_bytes(self.spark, self._bucket_folder(number, bucket)) for number in writes]
+        first = (len(writes) - 1) // 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return writes[first:]
+
+    def _reconciled(self, state: Commit, buckets: Mapping[str, list[int]]) -> DataFrame:
+        base = self._scan(state, {bucket: writes[:1] for bucket, writes in buckets.items()})
+        if all(len(writes) < 2 for writes in buckets.values()):
+            return base
+        changes = self._scan(state, {bucket: writes[1:] for bucket, writes in buckets.items()})
+        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
+        return untouched.select(base.columns).unionByName(self._newest(changes))
+
+    def _scan(self, state: Commit, buckets: Mapping[str, Iterable[int]]) -> DataFrame:
+        paths = [self._bucket_folder(number, bucket) for bucket, writes in buckets.items() for number in writes]
+        return self.spark.read.schema(_schema_of(state).add(_VERSION, "long")).parquet(*paths)
+
+    def _bucket_folder(self, number: int, bucket: str) -> str:
+        return child(self._folder(number), f"{_BUCKET}={bucket}")
+
+
+def by_arrival(id_column: str) -> str:
+    """A ``bucket_by`` for ids that are given on arrival. Runs of them share a bucket, so a batch touches few."""
+    return f"{id_column} div {_IDS_PER_RUN}"
 
-    def _changes_label(self) -> str:
-        return "changes-key=" + "+".join(self.key)
 
-    def _versions(self, writes: list[_Write]) -> DataFrame:
-        return reduce(DataFrame.union, (self._scan(w.path).withColumn("_write", F.lit(w.number)) for w in writes))
+def _schema_of(state: Commit) -> StructType:
+    return StructType.fromJson(json.loads(state.schema))
 
 
 def write_output(rows: DataFrame, output_dir: str, name: str) -> DataFrame:

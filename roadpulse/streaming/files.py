@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.calendar import epoch_seconds
 from roadpulse.plans.ingest import OK, judged_lines, loaded_lines, rejected_lines
-from roadpulse.sources.csv_files import delivered_name, number_lines, scan_text, write_files
-from roadpulse.sources.folders import child, exists
+from roadpulse.sources.csv_files import files_without_lines, number_lines, scan_text, write_files
 from roadpulse.sources.outputs import OutputTable
 from roadpulse.sources.tables import small_frame
 from roadpulse.streaming.runtime import StreamSite, replay
@@ -24,21 +25,30 @@ def load_records_table(site: StreamSite) -> OutputTable:
     return site.table("load_records")
 
 
-def start_file_loading(site: StreamSite) -> StreamingQuery:
+def start_file_loading(site: StreamSite, search_seconds: float = 3_600) -> StreamingQuery:
     """Append the files landing in ``reading_files`` to ``readings``, ``quarantine`` and ``load_records``.
 
     Each table takes a batch at most once, so a stop between the three writes neither loses nor repeats a line.
+    An empty file has no row in any batch, yet is owed a load record. The inbox is searched for those with the first
+    batch of a run, and after that with a batch every ``search_seconds``.
     """
-    records = load_records_table(site)
+    readings, quarantine, records = site.table("readings"), site.table("quarantine"), load_records_table(site)
+    inbox, next_search = site.inbox("reading_files"), time.monotonic()
 
     def load(text: DataFrame, batch_id: int) -> None:
-        if not records.has_batch(batch_id):
-            judged = judged_lines(number_lines(text))
-            site.table("readings").apply_batch(loaded_lines(judged), batch_id)
-            site.table("quarantine").apply_batch(rejected_lines(judged), batch_id)
-            records.apply_batch(load_records(_files_of_batch(site, batch_id), judged), batch_id)
+        nonlocal next_search
+        if records.has_batch(batch_id):
+            return
+        lines = number_lines(text)
+        judged, files = judged_lines(lines), lines.where("line_no = 1").select("file_name")
+        if time.monotonic() >= next_search:
+            empty, next_search = files_without_lines(site.spark, inbox), time.monotonic() + search_seconds
+            files = files.union(empty.join(records.read(), "file_name", "left_anti") if records.exists() else empty)
+        readings.apply_batch(loaded_lines(judged), batch_id)
+        quarantine.apply_batch(rejected_lines(judged), batch_id)
+        records.apply_batch(load_records(files, judged), batch_id)
 
-    return site.start(scan_text(site.reader(), site.inbox("reading_files")), load)
+    return site.start(scan_text(site.reader(), inbox), load)
 
 
 def load_records(files: DataFrame, judged: DataFrame) -> DataFrame:
@@ -56,16 +66,6 @@ def load_records(files: DataFrame, judged: DataFrame) -> DataFrame:
     return files.join(totals, "file_name", "left").fillna(0, ["loaded", "rejected"])
 
 
-def _files_of_batch(site: StreamSite, batch_id: int) -> DataFrame:
-    """The names of a batch's files, from the log that the file source keeps in the checkpoint.
-
-    A file of no bytes yields no rows, so the batch itself does not show it, yet it is owed a load record.
-    """
-    log = child(site.output_dir, "checkpoint", "sources", "0", str(batch_id))
-    entries = site.spark.read.json(log if exists(site.spark, log) else f"{log}.compact", "path string, batchId bigint")
-    return entries.where(F.col("batchId") == batch_id).select(delivered_name(F.col("path")).alias("file_name"))
-
-
 def ingest_reading_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load record of every stored delivery, after they have landed in a watched folder in batches."""
     arrivals = {"reading_files": epoch_seconds(F.col("received_at"))}

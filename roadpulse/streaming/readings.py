@@ -21,7 +21,7 @@ from roadpulse.streaming.runtime import StreamSite, replay
 
 
 def live_density_table(site: StreamSite) -> KeyedTable:
-    return site.keyed_table("live_density", ["junction"])
+    return site.keyed_table("live_density", ["junction"], "xxhash64(junction)")
 
 
 def start_live_density(site: StreamSite, locations: DataFrame) -> StreamingQuery:
@@ -47,7 +47,7 @@ def start_live_density(site: StreamSite, locations: DataFrame) -> StreamingQuery
 
 
 def latest_history_table(site: StreamSite) -> KeyedTable:
-    return site.keyed_table("latest_history", ["junction"])
+    return site.keyed_table("latest_history", ["junction"], "xxhash64(junction)")
 
 
 def start_latest_history(site: StreamSite) -> StreamingQuery:
@@ -67,7 +67,7 @@ def start_latest_history(site: StreamSite) -> StreamingQuery:
         tails = last_rows(batch, series, kept)
         if table.exists():
             tails = materialize(tails, "tails")
-            stored = table.newest(table.versions().join(tails, "junction", "left_semi"))
+            stored = table.newest(table.versions(near=tails).join(tails, "junction", "left_semi"))
             tails = tails.unionByName(stored.select("junction", F.inline("recent")))
         rows = tails.select(
             "junction",

@@ -18,7 +18,7 @@ from roadpulse.plans.requests import DEFAULT_CLOCK, stored_model, validate
 from roadpulse.plans.routes import FALLBACK_DELAY, latest_duration, with_durations, with_fallback
 from roadpulse.plans.scoring import answers, predict_requests
 from roadpulse.session import session_defaults
-from roadpulse.sources.outputs import KeyedTable, OutputTable
+from roadpulse.sources.outputs import KeyedTable, OutputTable, by_arrival
 from roadpulse.sources.tables import read_table
 from roadpulse.streaming.runtime import StreamSite, replay
 
@@ -58,7 +58,7 @@ def start_band_counts(site: StreamSite, locations: DataFrame, model: TreeModel)
 
 
 def delays_table(site: StreamSite) -> KeyedTable:
-    return site.keyed_table("delays", ["request_id"])
+    return site.keyed_table("delays", ["request_id"], by_arrival("request_id"))
 
 
 def start_delays(site: StreamSite, fallback_delay: float = FALLBACK_DELAY) -> StreamingQuery:

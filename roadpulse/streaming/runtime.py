@@ -54,8 +54,8 @@ class StreamSite:
     def table(self, name: str) -> OutputTable:
         return OutputTable(self.spark, child(self.output_dir, name))
 
-    def keyed_table(self, name: str, key: list[str]) -> KeyedTable:
-        return KeyedTable(self.spark, child(self.output_dir, name), key)
+    def keyed_table(self, name: str, key: list[str], bucket_by: str = "0") -> KeyedTable:
+        return KeyedTable(self.spark, child(self.output_dir, name), key, bucket_by)
 
     def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``handle`` with the new or updated rows of each batch, and the batch's id."""

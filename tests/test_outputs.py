@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.batches import in_batches
 from roadpulse.plans import maintenance_sql
 from roadpulse.plans.maintenance import HistoryStore, ReadingStore
+from roadpulse.sources import commits, outputs
 from roadpulse.sources.folders import exists, list_names
 from roadpulse.sources.outputs import KeyedTable, OutputTable, read_output
 from roadpulse.sources.scratch import CHECKPOINT_DIR, materialize, scratch_path, scratch_scope
@@ -20,6 +23,10 @@ from tests import awkward
 from tests.support import assert_same_rows, run_sql, tuples
 
 
+def folders_read(rows) -> set[Path]:
+    return {Path(name.removeprefix("file:")).parent for name in rows.inputFiles()}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = OutputTable(spark, tmp_path)
     assert not table.exists()
@@ -48,7 +55,62 @@ def test_upserts_survive_compaction(spark, tmp_path):
         table.apply_batch(spark.range(batch_id, 2 * batch_id + 2).withColumn("version", F.lit(batch_id)), batch_id)
         assert tuples(table.read(), "id") == sorted(expected.items())
         assert_same_rows(read_output(spark, str(tmp_path.parent), tmp_path.name), table.read())
-    assert len(list(tmp_path.glob("*-full*"))) == 2
+    assert len(list(tmp_path.glob("0*"))) > 6 and len(folders_read(table.versions())) <= 3
+
+
+def test_small_changes_never_make_a_large_write_be_copied(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["id"], "id div 50000", max_changes=2)
+    table.replace(spark.range(100_000).withColumn("version", F.lit(0)))
+    for version in range(1, 6):
+        table.apply_batch(spark.range(version).withColumn("version", F.lit(version)))
+    assert all(spark.read.parquet(str(write)).count() <= 5 for write in sorted(tmp_path.glob("0*"))[1:])
+    assert tuples(table.read().groupBy("version").count(), "version") == [(0, 99_995), (5, 5)]
+
+
+@pytest.mark.parametrize("key", [[], ["id"]], ids=["appended", "keyed"])
+def test_the_entries_looked_at_per_batch_do_not_grow(spark, tmp_path, monkeypatch, key):
+    looked_at = []
+
+    def counted(function):
+        def call(*arguments):
+            result = function(*arguments)
+            looked_at[-1] += len(result) if isinstance(result, list) else 1
+            return result
+
+        return call
+
+    for module, name in ((outputs, "list_names"), (outputs, "exists"), (outputs, "folder_bytes"), (commits, "exists")):
+        monkeypatch.setattr(module, name, counted(getattr(module, name)))
+    table = KeyedTable(spark, tmp_path, key, max_changes=4) if key else OutputTable(spark, tmp_path)
+    for batch_id in range(24):
+        looked_at.append(0)
+        table.apply_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert max(looked_at[12:]) <= max(looked_at[:6])
+    sizes = [record.stat().st_size for record in sorted(tmp_path.glob("_commits/*.json"))]
+    assert len(sizes) == 24 and sizes[-1] < sizes[0] + 30
+    assert OutputTable.open(spark, tmp_path).read().count() == 24
+
+
+def test_a_batch_of_one_junction_leaves_the_other_buckets_unread_and_unwritten(spark, tmp_path):
+    def readings(ids):
+        rows = [(n, datetime(2024, 1, 1) + timedelta(hours=n), n % 40, n) for n in ids]
+        return small_frame(spark, rows, SCHEMAS["readings"])
+
+    store = HistoryStore(spark, tmp_path)
+    store.table.max_changes = 1
+    store.add(readings(range(400)), 0)
+    (own,) = folders_read(store.table.versions(near=readings([407])))
+    others = {file: file.read_bytes() for file in tmp_path.glob("0*/*/*.parquet") if file.parent != own}
+    assert len(others) > 5
+    for file in others:
+        file.write_bytes(b"unreadable for the time being")
+    store.add(readings([407]), 1)
+    assert {bucket.name for bucket in tmp_path.glob("0*[2-9]/_bucket=*")} == {own.name}
+
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert store.read().count() == 401
+    assert tuples(store.read().where("reading_id = 7").select("density")) == [(7 / 407,)]
 
 
 def test_folders_are_listed_whatever_their_names(spark, tmp_path):
@@ -64,7 +126,7 @@ def test_folders_are_listed_whatever_their_names(spark, tmp_path):
 
 def test_scratch_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or tempfile.gettempdir()
     assert files and all(shared in name for name in files)
 
 
@@ -101,7 +163,7 @@ def test_files_merge_alike_in_any_order_and_again(spark, awkward_dir, tmp_path):
         store.create(read_table(spark, awkward_dir, "readings"))
         store.merge(small_frame(spark, batch, SCHEMAS["reading_files"]))
     assert_same_rows(store.read(), run_sql(maintenance_sql.MERGE_READING_FILES, awkward_dir))
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).count() == 0
+    assert not list(max(tmp_path.glob("0*")).rglob("*.parquet"))
 
 
 def test_history_is_right_however_readings_are_batched(stressed, awkward_dir, tmp_path):
@@ -124,5 +186,5 @@ def test_a_late_reading_rewrites_only_the_rows_it_changes(spark, tmp_path):
     written = []
     for batch_id, batch in enumerate(batches):
         store.add(small_frame(spark, batch, SCHEMAS["readings"]), batch_id)
-        written.append(spark.read.parquet(str(max(tmp_path.iterdir()))).count())
+        written.append(spark.read.parquet(str(max(tmp_path.glob("0*")))).count())
     assert written == [200, 1 + 6, 1 + 100]
