@@ -1,34 +1,52 @@
-"""Matching each row to the latest event of its key at or before its own time."""
+"""Matching each row to the latest events of its key at or before its own time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadpulse.operators.pieces import Series
-from roadpulse.operators.series import forward_fill
+from roadpulse.operators.pieces import PIECE, Series, cut_into_pieces
+from roadpulse.operators.series import last_rows
 
 
 def asof_join(
     probes: DataFrame, events: DataFrame, key: str, time: str, probe_id: str, event_order: tuple[str, ...]
 ) -> DataFrame:
-    """Add ``match`` to ``probes``: the last event of the same ``key`` with ``time`` not after the probe's.
+    """Add ``match`` to ``probes``: the latest of its :func:`recent_events`, or null."""
+    matched = recent_events(probes, events, key, time, probe_id, event_order, 1)
+    return matched.withColumn("match", F.get("recent", 0)).drop("recent")
 
-    ``match`` is a struct of the event's columns, and null if there is no such event or the probe lacks a key
-    or a time. Events at one time are ordered by ``event_order``. ``probe_id`` tells probes apart, which
-    lets any number of them at one key and time be spread over tasks.
 
-    No pairs are formed. Both sides are merged into one series per key, events before probes at equal
-    times, and each event is carried forward, so the cost is one sort however hot a key is.
+def recent_events(
+    probes: DataFrame, events: DataFrame, key: str, time: str, probe_id: str, event_order: tuple[str, ...], n: int
+) -> DataFrame:
+    """Add ``recent`` to ``probes``: the last ``n`` events of the same ``key`` with ``time`` not after the probe's.
+
+    They are structs of the events' columns, newest first. A probe without a key or a time has none. Events at one
+    time are ordered by ``event_order``. ``probe_id`` tells probes apart, which lets any number of them at one key
+    and time be spread over tasks.
+
+    No pairs are formed. Both sides are merged into one series per key, events before probes at equal times, and
+    sorted once. What a piece of a hot series inherits is worked out from the last ``n`` rows of each piece.
     """
-    happened = events.dropna(subset=[key, time]).select(
-        key,
-        time,
-        F.lit(False).alias("_is_probe"),
-        F.struct(*event_order).alias("_event_order"),
-        F.struct(*(name for name in events.columns if name != key)).alias("match"),
-    )
+    fields = {name: name if name == time else f"_event_{name}" for name in events.columns if name != key}
+    happened = events.dropna(subset=[key, time]).withColumnsRenamed(fields).withColumn("_is_probe", F.lit(False))
     merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(happened, allowMissingColumns=True)
-    timeline = Series((key,), (time, "_is_probe", "_event_order", probe_id))
-    matched = forward_fill(merged, timeline, ["match"]).where("_is_probe")
-    return matched.select(*probes.columns, F.when(F.col(time).isNotNull(), F.col("match")).alias("match"))
+    timeline = Series((key,), (time, "_is_probe", *(fields[name] for name in event_order), probe_id))
+    pieces = cut_into_pieces(merged, timeline)
+
+    def events_before(window: WindowSpec) -> Column:
+        event = ", ".join(f"`{column}` AS `{name}`" for name, column in fields.items())
+        earlier = (F.expr(f"lag(if(_is_probe, NULL, struct({event})), {back + 1}) IGNORE NULLS") for back in range(n))
+        return F.array(*(column.over(window) for column in earlier))
+
+    matched = pieces.rows.withColumn("recent", events_before(timeline.piece_window())).where("_is_probe")
+    if pieces.is_cut is not None:
+        ends = last_rows(pieces.rows.where(pieces.is_cut), Series((key, PIECE, "_is_probe"), timeline.order), n)
+        whole_series = Window.partitionBy(key).orderBy(*map(F.asc_nulls_last, timeline.order))
+        inherited = F.min_by("recent", timeline.sort_key()).alias("_inherited")
+        starts = ends.withColumn("recent", events_before(whole_series)).groupBy(key, PIECE).agg(inherited)
+        matched = matched.join(F.broadcast(starts), [key, PIECE], "left")
+        matched = matched.withColumn("recent", F.coalesce(F.concat("recent", "_inherited"), "recent"))
+    count = F.when(F.isnotnull(time), n).otherwise(0)
+    return matched.select(*probes.columns, F.slice(F.array_compact("recent"), 1, count).alias("recent"))

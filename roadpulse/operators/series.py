@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.operators.pieces import LEAD_IN, PIECE, Series, cut_into_pieces
+from roadpulse.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -121,11 +122,15 @@ def along_series(
     series: Series,
     trailing: Mapping[str, Trailing] | None = None,
     folds: Mapping[str, Fold] | None = None,
+    stored: Sequence[str] = (),
 ) -> DataFrame:
     """Add the named columns: ``trailing`` first, then ``folds``, which may read or replace them.
 
     All of them are null on rows that belong to no series. ``rows`` is read several times (counted, sampled,
     shuffled), so materialize it first if it is costly to compute.
+
+    Given ``stored``, just those columns are returned, from a scratch table. Ask for that when a fold reads a
+    trailing column: pieces are then summarized from the table, and hot series are not sorted a second time.
     """
     trailing, folds = trailing or {}, folds or {}
     pieces = cut_into_pieces(rows, series, max((column.reach for column in trailing.values()), default=0))
@@ -133,13 +138,18 @@ def along_series(
     rows = pieces.rows.withColumns({name: F.when(has_key, t.over(window)) for name, t in trailing.items()})
     rows = rows.where(~F.col(LEAD_IN)).drop(LEAD_IN)
 
-    folded = rows.withColumns({name: F.when(has_key, fold.over(window)) for name, fold in folds.items()})
-    if folds and pieces.is_cut is not None:
-        others = _over_other_pieces(rows.where(pieces.is_cut), series, folds)
-        combined = {name: fold.combine(F.col(name), F.col(f"_others_{name}")) for name, fold in folds.items()}
-        joined = folded.join(F.broadcast(others), [*series.keys, PIECE], "left")
-        folded = joined.withColumns(combined).select(folded.columns)
-    return folded.drop(PIECE)
+    in_piece = {name: F.when(has_key, fold.over(window)) for name, fold in folds.items()}
+    uncut = rows.withColumns(in_piece).drop(PIECE)
+    if not folds or pieces.is_cut is None:
+        return materialize(uncut.select(*stored), "series") if stored else uncut
+
+    folded = rows.withColumns({f"_own_{name}": column for name, column in in_piece.items()})
+    if stored:
+        rows = folded = materialize(folded, "series")
+    others = _over_other_pieces(rows.where(pieces.is_cut), series, folds)
+    combined = {name: fold.combine(F.col(f"_own_{name}"), F.col(f"_others_{name}")) for name, fold in folds.items()}
+    joined = folded.join(F.broadcast(others), [*series.keys, PIECE], "left")
+    return joined.withColumns(combined).select(*(stored or uncut.columns))
 
 
 def _over_other_pieces(rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:

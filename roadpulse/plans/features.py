@@ -25,8 +25,8 @@ from roadpulse.operators.transforms import MedianFill, MinMaxScale, fit_fill_and
 from roadpulse.plans.density import LABEL, PEAK, density_ratio, with_calendar, with_density
 from roadpulse.plans.history import HISTORY, LAGS, MOVING_AVERAGES, READING_KEYS, history_columns, junction_series
 from roadpulse.sources.outputs import read_output, write_output
-from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
-from roadpulse.sources.tables import read_readings, read_table
+from roadpulse.sources.scratch import materialized, scratch_path, scratch_scope
+from roadpulse.sources.tables import READING_COLUMNS, read_readings, read_table
 
 # The kinds of weather. None is recorded: it is drawn at random, and so shows what importance pure noise attains.
 WEATHER = ("Sunny", "Rainy", "Cloudy")
@@ -120,8 +120,8 @@ def raw_features(readings: DataFrame, keys: Sequence[str] = READING_KEYS) -> Dat
 
 def full_features(readings: DataFrame, keys: Sequence[str] = READING_KEYS) -> FeatureTable:
     """Build the full table with one shuffle of the readings and one pass for its statistics."""
-    history = _with_history_and_peak(readings, keys, _series_fills())
-    history = materialize(history.select(*keys, "date_time", "junction", "vehicles", PEAK, *HISTORY), "history")
+    stored = [*keys, "date_time", "junction", "vehicles", PEAK, *HISTORY]
+    history = _with_history_and_peak(readings, keys, _series_fills(), stored)
     unscaled = features_and_label(_derive(history, keys), LABEL, keys, FULL)
     fill, scaling = fit_fill_and_scale(unscaled, NULLABLE, SCALED)
     return FeatureTable(scaling.transform(fill.transform(unscaled)), keys, fill, scaling)
@@ -136,9 +136,11 @@ def _series_fills() -> dict[str, Fold]:
     return {name: next_known(name) for name in LAGS} | {name: last_known(name) for name in MOVING_AVERAGES}
 
 
-def _with_history_and_peak(readings: DataFrame, keys: Sequence[str], fills: dict[str, Fold]) -> DataFrame:
+def _with_history_and_peak(
+    readings: DataFrame, keys: Sequence[str], fills: dict[str, Fold], stored: Sequence[str] = ()
+) -> DataFrame:
     folds = {PEAK: series_max(F.col("vehicles")), **fills}
-    return along_series(readings, junction_series(readings, keys), history_columns(), folds)
+    return along_series(readings, junction_series(readings, keys), history_columns(), folds, stored)
 
 
 def _derive(history: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -178,6 +180,7 @@ def feature_table_final(spark: SparkSession, data_dir: str, output_dir: str | No
     return write_final_sets(read_readings(spark, data_dir), output_dir or scratch_path(spark, "final-features"))
 
 
+@materialized
 def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per feature before filling, after filling within junctions and after median filling.
 
@@ -186,7 +189,8 @@ def feature_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     filled_names = {name: f"{name}_filled" for name in HISTORY}
     fills = {filled_names[name]: fill for name, fill in _series_fills().items()}
-    rows = _derive(_with_history_and_peak(read_readings(spark, data_dir), READING_KEYS, fills), READING_KEYS)
+    stored = [*READING_COLUMNS, PEAK, *HISTORY, *fills]
+    rows = _derive(_with_history_and_peak(read_readings(spark, data_dir), READING_KEYS, fills, stored), READING_KEYS)
     total, entries = F.count("*"), []
     for name in (*FULL, LABEL):
         after_series = F.count(filled_names.get(name, name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import whole_seconds
 from roadpulse.functions.forms import junction_code
-from roadpulse.operators.asof import asof_join
+from roadpulse.operators.asof import recent_events
 from roadpulse.operators.moments import pearson
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.profile import aggregate_to_rows
@@ -27,7 +27,6 @@ from roadpulse.operators.series import (
     rolling_mean,
     trailing_mean,
 )
-from roadpulse.sources.scratch import materialize
 from roadpulse.sources.tables import COPY_TAG, READING_COLUMNS, read_readings, read_table
 
 READING_KEYS = ("reading_id",)
@@ -69,12 +68,15 @@ def recorded_history(requests: DataFrame, readings: DataFrame) -> DataFrame:
         F.when(junction_code(number) == F.col("junction_code"), number).alias("junction"),
         F.col("request_ts").alias("date_time"),
     )
-    history = materialize(with_history(timed), "history")
-    return asof_join(probes, history, "junction", "date_time", "request_id", series.order[1:]).select(
+    counts = [F.get("recent", back)["vehicles"] for back in range(HISTORY_REACH + 1)]
+    matched = recent_events(probes, timed, "junction", "date_time", "request_id", series.order[1:], len(counts))
+    return matched.select(
         "request_id",
-        "match.reading_id",
-        whole_seconds(F.col("date_time") - F.col("match.date_time")).alias("age_seconds"),
-        *(f"match.{name}" for name in ("vehicles", *HISTORY)),
+        F.get("recent", 0)["reading_id"].alias("reading_id"),
+        whole_seconds(F.col("date_time") - F.get("recent", 0)["date_time"]).alias("age_seconds"),
+        counts[0].alias("vehicles"),
+        *(counts[back].alias(name) for name, back in LAGS.items()),
+        *((sum(counts[1:n], counts[0].cast("double")) / n).alias(name) for name, n in MOVING_AVERAGES.items()),
     )
 
 

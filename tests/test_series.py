@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pytest
 from hypothesis import given
@@ -22,10 +24,12 @@ from roadpulse.operators.series import (
     series_sum,
     trailing_mean,
 )
-from roadpulse.plans.history import junction_series, with_history
+from roadpulse.plans.features import full_features
+from roadpulse.plans.history import junction_series, requests_with_recorded_history, with_history
 from roadpulse.session import MIN_PIECE_ROWS
+from roadpulse.sources.scratch import materialize
 from roadpulse.sources.tables import read_readings, small_frame
-from tests.support import assert_same_rows, plan_of, settings, tuples
+from tests.support import assert_same_rows, plan_of, scratch_tables, settings, tuples
 
 SERIES = Series(("key",), ("time", "id"))
 
@@ -98,6 +102,30 @@ def test_history_takes_one_shuffle_even_when_cut(stressed, awkward_dir):
     assert "_bounds" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
+def row_shuffles(plan: str) -> int:
+    """The hash exchanges whose input has not been aggregated or trimmed first."""
+    inputs = re.findall(r"Exchange hashpartitioning.*\n(?:.*Project .*\n)?(.*)", plan)
+    return sum(not re.search("Aggregate|WindowGroupLimit|_age", below) for below in inputs)
+
+
+def test_recorded_history_takes_one_shuffle_of_rows_even_when_cut(stressed, awkward_dir):
+    before = scratch_tables(stressed)
+    plan = plan_of(requests_with_recorded_history(stressed, awkward_dir))
+    assert "_bounds" in plan and row_shuffles(plan) == 1 and scratch_tables(stressed) == before
+
+
+def test_filled_features_take_one_shuffle_of_rows_even_when_cut(stressed, awkward_dir, monkeypatch):
+    plans = []
+
+    def recording(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr("roadpulse.operators.series.materialize", recording)
+    afterwards = plan_of(full_features(read_readings(stressed, awkward_dir)).rows)
+    assert "_bounds" in plans[0] and list(map(row_shuffles, [*plans, afterwards])) == [1, 0]
+
+
 def test_series_with_several_keys(stressed):
     rows = stressed.range(400).selectExpr("id", "if(id % 2 = 0, 'a', 'b') AS x", "if(id % 4 < 3, 0, id) AS y")
     counted = along_series(rows, Series(("x", "y"), ("id",)), folds={"n": running_sum(F.lit(1))})
