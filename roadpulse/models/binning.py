@@ -5,29 +5,41 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.quantiles import column_value_counts
 from roadpulse.operators.series import along_series, running_sum, series_sum
+from roadpulse.sources.scratch import materialize
 
 # Per feature, the ascending values at which its second and later bins begin.
 Cuts = list[np.ndarray]
 
 
-def quantile_cuts(rows: DataFrame, features: Sequence[str], max_bins: int) -> Cuts:
-    """A bin for each value of a feature that has at most ``max_bins``, else that many equally filled bins.
+def quantile_cuts(
+    rows: DataFrame, features: Sequence[str], group: Column, fits: Sequence[tuple[Sequence[int], int]]
+) -> list[Cuts]:
+    """The bins of each fit, given as the groups of rows that it learns from and its greatest number of bins.
 
-    The quantiles are exact and over all rows, so the bins do not depend on how the rows are partitioned.
+    A feature with no more values than that gets a bin for each, and any other gets equally filled bins. One scan
+    counts the values of every group. A fit's quantiles are exact over its own groups, and no others affect them.
     """
-    counts, weight = column_value_counts(rows, features).dropna(subset="value"), F.col("weight")
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("feature", "value")
+    by_group = rows.select(group.alias("group"), values).dropna(subset="value").groupBy("group", "feature", "value")
+    users = F.array(*(F.when(F.col("group").isin(*groups), number) for number, (groups, _) in enumerate(fits)))
+    by_fit = by_group.count().withColumn("fit", F.explode(F.array_compact(users))).groupBy("fit", "feature", "value")
+    counts, weight = materialize(by_fit.agg(F.sum("count").alias("weight")), "value-counts"), F.col("weight")
+
     folds = {"upto": running_sum(weight), "total": series_sum(weight), "values": series_sum(F.lit(1))}
-    ranked = along_series(counts, Series(("column_name",), ("value",)), folds=folds)
-    before = F.col("upto") - weight
+    ranked = along_series(counts, Series(("fit", "feature"), ("value",)), folds=folds)
+    before, max_bins = F.col("upto") - weight, F.get(F.lit([bins for _, bins in fits]), "fit")
     number = F.when(F.col("values") <= max_bins, before).otherwise(F.floor(before * max_bins / F.col("total")))
-    starts = ranked.groupBy("column_name", number).agg(F.min("value").alias("value"))
-    return _as_cuts(starts.select("column_name", "value").collect(), features)
+    starts = ranked.groupBy("fit", "feature", number).agg(F.min("value").alias("value")).collect()
+    return [
+        _as_cuts([(features[start.feature], start.value) for start in starts if start.fit == fit], features)
+        for fit in range(len(fits))
+    ]
 
 
 def every_value_cuts(rows: DataFrame, features: Sequence[str], max_values: int) -> Cuts | None:

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.models import kernels
@@ -27,31 +27,49 @@ _FOR_LARGE_ROWS = {
     "parquet.enable.dictionary": False,
 }
 
+# What rewriting the residuals costs, in units of applying one tree to one row: per job, and per row.
+_REWRITE_JOB_COST, _REWRITE_ROW_COST = 20_000_000, 5
 
-def _tasks_for(rows: DataFrame) -> int:
+
+def _tasks_for(spark: SparkSession, n_rows: int) -> int:
     """Each task returns a whole histogram, so there is one per core, unless that makes them too short or long."""
-    spark, n_rows = rows.sparkSession, rows.count()
-    worthwhile = math.ceil(n_rows / (2 * MIN_PIECE_ROWS.of(spark)))
+    worthwhile = math.ceil(n_rows / (8 * MIN_PIECE_ROWS.of(spark)))
     return max(min(spark.sparkContext.defaultParallelism, worthwhile), math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
 class TrainingBlocks:
-    """Rows of (features..., label, weight, draw, fold), binned and packed column-wise into binary blocks.
+    """Rows of (features..., label, weight, draw, group), binned for each fit and packed column-wise into blocks.
 
-    A block crosses from the JVM to NumPy as a few buffers, at about a byte per feature value. The blocks are
-    written to shared storage and cached from there, so a lost executor costs one re-read of its own files.
+    Rows that no tree can tell apart, having equal bins and equal draws, become one weighted row. A block crosses
+    from the JVM to NumPy as a few buffers, at about a byte per feature value. The blocks are written to shared
+    storage and cached from there, so a lost executor costs one re-read of its own files.
     """
 
-    def __init__(self, rows: DataFrame, cuts: Sequence[np.ndarray], starts: Sequence[float]):
-        self._tasks = _tasks_for(rows)
-        self._code_type = kernels.code_type(cuts)
+    def __init__(self, rows: DataFrame, fits: Sequence[kernels.FitRows], n_rows: int):
+        self._tasks = _tasks_for(rows.sparkSession, n_rows)
+        self._rows_per_task = n_rows / self._tasks
+        self._code_type = kernels.code_type(fits)
         self._stored = ExitStack()
-        pack = partial(kernels.pack_blocks, cuts, starts)
-        self._store(rows.repartition(self._tasks).mapInArrow(pack, kernels.BLOCK_SCHEMA))
-
-    def histograms(self, fits: Sequence[kernels.FitRequest], size: int) -> np.ndarray:
+        weight = F.sum("weight")
+        merged = (
+            rows.mapInArrow(partial(kernels.code_rows, fits), kernels.CODED_SCHEMA)
+            .groupBy("fit", "codes", "draw")
+            .agg(weight.alias("weight"), (F.sum(F.col("weight") * F.col("label")) / weight).alias("label"))
+        )
+        pack = partial(kernels.pack_blocks, fits)
+        self._store(merged.repartition(self._tasks).mapInArrow(pack, kernels.BLOCK_SCHEMA))
+
+    @property
+    def trees_per_rewrite(self) -> int:
+        """How many finished trees it pays to apply afresh in every pass before they are absorbed.
+
+        That is two in a task with millions of rows, and more where starting a job is the greater cost.
+        """
+        return round(math.sqrt(_REWRITE_JOB_COST / max(self._rows_per_task, kernels.BLOCK_ROWS) + _REWRITE_ROW_COST))
+
+    def histograms(self, requests: Mapping[int, kernels.FitRequest], size: int) -> np.ndarray:
         """One pass: every partition sums its own rows, and the partial sums are merged in tiers."""
-        sum_rows = partial(kernels.sum_histograms, self._code_type, fits, size)
+        sum_rows = partial(kernels.sum_histograms, self._code_type, requests, size)
         sums, parts = self._blocks.mapInArrow(sum_rows, kernels.SUMS_SCHEMA), self._tasks
         while parts > max(1, min(MERGE_FAN_IN, MAX_FETCHED_CELLS // size)):
             parts = math.ceil(parts / MERGE_FAN_IN)
@@ -59,8 +77,8 @@ class TrainingBlocks:
             sums = addressed.repartitionById(parts, "merger").mapInArrow(kernels.merge_histograms, kernels.SUMS_SCHEMA)
         return kernels.add_up(sums.toArrow().to_batches())
 
-    def absorb(self, trees_by_fit: Sequence[Sequence[kernels.PlainTree]]) -> None:
-        """Take finished trees off the stored residuals, so later passes need not apply them again."""
+    def absorb(self, trees_by_fit: Mapping[int, Sequence[kernels.PlainTree]]) -> None:
+        """Take finished trees off the stored residuals, and drop the blocks of all other fits."""
         absorb = partial(kernels.absorb_trees, self._code_type, trees_by_fit)
         self._store(self._blocks.mapInArrow(absorb, kernels.BLOCK_SCHEMA))
 

@@ -1,20 +1,22 @@
 """Gradient boosting as a sequence of Spark aggregations.
 
-Rows are binned once and stay in the cluster. Each pass sums their residuals by tree, leaf, feature and bin,
-and only those sums come back to choose the next splits. Spark's own ``GBTRegressor`` is not used because it
-has no leaf penalties, no per-tree feature sampling and no way to route missing values.
+Rows are binned once and stay in the cluster. Trees grow one after another, a level per pass: each pass sums the
+residuals by leaf, feature and bin, and only those sums come back to choose the next splits. Spark's own
+``GBTRegressor`` is not used because it has no leaf penalties, no per-tree feature sampling and no way to route
+missing values.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.draws import shuffle_key
@@ -22,15 +24,13 @@ from roadpulse.models.binning import Cuts, quantile_cuts
 from roadpulse.models.blocks import TrainingBlocks
 from roadpulse.models.ensemble import ModelInput, TreeModel, plain_tree
 from roadpulse.models.growth import GrowingTree, error_removed, with_value_thresholds
+from roadpulse.models.kernels import FitRequest, FitRows, PlainTree
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.operators.columns import features_and_label
 from roadpulse.sources.scratch import materialize, scratch_scope
 
-NO_FOLD = 0
-MAX_FOLDS = 255
-
-# Finished trees are applied afresh in every pass until this many are worth rewriting the residuals for.
-_TREES_PER_REWRITE = 20
+# Every task returns the histograms of all fits that share its pass.
+MAX_JOINT_FITS = 64
 
 
 class LabelSummary(NamedTuple):
@@ -63,6 +63,13 @@ class Fit:
     training_rmse: list[float] | None
 
 
+class FitPlan(NamedTuple):
+    """How one of several models is boosted, and the groups of rows that it learns from."""
+
+    settings: BoostingSettings
+    groups: Sequence[int] = (0,)
+
+
 def fit_boosted(
     rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, keys: Sequence[str] = ()
 ) -> Fit:
@@ -70,79 +77,93 @@ def fit_boosted(
 
     ``keys`` name a row for sampling; without them a row is known by its features and label.
     """
-    return _bin_and_boost(rows.withColumn("_fold", F.lit(1)), features, label, settings, keys, [NO_FOLD])[NO_FOLD]
+    keys = keys if settings.row_share < 1 else ()
+    with scratch_scope():
+        stored = materialize(features_and_label(rows, label, keys, features), "training-rows")
+        return fit_together(stored, features, label, [FitPlan(settings)], F.lit(0), keys)[0]
 
 
 def fit_without_each_fold(
     rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, k: int, keys: Sequence[str] = ()
 ) -> dict[int, TreeModel]:
-    """For each ``fold`` from 1 to ``k``, a fresh model fitted on the other folds.
-
-    The fits share their bins and their passes, so together they read the data as often as one fit does.
-    """
-    if not 2 <= k <= MAX_FOLDS:
-        raise ValueError(f"The number of folds must lie in 2..{MAX_FOLDS}")
-    fits = _bin_and_boost(rows.withColumn("_fold", F.col("fold")), features, label, settings, keys, range(1, k + 1))
-    return {fold: fit.model for fold, fit in fits.items()}
+    """For each ``fold`` from 1 to ``k`` of the stored ``rows``, a fresh model fitted on the other folds."""
+    if k < 2:
+        raise ValueError("Cross-validation needs at least two folds")
+    folds = range(1, k + 1)
+    plans = [FitPlan(settings, [other for other in folds if other != fold]) for fold in folds]
+    fits = fit_together(rows, features, label, plans, F.col("fold"), keys)
+    return {fold: fit.model for fold, fit in zip(folds, fits)}
 
 
 @scratch_scope()
-def _bin_and_boost(
+def fit_together(
     rows: DataFrame,
     features: Sequence[str],
     label: str,
-    settings: BoostingSettings,
-    keys: Sequence[str],
-    held_out: Sequence[int],
-) -> dict[int, Fit]:
-    draw = shuffle_key(keys or [*features, label], "sample", settings.seed) if settings.row_share < 1 else F.lit(0)
-    labelled = features_and_label(rows, label, [*keys, "_fold"], features).dropna(subset=label)
-    numbers = (F.col(name).cast("double") for name in [*features, label])
-    training = labelled.select(*numbers, F.lit(1.0).alias("_weight"), draw.alias("_draw"), "_fold")
-    training = materialize(training, "training-rows")
-    by_fold = training.groupBy("_fold").agg(F.count("*"), F.avg(label), F.var_pop(label)).collect()
-    labels = {
-        fold: LabelSummary.pooled([LabelSummary(*summary) for other, *summary in by_fold if other != fold])
-        for fold in held_out
-    }
-    return boost(training, quantile_cuts(training, features, settings.max_bins), labels, settings)
-
-
-def boost(
-    training: DataFrame, cuts: Cuts, labels: Mapping[int, LabelSummary], settings: BoostingSettings
-) -> dict[int, Fit]:
-    """Run one fit for each held-out fold in ``labels``, which describes the labels that fit is left with.
-
-    ``training`` has the columns (features..., label, weight, draw, fold).
+    plans: Sequence[FitPlan],
+    group: Column,
+    keys: Sequence[str] = (),
+) -> list[Fit]:
+    """One fit per plan, on the rows whose ``group`` it names. ``rows`` is read three times, so it should be stored.
+
+    The fits share their passes and nothing else: each has the bins and the trees that it would have alone.
     """
-    boosters = [_Booster(fold, summary, cuts, settings) for fold, summary in labels.items()]
-    with closing(TrainingBlocks(training, cuts, [summary.mean for summary in labels.values()])) as blocks:
-        while any(len(booster.finished) < settings.trees for booster in boosters):
-            _grow_one_level(boosters, blocks)
-    return {booster.held_out: booster.result(training.columns[: len(cuts)]) for booster in boosters}
+    if len(plans) > MAX_JOINT_FITS:
+        parts = plans[:MAX_JOINT_FITS], plans[MAX_JOINT_FITS:]
+        return [fit for part in parts for fit in fit_together(rows, features, label, part, group, keys)]
+    if not plans:
+        return []
+    labelled = features_and_label(rows.withColumn("_group", group), label, [*keys, "_group"], features)
+    training = labelled.dropna(subset=label).select(
+        *(F.col(name).cast("double") for name in [*features, label]),
+        F.lit(1.0).alias("_weight"),
+        shuffle_key(keys or [*features, label], "sample").alias("_draw"),
+        "_group",
+    )
+    by_group = training.groupBy("_group").agg(F.count("*"), F.avg(label), F.var_pop(label)).collect()
+    labels = [
+        LabelSummary.pooled([LabelSummary(*summary) for number, *summary in by_group if number in plan.groups])
+        for plan in plans
+    ]
+    cuts = quantile_cuts(training, features, F.col("_group"), [(plan.groups, plan.settings.max_bins) for plan in plans])
+    return boost(training, list(map(Booster, plans, labels, cuts)))
+
+
+def boost(training: DataFrame, boosters: Sequence[Booster]) -> list[Fit]:
+    """Run the boosters to their end on rows of (features..., label, weight, draw, group)."""
+    n_rows = sum(booster.labels.n for booster in boosters)
+    with closing(TrainingBlocks(training, [booster.rows() for booster in boosters], n_rows)) as blocks:
+        while running := {fit: booster for fit, booster in enumerate(boosters) if not booster.is_done}:
+            _grow_one_level(running, blocks)
+    return [booster.result(training.columns[: len(booster.cuts)]) for booster in boosters]
 
 
-class _Booster:
-    """One fit in progress: the trees it has finished and those it is growing."""
+class Booster:
+    """One fit in progress: the trees it has finished, and the one it is growing on their residuals."""
 
-    def __init__(self, held_out: int, labels: LabelSummary, cuts: Cuts, settings: BoostingSettings):
-        self.held_out, self.labels, self.cuts, self.settings = held_out, labels, cuts, settings
+    def __init__(self, plan: FitPlan, labels: LabelSummary, cuts: Cuts):
+        self.settings, self.groups, self.labels, self.cuts = plan.settings, plan.groups, labels, cuts
         self.finished: list[GrowingTree] = []
-        self.growing: list[GrowingTree] = []
-        self.absorbed = 0
+        self.unabsorbed: list[PlainTree] = []
+        self.growing = GrowingTree(0, cuts, self.settings)
 
-    def start_tree_if_due(self) -> None:
-        number = len(self.finished) + len(self.growing)
-        if number < self.settings.trees and (self.settings.overlap or not self.growing):
-            self.growing.append(GrowingTree(number, self.cuts, self.settings))
+    @property
+    def is_done(self) -> bool:
+        return len(self.finished) == self.settings.trees
 
-    def finish_tree_if_grown(self) -> None:
-        # Only the oldest tree was summed over final residuals in this pass, so only it may finish.
-        if self.growing and (self.growing[0].levels == self.settings.max_depth or self.growing[0].is_stuck):
-            self.finished.append(self.growing.pop(0))
+    def rows(self) -> FitRows:
+        is_sampled = self.settings.row_share < 1
+        return {"groups": list(self.groups), "cuts": self.cuts, "start": self.labels.mean, "is_sampled": is_sampled}
 
-    def unabsorbed(self) -> list:
-        return [plain_tree(tree.nodes) for tree in self.finished[self.absorbed :]]
+    def request(self, start: int) -> FitRequest:
+        return {**self.growing.histogram_request(start), "finished": self.unabsorbed}
+
+    def grow(self, histogram: np.ndarray) -> None:
+        self.growing.grow(histogram)
+        if self.growing.is_grown:
+            self.finished.append(self.growing)
+            self.unabsorbed.append(plain_tree(self.growing.nodes))
+            self.growing = GrowingTree(len(self.finished), self.cuts, self.settings)
 
     def result(self, features: Sequence[str]) -> Fit:
         trees = tuple(with_value_thresholds(tree.nodes, self.cuts) for tree in self.finished)
@@ -151,28 +172,14 @@ class _Booster:
         return Fit(TreeModel(tuple(map(ModelInput, features)), trees, self.labels.mean), curve)
 
 
-def _grow_one_level(boosters: Sequence[_Booster], blocks: TrainingBlocks) -> None:
-    """Add a level to every growing tree of every fit, with one pass over the blocks."""
-    if any(len(booster.finished) - booster.absorbed >= _TREES_PER_REWRITE for booster in boosters):
-        blocks.absorb([booster.unabsorbed() for booster in boosters])
-        for booster in boosters:
-            booster.absorbed = len(booster.finished)
-    for booster in boosters:
-        booster.start_tree_if_due()
-
-    trees = [tree for booster in boosters for tree in booster.growing]
-    *offsets, size = accumulate((tree.histogram_size for tree in trees), initial=0)
-    starts = dict(zip(trees, offsets))
-    requests = [
-        {
-            "held_out": booster.held_out,
-            "finished": booster.unabsorbed(),
-            "growing": [tree.histogram_request(starts[tree]) for tree in booster.growing],
-        }
-        for booster in boosters
-    ]
-    sums = blocks.histograms(requests, size)
-    for tree, start in starts.items():
-        tree.grow(sums[start : start + tree.histogram_size])
-    for booster in boosters:
-        booster.finish_tree_if_grown()
+def _grow_one_level(boosters: dict[int, Booster], blocks: TrainingBlocks) -> None:
+    """Add a level to the growing tree of every fit, with one pass over the blocks."""
+    if any(len(booster.unabsorbed) >= blocks.trees_per_rewrite for booster in boosters.values()):
+        blocks.absorb({fit: booster.unabsorbed for fit, booster in boosters.items()})
+        for booster in boosters.values():
+            booster.unabsorbed = []
+
+    starts = list(accumulate((booster.growing.histogram_size for booster in boosters.values()), initial=0))
+    requests = {fit: booster.request(start) for (fit, booster), start in zip(boosters.items(), starts)}
+    for booster, histogram in zip(boosters.values(), np.split(blocks.histograms(requests, starts[-1]), starts[1:-1])):
+        booster.grow(histogram)

@@ -40,8 +40,10 @@ class ModelInput(NamedTuple):
     hi: float = 1.0
     median: float | None = None
 
-    def prepared(self) -> Column:
-        value = F.coalesce(F.nanvl(F.col(self.name).cast("double"), F.lit(None)), F.lit(self.median))
+    def prepared(self, raw: Column | None = None) -> Column:
+        """The feature's own column, or else ``raw``, as the trees expect it."""
+        raw = F.col(self.name) if raw is None else raw
+        value = F.coalesce(F.nanvl(raw.cast("double"), F.lit(None)), F.lit(self.median))
         return scale(value, self.lo, self.hi)
 
 
@@ -59,16 +61,25 @@ class TreeModel:
     def feature_names(self) -> list[str]:
         return [feature.name for feature in self.inputs]
 
+    @property
+    def label_span(self) -> float:
+        return self.label_max - self.label_min
+
+    def plain_trees(self) -> list[kernels.PlainTree]:
+        return [plain_tree(tree) for tree in self.trees]
+
+    def prepared_inputs(self) -> list[Column]:
+        return [feature.prepared().alias(feature.name) for feature in self.inputs]
+
     def prediction(self) -> Column:
         """The unclipped prediction, computed on Arrow batches of the feature columns alone."""
-        trees, score_batch = [plain_tree(tree) for tree in self.trees], kernels.score_batch
+        trees, add_leaves, as_columns = self.plain_trees(), kernels.leaf_sum, kernels.feature_columns
 
         @F.arrow_udf("double")
         def leaf_sum(*features: pa.Array) -> pa.Array:
-            return score_batch(trees, features)
+            return pa.array(add_leaves(trees, as_columns(features)))
 
-        score = self.base_score + leaf_sum(*(feature.prepared() for feature in self.inputs))
-        return self.label_min + (self.label_max - self.label_min) * score
+        return self.label_min + self.label_span * (self.base_score + leaf_sum(*self.prepared_inputs()))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction to a table or stream that has all of the model's features."""

@@ -29,7 +29,6 @@ class BoostedTreesRegressor(
     l1 = Param(Params._dummy(), "l1", "L1 penalty on leaf values", TypeConverters.toFloat)
     l2 = Param(Params._dummy(), "l2", "L2 penalty on leaf values", TypeConverters.toFloat)
     max_bins = Param(Params._dummy(), "max_bins", "most bins per feature", TypeConverters.toInt)
-    overlap = Param(Params._dummy(), "overlap", "grow several trees per pass", TypeConverters.toBoolean)
 
     def __init__(self, **params):
         super().__init__()

@@ -1,4 +1,4 @@
-"""Exact greedy boosting: every value is a candidate threshold, and nothing is sampled or overlapped.
+"""Exact greedy boosting: every value is a candidate threshold, and nothing is sampled.
 
 The result is fixed by the rows and the settings alone, which makes it the yardstick for the faster trainer
 and the way to get an error curve that anyone can reproduce.
@@ -7,13 +7,13 @@ and the way to get an error curve that anyone can reproduce.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from roadpulse.models.binning import every_value_cuts
-from roadpulse.models.boosting import NO_FOLD, Fit, LabelSummary, boost
+from roadpulse.models.boosting import Booster, Fit, FitPlan, LabelSummary, boost
 from roadpulse.models.ensemble import LEAF, ModelInput, Node, TreeModel
 from roadpulse.models.growth import MIN_GAIN, TIE_TOLERANCE, error_removed, leaf_value, shrink
 from roadpulse.models.settings import BoostingSettings
@@ -56,8 +56,8 @@ def fit_exact(
     cuts = every_value_cuts(merged, features, max_histogram_values)
     if cuts is None:
         return _boost_by_sorting(merged, features, labels, settings)
-    training = merged.drop("_variance").withColumns({"_draw": F.lit(0), "_fold": F.lit(1)})
-    return boost(training, cuts, {NO_FOLD: labels}, replace(settings, overlap=False))[NO_FOLD]
+    training = merged.drop("_variance").withColumns({"_draw": F.lit(0), "_group": F.lit(0)})
+    return boost(training, [Booster(FitPlan(settings), labels, cuts)])[0]
 
 
 def _summarize_labels(merged: DataFrame) -> LabelSummary:
@@ -72,15 +72,21 @@ def _summarize_labels(merged: DataFrame) -> LabelSummary:
 def _boost_by_sorting(
     merged: DataFrame, features: Sequence[str], labels: LabelSummary, settings: BoostingSettings
 ) -> Fit:
-    model, removed = TreeModel(tuple(map(ModelInput, features)), (), labels.mean), []
-    for _ in range(settings.trees):
-        residual_sum = F.col("_weight") * (F.col("_label") - model.prediction())
-        residuals = merged.select(*features, residual_sum.alias("_g"), F.col("_weight").alias("_h"))
-        with scratch_scope():
-            tree, leaf_sums = _grow_by_sorting(materialize(residuals, "residuals"), features, settings)
-        model = replace(model, trees=(*model.trees, tree))
-        removed.append(error_removed(leaf_sums, settings))
-    return Fit(model, labels.rmse_curve(removed))
+    """Each round stores the residual sums that the last tree left, and then removes those of the round before."""
+    weight, trees, removed = F.col("_weight"), [], []
+    rows = merged.select(*features, (weight * (F.col("_label") - labels.mean)).alias("_g"), weight.alias("_h"))
+    with ExitStack() as last_round:
+        for _ in range(settings.trees):
+            with scratch_scope() as this_round:
+                rows = materialize(rows, "residuals")
+                last_round.close()
+                last_round.push(this_round.pop_all())
+            tree, leaf_sums = _grow_by_sorting(rows, features, settings)
+            step = F.get(F.lit([node.value for node in tree]), _leaf_of(tree, features))
+            rows = rows.withColumn("_g", F.col("_g") - F.col("_h") * step)
+            trees.append(tree)
+            removed.append(error_removed(leaf_sums, settings))
+    return Fit(TreeModel(tuple(map(ModelInput, features)), tuple(trees), labels.mean), labels.rmse_curve(removed))
 
 
 def _grow_by_sorting(

@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 
 from roadpulse.models.ensemble import LEAF, Node, plain_tree
-from roadpulse.models.kernels import TreeRequest
+from roadpulse.models.kernels import NOT_SUMMED, TreeRequest
 from roadpulse.models.settings import BoostingSettings
 
 MIN_GAIN = 1e-6
@@ -42,14 +42,17 @@ def _scores(sums: np.ndarray, settings: BoostingSettings) -> np.ndarray:
 
 
 class GrowingTree:
-    """A tree that gains one level from each histogram of its leaves. Its thresholds are bin codes."""
+    """A tree that gains one level from each histogram of its newest leaves. Its thresholds are bin codes.
+
+    Of two new leaves only the one with fewer rows is summed. Its sibling's histogram is the rest of their parent's.
+    """
 
     def __init__(self, number: int, cuts: Sequence[np.ndarray], settings: BoostingSettings):
         self.settings = settings
         self.nodes = [Node()]
         self.leaf_sums = {0: 0j}
-        self.levels = 0
-        self.is_stuck = False
+        self._levels = 0
+        self._summed, self._siblings, self._parent_cells = [0], [], []
 
         draws = np.random.default_rng([settings.seed, number])
         self._multiplier = int(draws.integers(2**32)) | 1
@@ -58,14 +61,18 @@ class GrowingTree:
         # A feature's cells are its missing values, then its bins.
         self._starts = [0, *accumulate(len(cuts[feature]) + 2 for feature in self._features)]
 
+    @property
+    def is_grown(self) -> bool:
+        return self._levels == self.settings.max_depth or not self._summed
+
     @property
     def histogram_size(self) -> int:
-        return len(self.leaf_sums) * self._starts[-1]
+        return len(self._summed) * self._starts[-1]
 
     def histogram_request(self, start: int) -> TreeRequest:
         """What tasks need to sum this tree's histogram into the cells from ``start`` on."""
-        leaf_starts = np.zeros(len(self.nodes), np.intp)
-        leaf_starts[list(self.leaf_sums)] = np.arange(start, start + self.histogram_size, self._starts[-1])
+        leaf_starts = np.full(len(self.nodes), NOT_SUMMED, np.intp)
+        leaf_starts[self._summed] = np.arange(start, start + self.histogram_size, self._starts[-1])
         return {
             "tree": plain_tree(self.nodes),
             "leaf_starts": leaf_starts,
@@ -75,28 +82,38 @@ class GrowingTree:
         }
 
     def grow(self, histogram: np.ndarray) -> None:
-        """Split every leaf that gains by it, and set the values of all leaves from this histogram."""
-        cells = histogram.reshape(len(self.leaf_sums), -1)
+        """Split each of the newest leaves that gains by it."""
+        cells = histogram.reshape(len(self._summed), -1)
+        if self._siblings:
+            rest = np.array(self._parent_cells) - cells
+            cells = np.vstack([cells, np.where(rest.imag > 0, rest, 0)])
         totals = cells[:, : self._starts[1]].sum(axis=1)
         lefts, choices = self._candidates(cells)
         scores = _scores(lefts, self.settings) + _scores(totals[:, None] - lefts, self.settings)
         best = np.argmax(scores >= scores.max(axis=1, keepdims=True) * (1 - TIE_TOLERANCE), axis=1)
 
-        leaves, self.leaf_sums = list(self.leaf_sums), {}
-        for row, (leaf, total, own_score) in enumerate(zip(leaves, totals, _scores(totals, self.settings))):
-            gain = float(scores[row, best[row]] - own_score) if total.imag else 0.0
+        leaves, own_scores = self._summed + self._siblings, _scores(totals, self.settings)
+        self._summed, self._siblings, self._parent_cells = [], [], []
+        for leaf, row in sorted(zip(leaves, range(len(leaves)))):
+            gain = float(scores[row, best[row]] - own_scores[row]) if totals[row].imag else 0.0
+            self.leaf_sums[leaf] = totals[row]
             if gain > MIN_GAIN:
-                feature, code, missing_goes_right = choices[:, best[row]].tolist()
-                left, left_sums = len(self.nodes), lefts[row, best[row]]
-                self.nodes[leaf] = Node(feature, code, left, left + 1, left + missing_goes_right, gain=gain)
-                self.nodes += [Node(), Node()]
-                self.leaf_sums |= {left: left_sums, left + 1: total - left_sums}
-            else:
-                self.leaf_sums[leaf] = total
+                self._split(leaf, *choices[:, best[row]].tolist(), gain, lefts[row, best[row]])
+                self._parent_cells.append(cells[row])
         for leaf, sums in self.leaf_sums.items():
             self.nodes[leaf] = Node(value=leaf_value(sums, self.settings))
-        self.levels += 1
-        self.is_stuck = len(self.leaf_sums) == len(leaves)
+        self._levels += 1
+        if self.is_grown:
+            self._parent_cells = []
+
+    def _split(self, leaf: int, feature: int, code: int, missing_goes_right: int, gain: float, sums: complex) -> None:
+        left, right = len(self.nodes), len(self.nodes) + 1
+        self.nodes[leaf] = Node(feature, code, left, right, left + missing_goes_right, gain=gain)
+        self.nodes += [Node(), Node()]
+        self.leaf_sums |= {left: sums, right: self.leaf_sums.pop(leaf) - sums}
+        smaller, larger = sorted((left, right), key=lambda child: self.leaf_sums[child].imag)
+        self._summed.append(smaller)
+        self._siblings.append(larger)
 
     def _candidates(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per leaf, the sums left of each possible split; and each split's feature, code and side for nulls."""

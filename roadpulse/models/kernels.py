@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import TypedDict
 
 import numpy as np
@@ -15,8 +16,10 @@ ship_with_tasks(__name__)
 
 LEAF = -1
 MISSING_CODE = 0
+NOT_SUMMED = -1
 BLOCK_ROWS = 65_536
-BLOCK_SCHEMA = "codes binary, residuals binary, weights binary, draws binary, folds binary"
+CODED_SCHEMA = "fit int, codes binary, draw int, weight double, label double"
+BLOCK_SCHEMA = "fit int, codes binary, residuals binary, weights binary, draws binary"
 SUMS_SCHEMA = "sums binary"
 
 # A tree is a list of (feature, threshold, left, right, missing, value), with the root first.
@@ -33,12 +36,19 @@ class TreeRequest(TypedDict):
     last_draw: int
 
 
-class FitRequest(TypedDict):
-    """One fit's part in a pass: the fold it leaves out, the trees not yet in its residuals, and those growing."""
+class FitRequest(TreeRequest):
+    """One fit's part in a pass: its growing tree, and the finished trees that are not yet in its residuals."""
 
-    held_out: int
     finished: list[PlainTree]
-    growing: list[TreeRequest]
+
+
+class FitRows(TypedDict):
+    """The groups of rows that a fit learns from, its bins, its starting value, and whether it samples rows."""
+
+    groups: list[int]
+    cuts: list[np.ndarray]
+    start: float
+    is_sampled: bool
 
 
 def leaves_reached(tree: PlainTree, columns: np.ndarray, lacking: dict[int, np.ndarray]) -> np.ndarray:
@@ -72,74 +82,101 @@ def _lacking(is_missing: np.ndarray) -> dict[int, np.ndarray]:
     return {feature: marks.view(np.int8) for feature, marks in enumerate(is_missing) if marks.any()}
 
 
-def _leaf_sum(trees: Iterable[PlainTree], columns: np.ndarray, lacking: dict[int, np.ndarray]) -> np.ndarray:
-    total = np.zeros(columns.shape[1])
-    for tree in trees:
-        total += _values(tree)[leaves_reached(tree, columns, lacking)]
-    return total
+def tree_outputs(trees: Sequence[PlainTree], columns: np.ndarray) -> Iterator[np.ndarray]:
+    """Each tree's leaf value for every row of ``columns``, which are feature values or else bin codes."""
+    if trees:
+        lacking = _lacking(np.isnan(columns) if columns.dtype.kind == "f" else columns == MISSING_CODE)
+        yield from (_values(tree)[leaves_reached(tree, columns, lacking)] for tree in trees)
+
+
+def feature_columns(features: Sequence[pa.Array]) -> np.ndarray:
+    return np.stack([feature.to_numpy(zero_copy_only=False) for feature in features])
 
 
-def score_batch(trees: Sequence[PlainTree], features: Sequence[pa.Array]) -> pa.Array:
+def leaf_sum(trees: Sequence[PlainTree], columns: np.ndarray) -> np.ndarray:
     """The sum of the leaf values that each row reaches."""
-    columns = np.stack([feature.to_numpy(zero_copy_only=False) for feature in features])
-    return pa.array(_leaf_sum(trees, columns, _lacking(np.isnan(columns))))
+    return sum(tree_outputs(trees, columns), np.zeros(columns.shape[1]))
 
 
-def code_type(cuts: Sequence[np.ndarray]) -> np.dtype:
-    return np.min_scalar_type(max(map(len, cuts)) + 1)
+def _less_trees(residuals: np.ndarray, trees: Sequence[PlainTree], codes: np.ndarray) -> np.ndarray:
+    """Trees come off one by one, so the result is the same to the last bit whenever residuals are stored."""
+    return reduce(np.subtract, tree_outputs(trees, codes), residuals)
+
+
+def code_type(fits: Sequence[FitRows]) -> np.dtype:
+    return np.min_scalar_type(max(len(edges) for fit in fits for edges in fit["cuts"]) + 1)
 
 
 def _binary_row(**arrays: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: pa.array([array.tobytes()], pa.binary()) for name, array in arrays.items()})
 
 
-def pack_blocks(cuts: Sequence[np.ndarray], starts: Sequence[float], batches: Iterator[pa.RecordBatch]):
-    """Turn rows of (features..., label, weight, draw, fold) into column-wise blocks of bin codes.
+def _block_row(fit: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    return _binary_row(**arrays).add_column(0, "fit", pa.array([fit], pa.int32()))
 
-    A block holds one row of residuals for each fit, which begin as the label less that fit's start. If all
-    weights are 1 it holds just one of them.
-    """
 
-    def block(table: pa.Table) -> pa.RecordBatch:
-        *features, labels, weights, draws, folds = (column.to_numpy() for column in table.columns)
-        codes = [
-            np.where(np.isnan(values), MISSING_CODE, 1 + np.searchsorted(edges, values, side="right"))
-            for values, edges in zip(features, cuts)
-        ]
-        return _binary_row(
-            codes=np.array(codes, code_type(cuts)),
-            residuals=labels - np.array(starts)[:, None],
-            weights=weights if (weights != 1).any() else weights[:1],
-            draws=draws.astype(np.uint32),
-            folds=folds.astype(np.uint8),
-        )
+def code_rows(fits: Sequence[FitRows], batches: Iterator[pa.RecordBatch]):
+    """Bin rows of (features..., label, weight, draw, group), once for each fit that learns from their group."""
+    for batch in batches:
+        columns = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+        for number, fit in enumerate(fits):
+            own = np.isin(columns[-1], fit["groups"])
+            *features, labels, weights, draws, _ = (column[own] for column in columns)
+            codes = np.empty((len(labels), len(features)), code_type(fits))
+            for column, values, edges in zip(codes.T, features, fit["cuts"]):
+                column[:] = np.where(np.isnan(values), MISSING_CODE, 1 + np.searchsorted(edges, values, side="right"))
+            row_type = pa.binary(codes.itemsize * len(features))
+            yield pa.record_batch(
+                {
+                    "fit": np.full(len(labels), number, np.int32),
+                    "codes": pa.Array.from_buffers(row_type, len(labels), [None, pa.py_buffer(codes)]).cast("binary"),
+                    "draw": draws.astype(np.int32) * fit["is_sampled"],
+                    "weight": weights,
+                    "label": labels,
+                }
+            )
+
+
+def pack_blocks(fits: Sequence[FitRows], batches: Iterator[pa.RecordBatch]):
+    """Turn coded rows into column-wise blocks, each of one fit. Residuals begin as the label less the fit's start."""
+
+    def blocks(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        for number in table["fit"].unique().to_pylist():
+            fit, own = fits[number], table.filter(table["fit"].to_numpy() == number)
+            width = len(fit["cuts"])
+            codes = np.frombuffer(own["codes"].combine_chunks().buffers()[2], code_type(fits), len(own) * width)
+            yield _block_row(
+                number,
+                codes=codes.reshape(-1, width).T,
+                residuals=own["label"].to_numpy() - fit["start"],
+                weights=own["weight"].to_numpy(),
+                draws=own["draw"].to_numpy()[: None if fit["is_sampled"] else 1],
+            )
 
     waiting = []
     for batch in batches:
         waiting.append(batch)
-        if sum(map(len, waiting)) >= BLOCK_ROWS:
-            yield block(pa.Table.from_batches(waiting))
+        if sum(map(len, waiting)) >= BLOCK_ROWS * len(fits):
+            yield from blocks(pa.Table.from_batches(waiting))
             waiting = []
-    if any(map(len, waiting)):
-        yield block(pa.Table.from_batches(waiting))
+    if waiting:
+        yield from blocks(pa.Table.from_batches(waiting))
 
 
-def _unpack_blocks(codes_type: np.dtype, batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
-    types = {"codes": codes_type, "residuals": float, "weights": float, "draws": np.uint32, "folds": np.uint8}
+def _unpack_blocks(codes_type: np.dtype, batches) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+    types = {"codes": codes_type, "residuals": float, "weights": float, "draws": np.uint32}
     for batch in batches:
-        for row in range(len(batch)):
+        for row, fit in enumerate(batch["fit"].to_pylist()):
             block = {name: np.frombuffer(batch[name][row].as_buffer(), kind) for name, kind in types.items()}
-            for name in ("codes", "residuals"):
-                block[name] = block[name].reshape(-1, len(block["folds"]))
-            yield block
+            yield fit, block | {"codes": block["codes"].reshape(-1, len(block["residuals"]))}
 
 
-def absorb_trees(codes_type: np.dtype, trees_by_fit: Sequence[Sequence[PlainTree]], batches):
-    """Blocks whose residuals have had each fit's trees taken off."""
-    for block in _unpack_blocks(codes_type, batches):
-        lacking = _lacking(block["codes"] == MISSING_CODE)
-        explained = [_leaf_sum(trees, block["codes"], lacking) for trees in trees_by_fit]
-        yield _binary_row(**block | {"residuals": block["residuals"] - explained})
+def absorb_trees(codes_type: np.dtype, trees_by_fit: Mapping[int, Sequence[PlainTree]], batches):
+    """The blocks of these fits, with each fit's trees taken off its residuals."""
+    for fit, block in _unpack_blocks(codes_type, batches):
+        if fit in trees_by_fit:
+            residuals = _less_trees(block["residuals"], trees_by_fit[fit], block["codes"])
+            yield _block_row(fit, **block | {"residuals": residuals})
 
 
 def _spare_imports_from_collection() -> None:
@@ -148,33 +185,28 @@ def _spare_imports_from_collection() -> None:
         gc.freeze()
 
 
-def sum_histograms(codes_type: np.dtype, fits: Sequence[FitRequest], size: int, batches):
+def sum_histograms(codes_type: np.dtype, requests: Mapping[int, FitRequest], size: int, batches):
     """One partition's residual sums (real parts) and row counts (imaginary parts) per histogram cell.
 
     A row's cell is the start of its leaf, plus the start of the feature within a leaf, plus its bin code.
-    Each growing tree sees the residuals left by all trees before it, as far as those have grown.
+    Rows of leaves that are not summed are set aside before anything else is computed for them.
 
     Multiplying the rows' 32-bit draws by a tree's own odd number shuffles them anew, so each tree samples
     different rows, and the same ones in every pass and on every retry.
     """
     _spare_imports_from_collection()
     sums = np.zeros(size, complex)
-    for block in _unpack_blocks(codes_type, batches):
-        codes = block["codes"]
-        lacking = _lacking(codes == MISSING_CODE)
-        amounts, cells = np.empty(codes.shape[1], complex), np.empty(codes.shape[1], np.intp)
-        for fit, residuals in zip(fits, block["residuals"]):
-            residuals = residuals - _leaf_sum(fit["finished"], codes, lacking)
-            in_fit = block["folds"] != fit["held_out"]
-            for growing in fit["growing"]:
-                sampled = block["draws"] * np.uint32(growing["multiplier"]) <= growing["last_draw"]
-                amounts.imag = block["weights"] * (in_fit & sampled)
-                amounts.real = residuals * amounts.imag
-                nodes = leaves_reached(growing["tree"], codes, lacking)
-                leaf_starts = growing["leaf_starts"][nodes]
-                for feature, feature_start in growing["feature_starts"].items():
-                    np.add.at(sums[feature_start:], np.add(leaf_starts, codes[feature], out=cells), amounts)
-                residuals -= _values(growing["tree"])[nodes]
+    for fit, block in _unpack_blocks(codes_type, batches):
+        if request := requests.get(fit):
+            nodes = leaves_reached(request["tree"], block["codes"], _lacking(block["codes"] == MISSING_CODE))
+            leaf_starts = request["leaf_starts"][nodes]
+            sampled = block["draws"] * np.uint32(request["multiplier"]) <= request["last_draw"]
+            rows = np.flatnonzero((leaf_starts != NOT_SUMMED) & sampled)
+            codes, leaf_starts, amounts = block["codes"].take(rows, 1), leaf_starts[rows], np.empty(len(rows), complex)
+            amounts.imag = block["weights"][rows]
+            amounts.real = amounts.imag * _less_trees(block["residuals"][rows], request["finished"], codes)
+            for feature, feature_start in request["feature_starts"].items():
+                np.add.at(sums[feature_start:], leaf_starts + codes[feature], amounts)
     yield _binary_row(sums=sums)
 
 

@@ -21,11 +21,6 @@ class BoostingSettings:
     features.
 
     Splits fall between ``max_bins`` equally filled bins of a feature.
-
-    With ``overlap``, a tree starts one level behind its predecessor instead of waiting for it to finish,
-    so a fit takes ``trees + max_depth - 1`` passes over the data and not ``trees * max_depth``. Its upper
-    splits are then chosen before the trees ahead of it have their last levels. Its leaf values always come
-    from the residuals of the finished trees.
     """
 
     trees: int = 100
@@ -37,7 +32,6 @@ class BoostingSettings:
     l2: float = 1.0
     seed: int = DEFAULT_SEED
     max_bins: int = 255
-    overlap: bool = True
 
     def __post_init__(self) -> None:
         rules = {

@@ -1,25 +1,29 @@
-"""Cross-validation."""
+"""Judging models on rows they have not seen: cross-validation, and the error after each tree."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import accumulate
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.models.boosting import fit_without_each_fold
+from roadpulse.models.ensemble import TreeModel
+from roadpulse.models.kernels import feature_columns, tree_outputs
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.operators.metrics import regression_metrics
-from roadpulse.sources.scratch import materialize, scratch_scope
+from roadpulse.sources.scratch import scratch_scope
 from roadpulse.sources.tables import small_frame
 
 
 def held_out_predictions(
     rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, k: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Every row of folds 1 to ``k`` once, with the ``prediction`` of the model that did not see its fold."""
-    rows = materialize(rows, "folds")
+    """Every stored row of folds 1 to ``k`` once, with the ``prediction`` of the model that did not see its fold."""
     models = fit_without_each_fold(rows, features, label, settings, k, keys)
     return reduce(DataFrame.union, (model.predict(rows.where(F.col("fold") == fold)) for fold, model in models.items()))
 
@@ -32,3 +36,29 @@ def cross_validate(
     scored = held_out_predictions(rows, features, label, settings, k, keys)
     metrics = regression_metrics(scored, ["fold"], label)
     return small_frame(rows.sparkSession, metrics.collect(), metrics.schema.toDDL())
+
+
+def staged_errors(model: TreeModel, rows: DataFrame, label: str) -> DataFrame:
+    """Per ``split`` and ``n_trees`` from 0 up: the ``n``, ``mae`` and ``rmse`` of the model's first so many trees.
+
+    Each tree is applied once, and only a batch's sums leave it. Rows without a label or a split are left out.
+    """
+    trees, span, start = model.plain_trees(), model.label_span, model.label_min + model.label_span * model.base_score
+
+    def sum_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for split in batch["split"].unique().to_pylist():
+                _, labels, *features = batch.filter(pc.equal(batch["split"], split)).columns
+                steps = (span * values for values in tree_outputs(trees, feature_columns(features)))
+                sums = [
+                    dict(split=split, n_trees=at, n=len(error), sizes=abs(error).sum(), squares=error @ error)
+                    for at, error in enumerate(accumulate(steps, initial=start - labels.to_numpy()))
+                ]
+                yield pa.RecordBatch.from_pylist(sums)
+
+    judged = rows.dropna(subset=["split", label]).select("split", F.col(label).cast("double"), *model.prepared_inputs())
+    sums = judged.mapInArrow(sum_errors, "split string, n_trees bigint, n bigint, sizes double, squares double")
+    n = F.sum("n")
+    return sums.groupBy("split", F.col("n_trees").cast("int").alias("n_trees")).agg(
+        n.alias("n"), (F.sum("sizes") / n).alias("mae"), F.sqrt(F.sum("squares") / n).alias("rmse")
+    )

@@ -60,6 +60,28 @@ def kfold_shuffled(
     return _as_folds(_shuffled_blocks(rows, keys, "fold", seed, lambda n: _fold_ends(n, k)))
 
 
+def stored_folds(rows: DataFrame, k: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Shuffled folds, sized as in :func:`kfold_contiguous`, for wide rows that will be read many times.
+
+    The rows are written once and never shuffled. Only their draws are ranked, to find the last draw of each fold,
+    and ``fold`` is then a comparison with those. Identical rows draw alike, but a fold may end among them.
+    """
+    draws = {name: shuffle_key(rows.columns, f"fold{name}", seed) for name in ("_draw", "_redraw")}
+    stored = materialize(rows.withColumns(draws | {"_serial": F.monotonically_increasing_id()}), "folds")
+    order = [*draws, "_serial"]
+    blocks = _cut_into_blocks(stored.select(order), order, lambda n: _fold_ends(n, k))
+    last_draws = [last for _, last in blocks.groupBy("_block").agg(F.max(F.array(*order))).collect()]
+    ends_passed = ((F.array(*order) > F.lit(last).cast("array<bigint>")).cast("int") for last in last_draws)
+    return stored.select(*rows.columns, sum(ends_passed, F.lit(1)).alias("fold"))
+
+
+def block_of(position: Column, length: Column, blocks: int) -> Column:
+    """The block, from 0, of a ``position`` from 1 among ``length`` rows; the first length mod blocks are longer."""
+    size, longer, before = F.floor(length / blocks), length % blocks, position - 1
+    is_in_longer = before < longer * (size + 1)
+    return F.floor(F.when(is_in_longer, before / (size + 1)).otherwise((before - longer) / size)).cast("int")
+
+
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Number the copies of each distinct row from 0, without ever gathering them.
 

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.grading import mae_grade
 from roadpulse.models.boosting import fit_boosted
-from roadpulse.models.ensemble import LEAF, TreeModel
+from roadpulse.models.ensemble import LEAF, ModelInput, TreeModel
 from roadpulse.models.exact import fit_exact
 from roadpulse.models.importance import importance_by_gain, importance_by_splits
 from roadpulse.models.settings import BoostingSettings
 from roadpulse.models.store import load_model, save_model
-from roadpulse.models.validation import cross_validate
+from roadpulse.models.validation import cross_validate, staged_errors
 from roadpulse.operators.metrics import METRICS, cv_summary, fold_scores, regression_metrics
-from roadpulse.operators.splits import TRAIN, kfold_shuffled, stable_split
+from roadpulse.operators.splits import TEST, TRAIN, stable_split, stored_folds
 from roadpulse.plans.density import LABEL
 from roadpulse.plans.features import (
     BASE,
@@ -39,6 +39,11 @@ from roadpulse.sources.tables import read_readings, read_table, small_frame
 
 FOLDS = 5
 
+_CURVE_SCHEMA = (
+    "n_trees int, train_n bigint, test_n bigint, train_mae double, test_mae double, train_rmse double, "
+    "test_rmse double, is_best boolean"
+)
+
 
 @dataclass(frozen=True)
 class Preset:
@@ -51,10 +56,14 @@ class Preset:
         """Fit on the rows whose ``split`` is train."""
         return fit_boosted(rows.where(F.col("split") == TRAIN), self.features, LABEL, self.settings, keys).model
 
+    def unfitted(self) -> TreeModel:
+        """A model without trees, which gives a result without rows its columns."""
+        return TreeModel(tuple(map(ModelInput, self.features)), (), 0.0)
+
     def cross_validate(self, rows: DataFrame, keys: Sequence[str] = READING_KEYS) -> DataFrame:
         """Metrics for each of five shuffled folds of the rows whose ``split`` is train."""
         training = rows.where(F.col("split") == TRAIN).select(*keys, *self.features, LABEL)
-        folded = kfold_shuffled(training, FOLDS, seed=self.settings.seed)
+        folded = stored_folds(training, FOLDS, self.settings.seed)
         return cross_validate(folded, self.features, LABEL, self.settings, FOLDS, keys)
 
 
@@ -115,9 +124,10 @@ def scores_by_fold(fold_metrics: DataFrame) -> DataFrame:
     return scores.join(cv_summary(fold_metrics).drop("folds"), "metric")
 
 
-def _train_and_evaluate(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
-    output_dir = output_dir or scratch_path(rows.sparkSession, f"{name}-model")
-    predictions, _ = evaluate(PRESETS[name].fit(rows), rows, output_dir)
+def train_and_predict(preset: Preset, rows: DataFrame, output_dir: str | None) -> DataFrame:
+    """Fit, :func:`evaluate` and return the predictions. With no row to predict, both written tables are empty."""
+    model = preset.unfitted() if rows.isEmpty() else preset.fit(rows)
+    predictions, _ = evaluate(model, rows, output_dir or scratch_path(rows.sparkSession, "model"))
     return predictions
 
 
@@ -129,19 +139,19 @@ def _full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_first_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the small, subsampled model on the base features; write its predictions and errors."""
     labelled = base_features(read_table(spark, data_dir, "readings")).dropna(subset=LABEL)
-    return _train_and_evaluate("first", stable_split(labelled, READING_KEYS, BASE_TEST_SHARE), output_dir)
+    return train_and_predict(PRESETS["first"], stable_split(labelled, READING_KEYS, BASE_TEST_SHARE), output_dir)
 
 
 @scratch_scope()
 def train_plain_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the plain model on the serving features; write its predictions and errors."""
-    return _train_and_evaluate("plain", _full_rows(spark, data_dir), output_dir)
+    return train_and_predict(PRESETS["plain"], _full_rows(spark, data_dir), output_dir)
 
 
 @scratch_scope()
 def train_regularized_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train with leaf penalties and sampling on the serving features; write the predictions and errors."""
-    return _train_and_evaluate("regularized", _full_rows(spark, data_dir), output_dir)
+    return train_and_predict(PRESETS["regularized"], _full_rows(spark, data_dir), output_dir)
 
 
 @scratch_scope()
@@ -182,6 +192,25 @@ def cross_validate_final(spark: SparkSession, data_dir: str, output_dir: str | N
     return scores_by_fold(fold_metrics).drop("report")
 
 
+@scratch_scope()
+def holdout_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final model's training and test error after each tree, to choose the number of trees on held-out rows.
+
+    ``is_best`` marks the fewest trees with the least test RMSE. Without training rows there is no curve.
+    """
+    rows = final_features(_full_rows(spark, data_dir), READING_KEYS)
+    can_fit = not rows.where(F.col("split") == TRAIN).dropna(subset=LABEL).isEmpty()
+    stages = staged_errors(PRESETS["final"].fit(rows), rows, LABEL).collect() if can_fit else []
+    train, test = ({stage.n_trees: stage for stage in stages if stage.split == side} for side in (TRAIN, TEST))
+    best = min(sorted(test), key=lambda trees: test[trees].rmse, default=None)
+    untested = {"n": 0, "mae": None, "rmse": None}
+    curve = [
+        (trees, *(side[name] for name in untested for side in (train[trees], test.get(trees, untested))), trees == best)
+        for trees in sorted(train)
+    ]
+    return small_frame(spark, curve, _CURVE_SCHEMA)
+
+
 @scratch_scope()
 def exact_boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training error after each boosting round of exact greedy trees, to choose how many to grow."""

@@ -5,10 +5,10 @@ import math
 import pandas as pd
 import pytest
 
-from roadpulse.operators.splits import exact_split, kfold_contiguous, kfold_shuffled, number_copies
+from roadpulse.operators.splits import exact_split, kfold_contiguous, kfold_shuffled, number_copies, stored_folds
 from roadpulse.plans import splitting
 from roadpulse.sources.tables import read_table
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, plan_of, scratch_tables, tuples
 
 
 @pytest.mark.parametrize("n", [0, 3, 12, 203])
@@ -66,3 +66,13 @@ def test_shuffled_folds_of_the_readings(spark, larger_sample_dir):
     sides = splitting.train_test_split_exact(spark, larger_sample_dir).where("split_20 = 'test'").toPandas()
     for group in (*large_groups(rows), rows[rows["reading_id"].isin(sides["reading_id"])]):
         assert group["fold"].value_counts(normalize=True).tolist() == pytest.approx([0.2] * 5, abs=0.08)
+
+
+@pytest.mark.parametrize("n", [0, 3, 203])
+def test_stored_folds_are_exact_repeatable_and_written_once(stressed, n):
+    rows, before = stressed.range(n).selectExpr("if(id % 3 = 0, 0, id) AS x"), len(scratch_tables(stressed))
+    folded = stored_folds(rows)
+    assert len(scratch_tables(stressed)) == before + 1 and "Exchange" not in plan_of(folded)
+    sizes = [(fold + 1, n // 5 + (fold < n % 5)) for fold in range(min(n, 5))]
+    assert tuples(folded.groupBy("fold").count(), "fold") == sizes
+    assert_same_rows(folded, stored_folds(rows.repartition(3)))

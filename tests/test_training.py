@@ -60,6 +60,16 @@ def test_the_final_model_is_saved_with_its_preparation(spark, sample_dir, tmp_pa
     assert lag.lo < lag.median < lag.hi and lag.hi > 1
 
 
+def test_the_error_curve_falls_from_the_spread_of_the_labels(spark, sample_dir):
+    curve = training.holdout_error_curve(spark, sample_dir).orderBy("n_trees").toPandas()
+    train = run_sql(f"FROM ({features_sql.FEATURE_TABLE_FINAL}) WHERE split = 'train'", sample_dir)
+    labels = train["density"].to_numpy()
+    assert curve["n_trees"].tolist() == list(range(101)) and set(curve["train_n"]) == {len(labels)}
+    assert curve["train_rmse"][0] == pytest.approx(labels.std()) and curve["train_rmse"].is_monotonic_decreasing
+    assert curve["test_rmse"][100] <= 0.6 * curve["test_rmse"][0]
+    assert curve.index[curve["is_best"]].tolist() == [curve["test_rmse"].idxmin()]
+
+
 def test_screening_puts_the_count_above_the_noise(spark, sample_dir):
     ranked = training.screen_features_by_splits(spark, sample_dir).orderBy("rank").toPandas().set_index("feature")
     assert set(ranked.index) == set(FULL)
@@ -156,7 +166,7 @@ def test_a_study_resumes_without_redoing_finished_stages(spark, sample_dir, tmp_
     comparison = study.study_from_csv(spark, csv_dir, str(tmp_path)).toPandas().set_index(["preset", "split"])
     redone = {str(write.parent) for write in writes() - before}
     assert redone == {"diagnostics/collinearity", "importance/by_gain", "comparison"}
-    assert len(writes()) == 30 and all(re.fullmatch("0+1-full", write.name) for write in writes())
+    assert len(writes()) == 30 and all(re.fullmatch("0+1", write.name) for write in writes())
 
     loaded = run_sql(ingest_sql.INGEST_READING_FILES, sample_dir).to_pandas().query("status == 'ok'")
     labelled = (loaded["vehicles"].notna() & (loaded.groupby("junction")["vehicles"].transform("max").abs() > 0)).sum()
