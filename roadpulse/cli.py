@@ -22,8 +22,10 @@ from roadpulse.plans import (
     requests,
     routes,
     scoring,
+    selection,
     splitting,
     study,
+    timeline,
     training,
 )
 from roadpulse.session import build_session
@@ -45,11 +47,11 @@ STREAMS = {
     "error_metrics": score_streams.start_error_metrics,
 }
 
-_DATA_MODULES = (ingest, maintenance, density, history, features, diagnostics)
-_MODEL_MODULES = (splitting, training, forecast, study, evaluation, requests, routes, scoring)
+_DATA_MODULES = (ingest, maintenance, density, history, timeline, features, diagnostics)
+_MODEL_MODULES = (splitting, training, selection, forecast, study, evaluation, requests, routes, scoring)
 _STREAM_MODULES = (file_streams, reading_streams, request_streams, score_streams)
 _INPUTS = (["spark", "data_dir"], ["spark", "csv_dir"])
-_OPTION_TYPES = {"fallback_delay": float, "clock": time.fromisoformat}
+_OPTION_TYPES = {"fallback_delay": float, "clock": time.fromisoformat, "horizon": int}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

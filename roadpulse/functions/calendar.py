@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
+SECONDS_PER_HOUR = 3_600
 SATURDAY = 5
 
 # The hours at which time slots 1 to 7 begin.
@@ -47,6 +48,11 @@ def hour_start(time: Column) -> Column:
     return F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))
 
 
+def hours(count: Column) -> Column:
+    """A span of so many wall-clock hours."""
+    return F.make_dt_interval(hours=count.cast("int"))
+
+
 def whole_seconds(span: Column) -> Column:
     """The whole seconds in a difference of two times."""
     return span.cast("bigint")

@@ -39,6 +39,10 @@ def save_model(spark: SparkSession, model: TreeModel, path: str) -> None:
     OutputTable(spark, path).replace(small_frame(spark, [row], _PUBLISHED_SCHEMA))
 
 
+def is_published(spark: SparkSession, path: str) -> bool:
+    return OutputTable(spark, path).exists()
+
+
 def load_model(spark: SparkSession, path: str) -> TreeModel:
     """The model last published at ``path``."""
     table = OutputTable(spark, path, StructType.fromDDL(_PUBLISHED_SCHEMA))

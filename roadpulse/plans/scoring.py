@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import hour_start
 from roadpulse.functions.grading import BANDS, density_band
+from roadpulse.models.attribution import shapley_values
 from roadpulse.models.ensemble import TreeModel
 from roadpulse.models.importance import catalog_importance
 from roadpulse.models.store import models_from_catalog
@@ -23,10 +24,11 @@ from roadpulse.plans.history import HISTORY, recorded_history
 from roadpulse.plans.requests import DEFAULT_CLOCK, SERVING_MODEL, model_features, read_catalog, stored_model, validate
 from roadpulse.plans.routes import FALLBACK_DELAY, with_delay
 from roadpulse.sources.outputs import write_output
-from roadpulse.sources.scratch import materialize, scratch_path
+from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import read_readings, read_table, small_frame
 
 ALL_BANDS = "All"
+NEGLIGIBLE_CONTRIBUTION = 1e-9
 
 
 def predict_requests(validated: DataFrame, model: TreeModel, clock: time | None = DEFAULT_CLOCK) -> DataFrame:
@@ -43,6 +45,28 @@ def answers(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return scored.select("request_id", "is_valid", *withheld)
 
 
+def explain_requests(requests: DataFrame, model: TreeModel) -> DataFrame:
+    """One row per request and ``feature``, with its ``value`` and its exact Shapley ``contribution``.
+
+    A request's contributions add up to its ``density`` less ``base_density``, the answer to a form for the first
+    junction that is sent at noon with nothing filled in. No shuffle is needed.
+    """
+    blank = small_frame(requests.sparkSession, [("J1",)], "junction_code string")
+    blank = blank.unionByName(requests.limit(0), allowMissingColumns=True)
+    untouched = predict_requests(blank, model).first().asDict()
+    inputs = {
+        "feature": F.lit(model.feature_names),
+        "value": F.array(*(F.col(name).cast("double") for name in model.feature_names)),
+        "contribution": shapley_values(model, untouched),
+    }
+    explained = predict_requests(requests, model).withColumns(inputs)
+    explained = explained.select(
+        "request_id", F.inline(F.arrays_zip(*inputs)), F.lit(untouched[LABEL]).alias("base_density"), LABEL
+    )
+    is_negligible = F.abs("contribution") < NEGLIGIBLE_CONTRIBUTION
+    return explained.withColumn("contribution", F.when(is_negligible, 0.0).otherwise(F.col("contribution")))
+
+
 def predict_history(readings: DataFrame, models: Mapping[str, TreeModel]) -> DataFrame:
     """One row per reading and model, with the ``observed`` and the ``predicted`` density.
 
@@ -67,7 +91,7 @@ def served_with_observed(served: DataFrame, readings: DataFrame) -> DataFrame:
     served = served.withColumn("hour_start", hour_start(F.col("request_ts"))).dropna(subset=hour)
     served = materialize(served, "served")
     timed = readings.withColumn("hour_start", hour_start(F.col("date_time")))
-    asked_about = lookup(timed, served.select(hour).distinct(), hour, "left_semi")
+    asked_about = lookup(timed, materialize(served.select(hour).distinct(), "hours"), hour, "left_semi")
     hourly = materialize(asked_about.groupBy(hour).agg(F.avg("vehicles").alias("vehicles")), "hourly-counts")
     matched = lookup(lookup(served, hourly, hour, "inner"), materialize(peaks(readings), "peaks"), ["junction"])
     return matched.select(*served.columns, density_ratio().alias("label")).dropna(subset="label")
@@ -77,6 +101,7 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "junction_locations"))
 
 
+@scratch_scope()
 def score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -92,11 +117,12 @@ def score_requests(
     is the one published at ``model_dir``, or else the catalog's ``model_name``.
     """
     output_dir = output_dir or scratch_path(spark, "scored")
-    validated = _validated(spark, data_dir)
-    predicted = predict_requests(validated, stored_model(spark, data_dir, model_name, model_dir), clock)
+    validated, model = _validated(spark, data_dir), stored_model(spark, data_dir, model_name, model_dir)
+    predicted = predict_requests(validated.where("is_valid"), model, clock)
     delayed = with_delay(predicted, read_table(spark, data_dir, "route_responses")).fillna(fallback_delay, "delay")
-    write_output(validated.where("NOT is_valid"), output_dir, "refused")
-    return write_output(answers(delayed, ["lat", "lon", "delay", LABEL, "band"]), output_dir, "scored")
+    refused = write_output(validated.where("NOT is_valid"), output_dir, "refused").select("request_id", "is_valid")
+    answered = delayed.select(*refused.columns, "lat", "lon", "delay", LABEL, "band")
+    return write_output(answered.unionByName(refused, allowMissingColumns=True), output_dir, "scored")
 
 
 def score_requests_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +149,14 @@ def score_requests_from_history(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def explain_request_scores(
+    spark: SparkSession, data_dir: str, model_name: str = SERVING_MODEL, model_dir: str | None = None
+) -> DataFrame:
+    """For each valid request and input, how far it moved the density from the answer to the untouched form."""
+    model = stored_model(spark, data_dir, model_name, model_dir)
+    return explain_requests(_validated(spark, data_dir).where("is_valid"), model)
+
+
 def served_prediction_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the densities served, against those observed in the same hour: overall and by band."""
     served = predict_requests(_validated(spark, data_dir).where("is_valid"), stored_model(spark, data_dir))

@@ -8,7 +8,9 @@ import pytest
 
 from tests.support import assert_same_rows, run_sql
 
-BATCH_MODULES = "density history splitting features diagnostics ingest maintenance requests routes evaluation scoring"
+BATCH_MODULES = (
+    "density history timeline splitting features diagnostics ingest maintenance requests routes evaluation scoring"
+)
 STREAM_MODULES = "files readings requests scores"
 MODULE_PAIRS = [
     *((f"roadpulse.plans.{name}", f"roadpulse.plans.{name}_sql") for name in BATCH_MODULES.split()),
