@@ -1,3 +1,3 @@
 """Traffic-density analytics on Spark: from delivered vehicle counts to scored requests."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
