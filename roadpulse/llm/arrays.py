@@ -7,11 +7,12 @@ A batch of sequences is held flat: all values in one array, and ``offsets`` such
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 SLICE_BYTES = 1 << 21
 
@@ -23,6 +24,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         firsts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
+        # Arrow keeps freed memory for reuse, which would add up over an executor's idle workers.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -84,6 +87,13 @@ def non_empty(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings.filter(~empty), offsets_without(offsets, np.flatnonzero(empty))
 
 
+def hash_strings(strings: pa.Array, step: int = 1 << 16) -> np.ndarray:
+    """A 64-bit hash of each string. Only ``step`` of them are Python objects at any time."""
+    raw = strings.cast(pa.large_binary())
+    parts = (raw.slice(start, step).to_numpy(zero_copy_only=False) for start in range(0, len(raw), step))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(parts)), np.uint64, len(raw))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values: the SplitMix64 finaliser, with its published constants."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from roadpulse.llm.arrays import offsets_of, offsets_without, owners, ranges, scramble, split_words
+from roadpulse.llm.arrays import hash_strings, offsets_of, offsets_without, owners, ranges, scramble, split_words
 
 PARITY_WORDS = 32
 
@@ -20,8 +20,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A to Z are lower-cased. A text of fewer words is one shingle, and a text without words has none.
     """
     words, bounds = split_words(pc.ascii_lower(texts))
-    coded = words.cast(pa.large_binary()).dictionary_encode()
-    vocabulary = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    coded = words.dictionary_encode()
+    vocabulary = hash_strings(coded.dictionary)
     # Zeros follow each text, so no shingle reaches into the next.
     padded = np.insert(vocabulary[coded.indices.to_numpy()], np.repeat(bounds[1:], width), 0)
     hashes = padded[:-width]

@@ -11,16 +11,18 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import as_lists, matrix_rows, text_slices
+from roadpulse.llm.arrays import as_lists, hash_strings, matrix_rows, text_slices
 from roadpulse.llm.rows import KEY, KEY_TYPE, keyed_texts, text_or_empty
 from roadpulse.sources.scratch import materialize
 
-_HELD_COUNTS = 1 << 21
+# A unit may take several eight-byte values per byte of text, so slices are small.
+_SLICE_BYTES = 1 << 19
+_HELD_COUNTS = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ def count_units(docs: DataFrame, units: Units, train: Column) -> DataFrame:
     """Each ``unit`` with how often it is ``seen`` in all rows, and ``trained`` in those where ``train`` is true."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             values, offsets = units.split(batch["text"])
             coded = values.dictionary_encode()
             trains = np.repeat(batch["train"].to_numpy(zero_copy_only=False), np.diff(offsets))
@@ -63,7 +65,7 @@ def sum_by_document(
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-sums")
     common.destroy()
 
-    occurrences = partial.select("row", F.explode("rare").alias("unit")).join(table.where(~is_common), "unit")
+    occurrences = partial.select("row", F.explode("rare").alias("unit")).join(table, "unit")
     rest = occurrences.groupBy("row").agg(*(F.sum(name).alias(name) for name in values))
     totals = ((F.col("sums")[at] + F.zeroifnull(name)).alias(name) for at, name in enumerate(values))
     return partial.join(rest, "row", "left").select(KEY, "n_units", *totals)
@@ -73,9 +75,11 @@ def _combine(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Add up a task's counts before they leave Python, letting go of them whenever too many are distinct."""
 
     def merged(parts: list[pa.Table]) -> pa.Table:
-        grouped = pa.concat_tables(parts).group_by("unit", use_threads=False)
-        sums = grouped.aggregate([("seen", "sum"), ("trained", "sum")])
-        return pa.table({"unit": sums["unit"], "seen": sums["seen_sum"], "trained": sums["trained_sum"]})
+        table = pa.concat_tables(parts)
+        coded = table["unit"].combine_chunks().dictionary_encode()
+        sums = {name: np.bincount(coded.indices, table[name]).astype(np.int64) for name in ("seen", "trained")}
+        pa.default_memory_pool().release_unused()
+        return pa.table({"unit": coded.dictionary, **sums})
 
     held: list[pa.Table] = []
     for table in tables:
@@ -98,14 +102,31 @@ def _commonest(table: DataFrame, limit: int) -> Column:
     return F.lit(True)
 
 
+def _finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
+    """A function that gives the positions of units in ``known``, or -1, from an index of 16 bytes a unit."""
+
+    def fingerprints(units: pa.Array) -> np.ndarray:
+        return units.to_numpy() if pa.types.is_integer(units.type) else hash_strings(units)
+
+    ordered, positions = np.unique(fingerprints(known), return_index=True)
+
+    def position_of(units: pa.Array) -> np.ndarray:
+        if not len(known):
+            return np.full(len(units), -1)
+        nearest = positions[np.searchsorted(ordered[:-1], fingerprints(units))]
+        return np.where(pc.equal(known.take(nearest), units), nearest, -1)
+
+    return position_of
+
+
 def _sum_common(batches: Iterable[pa.RecordBatch], units: Units, common: pa.Table) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(common["unit"].to_numpy())
+    position_of = _finder(common["unit"].combine_chunks())
     # A unit that is not found has position -1, where these hold a zero.
     columns = [np.append(column.to_numpy(), 0.0) for column in common.columns[1:]]
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _SLICE_BYTES):
         values, offsets = units.split(batch["text"])
         coded = values.dictionary_encode()
-        codes, found = coded.indices.to_numpy(), index.get_indexer(coded.dictionary.to_numpy(zero_copy_only=False))
+        codes, found = coded.indices.to_numpy(), position_of(coded.dictionary)
         sums = np.column_stack([np.add.reduceat(column[found][codes], offsets[:-1]) for column in columns])
         rare = np.flatnonzero((found < 0)[codes])
         yield pa.record_batch(
