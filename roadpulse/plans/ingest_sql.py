@@ -77,7 +77,7 @@ INFER_FILE_SCHEMAS = f"""
 WITH cells AS (
     SELECT file_name, line_no, (generate_subscripts(header, 1) - 1)::INT AS position,
            unnest(header) AS column_name, unnest(fields) AS field
-    FROM ({_SPLIT_LINES}) WHERE len(fields) = len(header) AND (line_no = 1 OR line <> '')
+    FROM ({_SPLIT_LINES}) WHERE line_no = 1 OR (len(fields) = len(header) AND line <> '')
 ),
 counted AS (
     SELECT file_name, position, column_name, count(text) AS non_missing, count(*) - 1 - count(text) AS missing,
