@@ -57,7 +57,8 @@ class TrainingBlocks:
             .agg(weight.alias("weight"), (F.sum(F.col("weight") * F.col("label")) / weight).alias("label"))
         )
         pack = partial(kernels.pack_blocks, fits)
-        self._store(merged.repartition(self._tasks).mapInArrow(pack, kernels.BLOCK_SCHEMA))
+        # Dealt by their bins, not in turn: sums may differ in the last bit on a retry, which would change the deal.
+        self._store(merged.repartition(self._tasks, "codes", "draw").mapInArrow(pack, kernels.BLOCK_SCHEMA))
 
     @property
     def trees_per_rewrite(self) -> int:

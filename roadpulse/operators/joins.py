@@ -23,7 +23,8 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    if size_in_bytes(table) <= BROADCAST_BYTES.of(facts.sparkSession):
+    limit = BROADCAST_BYTES.of(facts.sparkSession)
+    if _stored_bytes(table) <= limit and size_in_bytes(table) <= limit:
         return facts.join(F.broadcast(table), list(on), how)
     return _salted_join(facts, table, list(on), how)
 
@@ -34,6 +35,12 @@ def size_in_bytes(table: DataFrame) -> int:
     return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
+def _stored_bytes(table: DataFrame) -> int:
+    """The size of the table's files if it is a plain scan, which can rule out a broadcast unread; else 0."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) if plan.nodeName() == "LogicalRelation" else 0
+
+
 def _field_bytes(field: StructField) -> Column:
     if isinstance(field.dataType, (StringType, BinaryType)):
         return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
