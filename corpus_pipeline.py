@@ -7,6 +7,8 @@ then repeats rows on purpose. Null ids and sources pass through, and no document
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.llm.exact_dedup import build_digest_index, drop_exact_duplicates
@@ -15,6 +17,7 @@ from roadpulse.llm.near_dedup import drop_near_duplicates
 from roadpulse.llm.quality_rules import drop_poor_documents
 from roadpulse.llm.queries import SOURCE_WEIGHTS, load_tokenizer, older_half, read_documents, read_quality_labels
 from roadpulse.llm.tokenizing import encode_texts
+from roadpulse.session import build_session
 from roadpulse.sources.scratch import materialized
 
 
@@ -61,3 +64,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in earlier:
         docs = materialized(stage)(spark, docs, sf_dir)
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the token ids")
+    parser.add_argument("--master", help="a Spark master such as local[8]; leave it out under spark-submit")
+    arguments = parser.parse_args()
+    run(build_session(arguments.master), arguments.data_dir).write.parquet(arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()
