@@ -6,16 +6,32 @@ A batch of sequences is held flat: all values in one array, and ``offsets`` such
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 21
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_LONG_STRING = 64
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
+
+
+def map_texts(rows: DataFrame, step: Callable[[Iterable], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts.
+
+    A batch is buffered several times outside the heap on its way to Python, and Spark's are sized for short rows.
+    So a session that sets no limit on their bytes is given one, which must last as the result is lazy.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+    return rows.mapInArrow(step, schema)
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``slice_bytes`` of ``text``, which bounds memory. No text is cut."""
@@ -24,8 +40,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         firsts = np.flatnonzero(np.diff(starts // slice_bytes, prepend=-1))
         for first, end in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(first, end - first)
-        # Arrow keeps freed memory for reuse, which would add up over an executor's idle workers.
-        pa.default_memory_pool().release_unused()
+    # Arrow keeps freed memory for reuse, which would add up over an executor's idle workers.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -87,11 +103,20 @@ def non_empty(lists: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings.filter(~empty), offsets_without(offsets, np.flatnonzero(empty))
 
 
-def hash_strings(strings: pa.Array, step: int = 1 << 16) -> np.ndarray:
-    """A 64-bit hash of each string. Only ``step`` of them are Python objects at any time."""
-    raw = strings.cast(pa.large_binary())
-    parts = (raw.slice(start, step).to_numpy(zero_copy_only=False) for start in range(0, len(raw), step))
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(parts)), np.uint64, len(raw))
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string. All are mixed eight bytes at a time together, but for the few long ones."""
+    data, offsets = flat_bytes(strings)
+    words = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    hashes = scramble(scramble(lengths.astype(np.uint64) + 1) ^ words[starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+    longer = np.arange(len(strings))
+    for done in range(8, _LONG_STRING, 8):
+        longer = longer[lengths[longer] > done]
+        next_bytes = words[starts[longer] + done] & _FIRST_BYTES[np.minimum(lengths[longer] - done, 8)]
+        hashes[longer] = scramble(hashes[longer] ^ next_bytes)
+    for at in longer[lengths[longer] > _LONG_STRING]:
+        hashes[at] = xxhash.xxh3_64_intdigest(data[offsets[at] : offsets[at + 1]])
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import as_lists, flat_bytes, split_words
 from roadpulse.llm.rows import KEY, key_id
-from roadpulse.llm.unit_sums import Units, count_units, sum_by_document
+from roadpulse.llm.unit_sums import count_units, sum_by_document
 from roadpulse.session import shuffle_partitions
 from roadpulse.sources.scratch import materialize, materialized
 
@@ -50,7 +50,7 @@ def context_tree_scores(
     """
     if not 1 <= depth <= MAX_DEPTH:
         raise ValueError(f"The depth must be 1 to {MAX_DEPTH} bytes")
-    units = Units(partial(_grams, depth=depth), "bigint")
+    units = partial(_grams, depth=depth)
     lengths = _code_lengths(count_units(docs, units, train), depth)
     return sum_by_document(docs, units, lengths, ["bits"], broadcast_units).select(
         key_id(),
@@ -61,7 +61,7 @@ def context_tree_scores(
     )
 
 
-def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
+def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     words, bounds = split_words(pc.ascii_lower(texts))
     data, offsets = flat_bytes(pc.binary_join(as_lists(words, bounds), pa.scalar(" ", words.type)))
     # Boundaries go before and after every text, and eight more make the last unaligned read safe.
@@ -70,7 +70,7 @@ def _grams(texts: pa.Array, depth: int) -> tuple[pa.Array, np.ndarray]:
     contexts = np.ndarray(positions, "<i8", padded, strides=1) & (256**depth - 1)
     grams = contexts << 8 | padded[depth : depth + positions]
     ends = offsets[1:] + depth * np.arange(len(texts))
-    return pa.array(np.delete(grams, (ends[:, None] + np.arange(1, depth)).ravel())), offsets + np.arange(len(offsets))
+    return np.delete(grams, (ends[:, None] + np.arange(1, depth)).ravel()), offsets + np.arange(len(offsets))
 
 
 def _code_lengths(counts: DataFrame, depth: int) -> DataFrame:

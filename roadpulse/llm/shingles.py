@@ -20,10 +20,8 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     A to Z are lower-cased. A text of fewer words is one shingle, and a text without words has none.
     """
     words, bounds = split_words(pc.ascii_lower(texts))
-    coded = words.dictionary_encode()
-    vocabulary = hash_strings(coded.dictionary)
     # Zeros follow each text, so no shingle reaches into the next.
-    padded = np.insert(vocabulary[coded.indices.to_numpy()], np.repeat(bounds[1:], width), 0)
+    padded = np.insert(hash_strings(words), np.repeat(bounds[1:], width), 0)
     hashes = padded[:-width]
     for later in range(1, width):
         hashes = scramble(hashes) + padded[later : later - width]

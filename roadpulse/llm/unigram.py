@@ -8,27 +8,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import split_words
+from roadpulse.llm.arrays import hash_strings, split_words
 from roadpulse.llm.rows import KEY
-from roadpulse.llm.unit_sums import Units, count_units, sum_by_document
+from roadpulse.llm.unit_sums import count_units, sum_by_document
 from roadpulse.sources.scratch import materialized
 
 
 @materialized
-def unigram_scores(docs: DataFrame, train: Column, smoothing: float = 0.1, broadcast_units: int = 1 << 19) -> DataFrame:
+def unigram_scores(docs: DataFrame, train: Column, smoothing: float = 0.1, broadcast_units: int = 1 << 20) -> DataFrame:
     """Per row: ``row_key``, ``n_tokens``, ``n_known``, ``train_tokens`` and the log10 probability ``base_score``.
 
     Tokens are the words with A to Z lower-cased, and one end; a null or empty text is the end alone. With N tokens
     of V kinds in the rows where ``train`` is true, one seen c times has probability (c + s) / (N + s * (V + 1)).
     """
-    units = Units(_tokens, "string")
-    counts = count_units(docs, units, train)
+    counts = count_units(docs, _tokens, train)
     tokens, kinds = counts.agg(F.zeroifnull(F.sum("trained")), F.count_if(F.col("trained") > 0)).first()
     values = {
         "base_score": F.log10((F.col("trained") + smoothing) / (tokens + smoothing * (kinds + 1))),
         "n_known": (F.col("trained") > 0).cast("double"),
     }
-    return sum_by_document(docs, units, counts.withColumns(values), list(values), broadcast_units).select(
+    return sum_by_document(docs, _tokens, counts.withColumns(values), list(values), broadcast_units).select(
         KEY,
         F.col("n_units").alias("n_tokens"),
         F.col("n_known").cast("bigint"),
@@ -37,8 +36,7 @@ def unigram_scores(docs: DataFrame, train: Column, smoothing: float = 0.1, broad
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The end is written as the empty string, which no word can be."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Words are known by their 64-bit hashes, and the end by zero."""
     words, offsets = split_words(pc.ascii_lower(texts))
-    order = np.insert(np.arange(len(words)), offsets[1:], len(words))
-    return pa.concat_arrays([words, pa.array([""], words.type)]).take(order), offsets + np.arange(len(offsets))
+    return np.insert(hash_strings(words).view(np.int64), offsets[1:], 0), offsets + np.arange(len(offsets))

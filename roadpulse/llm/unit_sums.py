@@ -8,46 +8,31 @@ units is broadcast and added up in place, and only the rare rest is joined. Both
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import as_lists, hash_strings, matrix_rows, text_slices
+from roadpulse.llm.arrays import as_lists, map_texts, matrix_rows, text_slices
 from roadpulse.llm.rows import KEY, KEY_TYPE, keyed_texts, text_or_empty
 from roadpulse.sources.scratch import materialize
 
-# A unit may take several eight-byte values per byte of text, so slices are small.
-_SLICE_BYTES = 1 << 19
-_HELD_COUNTS = 1 << 20
+# Gives the units of a batch of texts, as flat 64-bit numbers, and their offsets. Every text has at least one.
+Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-
-@dataclass(frozen=True)
-class Units:
-    """``split`` gives the flat units, of ``sql_type``, and offsets of a batch of texts: at least one for each."""
-
-    split: Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
-    sql_type: str
+# A text may take several eight-byte values per byte, so slices are small.
+_SLICE_BYTES = 1 << 17
+_UNITS_PER_SORT = 1 << 22
+_BATCH_ROWS = 1 << 16
 
 
 def count_units(docs: DataFrame, units: Units, train: Column) -> DataFrame:
     """Each ``unit`` with how often it is ``seen`` in all rows, and ``trained`` in those where ``train`` is true."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-        for batch in text_slices(batches, _SLICE_BYTES):
-            values, offsets = units.split(batch["text"])
-            coded = values.dictionary_encode()
-            trains = np.repeat(batch["train"].to_numpy(zero_copy_only=False), np.diff(offsets))
-            counts = np.bincount(2 * coded.indices.to_numpy() + trains, minlength=2 * len(coded.dictionary))
-            yield pa.table({"unit": coded.dictionary, "seen": counts[::2] + counts[1::2], "trained": counts[1::2]})
-
     texts = docs.select(text_or_empty(), train.eqNullSafe(True).alias("train"))
-    schema = f"unit {units.sql_type}, seen bigint, trained bigint"
-    counts = texts.mapInArrow(lambda batches: _combine(count(batches)), schema).groupBy("unit")
-    return materialize(counts.agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained")), "unit-counts")
+    counts = map_texts(texts, lambda batches: _count(batches, units), "unit bigint, seen bigint, trained bigint")
+    totals = (F.sum(name).alias(name) for name in ("seen", "trained"))
+    return materialize(counts.groupBy("unit").agg(*totals), "unit-counts")
 
 
 def sum_by_document(
@@ -56,40 +41,42 @@ def sum_by_document(
     """Per row: ``row_key``, ``n_units`` and the sum of each of the double columns ``values`` over its units.
 
     ``table`` has a row for every ``unit`` of ``docs``, with its ``seen`` count. At most ``broadcast_units`` of
-    them, none longer than 64 bytes, are broadcast.
+    them are broadcast.
     """
-    is_common = _commonest(table, broadcast_units) & (F.octet_length(F.col("unit").cast("string")) <= 64)
-    common = docs.sparkSession.sparkContext.broadcast(table.where(is_common).select("unit", *values).toArrow())
-    schema = f"{KEY} {KEY_TYPE}, n_units bigint, sums array<double>, rare array<{units.sql_type}>"
-    partial = keyed_texts(docs).mapInArrow(lambda batches: _sum_common(batches, units, common.value), schema)
+    is_common = _commonest(table, broadcast_units)
+    index = _hash_table(table.where(is_common).select("unit", "seen", *values).toArrow())
+    common = docs.sparkSession.sparkContext.broadcast(index)
+    schema = f"{KEY} {KEY_TYPE}, n_units bigint, sums array<double>, rare array<bigint>"
+    partial = map_texts(keyed_texts(docs), lambda batches: _sum_common(batches, units, *common.value), schema)
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()), "partial-sums")
     common.destroy()
 
-    occurrences = partial.select("row", F.explode("rare").alias("unit")).join(table, "unit")
+    occurrences = partial.select("row", F.explode("rare").alias("unit")).join(table.where(~is_common), "unit")
     rest = occurrences.groupBy("row").agg(*(F.sum(name).alias(name) for name in values))
     totals = ((F.col("sums")[at] + F.zeroifnull(name)).alias(name) for at, name in enumerate(values))
     return partial.join(rest, "row", "left").select(KEY, "n_units", *totals)
 
 
-def _combine(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up a task's counts before they leave Python, letting go of them whenever too many are distinct."""
+def _count(batches: Iterable[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+    """Count a few million units at a time by sorting them, the training rows' apart from the others'."""
+    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
 
-    def merged(parts: list[pa.Table]) -> pa.Table:
-        table = pa.concat_tables(parts)
-        coded = table["unit"].combine_chunks().dictionary_encode()
-        sums = {name: np.bincount(coded.indices, table[name]).astype(np.int64) for name in ("seen", "trained")}
-        pa.default_memory_pool().release_unused()
-        return pa.table({"unit": coded.dictionary, **sums})
+    def counted(trains: bool) -> list[pa.RecordBatch]:
+        ordered, held[trains] = np.concatenate(held[trains]), []
+        ordered.sort()
+        lasts = np.flatnonzero(np.append(ordered[1:] != ordered[:-1], len(ordered) > 0))
+        seen = np.diff(lasts, prepend=-1)
+        return pa.table({"unit": ordered[lasts], "seen": seen, "trained": seen * trains}).to_batches(_BATCH_ROWS)
 
-    held: list[pa.Table] = []
-    for table in tables:
-        held.append(table)
-        if sum(map(len, held)) > _HELD_COUNTS:
-            held = [merged(held)]
-            if len(held[0]) > _HELD_COUNTS // 2:
-                yield from held.pop().to_batches(1 << 16)
-    if held:
-        yield from merged(held).to_batches(1 << 16)
+    for batch in text_slices(batches, _SLICE_BYTES):
+        found, offsets = units(batch["text"])
+        is_training = np.repeat(batch["train"].to_numpy(zero_copy_only=False), np.diff(offsets))
+        for trains in held:
+            held[trains].append(found[is_training == trains])
+            if sum(map(len, held[trains])) >= _UNITS_PER_SORT:
+                yield from counted(trains)
+    for trains in filter(held.get, held):
+        yield from counted(trains)
 
 
 def _commonest(table: DataFrame, limit: int) -> Column:
@@ -102,38 +89,45 @@ def _commonest(table: DataFrame, limit: int) -> Column:
     return F.lit(True)
 
 
-def _finder(known: pa.Array) -> Callable[[pa.Array], np.ndarray]:
-    """A function that gives the positions of units in ``known``, or -1, from an index of 16 bytes a unit."""
-
-    def fingerprints(units: pa.Array) -> np.ndarray:
-        return units.to_numpy() if pa.types.is_integer(units.type) else hash_strings(units)
+def _hash_table(common: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Where each bucket starts, and the units and their values in bucket order, a bucket's commonest first.
 
-    ordered, positions = np.unique(fingerprints(known), return_index=True)
-
-    def position_of(units: pa.Array) -> np.ndarray:
-        if not len(known):
-            return np.full(len(units), -1)
-        nearest = positions[np.searchsorted(ordered[:-1], fingerprints(units))]
-        return np.where(pc.equal(known.take(nearest), units), nearest, -1)
-
-    return position_of
-
-
-def _sum_common(batches: Iterable[pa.RecordBatch], units: Units, common: pa.Table) -> Iterator[pa.RecordBatch]:
-    position_of = _finder(common["unit"].combine_chunks())
-    # A unit that is not found has position -1, where these hold a zero.
-    columns = [np.append(column.to_numpy(), 0.0) for column in common.columns[1:]]
+    A blank entry comes last, whose values are the zeros that a unit outside the table adds.
+    """
+    units, seen, *values = (column.to_numpy() for column in common.columns)
+    n_buckets = 2 << len(units).bit_length()
+    buckets = _bucket(units, n_buckets)
+    order = np.lexsort((-seen, buckets))
+    starts = np.zeros(n_buckets + 1, np.int32)
+    np.add.at(starts, buckets + 1, np.int32(1))
+    return starts.cumsum(out=starts), np.append(units[order], 0), [np.append(column[order], 0.0) for column in values]
+
+
+def _bucket(units: np.ndarray, n_buckets: int) -> np.ndarray:
+    """Multiplicative hashing by 2**64 over the golden ratio, into a power of two of buckets."""
+    return (units.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 65 - n_buckets.bit_length()).view(np.int64)
+
+
+def _positions(wanted: np.ndarray, starts: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Each wanted unit's position in the hash table, or -1."""
+    buckets = _bucket(wanted, len(starts) - 1)
+    positions = starts[buckets].astype(np.intp)
+    searching = np.flatnonzero((known[positions] != wanted) | (positions == len(known) - 1))
+    while len(searching):
+        positions[searching] += 1
+        is_over = positions[searching] >= starts[buckets[searching] + 1]
+        positions[searching[is_over]] = -1
+        searching = searching[~is_over & (known[positions[searching]] != wanted[searching])]
+    return positions
+
+
+def _sum_common(
+    batches: Iterable[pa.RecordBatch], units: Units, starts: np.ndarray, known: np.ndarray, values: list[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
-        values, offsets = units.split(batch["text"])
-        coded = values.dictionary_encode()
-        codes, found = coded.indices.to_numpy(), position_of(coded.dictionary)
-        sums = np.column_stack([np.add.reduceat(column[found][codes], offsets[:-1]) for column in columns])
-        rare = np.flatnonzero((found < 0)[codes])
-        yield pa.record_batch(
-            {
-                KEY: batch[KEY],
-                "n_units": np.diff(offsets),
-                "sums": matrix_rows(sums),
-                "rare": as_lists(values.take(rare), np.searchsorted(rare, offsets)),
-            }
-        )
+        found, offsets = units(batch["text"])
+        positions = _positions(found, starts, known)
+        sums = np.column_stack([np.add.reduceat(column[positions], offsets[:-1]) for column in values])
+        missed = np.flatnonzero(positions < 0)
+        rare = as_lists(found[missed], np.searchsorted(missed, offsets))
+        yield pa.record_batch({KEY: batch[KEY], "n_units": np.diff(offsets), "sums": matrix_rows(sums), "rare": rare})
