@@ -28,17 +28,17 @@ def shapley_values(model: TreeModel, baseline: Mapping[str, float | None]) -> Co
 
     @F.arrow_udf("array<double>")
     def contributions(*features: pa.Array) -> pa.Array:
-        columns, reference = np.split(feature_columns(features), 2)
+        columns, baselines = np.split(feature_columns(features), 2)
         shares = np.zeros(columns.shape)
         for tree in trees:
-            _share_out(tree, columns, reference[:, 0], shares)
+            _share_out(tree, columns, baselines[:, 0], shares)
         return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, width, np.int32), span * shares.T.ravel())
 
     fixed = (feature.prepared(F.lit(baseline[feature.name])) for feature in model.inputs)
     return contributions(*model.prepared_inputs(), *fixed)
 
 
-def _share_out(tree: PlainTree, columns: np.ndarray, reference: np.ndarray, shares: np.ndarray) -> None:
+def _share_out(tree: PlainTree, columns: np.ndarray, baseline: np.ndarray, shares: np.ndarray) -> None:
     """Add one tree's contributions. A path carries its rows and the features it takes from row and from baseline."""
     paths = [(0, np.arange(columns.shape[1]), (), ())]
     while paths:
@@ -50,7 +50,7 @@ def _share_out(tree: PlainTree, columns: np.ndarray, reference: np.ndarray, shar
                 for player in players:
                     shares[player, rows] += gain / (len(players) * orders)
             continue
-        values = np.append(columns[feature, rows], reference[feature])
+        values = np.append(columns[feature, rows], baseline[feature])
         branches = np.where(np.isnan(values), missing, np.where(values < threshold, left, right))
         usual = branches[-1]
         if feature in from_baseline:
