@@ -9,7 +9,7 @@ from roadpulse.llm.rows import WORD, text_or_empty
 
 WINDOW_WORDS = 8
 
-# The characters that are counted, by the name of their count.
+# The characters that are counted, by the name of their count. None is a space or a letter from a to z.
 CHARACTER_CLASSES = {"n_symbols": r"[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_digits": r"[0-9]", "n_exclamations": "!"}
 
 # Each ratio's numerator and denominator.
@@ -37,6 +37,7 @@ def text_statistics(docs: DataFrame, carried: Column) -> DataFrame:
         {
             "words": F.regexp_extract_all("text", F.lit(WORD), 0),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+            "uncommon": F.regexp_replace("text", "[a-z ]+", ""),
         }
     )
     counts = {
@@ -46,18 +47,23 @@ def text_statistics(docs: DataFrame, carried: Column) -> DataFrame:
         "n_repeat_words": _words_in_repeated(F.col("windows")),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        **{name: F.regexp_count("text", F.lit(pattern)) for name, pattern in CHARACTER_CLASSES.items()},
+        **{name: F.regexp_count("uncommon", F.lit(pattern)) for name, pattern in CHARACTER_CLASSES.items()},
     }
-    # Generating the counts keeps a filter on them from being pushed down, where it would split the text anew per word.
-    generated = F.inline(F.array(F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))))
-    counted = split.withColumn("windows", _windows(words)).select(split.columns[0], generated)
+    all_counts = F.array(F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items())))
+    # Generating the counts keeps a filter on them from being pushed down, where it would compute them again.
+    counted = _with_windows(split).withColumn("counts", all_counts).select(split.columns[0], F.inline_outer("counts"))
     ratios = {name: F.zeroifnull(F.try_divide(*parts)) for name, parts in RATIOS.items()}
     return counted.withColumns(ratios)
 
 
-def _windows(words: Column) -> Column:
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
-    return F.transform(first_words, lambda _, at: F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS)))
+def _with_windows(split: DataFrame) -> DataFrame:
+    """Add a 64-bit hash of every run of eight words, by pairing words, then pairs, then fours."""
+    rows, runs, width = split.withColumn("windows", F.col("words")), F.col("windows"), 1
+    while width < WINDOW_WORDS:
+        count = F.greatest(F.size(runs) - width, F.lit(0))
+        halves = F.slice(runs, 1, count), F.slice(runs, 1 + width, count)
+        rows, width = rows.withColumn("windows", F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))), 2 * width
+    return rows
 
 
 def _words_in_repeated(windows: Column) -> Column:
