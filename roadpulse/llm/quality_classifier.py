@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.additive_model import AdditiveModel, AdditiveSettings, fit_additive_model
-from roadpulse.llm.arrays import matrix_rows, text_slices
+from roadpulse.llm.arrays import map_texts, matrix_rows, text_slices
 from roadpulse.llm.rows import majority_labels, text_or_empty
 from roadpulse.llm.text_features import FEATURES, text_features
 from roadpulse.operators.joins import lookup
@@ -39,7 +39,7 @@ def fit_quality_classifier(
             yield batch.drop_columns("text").append_column("features", matrix_rows(text_features(batch["text"])))
 
     measured = lookup(_texts(docs), chosen, ["doc_id"], "inner")
-    measured = measured.mapInArrow(measure, "doc_id bigint, label int, features array<float>")
+    measured = map_texts(measured, measure, "doc_id bigint, label int, features array<float>")
     examples = measured.groupBy("doc_id", "label").agg(F.min("features").alias("features")).toArrow().sort_by("doc_id")
     values = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return fit_additive_model(np.asfortranarray(values), examples["label"].to_numpy(), settings)
@@ -57,7 +57,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
             scores = model.probabilities(text_features(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-    scored = _texts(docs).mapInArrow(score, "doc_id bigint, score double")
+    scored = map_texts(_texts(docs), score, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

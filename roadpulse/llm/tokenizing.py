@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import as_lists, as_strings, flat_bytes, flat_lists, offsets_of, text_slices
+from roadpulse.llm.arrays import as_lists, as_strings, flat_bytes, flat_lists, map_texts, offsets_of, text_slices
 from roadpulse.llm.character_map import SPACE, SPACE_MARK, AlignedBytes, Normaliser
 from roadpulse.llm.piece_model import PieceModel
 from roadpulse.llm.rows import text_or_empty
@@ -47,7 +47,7 @@ def encode_texts(
             chosen = {name: columns[name] for name in outputs}
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), **chosen})
 
-    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty()).mapInArrow(encode, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("bigint"), text_or_empty()), encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
