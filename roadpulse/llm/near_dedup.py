@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import as_lists, matrix_rows, text_slices
+from roadpulse.llm.arrays import as_lists, map_texts, matrix_rows, text_slices
 from roadpulse.llm.components import add_links, connected_components, with_component
 from roadpulse.llm.lsh_forest import ForestShape, search_forest, tree_labels
 from roadpulse.llm.prefix_filter import contested, front_shingles, hub_pairs, remaining_pairs
@@ -57,7 +57,7 @@ def find_near_duplicates(
     empty corpus gives no rows.
     """
     schema = f"{KEY} {KEY_TYPE}, size bigint, digest binary, regions array<bigint>, paths array<bigint>"
-    sketches = keyed_texts(docs).mapInArrow(partial(_sketch, similarity=similarity, shape=shape), schema)
+    sketches = map_texts(keyed_texts(docs), partial(_sketch, similarity=similarity, shape=shape), schema)
     sketches = materialize(sketches, "sketches")
     distinct = sketches.where("size > 0").groupBy("digest")
     nodes = distinct.agg(F.min(KEY).alias(KEY), *(F.first(name).alias(name) for name in ("size", "regions", "paths")))
@@ -94,8 +94,8 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity, shape
     components = connected_components(_confirm(candidates, sets, percent))
 
     spans = with_component(members, components).groupBy("region").agg(F.min("component"), F.max("component"))
-    unsettled = spans.toDF("region", "low", "high").where("low < high")
-    doubtful = materialize(members.join(unsettled, "region", "left_semi").select("node").distinct(), "doubtful")
+    unsettled = materialize(spans.toDF("region", "low", "high").where("low < high").select("region"), "unsettled")
+    doubtful = materialize(lookup(members, unsettled, ["region"], "left_semi").select("node").distinct(), "doubtful")
     if doubtful.isEmpty():
         return components
 
@@ -124,7 +124,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
 
     texts = lookup(keyed_texts(docs), materialize(nodes.select(KEY, "node"), "involved"), [KEY], "inner")
     texts = texts.select("node", "text").dropDuplicates(["node"])
-    return materialize(texts.mapInArrow(shingle, "node bigint, shingles array<bigint>, parity array<bigint>"), "sets")
+    return materialize(map_texts(texts, shingle, "node bigint, shingles array<bigint>, parity array<bigint>"), "sets")
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.llm.components import with_component
 from roadpulse.llm.shingles import PARITY_WORDS
+from roadpulse.operators.joins import lookup
 from roadpulse.sources.scratch import materialize
 
 
@@ -22,7 +23,7 @@ def front_shingles(sets: DataFrame, percent: int) -> DataFrame:
     from_the_back = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
     ranked = posts.join(shared, "shingle").withColumn("reach", F.row_number().over(from_the_back).cast("bigint"))
     room = F.expr(f"{100 + percent} * reach div {percent} - size").alias("room")
-    return materialize(ranked.where(f"100 * reach >= {percent}L * size").select("shingle", "node", "size", room))
+    return ranked.where(f"100 * reach >= {percent}L * size").select("shingle", "node", "size", room)
 
 
 def contested(fronts: DataFrame, components: DataFrame) -> DataFrame:
@@ -30,15 +31,15 @@ def contested(fronts: DataFrame, components: DataFrame) -> DataFrame:
 
     The hub is the entry with the most room to spare, and so the likeliest partner of all the others.
     """
-    entries = with_component(fronts, components)
+    entries = materialize(with_component(fronts, components), "fronts")
     spare = (F.col("room") - F.col("size")).alias("spare")
     shingles = entries.groupBy("shingle").agg(
         F.max(F.struct(spare, "node", "size", "room", "component")).alias("hub"),
         F.min("size").alias("smallest"),
         (F.min("component") < F.max("component")).alias("is_open"),
     )
-    open_entries = entries.join(shingles.where("is_open"), "shingle").where("room >= smallest")
-    return materialize(open_entries.drop("smallest", "is_open"), "contested")
+    open_entries = lookup(entries, materialize(shingles.where("is_open"), "open-shingles"), ["shingle"], "inner")
+    return materialize(open_entries.where("room >= smallest").drop("smallest", "is_open"), "contested")
 
 
 def hub_pairs(entries: DataFrame) -> DataFrame:
