@@ -2,7 +2,7 @@
 
 A service that logs the whole history with every request stores a conversation of n turns up to n times, each a
 prefix of the next. Here every turn gets a rolling hash of the conversation so far, and a conversation whose final
-hash is an inner hash of another is dropped. Texts take no part in that; only the survivors' are moved, to render.
+hash is an inner hash of another is dropped. Texts take no part in that, and are shuffled once, to be rendered.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.llm.rows import text_or_empty
@@ -20,6 +20,7 @@ from roadpulse.operators.series import along_series, running_sum, series_sum
 from roadpulse.sources.scratch import materialize, materialized
 
 _TURN_KEY = "turn_key"
+_SPANS_SO_FAR = "struct<length: bigint, spans: array<struct<start: bigint, end: bigint>>>"
 _CONVERSATION = Series(keys=("conv_id",), order=("turn", "digest"))
 
 
@@ -53,12 +54,20 @@ def format_conversations(turns: DataFrame, template: ChatTemplate = ChatTemplate
     said = turns.where(F.isnotnull("conv_id")).select("conv_id", F.col("turn").cast("bigint"), role, text_or_empty())
     digest = F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)).alias("digest")
     said = said.select(F.struct("conv_id", "turn", digest).alias(_TURN_KEY), "role", "text")
-    return _render(lookup(said, _maximal_turns(said.select(f"{_TURN_KEY}.*")), [_TURN_KEY], "inner"), template)
+    rolled = _prefix_hashes(said.select(f"{_TURN_KEY}.*"))
+    rolled = rolled.withColumn("part", F.expr(f"(position - 1) div {template.turns_per_part}"))
+
+    # Most conversations are one part, so only the turns of later parts need looking up.
+    later = rolled.where("part > 0").select(F.struct("conv_id", "turn", "digest").alias(_TURN_KEY), "part")
+    placed = lookup(said, later, [_TURN_KEY]).select(f"{_TURN_KEY}.*", "role", "text", "part").fillna(0, "part")
+    in_order = F.sort_array(F.collect_set(F.struct(_CONVERSATION.sort_key(), "role", "text")))
+    parts = placed.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    return _render(parts.join(_maximal_parts(rolled), ["conv_id", "part"]), template)
 
 
 @materialized
-def _maximal_turns(keys: DataFrame) -> DataFrame:
-    """The key, ``position`` and ``n_copies`` of each turn of the conversations that stay.
+def _prefix_hashes(keys: DataFrame) -> DataFrame:
+    """Each distinct turn's ``position``, its conversation's ``length``, and the hash (``high``, ``low``) up to it.
 
     The rolling hash is a sum of 128-bit hashes of position and turn. Sums can be joined from pieces, so a
     conversation of any length is spread over tasks.
@@ -68,38 +77,38 @@ def _maximal_turns(keys: DataFrame) -> DataFrame:
     numbered = materialize(along_series(materialize(keys.distinct()), _CONVERSATION, folds=counts), "positions")
     halves = {"high": F.substring("digest", 1, 16), "low": F.substring("digest", 17, 16)}
     lanes = {name: running_sum(F.xxhash64("position", half).cast("decimal(28)")) for name, half in halves.items()}
-    rolled = materialize(along_series(numbered, _CONVERSATION, folds=lanes), "prefix-hashes")
+    return along_series(numbered, _CONVERSATION, folds=lanes)
+
 
-    prefixes = rolled.where("position < length").select(*lanes).distinct()
-    wholes = rolled.where("position = length").groupBy(*lanes)
+def _maximal_parts(rolled: DataFrame) -> DataFrame:
+    """``conv_id``, ``part`` and ``n_copies`` of the conversations whose whole hash is no other's prefix."""
+    prefixes = rolled.where("position < length").select("high", "low").distinct()
+    wholes = rolled.where("position = length").groupBy("high", "low", "part")
     distinct = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    maximal = materialize(distinct.join(prefixes, list(lanes), "left_anti").drop(*lanes), "maximal")
-    kept = lookup(rolled, maximal, ["conv_id"], "inner")
-    return kept.select(F.struct(*keys.columns).alias(_TURN_KEY), "position", "n_copies")
-
-
-def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    head = F.concat(F.lit(template.start), _defused(F.col("role"), template), F.lit("\n"))
-    body = F.concat(_defused(F.col("text"), template), F.lit(template.end))
-    turns = turns.dropDuplicates([_TURN_KEY]).select(
-        f"{_TURN_KEY}.conv_id",
-        F.expr(f"(position - 1) div {template.turns_per_part}").alias("part"),
-        "position",
+    maximal = distinct.join(prefixes, ["high", "low"], "left_anti")
+    return maximal.select("conv_id", F.explode(F.sequence(F.lit(0), "part")).alias("part"), "n_copies")
+
+
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def render(turn: Column) -> Column:
+        head = F.concat(F.lit(template.start), _defused(turn["role"], template), F.lit("\n"))
+        text = F.concat(head, _defused(turn["text"], template), F.lit(f"{template.end}\n"))
+        trained_from = F.when(turn["role"].isin(*template.trained_roles), F.length(head))
+        return F.struct(text.alias("text"), trained_from.alias("trained_from"))
+
+    def add_span(so_far: Column, turn: Column) -> Column:
+        start, end = so_far["length"] + turn["trained_from"], so_far["length"] + F.length(turn["text"])
+        longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), (end - 1).alias("end")))
+        return F.struct(end, F.when(start.isNull(), so_far["spans"]).otherwise(longer)).cast(_SPANS_SO_FAR)
+
+    no_spans = F.struct(F.lit(0), F.array()).cast(_SPANS_SO_FAR)
+    return parts.withColumn("turns", F.transform("turns", render)).select(
+        "conv_id",
+        "part",
+        F.size("turns").cast("bigint").alias("n_turns"),
         "n_copies",
-        F.concat(head, body, F.lit("\n")).alias("rendered"),
-        F.when(F.col("role").isin(*template.trained_roles), F.length(body)).alias("trained"),
-    )
-    end = F.sum(F.length("rendered")).over(Window.partitionBy("conv_id", "part").orderBy("position")) - 1
-    span = F.when(F.isnotnull("trained"), F.struct((end - F.col("trained")).alias("start"), end.alias("end")))
-    return (
-        turns.withColumn("span", span)
-        .groupBy("conv_id", "part")
-        .agg(
-            F.count("*").alias("n_turns"),
-            F.max("n_copies").alias("n_copies"),
-            F.concat_ws("", F.sort_array(F.collect_list(F.struct("position", "rendered")))["rendered"]).alias("text"),
-            F.sort_array(F.collect_list("span")).alias("loss_spans"),
-        )
+        F.concat_ws("", "turns.text").alias("text"),
+        F.aggregate("turns", no_spans, add_span)["spans"].alias("loss_spans"),
     )
 
 
