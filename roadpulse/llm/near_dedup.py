@@ -59,16 +59,13 @@ def find_near_duplicates(
     schema = f"{KEY} {KEY_TYPE}, size bigint, digest binary, regions array<bigint>, paths array<bigint>"
     sketches = map_texts(keyed_texts(docs), partial(_sketch, similarity=similarity, shape=shape), schema)
     sketches = materialize(sketches, "sketches")
-    distinct = sketches.where("size > 0").groupBy("digest")
-    nodes = distinct.agg(F.min(KEY).alias(KEY), *(F.first(name).alias(name) for name in ("size", "regions", "paths")))
+    labels = (F.first(name).alias(name) for name in ("size", "regions", "paths"))
+    nodes = sketches.where("size > 0").groupBy("digest").agg(F.min(KEY).alias(KEY), F.count("*").alias("rows"), *labels)
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    components = _link_nodes(docs, nodes, similarity, shape)
-    winners = nodes.join(components, "node").groupBy("component").agg(F.min(KEY).alias("winner"))
-    by_digest = with_component(nodes, components).join(winners, "component", "left")
-    by_digest = by_digest.select("digest", F.coalesce("winner", KEY).alias("winner"))
+    winners = _winners_by_digest(nodes, _link_nodes(docs, nodes, similarity, shape))
     return (
-        sketches.join(by_digest, "digest", "left")
+        lookup(sketches, winners, ["digest"])
         .withColumn("winner", F.coalesce("winner", KEY))
         .select(
             key_id(),
@@ -107,6 +104,15 @@ def _link_nodes(docs: DataFrame, nodes: DataFrame, similarity: Similarity, shape
     return add_links(components, _confirm(remaining_pairs(entries, sets, percent), sets, percent))
 
 
+@materialized
+def _winners_by_digest(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """``digest`` and ``winner`` of the nodes that have copies or links. Any other row wins alone."""
+    grouped = nodes.join(components, "node", "left").where((F.col("rows") > 1) | F.isnotnull("component"))
+    grouped = materialize(grouped.select("digest", KEY, F.coalesce("component", "node").alias("component")), "grouped")
+    winners = materialize(grouped.groupBy("component").agg(F.min(KEY).alias("winner")), "winners")
+    return lookup(grouped, winners, ["component"]).select("digest", "winner")
+
+
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity, shape: ForestShape) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, _SLICE_BYTES):
         hashes, offsets = shingle_sets(batch["text"], similarity.shingle_words)

@@ -19,9 +19,10 @@ from roadpulse.sources.scratch import materialize
 def front_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """``shingle``, ``node``, ``size`` and ``room`` wherever a set could first meet a partner of at most ``room``."""
     posts = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = posts.groupBy("shingle").count().where("count > 1")
+    counts = materialize(posts.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    shared = lookup(posts, counts, ["shingle"], "inner")
     from_the_back = Window.partitionBy("node").orderBy(F.desc("count"), F.desc("shingle"))
-    ranked = posts.join(shared, "shingle").withColumn("reach", F.row_number().over(from_the_back).cast("bigint"))
+    ranked = shared.withColumn("reach", F.row_number().over(from_the_back).cast("bigint"))
     room = F.expr(f"{100 + percent} * reach div {percent} - size").alias("room")
     return ranked.where(f"100 * reach >= {percent}L * size").select("shingle", "node", "size", room)
 
@@ -47,17 +48,30 @@ def hub_pairs(entries: DataFrame) -> DataFrame:
     return entries.alias("own").where(_could_link("own", "hub")).select(*_pair("own", "hub"))
 
 
-def remaining_pairs(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def remaining_pairs(entries: DataFrame, sets: DataFrame, percent: int, tile_size: int = 4096) -> DataFrame:
     """Every pair across components that neither sizes, positions nor parity sketches rule out.
 
     Of two entries in different components, at least one is outside the hub's, so only those look for partners.
+    A crowded shingle is searched in tiles of about ``tile_size`` entries a side, so no task gets all of it.
     """
-    sketched = entries.join(sets.select("node", "parity"), "node")
-    outsiders = sketched.where("component != hub.component").alias("own")
+    is_outsider = F.expr("component != hub.component")
+    sides = {"rows": F.count_if(is_outsider), "columns": F.count("*")}
+    grids = entries.groupBy("shingle").agg(*(F.ceil(count / tile_size).alias(side) for side, count in sides.items()))
+    gridded = lookup(entries, materialize(grids.where("columns > 1"), "crowded-shingles"), ["shingle"])
+    sketched = gridded.fillna(1, list(sides)).join(sets.select("node", "parity"), "node")
+    outsiders = _in_tiles(sketched.where(is_outsider), "row", "column").alias("own")
+    partners = _in_tiles(sketched, "column", "row").alias("other")
+
     flips = " + ".join(f"bit_count(own.parity[{word}] ^ other.parity[{word}])" for word in range(PARITY_WORDS))
     close = F.expr(f"({flips}) * {100 + percent}L <= {100 - percent}L * (own.size + other.size)")
-    meets = (F.col("own.shingle") == F.col("other.shingle")) & _could_link("own", "other") & close
-    return outsiders.join(sketched.alias("other"), meets).select(*_pair("own", "other"))
+    same_tile = [F.col(f"own.{name}") == F.col(f"other.{name}") for name in ("shingle", "row", "column")]
+    return outsiders.join(partners, [*same_tile, _could_link("own", "other"), close]).select(*_pair("own", "other"))
+
+
+def _in_tiles(entries: DataFrame, one: str, every: str) -> DataFrame:
+    """Each entry in ``one`` line of its shingle's grid, and there in ``every`` tile."""
+    placed = entries.withColumn(one, F.pmod(F.xxhash64("node"), f"{one}s"))
+    return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
 
 
 def _could_link(one: str, other: str) -> Column:

@@ -62,17 +62,25 @@ def test_no_link_is_lost_or_invented_in_crowds(stressed, percent):
     assert bag(found.select("doc_id", "n_shingles", "component_id")) == bag(brute_force(rows, percent))
 
 
-def test_the_exact_search_alone_finds_every_link_and_only_near_misses_besides(spark):
+@pytest.mark.parametrize("tile_size", [16, 4096])
+def test_the_exact_search_alone_finds_every_link_and_only_near_misses_besides(spark, tile_size):
     texts = crowds()
     hashes, offsets = shingle_sets(pa.array(texts), 5)
     own = (part.tolist() for part in np.split(hashes.view(np.int64), offsets[1:-1]))
     rows = zip(range(len(texts)), own, parity_sketches(hashes, offsets).tolist())
     sets = small_frame(spark, rows, "node bigint, shingles array<bigint>, parity array<bigint>")
     entries = contested(front_shingles(sets, 85), small_frame(spark, [], "node bigint, component bigint"))
-    pairs = set(bag(remaining_pairs(entries, sets, 85).distinct()))
+    pairs = set(bag(remaining_pairs(entries, sets, 85, tile_size).distinct()))
     assert set(all_links(texts, 85)) <= pairs <= set(all_links(texts, 80))
 
 
+def test_floods_of_exact_and_of_near_copies_get_their_winners_through_salted_joins(stressed):
+    texts = [(prose(1, 30), edited(prose(2, 90), [89], n), prose(10 + n, 30))[n % 3] for n in range(240)]
+    rows = list(enumerate(texts))
+    found = find_near_duplicates(corpus(stressed, rows))
+    assert bag(found.select("doc_id", "n_shingles", "component_id")) == bag(brute_force(rows, 80))
+
+
 def test_the_threshold_is_inclusive(spark):
     words = [f"w{n}" for n in range(104)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:89])), (3, " ".join(words[16:]))]
