@@ -28,6 +28,7 @@ Digest = Callable[[Column], Column]
 _INDEX_SCHEMA = (
     f"bucket bigint, widths array<bigint>, bits binary, digests array<binary>, winners array<{KEY_TYPE}>"
 )
+_ANSWER_SCHEMA = f"digest binary, {KEY} {KEY_TYPE}, repeated boolean, winner {KEY_TYPE}, in_history boolean"
 
 
 def sha256(text: Column) -> Column:
@@ -41,7 +42,7 @@ def build_digest_index(history: DataFrame, bucket_size: int = 16_384, digest: Di
     It is an ordinary table, to be saved and used for any number of later deliveries. The row with the smallest
     ``doc_id`` wins a digest. ``digest`` must give a fixed number of whole 8-byte words.
     """
-    winners = materialize(_winners(_digests(history, digest)), "winners")
+    winners = materialize(_digests(history, digest).groupBy("digest").agg(F.min(KEY).alias("winner")), "winners")
     buckets = max(shuffle_partitions(history.sparkSession), -(-winners.count() // bucket_size))
     index = _by_bucket(winners, buckets).applyInArrow(_fill_slots, _INDEX_SCHEMA)
     return index.withColumn("buckets", F.lit(buckets))
@@ -58,13 +59,7 @@ def find_exact_duplicates(docs: DataFrame, history: DataFrame, index: DataFrame,
     A null id wins only if its group has no other. A repeated row counts each time and all its occurrences get
     one verdict. Either table may be empty.
     """
-    digests = materialize(_digests(docs, digest), "digests")
-    buckets = index.agg(F.max("buckets")).first()[0] or shuffle_partitions(docs.sparkSession)
-    # Each distinct digest is looked up once, so a flood of copies is a single probe.
-    probes = _by_bucket(_winners(digests), buckets).cogroup(index.groupBy("bucket"))
-    answers = probes.applyInArrow(_probe_slots, f"digest binary, winner {KEY_TYPE}, in_history boolean")
-    claims = materialize(digests.join(answers, "digest"), "claims")
-    checked = _check_bytes(claims, keyed_texts(docs).unionByName(keyed_texts(history)))
+    checked = _check_bytes(_claims(docs, index, digest), keyed_texts(docs).unionByName(keyed_texts(history)))
 
     groups = checked.groupBy("winner").agg(F.count("*").alias("group_size")).where("group_size > 1")
     return lookup(checked, materialize(groups, "groups"), ["winner"]).select(
@@ -93,8 +88,20 @@ def _digests(docs: DataFrame, digest: Digest) -> DataFrame:
     return keyed_texts(docs).select(KEY, digest(_normalised()).alias("digest"))
 
 
-def _winners(digests: DataFrame) -> DataFrame:
-    return digests.groupBy("digest").agg(F.min(KEY).alias("winner"))
+@materialized
+def _claims(docs: DataFrame, index: DataFrame, digest: Digest) -> DataFrame:
+    """Per row: its ``digest``, and the ``winner`` and ``in_history`` that hold if equal digests mean equal texts.
+
+    Each distinct digest is looked up once, so a flood of copies is a single probe. The answer for a lone row is its
+    claim, and only those for repeated digests are joined back.
+    """
+    digests = materialize(_digests(docs, digest), "digests")
+    distinct = digests.groupBy("digest").agg(F.min(KEY).alias(KEY), (F.count("*") > 1).alias("repeated"))
+    buckets = index.agg(F.max("buckets")).first()[0] or shuffle_partitions(docs.sparkSession)
+    probes = _by_bucket(distinct, buckets).cogroup(index.groupBy("bucket"))
+    answers = materialize(probes.applyInArrow(_probe_slots, _ANSWER_SCHEMA), "answers")
+    copies = lookup(digests, answers.where("repeated").drop(KEY), ["digest"], "inner")
+    return answers.where("not repeated").unionByName(copies).drop("repeated")
 
 
 def _by_bucket(rows: DataFrame, buckets: int):
@@ -121,15 +128,16 @@ def _fill_slots(winners: pa.Table) -> pa.Table:
 
 
 def _probe_slots(probes: pa.Table, bucket: pa.Table) -> pa.Table:
-    """Give members the winner in their slot. The others keep the winner they came with."""
-    winners, chosen = probes["winner"].combine_chunks(), np.arange(probes.num_rows)
+    """Give members the winner in their slot. The others win with the key they came with."""
+    winners, chosen = probes[KEY].combine_chunks(), np.arange(probes.num_rows)
     if probes.num_rows and bucket.num_rows:
         asked = _words(probes["digest"].combine_chunks())
         slots = PerfectHash(bucket["widths"][0].as_py(), bucket["bits"][0].as_py()).slots(asked)
         member = (slots >= 0) & (_words(bucket["digests"][0].values)[slots] == asked).all(axis=1)
         winners = pa.concat_arrays([winners, bucket["winners"][0].values])
         chosen[member] = probes.num_rows + slots[member]
-    return pa.table({"digest": probes["digest"], "winner": winners.take(chosen), "in_history": chosen >= len(chosen)})
+    asked_about = {name: probes[name] for name in ("digest", KEY, "repeated")}
+    return pa.table(asked_about | {"winner": winners.take(chosen), "in_history": chosen >= len(chosen)})
 
 
 def _check_bytes(claims: DataFrame, all_texts: DataFrame) -> DataFrame:
@@ -145,7 +153,8 @@ def _check_bytes(claims: DataFrame, all_texts: DataFrame) -> DataFrame:
     strangers = materialize(compared.where("text is distinct from original").select(KEY, "text"), "strangers")
     if strangers.isEmpty():
         return claims
-    regrouped = strangers.join(strangers.groupBy("text").agg(F.min(KEY).alias("own_winner")), "text").drop("text")
+    own_winners = materialize(strangers.groupBy("text").agg(F.min(KEY).alias("own_winner")), "own-winners")
+    regrouped = lookup(strangers, own_winners, ["text"]).drop("text")
     return claims.join(regrouped, KEY, "left").withColumns(
         {"winner": F.coalesce("own_winner", "winner"), "in_history": F.col("in_history") & F.isnull("own_winner")}
     )

@@ -57,6 +57,13 @@ def test_a_saved_index_removes_what_a_later_delivery_repeats(stressed, tmp_path)
     ]
 
 
+def test_floods_of_copies_group_through_salted_joins_even_if_their_winner_is_gone(stressed):
+    rows = [(n, ("stays", "gone", f"lone {n}")[n % 3]) for n in range(300)]
+    history = corpus(stressed, [(0, "stays"), (-1, "gone")])
+    found = find_exact_duplicates(corpus(stressed, rows), history.where("doc_id = 0"), build_digest_index(history))
+    assert bag(found.select("doc_id", "keep_id", "group_size")) == bag(brute_force(rows))
+
+
 def test_one_row_of_each_text_stays_unchanged(spark):
     docs = with_clashing_columns(corpus(spark, odd_rows()))
     kept = drop_exact_duplicates(docs, docs, build_digest_index(docs))
