@@ -77,6 +77,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("roadpulse").config("spark.ui.enabled", "false")
     # Over TCP, tiny batches wait on delayed acknowledgements, which triples the time of a boosting pass.
     builder = builder.config("spark.python.unix.domain.socket.enabled", str(hasattr(socket, "AF_UNIX")).lower())
+    # Recording the call site of every column expression takes several round trips to the JVM each.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()
