@@ -141,20 +141,20 @@ def _probe_slots(probes: pa.Table, bucket: pa.Table) -> pa.Table:
 
 
 def _check_bytes(claims: DataFrame, all_texts: DataFrame) -> DataFrame:
-    """The claims, with every row that does not equal its winner byte for byte regrouped by its text."""
-    repeats = claims.where(F.col(KEY) != F.col("winner")).select(KEY, "winner").distinct()
-    repeats = materialize(repeats, "repeats")
-    wanted = materialize(repeats.select(F.explode(F.array(KEY, "winner")).alias(KEY)).distinct(), "wanted")
-    texts = lookup(all_texts, wanted, [KEY], "left_semi").dropDuplicates([KEY]).select(KEY, _normalised())
-    texts = materialize(texts, "repeated-texts")
-
-    originals = texts.select(F.col(KEY).alias("winner"), F.col("text").alias("original"))
-    compared = repeats.join(texts, KEY).join(originals, "winner", "left")
-    strangers = materialize(compared.where("text is distinct from original").select(KEY, "text"), "strangers")
+    """The claims, with every row that does not equal its winner byte for byte regrouped by its text.
+
+    Repeats and winners are grouped by their whole texts. Copies so collapse in the task that reads them, and a
+    group that does not hold its own winner is one of strangers.
+    """
+    repeats = claims.where(F.col(KEY) != F.col("winner"))
+    wanted = materialize(repeats.select(F.explode(F.array(KEY, "winner")).alias(KEY), "winner").distinct(), "wanted")
+    texts = lookup(all_texts, wanted, [KEY], "inner").select(KEY, "winner", _normalised())
+    has_winner = F.bool_or(F.col(KEY) == F.col("winner")).alias("has_winner")
+    variants = texts.groupBy("winner", "text").agg(has_winner, F.min(KEY).alias("own_winner"))
+    strangers = materialize(variants.where("not has_winner").select("text", "own_winner"), "strangers")
     if strangers.isEmpty():
         return claims
-    own_winners = materialize(strangers.groupBy("text").agg(F.min(KEY).alias("own_winner")), "own-winners")
-    regrouped = lookup(strangers, own_winners, ["text"]).drop("text")
-    return claims.join(regrouped, KEY, "left").withColumns(
+    regrouped = lookup(texts, strangers, ["text"], "inner").select(KEY, "own_winner").distinct()
+    return claims.join(materialize(regrouped, "regrouped"), KEY, "left").withColumns(
         {"winner": F.coalesce("own_winner", "winner"), "in_history": F.col("in_history") & F.isnull("own_winner")}
     )
