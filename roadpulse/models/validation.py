@@ -32,8 +32,11 @@ def held_out_predictions(
 def cross_validate(
     rows: DataFrame, features: Sequence[str], label: str, settings: BoostingSettings, k: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """One row of regression metrics per ``fold``. All metrics judge the same ``k`` fits."""
-    scored = held_out_predictions(rows, features, label, settings, k, keys)
+    """One row of regression metrics per ``fold``. All metrics judge the same ``k`` fits. No rows give no folds."""
+    if rows.isEmpty():
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        scored = held_out_predictions(rows, features, label, settings, k, keys)
     metrics = regression_metrics(scored, ["fold"], label)
     return small_frame(rows.sparkSession, metrics.collect(), metrics.schema.toDDL())
 

@@ -60,6 +60,10 @@ class Preset:
         """A model without trees, which gives a result without rows its columns."""
         return TreeModel(tuple(map(ModelInput, self.features)), (), 0.0)
 
+    def fit_unless_empty(self, rows: DataFrame) -> TreeModel:
+        """:meth:`fit`, or :meth:`unfitted` for a table without any row."""
+        return self.unfitted() if rows.isEmpty() else self.fit(rows)
+
     def cross_validate(self, rows: DataFrame, keys: Sequence[str] = READING_KEYS) -> DataFrame:
         """Metrics for each of five shuffled folds of the rows whose ``split`` is train."""
         training = rows.where(F.col("split") == TRAIN).select(*keys, *self.features, LABEL)
@@ -101,8 +105,7 @@ def evaluate(
 
 def screen_features(full_rows: DataFrame) -> DataFrame:
     """Fit the screening model on all rows, with no hold-out, and rank the features by their splits."""
-    preset = PRESETS["screening"]
-    model = fit_boosted(full_rows, preset.features, LABEL, preset.settings).model
+    model = PRESETS["screening"].fit_unless_empty(full_rows.withColumn("split", F.lit(TRAIN)))
     return importance_by_splits(full_rows.sparkSession, model)
 
 
@@ -114,7 +117,7 @@ def r2_by_fold(fold_metrics: DataFrame) -> DataFrame:
         (n_rows - F.col("n")).alias("n_fit"),
         F.col("n").alias("n_held_out"),
         "r2",
-        F.lit(mean_r2).alias("mean_r2"),
+        F.lit(mean_r2).cast("double").alias("mean_r2"),
     )
 
 
@@ -126,7 +129,7 @@ def scores_by_fold(fold_metrics: DataFrame) -> DataFrame:
 
 def train_and_predict(preset: Preset, rows: DataFrame, output_dir: str | None) -> DataFrame:
     """Fit, :func:`evaluate` and return the predictions. With no row to predict, both written tables are empty."""
-    model = preset.unfitted() if rows.isEmpty() else preset.fit(rows)
+    model = preset.fit_unless_empty(rows)
     predictions, _ = evaluate(model, rows, output_dir or scratch_path(rows.sparkSession, "model"))
     return predictions
 
@@ -156,12 +159,16 @@ def train_regularized_model(spark: SparkSession, data_dir: str, output_dir: str
 
 @scratch_scope()
 def train_final_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the final eight-feature model, and report its graded training and test errors."""
+    """Train and save the final eight-feature model, and report its graded training and test errors.
+
+    Without any row the report is empty and no model is saved, so an earlier one stays in place.
+    """
     output_dir = output_dir or scratch_path(spark, "final-model")
     table = full_features(read_readings(spark, data_dir))
     rows = final_features(table.with_split(), READING_KEYS)
-    model = PRESETS["final"].fit(rows)
-    save_model(spark, model.for_raw_inputs(table.fill, table.scaling, LABEL), child(output_dir, "model"))
+    model = PRESETS["final"].fit_unless_empty(rows)
+    if model.trees:
+        save_model(spark, model.for_raw_inputs(table.fill, table.scaling, LABEL), child(output_dir, "model"))
     _, metrics = evaluate(model, rows, output_dir)
     return metrics
 
@@ -175,7 +182,8 @@ def screen_features_by_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def final_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the final model's eight features by their mean gain per split."""
-    return importance_by_gain(spark, PRESETS["final"].fit(final_features(_full_rows(spark, data_dir), READING_KEYS)))
+    rows = final_features(_full_rows(spark, data_dir), READING_KEYS)
+    return importance_by_gain(spark, PRESETS["final"].fit_unless_empty(rows))
 
 
 @scratch_scope()

@@ -168,6 +168,9 @@ def test_a_candidate_is_served_only_if_it_wins_and_only_once(spark, sample_dir,
         (training.train_first_model, 0, "prediction"),
         (training.train_plain_model, 0, "prediction"),
         (training.train_regularized_model, 0, "prediction"),
+        (training.train_final_model, 0, "grade"),
+        (training.cross_validate_regularized, 0, "mean_r2"),
+        (training.cross_validate_final, 0, "std_score"),
         (training.holdout_error_curve, 0, "is_best"),
         (forecast.forecast_holdout_model, 0, "prediction"),
         (forecast.forecast_next_day, 0, "usual_density"),
@@ -180,3 +183,16 @@ def test_jobs_without_a_usable_row(spark, empty_dir, job, n_rows, last_column):
     result = job(spark, empty_dir)
     assert result.columns[-1] == last_column
     assert [bool(row[-1]) for row in result.collect()] == [False] * n_rows
+
+
+@pytest.mark.parametrize(
+    ("job", "n_features"), [(training.screen_features_by_splits, 16), (training.final_model_importance, 8)]
+)
+def test_without_a_row_no_feature_is_split_on_and_names_decide_the_ranks(spark, empty_dir, job, n_features):
+    by_name = job(spark, empty_dir).orderBy("feature").collect()
+    assert [(row.splits, row.rank) for row in by_name] == [(0, rank) for rank in range(1, n_features + 1)]
+
+
+def test_no_model_is_saved_without_a_row(spark, empty_dir, tmp_path):
+    training.train_final_model(spark, empty_dir, str(tmp_path))
+    assert not is_published(spark, str(tmp_path / "model"))
