@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from roadpulse.llm.decision_list import learn_decision_list
 from roadpulse.llm.quality_classifier import fit_quality_classifier, score_quality
 from roadpulse.llm.quality_rules import drop_poor_documents, judge_quality
 from roadpulse.llm.text_features import FEATURES, text_features
+from roadpulse.llm.text_statistics import text_statistics
 from roadpulse.sources.tables import small_frame
 from tests.llm.corpus import bag, corpus, label_table, odd_rows, prose, with_clashing_columns, words_of
 
@@ -44,6 +46,20 @@ def test_statistics_of_odd_and_repetitive_texts_without_any_label(spark):
     assert bag(found.select(*columns)) == bag((row[0], *brute_force_statistics(row[1])) for row in rows)
 
 
+def test_each_character_is_counted_in_its_class_and_only_ascii_white_space_parts_words(spark):
+    points = [*range(0x180), 0x416, 0x436, 0x660, 0x2003, 0x2028, 0x3000, 0x1D400, 0x1F600]
+    docs = corpus(spark, [(point, f"a{chr(point)}b") for point in points])
+    found = text_statistics(docs, docs.doc_id).select(
+        "doc_id", "n_words", "n_symbols", "n_capitals", "n_digits", "n_exclamations"
+    )
+
+    def counts(mark):
+        classes = mark in "#*$%&|<>", category(mark) == "Lu", mark in "0123456789", mark == "!"
+        return len(words_of(f"a{mark}b")), *map(int, classes)
+
+    assert bag(found) == bag((point, *counts(chr(point))) for point in points)
+
+
 def test_covering_recovers_a_conjunction_and_a_second_rule_through_noise(spark):
     x, y, z, noise = np.random.default_rng(0).uniform(1, 9, (4, 3000)).round(1)
     truth = ((x > 6) & (y <= 4)) | (z > 8)
