@@ -43,6 +43,7 @@ _CURVE_SCHEMA = (
     "n_trees int, train_n bigint, test_n bigint, train_mae double, test_mae double, train_rmse double, "
     "test_rmse double, is_best boolean"
 )
+_SCORED_SCHEMA = "request_id bigint, scaled_vehicles double, density_before_save double, density double, band string"
 
 
 @dataclass(frozen=True)
@@ -233,15 +234,21 @@ def train_publish_and_score(spark: SparkSession, data_dir: str, output_dir: str
     """Train the plain model, publish it, load it afresh and score the valid requests with it.
 
     ``density_before_save`` comes from the model that was never stored, to show that storage lost nothing.
+    With neither training rows nor valid requests, the result is empty and an earlier model stays in place. Valid
+    requests without training rows are an error, since no model could answer them.
     """
     output_dir = output_dir or scratch_path(spark, "published")
     table = full_features(read_readings(spark, data_dir))
+    validated = validate(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "junction_locations"))
+    valid = validated.where("is_valid")
+    if table.rows.isEmpty() and valid.isEmpty():
+        return write_output(small_frame(spark, [], _SCORED_SCHEMA), output_dir, "scored")
+
     trained = PRESETS["plain"].fit(table.with_split()).for_raw_inputs(table.fill, table.scaling, LABEL)
     save_model(spark, trained, child(output_dir, "model"))
 
     loaded = load_model(spark, child(output_dir, "model"))
-    validated = validate(read_table(spark, data_dir, "requests"), read_table(spark, data_dir, "junction_locations"))
-    scored = predict_requests(validated.where("is_valid"), loaded).select(
+    scored = predict_requests(valid, loaded).select(
         "request_id",
         loaded.inputs[loaded.feature_names.index("vehicles")].prepared().alias("scaled_vehicles"),
         trained.prediction().alias("density_before_save"),
