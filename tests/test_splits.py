@@ -76,3 +76,9 @@ def test_stored_folds_are_exact_repeatable_and_written_once(stressed, n):
     sizes = [(fold + 1, n // 5 + (fold < n % 5)) for fold in range(min(n, 5))]
     assert tuples(folded.groupBy("fold").count(), "fold") == sizes
     assert_same_rows(folded, stored_folds(rows.repartition(3)))
+
+
+def test_reading_a_stored_fold_builds_no_array_per_row(spark):
+    folded = stored_folds(spark.range(23).selectExpr("id % 2 AS x"))
+    assert "array(" not in plan_of(folded)
+    assert tuples(folded.groupBy("fold").count(), "fold") == [(1, 5), (2, 5), (3, 5), (4, 4), (5, 4)]
