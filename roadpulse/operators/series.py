@@ -145,7 +145,10 @@ def along_series(
 
     folded = rows.withColumns({f"_own_{name}": column for name, column in in_piece.items()})
     if stored:
-        rows = folded = materialize(folded, "series")
+        # Only summaries read the columns that are not returned as they are, and only cut series are summarized.
+        spare = [name for name in rows.columns if name in folds or name not in (*stored, *series.keys, PIECE)]
+        blanked = {name: F.when(pieces.is_cut, F.col(name)) for name in spare}
+        rows = folded = materialize(folded.withColumns(blanked), "series")
     others = _over_other_pieces(rows.where(pieces.is_cut), series, folds)
     combined = {name: fold.combine(F.col(f"_own_{name}"), F.col(f"_others_{name}")) for name, fold in folds.items()}
     joined = folded.join(F.broadcast(others), [*series.keys, PIECE], "left")
