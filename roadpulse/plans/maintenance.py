@@ -15,7 +15,7 @@ from roadpulse.plans.history import HISTORY, HISTORY_REACH, history_columns
 from roadpulse.plans.ingest import judged_lines, loaded_lines
 from roadpulse.sources.csv_files import content_lines
 from roadpulse.sources.folders import child
-from roadpulse.sources.outputs import KeyedTable, by_arrival
+from roadpulse.sources.outputs import BulkKeyedTable, KeyedTable, by_arrival
 from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import READING_COLUMNS, read_table
 
@@ -80,7 +80,7 @@ class HistoryStore:
     DERIVED = (PEAK, *HISTORY)
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, list(self.KEY), "xxhash64(junction)")
+        self.table = BulkKeyedTable(spark, path, list(self.KEY), "xxhash64(junction)")
 
     @scratch_scope()
     def add(self, readings: DataFrame, batch_id: int) -> None:
@@ -114,7 +114,7 @@ class HistoryStore:
             derived.alias("old"),
             F.when(is_outgrown, F.struct(*arrivals.columns)).alias("outgrown_by"),
         )
-        affected = materialize(neighbours.unionByName(batch, allowMissingColumns=True), "affected")
+        affected = materialize(neighbours, "neighbours").unionByName(batch, allowMissingColumns=True)
 
         recomputed = self._with_history(affected.drop("outgrown_by"), F.greatest("vehicles", f"old.{PEAK}"))
         is_news = F.isnull("old") | (~F.col("is_earlier") & (F.col("old") != derived))

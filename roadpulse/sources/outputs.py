@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.operators.joins import lookup
-from roadpulse.session import TABLE_BUCKETS
+from roadpulse.session import TABLE_BUCKETS, session_defaults
 from roadpulse.sources.commits import Commit, CommitLog, with_number
 from roadpulse.sources.folders import child, exists, folder_bytes, list_names
 
 _BUCKET, _VERSION = "_bucket", "_version"
 _IDS_PER_RUN = 65_536
+_MAX_FILES_PER_TASK = 32
 
 
 class OutputTable:
@@ -147,13 +148,16 @@ class KeyedTable(OutputTable):
         return self._write_buckets(self._reconciled(state, merging), replace(state, buckets=state.buckets | staying))
 
     def _write_buckets(self, rows: DataFrame, state: Commit) -> Commit:
-        bucketed = rows.withColumn(_BUCKET, F.expr(state.bucket_sql)).hint("rebalance", _BUCKET)
+        bucketed = self._laid_out(rows.withColumn(_BUCKET, F.expr(state.bucket_sql)), state)
         state = self._write(bucketed.write.partitionBy(_BUCKET), state)
         names = (name.partition("=") for name in list_names(self.spark, self._folder(state.last_write)))
         touched = (bucket for column, _, bucket in names if column == _BUCKET)
         grown = {bucket: [*state.buckets.get(bucket, []), state.last_write] for bucket in touched}
         return replace(state, buckets=state.buckets | grown)
 
+    def _laid_out(self, bucketed: DataFrame, state: Commit) -> DataFrame:
+        return bucketed.hint("rebalance", _BUCKET)
+
     def _worth_merging(self, bucket: str, writes: list[int]) -> list[int]:
         sizes = [folder_bytes(self.spark, self._bucket_folder(number, bucket)) for number in writes]
         first = (len(writes) - 1) // 2
@@ -165,9 +169,12 @@ class KeyedTable(OutputTable):
         base = self._scan(state, {bucket: writes[:1] for bucket, writes in buckets.items()})
         if all(len(writes) < 2 for writes in buckets.values()):
             return base
-        changes = self._scan(state, {bucket: writes[1:] for bucket, writes in buckets.items()})
-        untouched = lookup(base, changes.select(self.key), self.key, "left_anti")
-        return untouched.select(base.columns).unionByName(self._newest(changes))
+        changes = {bucket: writes[1:] for bucket, writes in buckets.items()}
+        untouched = lookup(base, self._scan(state, changes).select(self.key), self.key, "left_anti")
+        return untouched.select(base.columns).unionByName(self._newest_in(state, changes))
+
+    def _newest_in(self, state: Commit, buckets: Mapping[str, list[int]]) -> DataFrame:
+        return self._newest(self._scan(state, buckets))
 
     def _scan(self, state: Commit, buckets: Mapping[str, Iterable[int]]) -> DataFrame:
         paths = [self._bucket_folder(number, bucket) for bucket, writes in buckets.items() for number in writes]
@@ -177,6 +184,32 @@ class KeyedTable(OutputTable):
         return child(self._folder(number), f"{_BUCKET}={bucket}")
 
 
+class BulkKeyedTable(KeyedTable):
+    """A :class:`KeyedTable` for batches that are a large part of it, come out of a shuffle and never repeat a key.
+
+    Such a batch is not shuffled again: each task writes its own rows to their buckets, unless the buckets are so many
+    that the files would be tiny. Reading shuffles only the keys of a bucket's last write, which nothing supersedes.
+    """
+
+    def _write_buckets(self, rows: DataFrame, state: Commit) -> Commit:
+        # A task that may keep a file open for every bucket need not sort its rows by bucket.
+        with session_defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": _MAX_FILES_PER_TASK + 1}):
+            return super()._write_buckets(rows, state)
+
+    def _laid_out(self, bucketed: DataFrame, state: Commit) -> DataFrame:
+        buckets = max(len(state.buckets), TABLE_BUCKETS.of(self.spark))
+        return bucketed if buckets <= _MAX_FILES_PER_TASK else super()._laid_out(bucketed, state)
+
+    def _newest_in(self, state: Commit, buckets: Mapping[str, list[int]]) -> DataFrame:
+        last = self._scan(state, {bucket: writes[-1:] for bucket, writes in buckets.items()})
+        if all(len(writes) < 2 for writes in buckets.values()):
+            return last
+        earlier = self._scan(state, {bucket: writes[:-1] for bucket, writes in buckets.items()})
+        last_keys = last.select(*self.key, _VERSION, F.lit(True).alias("_is_last"))
+        standing = self._newest(earlier.unionByName(last_keys, allowMissingColumns=True)).where("_is_last IS NULL")
+        return standing.drop("_is_last").unionByName(last)
+
+
 def by_arrival(id_column: str) -> str:
     """A ``bucket_by`` for ids that are given on arrival. Runs of them share a bucket, so a batch touches few."""
     return f"{id_column} div {_IDS_PER_RUN}"
