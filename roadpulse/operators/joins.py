@@ -59,25 +59,26 @@ def _salted_join(facts: DataFrame, table: DataFrame, on: list[str], how: str) ->
         salts = F.lit(STREAM_SALTS.of(facts.sparkSession))
         facts, table = (side.withColumn("_salts", salts) for side in (facts, table))
     else:
-        hot = _hot_keys(facts, on)
-        facts, table = (_with_salt_count(side, hot, on) for side in (facts, table))
+        hot = hot_keys(facts, on, facts.count())
+        facts, table = (with_salt_count(side, hot, on) for side in (facts, table))
     salted_facts = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), "_salts"))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return salted_facts.drop("_salts").join(salted_table.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(facts: DataFrame, on: list[str]) -> DataFrame:
+def hot_keys(facts: DataFrame, on: list[str], total_rows: int) -> DataFrame:
     """The keys, null included, that fill several pieces in a sample, with a salt for each piece.
 
     There are fewer than ``MAX_PIECES``. They are written down so that both sides see the same ones.
     """
-    size = piece_rows(facts.sparkSession, facts.count())
+    size = piece_rows(facts.sparkSession, total_rows)
     step = min(size, SAMPLES_PER_PIECE)
     pieces = facts.select(on).sample(fraction=step / size, seed=0).groupBy(F.struct(*on).alias("_key")).count()
     salts = pieces.select("_key", F.floor(F.col("count") / step).cast("int").alias("_salts"))
     return materialize(salts.where("_salts > 1"), "hot-keys")
 
 
-def _with_salt_count(side: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+def with_salt_count(side: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    """Add ``_salts``, which is above 1 for the :func:`hot_keys` alone."""
     matched = side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
     return matched.drop("_key").fillna(1, "_salts")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.calendar import SECONDS_PER_HOUR, hour_start, hours, whole_seconds
 from roadpulse.functions.grading import BANDS, fraction_band
+from roadpulse.operators.grouping import aggregate_in_parts
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.profile import partition_max
 from roadpulse.operators.series import along_series, earlier, running_sum
@@ -17,6 +18,8 @@ from roadpulse.sources.outputs import write_output
 from roadpulse.sources.scratch import materialize, materialized, scratch_path, scratch_scope
 from roadpulse.sources.tables import READING_COLUMNS, read_readings, read_table
 
+_JUNCTION_HOUR = ("junction", "hour_start")
+
 
 def hourly_series(readings: DataFrame) -> DataFrame:
     """One row per junction and clock hour, from its first complete reading to its last.
@@ -25,9 +28,9 @@ def hourly_series(readings: DataFrame) -> DataFrame:
     carries the mean of the latest hour that had some, ``age_hours`` earlier. A long outage is written out in runs
     that are spread over the cluster.
     """
-    distinct = readings.select(*READING_COLUMNS).dropna(subset=["junction", "date_time", "vehicles"]).distinct()
-    by_hour = distinct.groupBy("junction", hour_start(F.col("date_time")).alias("hour_start"))
-    counted = materialize(by_hour.agg(F.count("*").alias("n_readings"), F.avg("vehicles").alias("vehicles")), "hours")
+    complete = readings.select(*READING_COLUMNS).dropna(subset=["junction", "date_time", "vehicles"])
+    timed = complete.withColumn("hour_start", hour_start(F.col("date_time")))
+    counted = materialize(aggregate_in_parts(timed, _JUNCTION_HOUR, _hourly_means), "hours")
 
     before = {"since": earlier("hour_start", 1), "carried": earlier("vehicles", 1)}
     missing = (whole_seconds(F.col("hour_start") - F.col("since")) / SECONDS_PER_HOUR).cast("bigint") - 1
@@ -44,6 +47,11 @@ def hourly_series(readings: DataFrame) -> DataFrame:
     return counted.withColumn("age_hours", F.lit(0)).union(filled)
 
 
+def _hourly_means(timed: DataFrame) -> DataFrame:
+    by_hour = timed.distinct().groupBy(*_JUNCTION_HOUR)
+    return by_hour.agg(F.count("*").alias("n_readings"), F.avg("vehicles").alias("vehicles"))
+
+
 @materialized
 def high_spells(readings: DataFrame) -> DataFrame:
     """Each junction's maximal runs of consecutive High readings at most an hour apart, numbered from 1 in time.

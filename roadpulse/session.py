@@ -29,6 +29,8 @@ BROADCAST_BYTES = Setting("spark.roadpulse.broadcastBytes", 64 * 1024 * 1024)
 MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 16_384)
 # The most rows in a piece of a hot key, however few shuffle partitions there are, until MAX_PIECES is reached.
 MAX_PIECE_ROWS = Setting("spark.roadpulse.maxPieceRows", 4_000_000)
+# About how many rows a task groups in memory where nearly every row is a group of its own.
+GROUPED_ROWS = Setting("spark.roadpulse.groupedRows", 500_000)
 # Over how many tasks a stream spreads each key when its lookup table is too large to broadcast.
 STREAM_SALTS = Setting("spark.roadpulse.streamSalts", 16)
 # The buckets of a new keyed table. A batch reads and rewrites only those that it touches.
