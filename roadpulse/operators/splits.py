@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.draws import DEFAULT_SEED, shuffle_key, uniform_draw
+from roadpulse.operators.grouping import aggregate_in_parts
 from roadpulse.operators.pieces import PIECE, Series, cut_into_pieces
 from roadpulse.session import MIN_PIECE_ROWS, shuffle_partitions
 from roadpulse.sources.scratch import materialize
@@ -93,12 +94,13 @@ def block_of(position: Column, length: Column, blocks: int) -> Column:
 def number_copies(rows: DataFrame, name: str) -> DataFrame:
     """Number the copies of each distinct row from 0, without ever gathering them.
 
-    Copies are counted, which collapses them before the shuffle, and then written out again. A row with very
-    many is written out in runs that are spread over the cluster.
+    Copies are counted, which collapses a flood of them before the shuffle, and then written out again. A row with
+    very many is written out in runs that are spread over the cluster.
     """
     spark = rows.sparkSession
     run = MIN_PIECE_ROWS.of(spark)
-    counted = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_last"))
+    last = (F.count("*") - 1).alias("_last")
+    counted = aggregate_in_parts(rows, rows.columns, lambda some: some.groupBy(*rows.columns).agg(last))
     runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(0), "_last", F.lit(run))))
     is_long = F.col("_last") >= run
     spread = runs.where(is_long).repartition(shuffle_partitions(spark), *rows.columns, "_first")

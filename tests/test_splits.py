@@ -7,8 +7,9 @@ import pytest
 
 from roadpulse.operators.splits import exact_split, kfold_contiguous, kfold_shuffled, number_copies, stored_folds
 from roadpulse.plans import splitting
+from roadpulse.session import GROUPED_ROWS
 from roadpulse.sources.tables import read_table
-from tests.support import assert_same_rows, plan_of, scratch_tables, tuples
+from tests.support import assert_same_rows, plan_of, scratch_tables, settings, tuples
 
 
 @pytest.mark.parametrize("n", [0, 3, 12, 203])
@@ -82,3 +83,11 @@ def test_reading_a_stored_fold_builds_no_array_per_row(spark):
     folded = stored_folds(spark.range(23).selectExpr("id % 2 AS x"))
     assert "array(" not in plan_of(folded)
     assert tuples(folded.groupBy("fold").count(), "fold") == [(1, 5), (2, 5), (3, 5), (4, 4), (5, 4)]
+
+
+def test_copies_in_a_large_table_are_counted_in_small_parts_and_dealt_alike(spark):
+    rows = spark.range(0, 2_000, numPartitions=1).selectExpr("nullif(id % 1500, 7) AS x")
+    expected = kfold_shuffled(rows).toArrow()
+    with settings(spark, {GROUPED_ROWS.key: 100}):
+        assert number_copies(rows, "copy").rdd.glom().map(len).max() < 150
+        assert_same_rows(kfold_shuffled(rows), expected)
