@@ -91,3 +91,10 @@ def test_copies_in_a_large_table_are_counted_in_small_parts_and_dealt_alike(spar
     with settings(spark, {GROUPED_ROWS.key: 100}):
         assert number_copies(rows, "copy").rdd.glom().map(len).max() < 150
         assert_same_rows(kfold_shuffled(rows), expected)
+
+
+def test_an_exact_split_is_the_same_when_copies_are_counted_in_parts(stressed):
+    rows = stressed.range(1_000).selectExpr("nullif(least(id div 2, 300), 7) AS x")
+    expected = exact_split(rows, {"a": 0.2, "b": 0.3}).toArrow()
+    with settings(stressed, {GROUPED_ROWS.key: 100}):
+        assert_same_rows(exact_split(rows, {"a": 0.2, "b": 0.3}), expected)
