@@ -114,10 +114,11 @@ def fit_together(
     if not plans:
         return []
     labelled = features_and_label(rows.withColumn("_group", group), label, [*keys, "_group"], features)
+    is_sampled = any(plan.settings.row_share < 1 for plan in plans)
     training = labelled.dropna(subset=label).select(
         *(F.col(name).cast("double") for name in [*features, label]),
         F.lit(1.0).alias("_weight"),
-        shuffle_key(keys or [*features, label], "sample").alias("_draw"),
+        (shuffle_key(keys or [*features, label], "sample") if is_sampled else F.lit(0)).alias("_draw"),
         "_group",
     )
     by_group = training.groupBy("_group").agg(F.count("*"), F.avg(label), F.var_pop(label)).collect()

@@ -78,7 +78,8 @@ def _descend(tree: PlainTree, node: int, numbers: np.ndarray, columns: np.ndarra
         return numbers[node]
     ends = {branch: _descend(tree, branch, numbers, columns, lacking) for branch in {left, right, missing}}
     reached = (columns[feature] >= threshold).view(np.int8).astype(numbers.dtype, copy=False)
-    reached *= ends[right] - ends[left]
+    if (step := ends[right] - ends[left]).ndim or step != 1:
+        reached *= step
     reached += ends[left]
     if missing != left and feature in lacking:
         reached += (ends[missing] - ends[left]) * lacking[feature]
@@ -89,15 +90,20 @@ def _values(tree: PlainTree) -> np.ndarray:
     return np.array([node[-1] for node in tree])
 
 
-def _lacking(is_missing: np.ndarray) -> dict[int, np.ndarray]:
-    return {feature: marks.view(np.int8) for feature, marks in enumerate(is_missing) if marks.any()}
+def _is_missing(values: np.ndarray) -> np.ndarray:
+    return np.isnan(values) if values.dtype.kind == "f" else values == MISSING_CODE
+
+
+def _lacking(trees: Sequence[PlainTree], columns: np.ndarray) -> dict[int, np.ndarray]:
+    """A missing value goes left by itself, so it is looked for only in features where a split sends it elsewhere."""
+    features = {feature for tree in trees for feature, _, left, _, missing, _ in tree if missing != left} - {LEAF}
+    return {feature: marks.view(np.int8) for feature in features if (marks := _is_missing(columns[feature])).any()}
 
 
 def tree_outputs(trees: Sequence[PlainTree], columns: np.ndarray) -> Iterator[np.ndarray]:
     """Each tree's leaf value for every row of ``columns``, which are feature values or else bin codes."""
-    if trees:
-        lacking = _lacking(np.isnan(columns) if columns.dtype.kind == "f" else columns == MISSING_CODE)
-        yield from (_values(tree)[leaves_reached(tree, columns, lacking)] for tree in trees)
+    lacking = _lacking(trees, columns)
+    return (_at(leaves_reached(tree, columns, lacking), _values(tree)) for tree in trees)
 
 
 def feature_columns(features: Sequence[pa.Array]) -> np.ndarray:
@@ -283,7 +289,7 @@ def _summed_rows(request: FitRequest, rows: Rows) -> tuple[np.ndarray, np.ndarra
     tree, codes, residuals, weights = request["tree"], rows["codes"], rows["residuals"], rows["weights"]
     numbers = np.full(len(tree), NOT_SUMMED, np.min_scalar_type(-len(tree)))
     numbers[request["leaves"]] = range(len(request["leaves"]))
-    places = np.broadcast_to(_descend(tree, 0, numbers, codes, _lacking(codes == MISSING_CODE)), len(weights))
+    places = np.broadcast_to(_descend(tree, 0, numbers, codes, _lacking([tree], codes)), len(weights))
     chosen = places != NOT_SUMMED
     if "draws" in rows:
         chosen &= rows["draws"] * np.uint32(request["multiplier"]) <= request["last_draw"]
@@ -316,14 +322,22 @@ def sum_histograms(requests: Mapping[int, FitRequest], max_cells: int, blocks: I
         if request := requests.get(fit):
             places, codes, amounts = _summed_rows(request, rows)
             for bundle, sums in joint[fit].items():
-                cells = places.astype(np.min_scalar_type(sums.size))
-                for feature in bundle:
-                    cells *= request["widths"][feature]
-                    cells += codes[feature]
-                np.add.at(sums.ravel(), cells.astype(np.intp), amounts)
+                np.add.at(sums.ravel(), _cells([places, *(codes[feature] for feature in bundle)], sums.shape), amounts)
     yield np.concatenate([_margins(joint[fit], request["widths"]) for fit, request in requests.items()])
 
 
+def _cells(indices: Sequence[np.ndarray], shape: Sequence[int]) -> np.ndarray:
+    """``np.ravel_multi_index`` without its checks. It begins with the last, narrowest axes, which fit in one byte."""
+    cells, stride = indices[-1], shape[-1]
+    for index, width in zip(indices[-2::-1], shape[-2::-1]):
+        if width > 1:
+            offsets = index.astype(np.min_scalar_type(stride * width))
+            offsets *= stride
+            offsets += cells.astype(offsets.dtype, copy=False)
+            cells, stride = offsets, stride * width
+    return cells.astype(np.intp)
+
+
 def _margins(joint: Mapping[tuple[int, ...], np.ndarray], features: Iterable[int]) -> np.ndarray:
     """Leaf by leaf, the histogram of each of the ``features``, from those of their bundles."""
     margins = {}

@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from roadpulse.models import blocks, kernels
+from roadpulse.models import blocks, boosting, kernels
 from roadpulse.models.boosting import FitPlan, fit_together
+from roadpulse.models.ensemble import Node, plain_tree
 from roadpulse.models.settings import BoostingSettings
+from tests.support import plan_of
 
 STUMPS = BoostingSettings(trees=20, max_depth=1)
 
@@ -64,3 +66,18 @@ def test_rows_are_shuffled_once_for_all_fits_and_merged_by_each_fits_own_bins():
         for fit, rows in kernels.pack_blocks(fits, coded)
     }
     assert packed == {0: [(0, 1, 4.0), (1, 3, 2.0), (2, 2, 7.0)], 1: [(0, 1, 5.0), (2, 3, 5.0), (3, 1, 9.0)]}
+
+
+def test_rows_are_hashed_only_for_fits_that_sample_them(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "boost", lambda training, _: "xxhash64" in plan_of(training))
+    rows = spark.range(30).selectExpr("id % 7 AS a", "sin(id) AS y")
+    plans = [FitPlan(replace(STUMPS, row_share=share)) for share in (1.0, 0.5)]
+    assert [fit_together(rows, ["a"], "y", some, F.lit(0)) for some in (plans[:1], plans)] == [False, True]
+
+
+def test_missing_values_are_looked_for_only_where_a_split_sends_them_right(monkeypatch):
+    searched = []
+    monkeypatch.setattr(kernels, "_is_missing", lambda values: searched.append(values.size) or np.isnan(values))
+    tree = plain_tree([Node(0, 1, 1, 2, 1), Node(value=1), Node(1, 1, 3, 4, 4), Node(value=2), Node(value=3)])
+    columns = np.array([[np.nan, 2, 2], [np.nan, 0, np.nan], [np.nan] * 3])
+    assert kernels.leaf_sum([tree], columns).tolist() == [1, 2, 3] and searched == [3]
