@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -81,3 +82,23 @@ def test_missing_values_are_looked_for_only_where_a_split_sends_them_right(monke
     tree = plain_tree([Node(0, 1, 1, 2, 1), Node(value=1), Node(1, 1, 3, 4, 4), Node(value=2), Node(value=3)])
     columns = np.array([[np.nan, 2, 2], [np.nan, 0, np.nan], [np.nan] * 3])
     assert kernels.leaf_sum([tree], columns).tolist() == [1, 2, 3] and searched == [3]
+
+
+def test_folds_that_sample_rows_cache_what_they_share_once():
+    draw, n, folds = np.random.default_rng(0), 4_000, range(1, 6)
+    cuts = {fold: [np.array([fold / 6]), *[np.array([0.3, 0.6])] * 9] for fold in folds}
+    fits = [{"groups": list({*folds} - {k}), "cuts": cuts[k], "start": k / 10, "is_sampled": True} for k in folds]
+    columns = [*draw.random((11, n)), np.ones(n), np.arange(n), np.arange(n) % 4 + 1]
+    batch = pa.record_batch(columns, names=list(map(str, range(len(columns)))))
+    coded = pa.Table.from_batches(kernels.code_rows(fits, 1, [batch, batch[:50]])).to_pylist()
+    families, apart = list(kernels.pack_families(fits, coded)), [[block] for block in kernels.pack_blocks(fits, coded)]
+    stumps = dict.fromkeys(range(5), [plain_tree([Node(0, 2, 1, 2, 1), Node(value=1), Node(value=2)])])
+    families, apart = (list(kernels.absorb_trees(stumps, cached)) for cached in (families, apart))
+
+    def contents(cached):
+        opened = (block for family in cached for block in kernels.blocks_of(family))
+        names = "draws", "weights", "residuals"
+        return sorted((fit, *row) for fit, rows in opened for row in zip(*map(rows.get, names), *rows["codes"]))
+
+    assert contents(families) == contents(apart)
+    assert len(pickle.dumps(families)) < 0.6 * len(pickle.dumps(apart))
