@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.grading import mae_grade
-from roadpulse.models.boosting import fit_boosted
+from roadpulse.models.boosting import fit_stored
 from roadpulse.models.ensemble import LEAF, ModelInput, TreeModel
 from roadpulse.models.exact import fit_exact
 from roadpulse.models.importance import importance_by_gain, importance_by_splits
@@ -54,8 +54,8 @@ class Preset:
     settings: BoostingSettings
 
     def fit(self, rows: DataFrame, keys: Sequence[str] = READING_KEYS) -> TreeModel:
-        """Fit on the rows whose ``split`` is train."""
-        return fit_boosted(rows.where(F.col("split") == TRAIN), self.features, LABEL, self.settings, keys).model
+        """Fit on the rows whose ``split`` is train. They are read three times, so they should come from a table."""
+        return fit_stored(rows.where(F.col("split") == TRAIN), self.features, LABEL, self.settings, keys).model
 
     def unfitted(self) -> TreeModel:
         """A model without trees, which gives a result without rows its columns."""

@@ -34,3 +34,9 @@ def test_retraining_fits_on_the_merged_features_without_copying_them(spark, samp
     selection.challenge_stored_models(readings, csv_dir, {}, str(tmp_path), preset=preset)
     assert (tmp_path / "served").exists()
     assert "merged_features" in written and "training-rows" not in written
+
+
+def test_a_preset_fits_on_the_stored_series_without_copying_it(spark, sample_dir, monkeypatch, written):
+    monkeypatch.setitem(training.PRESETS, "plain", replace(training.PRESETS["plain"], settings=STUMP))
+    assert training.train_plain_model(spark, sample_dir).select("prediction").distinct().count() == 2
+    assert written.count("series") == 1 and "training-rows" not in written
