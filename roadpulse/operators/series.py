@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.operators.pieces import LEAD_IN, PIECE, Series, cut_into_pieces
+from roadpulse.session import FOR_NUMBERS, session_defaults
 from roadpulse.sources.scratch import materialize
 
 
@@ -141,20 +142,25 @@ def along_series(
     in_piece = {name: F.when(has_key, fold.over(window)) for name, fold in folds.items()}
     uncut = rows.withColumns(in_piece).drop(PIECE)
     if not folds or pieces.is_cut is None:
-        return materialize(uncut.select(*stored), "series") if stored else uncut
+        return _store(uncut.select(*stored)) if stored else uncut
 
     folded = rows.withColumns({f"_own_{name}": column for name, column in in_piece.items()})
     if stored:
         # Only summaries read the columns that are not returned as they are, and only cut series are summarized.
         spare = [name for name in rows.columns if name in folds or name not in (*stored, *series.keys, PIECE)]
         blanked = {name: F.when(pieces.is_cut, F.col(name)) for name in spare}
-        rows = folded = materialize(folded.withColumns(blanked), "series")
+        rows = folded = _store(folded.withColumns(blanked))
     others = _over_other_pieces(rows.where(pieces.is_cut), series, folds)
     combined = {name: fold.combine(F.col(f"_own_{name}"), F.col(f"_others_{name}")) for name, fold in folds.items()}
     joined = folded.join(F.broadcast(others), [*series.keys, PIECE], "left")
     return joined.withColumns(combined).select(*(stored or uncut.columns))
 
 
+def _store(rows: DataFrame) -> DataFrame:
+    with session_defaults(rows.sparkSession, FOR_NUMBERS):
+        return materialize(rows, "series")
+
+
 def _over_other_pieces(rows: DataFrame, series: Series, folds: Mapping[str, Fold]) -> DataFrame:
     """For each piece of the cut series, each fold over the other pieces that it takes in."""
     sort_key = series.sort_key()

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.series import along_series, earlier, next_known
+from roadpulse.sources.folders import folder_bytes
 from tests.support import assert_same_rows
 
 
@@ -11,3 +12,11 @@ def test_columns_that_only_summaries_read_are_stored_for_cut_series_alone(stress
     stored = along_series(*arguments, stored=["key", "x", "before"])
     assert_same_rows(stored, along_series(*arguments).drop("at"))
     assert stressed.read.parquet(*stored.inputFiles()).dropna(subset="at").count() == 400
+
+
+def test_a_stored_series_takes_under_a_byte_for_a_time_that_ascends_evenly(spark):
+    rows = spark.range(40_000).selectExpr("id div 10000 AS key", "id * 3600000000 AS at")
+    stored = along_series(rows, Series(("key",), ("at",)), {"before": earlier("at", 1)}, stored=["at", "before"])
+    assert stored.where("at - before = 3600000000").count() == 39_996
+    assert folder_bytes(spark, stored.inputFiles()[0].rpartition("/")[0]) < 40_000
+    assert spark.conf.get("parquet.writer.version", None) is None
