@@ -8,9 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from roadpulse.models import boosting
 from roadpulse.models.settings import BoostingSettings
-from roadpulse.plans import ingest, selection, training
-from roadpulse.sources.tables import read_table
+from roadpulse.plans import forecast, ingest, selection, training
+from roadpulse.session import BROADCAST_BYTES
+from roadpulse.sources.tables import read_readings, read_table
+from tests.support import plan_of, settings
 
 STUMP = BoostingSettings(trees=1, max_depth=1)
 
@@ -28,6 +31,14 @@ def written(monkeypatch) -> list[str]:
     return purposes
 
 
+@pytest.fixture
+def fitted_plans(monkeypatch) -> list[str]:
+    """The plan of the rows of every fit."""
+    boost, plans = boosting.boost, []
+    monkeypatch.setattr(boosting, "boost", lambda rows, boosters: plans.append(plan_of(rows)) or boost(rows, boosters))
+    return plans
+
+
 def test_retraining_fits_on_the_merged_features_without_copying_them(spark, sample_dir, tmp_path, written):
     readings, csv_dir = read_table(spark, sample_dir, "readings"), ingest.export_deliveries(spark, sample_dir)
     preset = replace(training.PRESETS["plain"], settings=STUMP)
@@ -40,3 +51,10 @@ def test_a_preset_fits_on_the_stored_series_without_copying_it(spark, sample_dir
     monkeypatch.setitem(training.PRESETS, "plain", replace(training.PRESETS["plain"], settings=STUMP))
     assert training.train_plain_model(spark, sample_dir).select("prediction").distinct().count() == 2
     assert written.count("series") == 1 and "training-rows" not in written
+
+
+def test_forecasting_ahead_neither_joins_nor_copies_the_readings(spark, sample_dir, tmp_path, written, fitted_plans):
+    preset = replace(forecast.FORECAST, settings=STUMP)
+    with settings(spark, {BROADCAST_BYTES.key: -1}):
+        assert not forecast.forecast_ahead(read_readings(spark, sample_dir), 2, str(tmp_path), preset).isEmpty()
+    assert "_salt" not in fitted_plans[0] and {"hot-keys", "training-rows"}.isdisjoint(written)
