@@ -13,7 +13,7 @@ from roadpulse.models.settings import BoostingSettings
 from roadpulse.plans import forecast, ingest, selection, training
 from roadpulse.session import BROADCAST_BYTES
 from roadpulse.sources.tables import read_readings, read_table
-from tests.support import plan_of, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 STUMP = BoostingSettings(trees=1, max_depth=1)
 
@@ -58,3 +58,12 @@ def test_forecasting_ahead_neither_joins_nor_copies_the_readings(spark, sample_d
     with settings(spark, {BROADCAST_BYTES.key: -1}):
         assert not forecast.forecast_ahead(read_readings(spark, sample_dir), 2, str(tmp_path), preset).isEmpty()
     assert "_salt" not in fitted_plans[0] and {"hot-keys", "training-rows"}.isdisjoint(written)
+
+
+def test_peaks_too_many_to_broadcast_are_joined_to_the_forecast_rows_once(spark, awkward_dir, written):
+    expected = forecast.forecast_rows(read_readings(spark, awkward_dir))
+    assert "joined" not in written
+    with settings(spark, {BROADCAST_BYTES.key: -1}):
+        rows = forecast.forecast_rows(read_readings(spark, awkward_dir))
+    assert "Exchange" not in plan_of(rows)
+    assert_same_rows(rows, expected)
