@@ -38,6 +38,8 @@ SCHEMAS = {
 
 READING_COLUMNS = ("reading_id", "date_time", "junction", "vehicles")
 COPY_TAG = "copy_tag"
+# Random bits do not compress in a shuffle. So many still give 512 tags to each of the most pieces a series can have.
+_TAG_BITS = 24
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -55,7 +57,8 @@ def with_copy_tag(scan: DataFrame) -> DataFrame:
     Re-sent rows are equal in every column, so their order cannot affect a result. The tag gives them an
     order all the same, stable across task retries, which lets a flood of copies be spread over tasks.
     """
-    return scan.withColumn(COPY_TAG, F.xxhash64("_metadata.row_index", "_metadata.file_path"))
+    place = F.xxhash64("_metadata.row_index", "_metadata.file_path")
+    return scan.withColumn(COPY_TAG, F.shiftright(place, 64 - _TAG_BITS) + 2 ** (_TAG_BITS - 1))
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:

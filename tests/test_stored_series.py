@@ -3,7 +3,8 @@ from __future__ import annotations
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.series import along_series, earlier, next_known
 from roadpulse.sources.folders import folder_bytes
-from tests.support import assert_same_rows
+from roadpulse.sources.tables import COPY_TAG, read_readings
+from tests.support import assert_same_rows, write_table
 
 
 def test_columns_that_only_summaries_read_are_stored_for_cut_series_alone(stressed):
@@ -20,3 +21,9 @@ def test_a_stored_series_takes_under_a_byte_for_a_time_that_ascends_evenly(spark
     assert stored.where("at - before = 3600000000").count() == 39_996
     assert folder_bytes(spark, stored.inputFiles()[0].rpartition("/")[0]) < 40_000
     assert spark.conf.get("parquet.writer.version", None) is None
+
+
+def test_three_bytes_of_tag_spread_a_flood_of_copies(spark, tmp_path):
+    write_table(tmp_path, "readings", [(1, None, 1, 5)] * 3_000)
+    tags = read_readings(spark, str(tmp_path)).toPandas()[COPY_TAG]
+    assert len(tags) == 3_000 and tags.nunique() > 2_990 and tags.between(0, 2**24 - 1).all()
