@@ -24,6 +24,8 @@ BLOCK_ROWS, BLOCK_BYTES = 131_072, 2**21 - 2**12
 # How many rows are searched for equal ones at a time.
 MERGE_ROWS = 524_288
 CODED_SCHEMA = "bucket int, codes binary, groups binary, draws binary, weights binary, totals binary"
+# A shuffle's own compression only finds repeated runs. These parts have few, but do have very uneven bytes.
+_COMPRESSED, _CODEC = ("codes", "totals"), "zstd"
 
 # If a pass sums more than this share of a block, giving the other rows no weight costs less than removing them.
 _WORTH_SELECTING = 0.7
@@ -222,8 +224,10 @@ def code_rows(fits: Sequence[FitRows], buckets: int, batches: Iterator[pa.Record
         order = np.argsort(homes, kind="stable")
         for bucket, own in enumerate(np.split(order, np.searchsorted(homes[order], np.arange(1, buckets)))):
             if len(own):
-                parts = {name: pa.array([values.tobytes()], pa.binary()) for name, values in _take(rows, own).items()}
-                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), **parts})
+                parts = {name: values.tobytes() for name, values in _take(rows, own).items()}
+                parts |= {name: pa.compress(parts[name], _CODEC, asbytes=True) for name in _COMPRESSED}
+                columns = {name: pa.array([part], pa.binary()) for name, part in parts.items()}
+                yield pa.record_batch({"bucket": pa.array([bucket], pa.int32()), **columns})
 
 
 def _received(fits: Sequence[FitRows], coded: Iterable[Mapping[str, bytes]]) -> Iterator[Rows]:
@@ -233,7 +237,8 @@ def _received(fits: Sequence[FitRows], coded: Iterable[Mapping[str, bytes]]) ->
     types |= {"weights": float, "totals": float}
 
     def unpacked(part: Mapping[str, bytes]) -> Rows:
-        rows = {name: np.frombuffer(part[name], kind) for name, kind in types.items()}
+        plain = {name: pa.input_stream(pa.py_buffer(part[name]), _CODEC).read() for name in _COMPRESSED}
+        rows = {name: np.frombuffer(plain.get(name, part[name]), kind) for name, kind in types.items()}
         return rows | {"codes": rows["codes"].reshape(len(shared), -1)}
 
     return _gathered(map(unpacked, coded), 2 * MERGE_ROWS)

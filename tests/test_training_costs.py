@@ -102,3 +102,14 @@ def test_folds_that_sample_rows_cache_what_they_share_once():
 
     assert contents(families) == contents(apart)
     assert len(pickle.dumps(families)) < 0.6 * len(pickle.dumps(apart))
+
+
+def test_features_with_few_bins_are_shuffled_in_less_than_a_byte():
+    draw, n = np.random.default_rng(0), 5_000
+    fits = [{"groups": [0], "cuts": [np.array([1.0, 2.0, 3.0])] * 4, "start": 0.0, "is_sampled": True}]
+    values = draw.integers(0, 4, (5, n)).astype(float)
+    batch = pa.record_batch([*values, np.ones(n), np.arange(n), np.zeros(n, int)], names=list("abcdywrg"))
+    (part,) = pa.Table.from_batches(kernels.code_rows(fits, 1, [batch])).to_pylist()
+    assert len(part["codes"]) < 2 * n and len(part["totals"]) < 2 * n
+    ((_, rows),) = kernels.pack_blocks(fits, [part])
+    np.testing.assert_array_equal([*rows["codes"] - 1, rows["residuals"]], values[:, rows["draws"]])
