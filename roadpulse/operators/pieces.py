@@ -55,35 +55,36 @@ class Pieces:
 
     ``is_cut`` selects the series that have several pieces, and is None if none has. It tests key columns
     only, so Spark pushes it below windows and into the scan. Those series have about ``2 * MAX_PIECES``
-    pieces between them at most, however large the table.
+    pieces between them at most, however large the table. ``total`` counts the rows without their lead-ins.
     """
 
     rows: DataFrame
     is_cut: Column | None
+    total: int
 
 
 def cut_into_pieces(rows: DataFrame, series: Series, reach: int = 0) -> Pieces:
     """Assign pieces, giving each but a series' first a lead-in of at least ``reach`` rows."""
     # Rows outside any series need no neighbours, and may be just as many, so they are scattered.
     scattered = F.when(~series.has_key(), F.pmod(F.hash(*series.order), MAX_PIECES))
-    cuts = _find_cuts(rows, series, reach)
+    total = rows.count()
+    cuts = _find_cuts(rows, series, reach, total)
     if not cuts:
-        return Pieces(rows.withColumns({LEAD_IN: F.lit(False), PIECE: scattered.otherwise(0)}), None)
+        return Pieces(rows.withColumns({LEAD_IN: F.lit(False), PIECE: scattered.otherwise(0)}), None, total)
 
     # Bounds alternate between the start of a lead-in and a cut, so an odd count lies within a lead-in.
     own = scattered.otherwise(F.shiftright("_passed", 1))
     homes = F.when(F.col("_passed") % 2 == 1, F.array(own, own + 1)).otherwise(F.array(own))
     # Generating the piece also keeps a filter on it from being pushed into the search, doubling at each step.
     placed = _count_bounds_passed(rows, series, cuts).select(*rows.columns, F.posexplode(homes).alias(LEAD_IN, PIECE))
-    return Pieces(placed.withColumn(LEAD_IN, F.col(LEAD_IN) > 0), _is_one_of(cuts.select(series.keys)))
+    return Pieces(placed.withColumn(LEAD_IN, F.col(LEAD_IN) > 0), _is_one_of(cuts.select(series.keys)), total)
 
 
-def _find_cuts(rows: DataFrame, series: Series, reach: int) -> pa.Table | None:
+def _find_cuts(rows: DataFrame, series: Series, reach: int, total: int) -> pa.Table | None:
     """The keys and sorted ``_bounds`` of each hot series; None if the table is too small to have any.
 
     The sample holds a fixed number of rows per piece, so its size is bounded along with the pieces.
     """
-    total = rows.count()
     size = max(piece_rows(rows.sparkSession, total), reach)
     if total <= size * PIECES_PER_PARTITION:
         return None

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadpulse.operators.pieces import LEAD_IN, PIECE, Series, cut_into_pieces
-from roadpulse.session import FOR_NUMBERS, session_defaults
+from roadpulse.session import FOR_NUMBERS, SORTED_ROWS, session_defaults, shuffle_partitions
 from roadpulse.sources.scratch import materialize
 
 
@@ -136,7 +136,11 @@ def along_series(
     trailing, folds = trailing or {}, folds or {}
     pieces = cut_into_pieces(rows, series, max((column.reach for column in trailing.values()), default=0))
     window, has_key = series.piece_window(), series.has_key()
-    rows = pieces.rows.withColumns({name: F.when(has_key, t.over(window)) for name, t in trailing.items()})
+    rows, parts = pieces.rows, -(-pieces.total // SORTED_ROWS.of(rows.sparkSession))
+    if parts > shuffle_partitions(rows.sparkSession):
+        # This takes the place of the window's own shuffle, whose tasks would grow until their sorts spill.
+        rows = rows.repartition(parts, *series.keys, PIECE)
+    rows = rows.withColumns({name: F.when(has_key, t.over(window)) for name, t in trailing.items()})
     rows = rows.where(~F.col(LEAD_IN)).drop(LEAD_IN)
 
     in_piece = {name: F.when(has_key, fold.over(window)) for name, fold in folds.items()}

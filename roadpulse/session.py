@@ -31,6 +31,8 @@ MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 16_384)
 MAX_PIECE_ROWS = Setting("spark.roadpulse.maxPieceRows", 4_000_000)
 # About how many rows a task groups in memory where nearly every row is a group of its own.
 GROUPED_ROWS = Setting("spark.roadpulse.groupedRows", 500_000)
+# About how many rows of series a task sorts at most, however few shuffle partitions there are.
+SORTED_ROWS = Setting("spark.roadpulse.sortedRows", 2_000_000)
 # Over how many tasks a stream spreads each key when its lookup table is too large to broadcast.
 STREAM_SALTS = Setting("spark.roadpulse.streamSalts", 16)
 # The buckets of a new keyed table. A batch reads and rewrites only those that it touches.

@@ -2,9 +2,10 @@ from __future__ import annotations
 
 from roadpulse.operators.pieces import Series
 from roadpulse.operators.series import along_series, earlier, next_known
+from roadpulse.session import SORTED_ROWS
 from roadpulse.sources.folders import folder_bytes
 from roadpulse.sources.tables import COPY_TAG, read_readings
-from tests.support import assert_same_rows, write_table
+from tests.support import assert_same_rows, plan_of, settings, write_table
 
 
 def test_columns_that_only_summaries_read_are_stored_for_cut_series_alone(stressed):
@@ -27,3 +28,13 @@ def test_three_bytes_of_tag_spread_a_flood_of_copies(spark, tmp_path):
     write_table(tmp_path, "readings", [(1, None, 1, 5)] * 3_000)
     tags = read_readings(spark, str(tmp_path)).toPandas()[COPY_TAG]
     assert len(tags) == 3_000 and tags.nunique() > 2_990 and tags.between(0, 2**24 - 1).all()
+
+
+def test_the_rows_that_a_task_sorts_do_not_grow_with_the_table(spark):
+    for n in (2_000, 4_000):
+        rows = spark.range(n).selectExpr("id div 4 AS key", "id AS at")
+        arguments = rows, Series(("key",), ("at",)), {"before": earlier("at", 1)}
+        with settings(spark, {SORTED_ROWS.key: 200}):
+            in_parts = along_series(*arguments)
+        assert plan_of(in_parts).count("Exchange") == 1 and in_parts.rdd.glom().map(len).max() < 320
+        assert_same_rows(in_parts, along_series(*arguments))
