@@ -32,9 +32,10 @@ from roadpulse.plans.features import (
 from roadpulse.plans.history import READING_KEYS
 from roadpulse.plans.requests import validate
 from roadpulse.plans.scoring import predict_requests
+from roadpulse.session import FOR_NUMBERS, session_defaults
 from roadpulse.sources.folders import child
 from roadpulse.sources.outputs import write_output
-from roadpulse.sources.scratch import scratch_path, scratch_scope
+from roadpulse.sources.scratch import materialize, scratch_path, scratch_scope
 from roadpulse.sources.tables import read_readings, read_table, small_frame
 
 FOLDS = 5
@@ -143,7 +144,9 @@ def _full_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_first_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train the small, subsampled model on the base features; write its predictions and errors."""
     labelled = base_features(read_table(spark, data_dir, "readings")).dropna(subset=LABEL)
-    return train_and_predict(PRESETS["first"], stable_split(labelled, READING_KEYS, BASE_TEST_SHARE), output_dir)
+    with session_defaults(spark, FOR_NUMBERS):
+        rows = materialize(stable_split(labelled, READING_KEYS, BASE_TEST_SHARE), "base-rows")
+    return train_and_predict(PRESETS["first"], rows, output_dir)
 
 
 @scratch_scope()

@@ -67,3 +67,11 @@ def test_peaks_too_many_to_broadcast_are_joined_to_the_forecast_rows_once(spark,
         rows = forecast.forecast_rows(read_readings(spark, awkward_dir))
     assert "Exchange" not in plan_of(rows)
     assert_same_rows(rows, expected)
+
+
+def test_the_first_model_joins_its_peaks_once_for_fitting_and_scoring(spark, sample_dir, monkeypatch, fitted_plans):
+    monkeypatch.setitem(training.PRESETS, "first", replace(training.PRESETS["first"], settings=STUMP))
+    monkeypatch.setattr(training, "evaluate", lambda model, rows, _: (model.predict(rows), None))
+    with settings(spark, {BROADCAST_BYTES.key: -1}):
+        scored = training.train_first_model(spark, sample_dir)
+    assert "Join" not in fitted_plans[0] + plan_of(scored)
