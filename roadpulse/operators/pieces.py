@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadpulse.session import MAX_PIECES, PIECES_PER_PARTITION, SAMPLES_PER_PIECE, piece_rows
+from roadpulse.session import MAX_PIECE_ROWS, MAX_PIECES, PIECES_PER_PARTITION, SAMPLES_PER_PIECE, Setting, piece_rows
 
 PIECE = "_piece"
 LEAD_IN = "_lead_in"
@@ -63,12 +63,12 @@ class Pieces:
     total: int
 
 
-def cut_into_pieces(rows: DataFrame, series: Series, reach: int = 0) -> Pieces:
+def cut_into_pieces(rows: DataFrame, series: Series, reach: int = 0, most_rows: Setting = MAX_PIECE_ROWS) -> Pieces:
     """Assign pieces, giving each but a series' first a lead-in of at least ``reach`` rows."""
     # Rows outside any series need no neighbours, and may be just as many, so they are scattered.
     scattered = F.when(~series.has_key(), F.pmod(F.hash(*series.order), MAX_PIECES))
     total = rows.count()
-    cuts = _find_cuts(rows, series, reach, total)
+    cuts = _find_cuts(rows, series, reach, total, most_rows)
     if not cuts:
         return Pieces(rows.withColumns({LEAD_IN: F.lit(False), PIECE: scattered.otherwise(0)}), None, total)
 
@@ -80,12 +80,12 @@ def cut_into_pieces(rows: DataFrame, series: Series, reach: int = 0) -> Pieces:
     return Pieces(placed.withColumn(LEAD_IN, F.col(LEAD_IN) > 0), _is_one_of(cuts.select(series.keys)), total)
 
 
-def _find_cuts(rows: DataFrame, series: Series, reach: int, total: int) -> pa.Table | None:
+def _find_cuts(rows: DataFrame, series: Series, reach: int, total: int, most_rows: Setting) -> pa.Table | None:
     """The keys and sorted ``_bounds`` of each hot series; None if the table is too small to have any.
 
     The sample holds a fixed number of rows per piece, so its size is bounded along with the pieces.
     """
-    size = max(piece_rows(rows.sparkSession, total), reach)
+    size = max(piece_rows(rows.sparkSession, total, most_rows), reach)
     if total <= size * PIECES_PER_PARTITION:
         return None
     step = min(size, max(SAMPLES_PER_PIECE, _SAMPLES_PER_LEAD_IN_ROW * reach))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.draws import DEFAULT_SEED, shuffle_key, uniform_draw
 from roadpulse.operators.grouping import aggregate_in_parts
 from roadpulse.operators.pieces import PIECE, Series, cut_into_pieces
-from roadpulse.session import MIN_PIECE_ROWS, shuffle_partitions
+from roadpulse.session import MIN_PIECE_ROWS, RANKED_ROWS, shuffle_partitions
 from roadpulse.sources.scratch import materialize
 
 TRAIN, TEST = "train", "test"
@@ -149,7 +149,7 @@ def _rank_around_ends(
     """The rows of pieces in which no block ends, those of the other pieces with their ``_rank``, and the ends."""
     # One series holds all rows. Its key is always 0, in a form the optimizer will not fold out of the joins.
     series = Series(("_all",), tuple(order))
-    pieces = cut_into_pieces(rows.withColumn("_all", F.pmod(F.hash(order[0]), 1)), series).rows
+    pieces = cut_into_pieces(rows.withColumn("_all", F.pmod(F.hash(order[0]), 1)), series, most_rows=RANKED_ROWS).rows
     sizes = dict(pieces.groupBy(PIECE).count().collect())
     starts = [0, *accumulate(sizes[piece] for piece in range(len(sizes)))]
 

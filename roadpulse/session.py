@@ -29,6 +29,8 @@ BROADCAST_BYTES = Setting("spark.roadpulse.broadcastBytes", 64 * 1024 * 1024)
 MIN_PIECE_ROWS = Setting("spark.roadpulse.minPieceRows", 16_384)
 # The most rows in a piece of a hot key, however few shuffle partitions there are, until MAX_PIECES is reached.
 MAX_PIECE_ROWS = Setting("spark.roadpulse.maxPieceRows", 4_000_000)
+# The same for the pieces of an exact split, of which only those that hold the end of a side or fold are sorted.
+RANKED_ROWS = Setting("spark.roadpulse.rankedRows", 250_000)
 # About how many rows a task groups in memory where nearly every row is a group of its own.
 GROUPED_ROWS = Setting("spark.roadpulse.groupedRows", 500_000)
 # About how many rows of series a task sorts at most, however few shuffle partitions there are.
@@ -52,14 +54,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def piece_rows(spark: SparkSession, total_rows: int) -> int:
+def piece_rows(spark: SparkSession, total_rows: int, most_rows: Setting = MAX_PIECE_ROWS) -> int:
     """The size of the pieces that a hot key is spread over, in a table of ``total_rows`` rows.
 
     A key is hot if it fills more than ``PIECES_PER_PARTITION`` pieces, at most an average shuffle partition.
     However large the table, it has at most ``MAX_PIECES`` pieces. That bounds every list of hot keys or cut
     points that the operators broadcast.
     """
-    pieces = max(PIECES_PER_PARTITION * shuffle_partitions(spark), -(-total_rows // MAX_PIECE_ROWS.of(spark)))
+    pieces = max(PIECES_PER_PARTITION * shuffle_partitions(spark), -(-total_rows // most_rows.of(spark)))
     return max(MIN_PIECE_ROWS.of(spark), -(-total_rows // min(pieces, MAX_PIECES)))
 
 

@@ -5,9 +5,10 @@ import math
 import pandas as pd
 import pytest
 
+from roadpulse.operators import splits
 from roadpulse.operators.splits import exact_split, kfold_contiguous, kfold_shuffled, number_copies, stored_folds
 from roadpulse.plans import splitting
-from roadpulse.session import GROUPED_ROWS
+from roadpulse.session import GROUPED_ROWS, MIN_PIECE_ROWS, RANKED_ROWS
 from roadpulse.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, scratch_tables, settings, tuples
 
@@ -98,3 +99,13 @@ def test_an_exact_split_is_the_same_when_copies_are_counted_in_parts(stressed):
     expected = exact_split(rows, {"a": 0.2, "b": 0.3}).toArrow()
     with settings(stressed, {GROUPED_ROWS.key: 100}):
         assert_same_rows(exact_split(rows, {"a": 0.2, "b": 0.3}), expected)
+
+
+@pytest.mark.parametrize("n", [4_000, 8_000])
+def test_the_rows_ranked_for_an_exact_split_do_not_grow_with_the_table(spark, n):
+    rows = spark.range(n)
+    expected = exact_split(rows, {"a": 0.2}, ["id"]).toArrow()
+    with settings(spark, {MIN_PIECE_ROWS.key: 8, RANKED_ROWS.key: 50}):
+        _, ranked, _ = splits._rank_around_ends(rows, ["id"], lambda total: [total // 5])
+        assert ranked.count() == 50
+        assert_same_rows(exact_split(rows, {"a": 0.2}, ["id"]), expected)
